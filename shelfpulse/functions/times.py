@@ -86,6 +86,11 @@ class SlidingWindows:
         """Grouping column ``window``, with every window that holds ``time``."""
         return F.window(time, duration_text(self.length), duration_text(MINUTE))
 
+    def starts(self, minute: Column | str) -> Column:
+        """Generator of the ``window_start`` of every window that holds a full ``minute``."""
+        starts = [_column(minute) - F.lit(step * MINUTE) for step in range(self.length // MINUTE)]
+        return F.explode(F.array(*starts)).alias("window_start")
+
 
 TREND_WINDOWS = SlidingWindows(length=2 * MINUTE, watermark=3 * MINUTE)
 SENTIMENT_WINDOWS = SlidingWindows(length=3 * MINUTE, watermark=5 * MINUTE)

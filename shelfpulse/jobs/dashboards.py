@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.times import to_clock
+from shelfpulse.functions.times import SECOND, to_clock
 from shelfpulse.operators import charts, revisions
 from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, ResultFiles
 from shelfpulse.storage.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-REFRESH_SECONDS = 30
+REFRESH_INTERVAL = 30 * SECOND
 PLACEHOLDER_BOOK = "No Data"
 
 TOP_ROWS = """

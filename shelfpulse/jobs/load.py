@@ -6,6 +6,7 @@ from shelfpulse.operators import exports
 from shelfpulse.sources import review_csv
 from shelfpulse.storage.change_log import change_log_writer, read_changes
 from shelfpulse.storage.files import literal_pattern
+from shelfpulse.storage.scratch import temporary_tables
 from shelfpulse.streaming.runner import Deployment, start_batches
 
 REVIEWS = """
@@ -26,6 +27,7 @@ def load_new_files(spark: SparkSession, folder: str, output: str, checkpoint: st
     write_reviews = change_log_writer(spark, f"{output}/reviews", checkpoint)
     write_quarantine = change_log_writer(spark, f"{output}/quarantine", checkpoint)
 
+    @temporary_tables()
     def load(files: DataFrame, batch_id: int) -> None:
         paths = [literal_pattern(file.path) for file in files.collect()]
         if paths:

@@ -32,15 +32,21 @@ def _payload() -> Column:
     return encode_payload(F.col("title"), F.col("review_text")).alias("payload")
 
 
-def publish_files(spark: SparkSession, path: str, topic: Topic, reports_folder: str) -> PublishReport:
+def publish_files(
+    spark: SparkSession, path: str, topic: Topic, reports_folder: str, cap: int | None = None
+) -> PublishReport:
     """Send one message per record of the CSV files at or below ``path``.
 
-    Records with too many cells and files without a title or text column do not stop the run. They
-    are listed, with the reason, in a new table under ``reports_folder``.
+    With a ``cap``, only that many are sent: the first by file name and place in the file. Records
+    with too many cells and files without a title or text column neither stop the run nor use up the
+    cap. They are listed, with the reason, in a new table under ``reports_folder``.
     """
     records = review_csv.read_records(spark, [path]).withColumn("reason", exports.skip_reason())
     is_skipped = F.col("reason").isNotNull()
-    sent = topic.publish(exports.typed_reviews(records.where(~is_skipped)).select(_payload()))
+    usable = records.where(~is_skipped).drop("record")
+    if cap is not None:
+        usable = number_rows(usable, ["file_name", "place"], "turn").where(F.col("turn") <= cap)
+    sent = topic.publish(exports.typed_reviews(usable).select(_payload()))
 
     unscanned = review_csv.empty_files(spark, path).withColumn("reason", exports.skip_reason())
     skipped = records.where(is_skipped).unionByName(unscanned).select("file_name", "reason", "record")

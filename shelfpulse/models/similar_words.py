@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import text
+from shelfpulse.functions import arrays, text
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.storage.scratch import materialize
 
@@ -33,13 +33,13 @@ _SIMILARITIES_AT_ONCE = 2**24
 def word_vectors(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """A ``vector`` for every ``word`` that is common enough to be judged."""
     contexts = [
-        F.struct(F.lit(offset).alias("offset"), F.get("tokens", F.col("position") + offset).alias("token"))
+        F.struct(F.lit(offset).alias("offset"), arrays.neighbour("tokens", offset).alias("token"))
         for offset in CONTEXT_OFFSETS
     ]
     # Stop words and the edges of a review are telling contexts, so they are left in as such.
     counts = materialize(
         reviews.select(text.tokens("review").alias("tokens"))
-        .select("tokens", F.posexplode("tokens").alias("position", "word"))
+        .select("tokens", arrays.each_with_position("tokens", "word"))
         .where(text.is_content_token(F.col("word"), stop_words))
         .select("word", F.explode(F.array(*map(F.xxhash64, contexts))).alias("context"))
         .groupBy("word", "context")

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import text
+from shelfpulse.functions import arrays, text
 from shelfpulse.functions.numbers import exact_product
 from shelfpulse.operators.graphs import WordGraph, connected_components
 from shelfpulse.operators.lookup import Lookup
@@ -156,7 +156,7 @@ def keyword_rank(
     """TextRank (Mihalcea and Tarau, 2004): a word's ``score`` in the graph of neighbouring words."""
     neighbours = (
         reviews.select(text.words("review", stop_words).alias("words"))
-        .select("words", F.posexplode("words").alias("position", "word_a"))
-        .select("word_a", F.get("words", F.col("position") + 1).alias("word_b"))
+        .select("words", arrays.each_with_position("words", "word_a"))
+        .select("word_a", arrays.neighbour("words", 1).alias("word_b"))
     )
     return WordGraph(neighbours).rank(damping, iterations).withColumnRenamed("value", "score")

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import text
+from shelfpulse.functions import arrays, text
 from shelfpulse.functions.numbers import snap_to_zero
 from shelfpulse.functions.polarity import Lexicon, value_lookup
 from shelfpulse.operators.graphs import WordGraph
@@ -24,7 +24,7 @@ def lexicon_gaps(
             F.size("tokens").alias("token_count"),
             F.filter("tokens", lambda token: polarity(token).isNull()).alias("unknown"),
         )
-        .select((F.size("unknown") == F.col("token_count")).alias("blind"), F.explode("unknown").alias("word"))
+        .select((F.size("unknown") == F.col("token_count")).alias("blind"), arrays.each("unknown", "word"))
         .where(text.is_word(word, {*stop_words, *lexicon.modifiers}))
         .groupBy("word")
         .agg(F.count_if("blind").alias("blind_reviews"), F.count("*").alias("reviews"))
@@ -65,11 +65,11 @@ def propagate_polarities(
     Words joined by "and" tend to agree (Hatzivassiloglou and McKeown, 1997). Known words keep their
     polarity, while the others repeatedly take the weighted mean of their neighbours.
     """
-    left, right = (F.get("tokens", F.col("position") + step) for step in (-1, 1))
+    left, right = (arrays.neighbour("tokens", offset) for offset in (-1, 1))
     ignored = sorted({*stop_words, *lexicon.modifiers})
     pairs = (
         reviews.select(text.tokens("review").alias("tokens"))
-        .select("tokens", F.posexplode("tokens").alias("position", "token"))
+        .select("tokens", arrays.each_with_position("tokens", "token"))
         .where(F.col("token") == "and")
         .select(left.alias("word_a"), right.alias("word_b"))
         .where(~F.col("word_a").isin(ignored) & ~F.col("word_b").isin(ignored))

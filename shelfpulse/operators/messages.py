@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import polarity, text
+from shelfpulse.functions import arrays, polarity, text
 from shelfpulse.functions.payloads import decode_payload
 from shelfpulse.functions.polarity import Lexicon
 
@@ -14,9 +14,8 @@ REJECTION_REASONS = (NO_PAYLOAD := "no_payload", BAD_JSON := "bad_json", NO_REVI
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``book``, ``review`` and, where there is no review, the ``reason``."""
-    # Filters cannot move below a generator, so each payload is parsed once however often its
-    # fields are tested afterwards.
-    decoded = messages.select("*", F.inline(F.array(decode_payload(F.col("payload")))))
+    fields = arrays.computed_once(decode_payload(F.col("payload"))).alias("fields")
+    decoded = messages.select("*", fields).select(*messages.columns, "fields.*")
     reason = (
         F.when(F.zeroifnull(F.octet_length("payload")) == 0, NO_PAYLOAD)
         .when(F.col("unreadable").isNotNull(), BAD_JSON)
@@ -33,12 +32,8 @@ def explode_words(
     With ``once``, a word that a review repeats gives a single row.
     """
     pieces = F.array_distinct(text.pieces("review")) if once else text.pieces("review")
-    return (
-        reviews.select(*kept, pieces.alias("pieces"))
-        .withColumn("word", F.explode("pieces"))
-        .where(text.is_word(F.col("word"), stop_words))
-        .drop("pieces")
-    )
+    exploded = reviews.select(*kept, "review").withColumn("word", F.explode(pieces)).drop("review")
+    return exploded.where(text.is_word(F.col("word"), stop_words))
 
 
 def score_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -86,7 +86,7 @@ def superseded_files(folder: ResultFiles) -> DataFrame:
 
 
 def file_inventory(files: DataFrame) -> DataFrame:
-    """Per listed file: its ``status``, its ``recency`` in its sink and whether a refresh reads it."""
+    """Add each listed file's ``status``, its ``recency`` in its sink and whether it ``is_read``."""
     files = files.withColumn("status", file_status())
     is_finished = F.col("status").isin(USABLE, DAMAGED)
     numbered = number_rows(files.where(is_finished), ["sink", *newest_first()], "number")
@@ -97,5 +97,5 @@ def file_inventory(files: DataFrame) -> DataFrame:
     limits = F.create_map(*(F.lit(item) for sink in SINKS for item in (sink.name, sink.files_per_refresh)))
     is_recent = F.col("recency") <= F.zeroifnull(F.try_element_at(limits, F.col("sink")))
     return finished.unionByName(files.where(~is_finished), allowMissingColumns=True).select(
-        "file_id", "sink", "status", "recency", ((F.col("status") == USABLE) & is_recent).alias("is_read")
+        *files.columns, "recency", ((F.col("status") == USABLE) & is_recent).alias("is_read")
     )

@@ -39,7 +39,7 @@ def _with_book(scored: DataFrame) -> DataFrame:
 def _minutes_in_windows(scored: DataFrame) -> DataFrame:
     """The tally of each book and minute, once for every window that holds the minute."""
     minutes = _with_book(scored).groupBy("book", sent_minute()).agg(*_tally())
-    return minutes.withColumn("window_start", SENTIMENT_WINDOWS.of("minute").start)
+    return minutes.select("*", SENTIMENT_WINDOWS.starts("minute"))
 
 
 def window_means(scored: DataFrame) -> DataFrame:

@@ -47,15 +47,16 @@ def heavy_words(reviews: DataFrame, stop_words: Collection[str], min_share: floa
     """
     counters = math.ceil(3.5 * 8 / min_share)
     candidates = math.ceil(2 / min_share)
-    merged = (
+    return (
         explode_words(reviews, stop_words, (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"))
-        .agg(F.sum("words").alias("total_words"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
-    )
-    estimates = F.when(F.col("total_words") > 0, F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
-    return merged.select(F.inline(estimates).alias("word", "estimated_count"), "total_words").where(
-        F.col("estimated_count") >= 0.75 * min_share * F.col("total_words")
+        .agg(F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"))
+        # Grouping by a constant gives no row, rather than an invalid sketch, when there are no words.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("words").alias("total_words"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), "total_words")
+        .toDF("word", "estimated_count", "total_words")
+        .where(F.col("estimated_count") >= 0.75 * min_share * F.col("total_words"))
     )
 
 

@@ -11,9 +11,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import text
+from shelfpulse.functions import arrays, text
 from shelfpulse.functions.numbers import exact_product
-from shelfpulse.functions.times import MINUTE, TREND_WINDOWS, clock, floor_time
+from shelfpulse.functions.times import EPOCH, MINUTE, TREND_WINDOWS, clock, floor_time
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.messages import explode_words
 from shelfpulse.operators.ranking import top, top_per_group
@@ -42,14 +42,12 @@ def minute_counts(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
 
 def window_counts(minutes: DataFrame) -> DataFrame:
     """Counts per minute, summed up per sliding window."""
-    counts = minutes.groupBy(TREND_WINDOWS.of("minute"), "word").agg(
-        F.sum("word_count").alias("word_count")
-    )
-    return counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "word",
-        "word_count",
+    window_end = (F.col("window_start") + F.lit(TREND_WINDOWS.length)).alias("window_end")
+    return (
+        minutes.select(TREND_WINDOWS.starts("minute"), "word", "word_count")
+        .groupBy("window_start", "word")
+        .agg(F.sum("word_count").alias("word_count"))
+        .select("window_start", window_end, "word", "word_count")
     )
 
 
@@ -109,7 +107,7 @@ def rising_words(minutes: DataFrame, min_count: int = 5, min_lift: int = 3) -> D
     def both_halves(rows: DataFrame, keys: list[str], current: str, previous: str) -> DataFrame:
         is_current = F.col("minute") >= F.col("window_start")
         return (
-            rows.withColumn("window_start", doubled.of("minute").start + F.lit(length))
+            rows.select("*", doubled.starts(F.col("minute") + F.lit(length)))
             .groupBy("window_start", *keys)
             .agg(
                 F.sum(F.when(is_current, F.col("word_count")).otherwise(0)).alias(current),
@@ -132,10 +130,10 @@ def rising_words(minutes: DataFrame, min_count: int = 5, min_lift: int = 3) -> D
 
 def trending_phrases(reviews: DataFrame, stop_words: Collection[str], size: int = SHORT_LIST) -> DataFrame:
     """Each window's most frequent pairs of words that have only white space between them."""
-    first, second = F.col("first"), F.get("pieces", F.col("position") + 1)
+    first, second = F.col("first"), arrays.neighbour("pieces", 1)
     minutes = (
         reviews.select(sent_minute(), text.pieces("review").alias("pieces"))
-        .select("*", F.posexplode("pieces").alias("position", "first"))
+        .select("*", arrays.each_with_position("pieces", "first"))
         .where(text.is_word(first, stop_words) & text.is_word(second, stop_words))
         .groupBy("minute", F.concat_ws(" ", first, second).alias("word"))
         .agg(F.count("*").alias("word_count"))
@@ -151,7 +149,7 @@ def monthly_top_words(export: DataFrame, stop_words: Collection[str], size: int
 
     Dates before 1970 stand for an unknown date and are left out.
     """
-    dated = export.where(F.col("reviewed_at") >= clock(datetime(1970, 1, 1)))
+    dated = export.where(F.col("reviewed_at") >= clock(EPOCH))
     month = F.trunc(F.col("reviewed_at").cast("date"), "month").alias("month_start")
     counts = (
         explode_words(dated.withColumnRenamed("review_text", "review"), stop_words, month)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import text
+from shelfpulse.functions import arrays, text
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.messages import explode_words
 from shelfpulse.operators.ranking import top_per_group
@@ -15,10 +15,10 @@ from shelfpulse.storage.scratch import materialize
 def word_frequencies(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Per word: its occurrences, the reviews and books that have it, and its share of all words."""
     # Among a review's sorted pieces, a word's first occurrence differs from the piece before it.
-    is_first = ~F.col("word").eqNullSafe(F.get("pieces", F.col("position") - 1))
+    is_first = ~F.col("word").eqNullSafe(arrays.neighbour("pieces", -1))
     vocabulary = materialize(
         reviews.select("book", F.sort_array(text.pieces("review")).alias("pieces"))
-        .select("*", F.posexplode("pieces").alias("position", "word"))
+        .select("*", arrays.each_with_position("pieces", "word"))
         .where(text.is_word(F.col("word"), stop_words))
         .groupBy("word", "book")
         .agg(F.count("*").alias("occurrences"), F.count_if(is_first).alias("reviews"))

@@ -29,6 +29,11 @@ def score_reviews_with_modifiers(spark: SparkSession, tables_dir: str) -> DataFr
     return scored.select("message_id", "hits", "modified", "sentiment")
 
 
+def book_sentiment_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the sentiment job must arrive at for every named book, computed without state."""
+    return sentiment.window_means(_scored(Tables(spark, tables_dir)))
+
+
 def book_sentiment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment per book by minute, hour and day, with counts and sums that combine exactly."""
     tables, path = Tables(spark, tables_dir), scratch_folder(spark, "rollup")

@@ -21,7 +21,7 @@ _TOKENS = f"""
 _MEANS = f"""
     means AS (
         SELECT window_start, book, count(*) AS reviews, avg(sentiment) AS avg_sentiment
-        FROM {windowed("scored", 3)} WHERE book IS NOT NULL GROUP BY ALL HAVING count(*) >= 2)"""
+        FROM {windowed("scored", 3)} WHERE book IS NOT NULL GROUP BY ALL)"""
 
 SCORE_REVIEWS = statement(
     REVIEWS, SCORED, "SELECT message_id, book, sent_at, hits, sentiment::FLOAT AS sentiment FROM scored"
@@ -42,6 +42,8 @@ SCORE_REVIEWS_WITH_MODIFIERS = statement(
     FROM reviews LEFT JOIN opinions USING (message_id) WHERE length(review) > 3 GROUP BY message_id""",
 )
 
+BOOK_SENTIMENT_WINDOWS = statement(REVIEWS, SCORED, _MEANS, "SELECT * FROM means")
+
 BOOK_SENTIMENT_ROLLUP = statement(
     REVIEWS,
     SCORED,
@@ -69,7 +71,7 @@ SENTIMENT_DROP_ALERTS = statement(
     """
     SELECT means.*, avg(sentiment) AS baseline
     FROM means JOIN scored ON scored.book = means.book AND sent_at < window_start
-    GROUP BY ALL HAVING count(*) >= 5 AND baseline - avg_sentiment >= 0.3::DOUBLE""",
+    WHERE means.reviews >= 2 GROUP BY ALL HAVING count(*) >= 5 AND baseline - avg_sentiment >= 0.3::DOUBLE""",
 )
 
 WORDS_BEHIND_NEGATIVE_WINDOWS = statement(
@@ -82,7 +84,7 @@ WORDS_BEHIND_NEGATIVE_WINDOWS = statement(
            (row_number() OVER (PARTITION BY window_start, book ORDER BY count(*) DESC, word))::INT AS place,
            word, count(*) AS word_count
     FROM means JOIN {windowed("words", 3)} USING (window_start, book)
-    WHERE avg_sentiment < -0.3::DOUBLE AND message_id IN (SELECT message_id FROM scored)
+    WHERE means.reviews >= 2 AND avg_sentiment < -0.3::DOUBLE AND message_id IN (SELECT message_id FROM scored)
     GROUP BY window_start, book, avg_sentiment, word QUALIFY place <= 5""",
 )
 

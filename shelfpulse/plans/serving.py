@@ -35,7 +35,8 @@ def sentiment_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 
 def discover_sink_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each file of both output folders: whether the dashboards read it, or why not."""
-    return revisions.file_inventory(Tables(spark, tables_dir).read("sink_files"))
+    inventory = revisions.file_inventory(Tables(spark, tables_dir).read("sink_files"))
+    return inventory.select("file_id", "sink", "status", "recency", "is_read")
 
 
 def compact_trend_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary.word_frequencies(tables.reviews(), tables.stop_words().stream)
 
 
+def word_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the trend job must arrive at if it drops nothing, computed without state."""
+    tables = Tables(spark, tables_dir)
+    return trends.window_counts(trends.minute_counts(tables.reviews(), tables.stop_words().stream))
+
+
 def word_trends_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-count table rebuilt from the retained topic, late messages in and retries out."""
     tables, path = Tables(spark, tables_dir), scratch_folder(spark, "backfill")

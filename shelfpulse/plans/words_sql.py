@@ -30,6 +30,12 @@ WORD_FREQUENCIES = statement(
     FROM words GROUP BY word""",
 )
 
+WORD_WINDOW_COUNTS = statement(
+    REVIEWS,
+    STREAM_WORDS,
+    f"SELECT window_start, window_end, word, count(*) AS word_count FROM {windowed('words', 2)} GROUP BY ALL",
+)
+
 WORD_TRENDS_BACKFILL = statement(
     REVIEWS,
     STREAM_WORDS,

@@ -5,6 +5,7 @@ Such a folder is never tidy: it holds unfinished, empty and damaged files, and o
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,25 +102,31 @@ class ResultFiles:
         return count
 
 
-def scan_folder(spark: SparkSession, folder: str, sink: Sink, newest: int | None = None) -> ResultFiles:
-    """The finished Parquet files at any depth below ``folder``, or only the ``newest`` of them.
+def scan_folder(
+    spark: SparkSession, folder: str, sink: Sink, newest: int | None = None, since: datetime | None = None
+) -> ResultFiles:
+    """The finished Parquet files at any depth below ``folder``.
 
-    Column names may be in any case, and a column that a file lacks is null. A readable file
-    without one of the sink's required columns is an error: the folder holds something else.
+    ``newest`` keeps only so many, and ``since`` only those modified after that UTC time; no other
+    file is opened. Column names may be in any case, and a column that a file lacks is null. A
+    readable file without the sink's required columns is an error: the folder holds something else.
     """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}", "ignoreMissingFiles": True}
+    if since:
+        options |= {"modifiedAfter": since.isoformat(timespec="seconds"), "timeZone": "UTC"}
     paths = [literal_pattern(folder)] if Location(spark, folder).exists() else []
     if paths and newest is not None:
-        chosen = _listing(spark, paths).select("file_path", "modified_at").orderBy(*newest_first())
+        chosen = _listing(spark, paths, options).select("file_path", "modified_at").orderBy(*newest_first())
         paths = [literal_pattern(file.file_path) for file in chosen.take(newest)]
     no_rows = local_frame(spark, [], schemas.TABLES[sink.table])
     if not paths:
         return ResultFiles(local_frame(spark, [], schemas.SINK_FILES), no_rows)
 
-    files = materialize(_with_column_names(_listing(spark, paths)))
+    files = materialize(_with_column_names(_listing(spark, paths, options)))
     _check_columns(files, sink)
     rows = (
         spark.read.schema(sink.stored_schema)
-        .options(ignoreCorruptFiles=True, **_scan_options())
+        .options(ignoreCorruptFiles=True, **options)
         .parquet(*paths)
         .select(F.xxhash64("_metadata.file_path"), "*")
     )
@@ -152,12 +159,8 @@ def list_everything(spark: SparkSession, folder: str, sink: Sink) -> DataFrame:
     )
 
 
-def _scan_options() -> dict[str, bool | str]:
-    return {"recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}", "ignoreMissingFiles": True}
-
-
-def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
-    files = spark.read.load(paths, format="binaryFile", **_scan_options())
+def _listing(spark: SparkSession, paths: list[str], options: dict[str, bool | str]) -> DataFrame:
+    files = spark.read.load(paths, format="binaryFile", **options)
     return files.where((F.col("length") > 0) & ~F.col("path").contains("_temporary")).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("path").alias("file_path"),

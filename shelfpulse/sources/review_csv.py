@@ -1,19 +1,19 @@
 """Review exports as CSV files, each with a header of its own.
 
 The readers give one row per record: the file's ``header`` (trimmed names), the ``record`` as it
-was written and its raw ``cells``. A file without records has one row in which these two are null,
-and one without a header line has a null ``header`` as well.
+was written, its raw ``cells`` and a ``place`` that sorts in file order. A file without records has
+one row with a null ``record``, and one without a header line has a null ``header`` as well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import csv_text
+from shelfpulse.functions import arrays, csv_text
 from shelfpulse.functions.positions import position_in_task
 from shelfpulse.operators.lookup import Lookup
-from shelfpulse.operators.series import over_preceding, total
 from shelfpulse.storage.files import Location
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import materialize
@@ -27,7 +27,7 @@ def read_records(
     """The records of all files at or below ``paths``, each with its ``file_name``.
 
     Files of up to ``whole_file_bytes`` are cut into records by the task that reads them. Larger
-    ones are shared among many tasks, which costs a shuffle. Files of zero bytes are not scanned;
+    ones are shared among many tasks, which costs a scratch table. Files of zero bytes are not scanned;
     see :func:`empty_files`.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
@@ -55,14 +55,15 @@ def split_records(files: DataFrame) -> DataFrame:
     kept = files.drop("csv_text").columns
     text = csv_text.without_byte_order_mark(F.col("csv_text"))
     return (
-        files.select(*kept, csv_text.records(text).alias("records"))
+        files.select(*kept, arrays.computed_once(csv_text.records(text)).alias("records"))
         .select(
             *kept,
-            csv_text.header_names(F.get("records", 0)).alias("header"),
+            arrays.computed_once(csv_text.header_names(F.get("records", 0))).alias("header"),
             F.slice("records", 2, F.size("records")).alias("records"),
         )
-        .select(*kept, "header", F.explode_outer("records").alias("record"))
-        .withColumn("cells", csv_text.raw_cells(F.col("record")))
+        .select(*kept, "header", arrays.each_with_position("records", "record"))
+        .select(*kept, "header", _place(F.lit(0), F.lit(0)), "record")
+        .select("*", _cells())
     )
 
 
@@ -82,40 +83,34 @@ def _file_name(url: Column) -> Column:
     return F.coalesce(unescape(unescape(folder_name)), unescape(F.substring_index(url, "/", -1)))
 
 
+def _cells() -> Column:
+    return arrays.computed_once(csv_text.raw_cells(F.col("record"))).alias("cells")
+
+
+def _place(split: Column, line: Column) -> Column:
+    return F.array(split, line, F.col("position")).cast("array<bigint>").alias("place")
+
+
 def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Rebuild records from the lines of files that were split among tasks.
 
     A record that spans lines starts and ends in a line with an odd number of quotes. The number of
     such lines before it therefore tells whether a line is inside a record, and inside which.
     """
-    lines = materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("url"),
-            F.col("_metadata.file_block_start").alias("split"),
-            position_in_task().alias("position"),
-            csv_text.has_open_quote(F.col("value")).alias("is_odd"),
-            F.col("value").alias("text"),
-        )
-    )
-    lines = over_preceding(
-        lines,
-        keys=["url"],
-        order="position",
-        blocks=[F.col("split")],
-        odd_before=total(F.col("is_odd").cast("int")),
-    ).withColumn("place", F.struct("split", "position"))
+    lines = _with_odd_lines_before(lines).withColumn("start", F.struct("split", "line"))
     is_part = F.col("is_odd") | (F.col("odd_before") % 2 == 1)
-    parts = F.sort_array(F.collect_list(F.struct("place", "text")))
+    parts = F.sort_array(F.collect_list(F.struct("start", "text")))
     joined = (
         lines.where(is_part)
         .groupBy("url", F.shiftright("odd_before", 1).alias("record_no"))
-        .agg(F.min("place").alias("place"), F.array_join(parts["text"], "\n").alias("text"))
+        .agg(F.min("start").alias("start"), F.array_join(parts["text"], "\n").alias("text"))
         .drop("record_no")
     )
-    records = materialize(
+    found = csv_text.records(F.concat("text", F.lit("\n")))
+    records = (
         joined.unionByName(lines.where(~is_part).select(*joined.columns))
-        .select("*", F.posexplode(csv_text.records(F.concat("text", F.lit("\n")))))
-        .select("url", F.struct("place", "pos").alias("place"), F.col("col").alias("record"))
+        .select("url", "start", F.posexplode(found).alias("position", "record"))
+        .select("url", _place(F.col("start.split"), F.col("start.line")), "record")
     )
     files = records.groupBy("url").agg(
         _file_name(F.col("url")).alias("file_name"),
@@ -128,6 +123,38 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         Lookup(files, ["url"])
         .join(records, spread_by="place")
         .where(~is_header | F.col("header_only"))
-        .select("file_name", "header", F.when(~is_header, F.col("record")).alias("record"))
-        .withColumn("cells", csv_text.raw_cells(F.col("record")))
+        .select("file_name", "header", "place", F.when(~is_header, F.col("record")).alias("record"))
+        .select("*", _cells())
+    )
+
+
+def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
+    """Each line with ``odd_before``: how many earlier lines of its file have an odd number of quotes.
+
+    Tasks count as they read, and only one total per split is shuffled. The counts are stored, as
+    another scan might split the files differently.
+    """
+
+    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            is_odd = batch["is_odd"].to_numpy(zero_copy_only=False)
+            yield batch.append_column("odd_in_task", pa.array(seen + is_odd.cumsum() - is_odd, pa.int64()))
+            seen += is_odd.sum()
+
+    counted = materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("url"),
+            F.col("_metadata.file_block_start").alias("split"),
+            position_in_task().alias("line"),
+            F.col("value").alias("text"),
+            csv_text.has_open_quote(F.col("value")).alias("is_odd"),
+        ).mapInArrow(count_along, "url string, split long, line long, text string, is_odd boolean, odd_in_task long")
+    )
+    splits = counted.groupBy("url", "split").agg(
+        F.count_if("is_odd").alias("odd_lines"), F.min("odd_in_task").alias("counted_from")
     )
+    in_earlier_splits = F.sum("odd_lines").over(Window.partitionBy("url").orderBy("split")) - F.col("odd_lines")
+    shifts = splits.select("url", "split", (in_earlier_splits - F.col("counted_from")).alias("shift"))
+    shifted = Lookup(shifts, ["url", "split"]).join(counted, spread_by="line")
+    return shifted.withColumn("odd_before", F.col("odd_in_task") + F.col("shift"))

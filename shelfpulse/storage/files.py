@@ -38,6 +38,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

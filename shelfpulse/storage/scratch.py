@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.storage.files import Location
 
+_made_in_block: ContextVar[list[Location] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -21,13 +26,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder that lasts until the application, or :func:`temporary_tables`, ends."""
     folder = Location(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
     folder.make_folder()
-    folder.discard_at_exit()
+    if (made := _made_in_block.get()) is None:
+        folder.discard_at_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as it ends, for work that is done repeatedly."""
+    made: list[Location] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 

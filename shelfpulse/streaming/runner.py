@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfpulse.functions.times import DAY, MINUTE, duration_text, to_clock, to_instant
 from shelfpulse.session import settings, unless_configured
 from shelfpulse.storage.change_log import BatchWriter, change_log_writer
+from shelfpulse.storage.files import Location
 
 EVENT_TIME = "event_time"
 
@@ -26,6 +27,12 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.maintenanceInterval": "300s",
     "spark.sql.streaming.metricsEnabled": "true",
 }
+# On a mounted disk, the usual checkpoint manager starts several processes for every file it commits.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -94,7 +101,9 @@ def _start(
     else:
         writer = writer.trigger(processingTime=duration_text(deployment.trigger))
     # The first start fixes the number of state partitions for the life of the checkpoint.
-    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if Location(spark, deployment.checkpoint).is_local():
+        defaults |= LOCAL_DISK_DEFAULTS
     # A stream takes a copy of the session's settings as it starts.
-    with settings(spark, unless_configured(spark, STATE_DEFAULTS | width) | required):
+    with settings(spark, unless_configured(spark, defaults) | required):
         return writer.option("checkpointLocation", deployment.checkpoint).start()

@@ -1,6 +1,7 @@
 """Watching running streams: waiting for them, stopping them and reporting on each batch."""
 
 import logging
+import time
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from shelfpulse.storage.parquet import local_frame, read_or_empty
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5
+SAVE_SECONDS = 60
 
 BATCH_METRICS = """
     job string, batch_id bigint, started_at timestamp_ntz, input_rows bigint, duration_ms bigint,
@@ -66,14 +68,17 @@ def _utc_clock(text: str) -> datetime:
 class Supervisor:
     """Context in which streams run. Leaving it, also by an error, stops them all.
 
-    Every finished batch is logged and, given a ``metrics_table``, appended to it.
+    Every finished batch is logged and, given a ``metrics_table``, appended to it: at most once a
+    minute, to spare it tiny files, and on leaving.
     """
 
     def __init__(self, spark: SparkSession, metrics_table: str | None = None):
         self._spark = spark
         self._metrics_table = metrics_table
         self._queries: dict[str, StreamingQuery] = {}
-        self._last_reported: dict[str, int] = {}
+        self._last_batch: dict[str, int] = {}
+        self._unsaved: list[BatchMetrics] = []
+        self._noted_at = self._saved_at = time.monotonic()
 
     def __enter__(self) -> "Supervisor":
         return self
@@ -81,7 +86,8 @@ class Supervisor:
     def __exit__(self, *error: object) -> None:
         for query in self._queries.values():
             query.stop()
-        self.report()
+        self._note_progress()
+        self._save()
 
     def add(self, job: str, query: StreamingQuery) -> None:
         """Watch a started stream under the name ``job``."""
@@ -91,28 +97,34 @@ class Supervisor:
         """Wait until every stream has processed all that its source now holds."""
         for query in self._queries.values():
             query.processAllAvailable()
-        self.report()
+        if time.monotonic() - self._noted_at >= POLL_SECONDS:
+            self._note_progress()
 
     def await_termination(self) -> None:
         """Wait until every stream has ended, or raise the error of one that fails."""
         running = list(self._queries.values())
         while running:
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-            self.report()
+            self._note_progress()
 
-    def report(self) -> None:
-        """Report the batches that have finished since the last call."""
-        batches = []
+    def _note_progress(self) -> None:
         for job, query in self._queries.items():
             for progress in query.recentProgress:
                 has_run = "addBatch" in progress.durationMs
-                if has_run and progress.batchId > self._last_reported.get(job, -1):
-                    self._last_reported[job] = progress.batchId
-                    batches.append(BatchMetrics.of(job, progress))
-                    log.info("%s %s", batches[-1], progress.observedMetrics or "")
-        if batches and self._metrics_table:
-            metrics = local_frame(self._spark, batches, BATCH_METRICS)
+                if has_run and progress.batchId > self._last_batch.get(job, -1):
+                    self._last_batch[job] = progress.batchId
+                    self._unsaved.append(BatchMetrics.of(job, progress))
+                    log.info("%s %s", self._unsaved[-1], progress.observedMetrics or "")
+        self._noted_at = time.monotonic()
+        if self._noted_at - self._saved_at >= SAVE_SECONDS:
+            self._save()
+
+    def _save(self) -> None:
+        if self._unsaved and self._metrics_table:
+            metrics = local_frame(self._spark, self._unsaved, BATCH_METRICS)
             metrics.coalesce(1).write.mode("append").parquet(self._metrics_table)
+        self._unsaved.clear()
+        self._saved_at = time.monotonic()
 
 
 def read_metrics(spark: SparkSession, metrics_table: str) -> DataFrame:
