@@ -22,6 +22,10 @@ def value_lookup(values: Mapping[str, float]) -> Callable[[Column], Column]:
 
     Spark searches a map from end to end. Spreading the entries over an array of tiny maps, indexed
     by checksum, keeps the cost per token independent of the number of entries.
+
+    Where the rows may come from ``createDataFrame``, use it inside ``arrays.computed_once``. Spark
+    evaluates a plain projection of such rows before it folds constants, and would build the array
+    anew for every token.
     """
     buckets: list[dict[str, float]] = [{} for _ in range(len(values) + 1)]
     for word, value in values.items():

@@ -22,7 +22,7 @@ def lexicon_gaps(
         .select(F.array_distinct(text.tokens("review")).alias("tokens"))
         .select(
             F.size("tokens").alias("token_count"),
-            F.filter("tokens", lambda token: polarity(token).isNull()).alias("unknown"),
+            arrays.computed_once(F.filter("tokens", lambda token: polarity(token).isNull())).alias("unknown"),
         )
         .select((F.size("unknown") == F.col("token_count")).alias("blind"), arrays.each("unknown", "word"))
         .where(text.is_word(word, {*stop_words, *lexicon.modifiers}))

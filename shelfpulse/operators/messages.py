@@ -41,7 +41,7 @@ def score_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     values = F.col("_values")
     return (
         reviews.where(text.is_scorable("review"))
-        .withColumn("_values", polarity.polar_values(text.tokens("review"), lexicon))
+        .withColumn("_values", arrays.computed_once(polarity.polar_values(text.tokens("review"), lexicon)))
         .withColumns({"hits": F.size(values), "sentiment": polarity.mean_polarity(values)})
         .drop("_values")
     )
@@ -61,7 +61,7 @@ def score_reviews_with_modifiers(reviews: DataFrame, lexicon: Lexicon) -> DataFr
     return (
         reviews.where(text.is_scorable("review"))
         .withColumn("_tokens", text.tokens("review"))
-        .withColumn("_hits", polarity.polar_hits(F.col("_tokens"), lexicon))
+        .withColumn("_hits", arrays.computed_once(polarity.polar_hits(F.col("_tokens"), lexicon)))
         .withColumns(scores)
         .drop("_tokens", "_hits")
     )

@@ -124,11 +124,13 @@ class FolderTopic:
     def stream(self, spark: SparkSession, start: str = EARLIEST, checkpoint: str = "") -> DataFrame:
         """The messages as a stream. Files that vanish before they are read are skipped.
 
-        With ``LATEST``, the end of the topic is noted in ``checkpoint`` at the first start. Later
-        starts reuse it, so whatever arrived during a stop is still read.
+        As with Kafka, ``start`` counts only the first time that ``checkpoint`` is used. Later starts
+        keep that position, so whatever arrived during a stop is still read.
         """
         if start not in (EARLIEST, LATEST):
             raise ValueError(f"A folder topic starts at {EARLIEST!r} or {LATEST!r}, not {start!r}")
+        if start == LATEST and not checkpoint:
+            raise ValueError("Starting at the latest offsets needs the job's checkpoint folder")
         self._create(spark)
         # As a pattern, the path may name a single file as well as a folder.
         parent, slash, name = literal_pattern(self.path.rstrip("/")).rpartition("/")
@@ -137,7 +139,7 @@ class FolderTopic:
             .options(recursiveFileLookup=True, ignoreMissingFiles=True)
             .parquet(f"{parent}{slash}{{{name}}}")
         )
-        return messages if start == EARLIEST else messages.where(self._is_new(spark, checkpoint))
+        return messages.where(self._is_after_start(spark, start, checkpoint)) if checkpoint else messages
 
     def publish(self, payloads: DataFrame) -> int:
         """Append every ``payload``, with any columns beside it, and return their number.
@@ -187,10 +189,10 @@ class FolderTopic:
             *payloads.drop("payload").columns,
         )
 
-    def _is_new(self, spark: SparkSession, checkpoint: str) -> Column:
-        if not checkpoint:
-            raise ValueError("Starting at the latest offsets needs the job's checkpoint folder")
-        ends = (Location(spark, checkpoint) / "start.json").remember(lambda: self._ends(spark))
+    def _is_after_start(self, spark: SparkSession, start: str, checkpoint: str) -> Column:
+        folder = Location(spark, checkpoint)
+        skips_backlog = start == LATEST and not (folder / "offsets").exists()
+        ends = (folder / "start.json").remember(lambda: self._ends(spark) if skips_backlog else [])
         if not ends:
             return F.lit(True)
         last_arrival = from_epoch_micros(F.lit(max(end["last_arrival"] for end in ends)))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import labels, text, times
+from shelfpulse.functions import arrays, labels, text, times
 from shelfpulse.functions.numbers import exact_product
 from shelfpulse.functions.payloads import MISSING_MARKERS, encode_payload
 from shelfpulse.functions.polarity import Lexicon, value_lookup
@@ -98,8 +98,14 @@ def test_word_order_does_not_move_a_score_by_one_bit(spark):
 
 def test_lookup_finds_every_entry_of_a_large_lexicon(spark):
     values = {f"wörd{number}": number / 8 for number in range(20_000)}
-    found = evaluate(spark, "string", [*values, "other", "", None], value_lookup(values)(F.col("value")))
-    assert found == [*values.values(), None, None, None]
+    lookup = arrays.computed_once(value_lookup(values)(F.col("value")))
+    assert evaluate(spark, "string", [*values, "other", "", None], lookup) == [*values.values(), None, None, None]
+
+
+@pytest.mark.parametrize("score", [score_reviews, score_reviews_with_modifiers])
+def test_the_lexicon_is_built_once_even_for_local_rows(spark, score):
+    plan = score(reviews_frame(spark, ["good"]), LEXICON)._jdf.queryExecution().optimizedPlan().toString()
+    assert "crc32" in plan and "from_json" not in plan
 
 
 def test_label_bounds_are_inclusive_and_nan_reaches_none(spark):
