@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import exports
+from shelfpulse.session import listing_defaults, settings
 from shelfpulse.sources import review_csv
 from shelfpulse.storage.change_log import change_log_writer, read_changes
 from shelfpulse.storage.files import literal_pattern
 from shelfpulse.storage.scratch import temporary_tables
 from shelfpulse.streaming.runner import Deployment, start_batches
 
-REVIEWS = """
+RECORDS = """
     file_name string, title string, reviewer string, stars int, reviewed_at timestamp_ntz,
-    category string, review_text string
+    category string, review_text string, quarantined boolean, record string
 """
-QUARANTINE = "file_name string, record string"
 FILES_PER_BATCH = 10_000
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,18 +22,16 @@ _LISTING = "path string, modificationTime timestamp, length bigint, content bina
 def load_new_files(spark: SparkSession, folder: str, output: str, checkpoint: str) -> None:
     """Add the files below ``folder`` that ``checkpoint`` has not seen to the table at ``output``.
 
-    Records with more cells than their header go to a quarantine table beside it.
+    Records with more cells than their header are quarantined; see :func:`read_quarantined`.
     """
-    write_reviews = change_log_writer(spark, f"{output}/reviews", checkpoint)
-    write_quarantine = change_log_writer(spark, f"{output}/quarantine", checkpoint)
+    write = change_log_writer(spark, output, checkpoint)
 
     @temporary_tables()
     def load(files: DataFrame, batch_id: int) -> None:
+        # A batch has at most FILES_PER_BATCH paths.
         paths = [literal_pattern(file.path) for file in files.collect()]
         if paths:
-            records = review_csv.read_records(spark, paths)
-            write_reviews(exports.typed_reviews(records), batch_id)
-            write_quarantine(records.where(exports.is_too_long()).select("file_name", "record"), batch_id)
+            write(exports.typed_reviews(review_csv.read_records(spark, paths)), batch_id)
 
     # The stream carries only paths; its checkpoint is the ledger of loaded files.
     arrivals = spark.readStream.load(
@@ -45,14 +43,16 @@ def load_new_files(spark: SparkSession, folder: str, output: str, checkpoint: st
         maxFileAge="36500d",
     )
     deployment = Deployment(output, checkpoint, trigger=None)
-    start_batches(arrivals.select("path"), deployment, load, mode="append").awaitTermination()
+    with settings(spark, listing_defaults(spark)):
+        start_batches(arrivals.select("path"), deployment, load, mode="append").awaitTermination()
 
 
 def read_loaded(spark: SparkSession, output: str) -> DataFrame:
     """All records loaded so far."""
-    return read_changes(spark, f"{output}/reviews", REVIEWS).drop("generation", "batch_id")
+    loaded = read_changes(spark, output, RECORDS).where("NOT quarantined")
+    return loaded.drop("quarantined", "record", "generation", "batch_id")
 
 
 def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
     """The records that were set aside, as they were written."""
-    return read_changes(spark, f"{output}/quarantine", QUARANTINE).drop("generation", "batch_id")
+    return read_changes(spark, output, RECORDS).where("quarantined").select("file_name", "record")

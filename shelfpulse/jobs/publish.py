@@ -4,7 +4,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.payloads import encode_payload
@@ -12,6 +12,7 @@ from shelfpulse.operators import exports
 from shelfpulse.operators.ranking import first_by_id, number_rows
 from shelfpulse.sources import review_csv
 from shelfpulse.sources.topics import Topic
+from shelfpulse.storage.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +21,7 @@ DEFAULT_CAP = 50_000
 
 @dataclass(frozen=True)
 class PublishReport:
-    """What a run sent and skipped. ``details`` is a table of ``file_name, reason, record``."""
+    """What a run sent and skipped. ``details`` is a table of ``file_name, reason, record, copies``."""
 
     sent: int
     skipped_records: int
@@ -28,10 +29,6 @@ class PublishReport:
     details: str
 
 
-def _payload() -> Column:
-    return encode_payload(F.col("title"), F.col("review_text")).alias("payload")
-
-
 def publish_files(
     spark: SparkSession, path: str, topic: Topic, reports_folder: str, cap: int | None = None
 ) -> PublishReport:
@@ -41,30 +38,42 @@ def publish_files(
     with too many cells and files without a title or text column neither stop the run nor use up the
     cap. They are listed, with the reason, in a new table under ``reports_folder``.
     """
-    records = review_csv.read_records(spark, [path]).withColumn("reason", exports.skip_reason())
-    is_skipped = F.col("reason").isNotNull()
-    usable = records.where(~is_skipped).drop("record")
-    if cap is not None:
-        usable = number_rows(usable, ["file_name", "place"], "turn").where(F.col("turn") <= cap)
-    sent = topic.publish(exports.typed_reviews(usable).select(_payload()))
-
-    unscanned = review_csv.empty_files(spark, path).withColumn("reason", exports.skip_reason())
-    skipped = records.where(is_skipped).unionByName(unscanned).select("file_name", "reason", "record")
-    details = f"{reports_folder}/skipped-{uuid.uuid4().hex}"
-    report = PublishReport(sent=sent, details=details, **_write_skipped(skipped, details))
+    with temporary_tables():
+        records = review_csv.read_records(spark, [path]).unionByName(review_csv.empty_files(spark, path))
+        # Parsing is the costly part. It is done once for the messages, their retries and the report.
+        outcomes = materialize(_outcomes(records))
+        usable = outcomes.where(F.col("payload").isNotNull())
+        if cap is not None:
+            usable = number_rows(usable, ["file_name", "place"], "turn").where(F.col("turn") <= cap)
+        sent = topic.publish(usable.select("payload"))
+        details = f"{reports_folder}/skipped-{uuid.uuid4().hex}"
+        skipped = _write_skipped(outcomes.where(F.col("reason").isNotNull()), details)
+    report = PublishReport(sent=sent, details=details, **skipped)
     log.info("Published %s: %s", path, report)
     return report
 
 
+def _outcomes(records: DataFrame) -> DataFrame:
+    """Per record either its ``payload`` or the ``reason`` to skip it. One with too many cells keeps its text."""
+    reason = F.col("reason")
+    payload = encode_payload(exports.cell(exports.TITLE), exports.cell(exports.TEXT))
+    return records.withColumn("reason", exports.skip_reason()).select(
+        "file_name",
+        "place",
+        "reason",
+        F.when(reason == exports.TOO_MANY_CELLS, F.col("record")).alias("record"),
+        F.when(reason.isNull() & F.col("record").isNotNull(), payload).alias("payload"),
+    )
+
+
 def _write_skipped(skipped: DataFrame, path: str) -> dict[str, int]:
-    """Store one row per skipped record, but only one for a file that is skipped as a whole."""
-    is_record = F.col("reason") == exports.TOO_MANY_CELLS
-    entries = skipped.groupBy("file_name", "reason", F.when(is_record, F.col("record")).alias("record"))
+    """Store each skipped record with its number of ``copies``, and one row for a file skipped as a whole."""
     totals = Observation()
-    entries.agg(F.count("record").alias("records")).observe(
+    entries = skipped.groupBy("file_name", "reason", "record").agg(F.count("record").alias("copies"))
+    entries.observe(
         totals,
-        F.zeroifnull(F.sum(F.when(is_record, F.col("records")))).alias("skipped_records"),
-        F.count_if(~is_record).alias("skipped_files"),
+        F.zeroifnull(F.sum("copies")).alias("skipped_records"),
+        F.count_if(F.col("record").isNull()).alias("skipped_files"),
     ).write.parquet(path)
     return totals.get
 
@@ -75,6 +84,7 @@ def publish_export(export: DataFrame, topic: Topic, cap: int | None = DEFAULT_CA
     Every message carries the ``row_id`` of its record.
     """
     chosen = export if cap is None else first_by_id(export, "row_id", cap)
-    sent = topic.publish(chosen.select(_payload(), "row_id"))
+    payload = encode_payload(F.col("title"), F.col("review_text"))
+    sent = topic.publish(chosen.select(payload.alias("payload"), "row_id"))
     log.info("Published %d records of the export", sent)
     return sent

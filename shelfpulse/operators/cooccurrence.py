@@ -17,12 +17,7 @@ SHORT_REVIEW_WORDS = 64
 class WordSets:
     """The different words of each review. ``review_count`` is the number of reviews with any."""
 
-    def __init__(
-        self,
-        reviews: DataFrame,
-        stop_words: Collection[str],
-        short_review_words: int = SHORT_REVIEW_WORDS,
-    ):
+    def __init__(self, reviews: DataFrame, stop_words: Collection[str], short_review_words: int = SHORT_REVIEW_WORDS):
         words = F.array_distinct(text.words("review", stop_words))
         counted = Observation()
         sets = materialize(
@@ -43,12 +38,13 @@ class WordSets:
         ``needed`` is a word's demand and may depend on its number of ``reviews``. The result has
         ``word_a``, ``word_b``, ``reviews_a``, ``reviews_b`` and ``together``.
 
-        Listing every review's pairs would cost the square of its length. Three filters avoid that
+        Listing every review's pairs would cost the square of its length. Four steps avoid that
         without losing a pair:
 
         1. A word that is in fewer reviews than it needs is dropped.
-        2. A word is not paired with one that needs more reviews than it has.
-        3. A long review pairs only words whose need could be met by long reviews alone. Any other
+        2. Long reviews that are equal after that are handled once, with their number as weight.
+        3. A word is not paired with one that needs more reviews than it has.
+        4. A long review pairs only words whose need could be met by long reviews alone. Any other
            pair must turn up in a short review too, and is then looked up in the long ones if these
            could still lift it over the bar.
         """
@@ -60,18 +56,32 @@ class WordSets:
             .withColumn("id", F.monotonically_increasing_id()),
             ["word"],
         )
-        postings = vocabulary.join(self._postings, spread_by="message_id")
-        candidates = materialize(_candidate_pairs(postings))
+        # Sorted like this, the first word of a pair has fewer long reviews and is the cheaper to look up.
+        entries = F.sort_array(F.collect_list(F.struct("long_reviews", "id", "reviews", "needed")))
+        sets = (
+            vocabulary.join(self._postings, spread_by="message_id")
+            .groupBy("message_id", "is_long")
+            .agg(entries.alias("entries"))
+        )
+        short_sets = sets.where(~F.col("is_long")).select("entries", F.lit(1).alias("copies"))
+        long_sets = materialize(
+            sets.where("is_long")
+            .groupBy("entries")
+            .agg(F.count("*").alias("copies"), F.min("message_id").alias("message_id"))
+        )
+        pairing = long_sets.select(F.filter("entries", _pairs_in_long_reviews).alias("entries"), "copies")
+        candidates = materialize(_candidate_pairs(short_sets.unionByName(pairing)))
 
-        long_postings = postings.where("is_long")
-        in_long_reviews = (
+        long_postings = long_sets.select("message_id", "copies", F.explode("entries.id").alias("id"))
+        looked_up = (
             candidates.where(F.col("uncounted") > 0)
-            .join(long_postings.select(F.col("id").alias("id_a"), "message_id"), "id_a")
+            .join(long_postings.select(F.col("id").alias("id_a"), "message_id", "copies"), "id_a")
             .join(long_postings.select(F.col("id").alias("id_b"), "message_id"), ["id_b", "message_id"])
-            .withColumn("together", F.lit(1))
+            .select("id_a", "id_b", "needed", F.col("copies").alias("together"))
         )
         pairs = (
-            candidates.unionByName(in_long_reviews.drop("message_id"))
+            candidates.drop("uncounted")
+            .unionByName(looked_up)
             .groupBy("id_a", "id_b", "needed")
             .agg(F.sum("together").alias("together"))
             .where(F.col("together") >= F.col("needed"))
@@ -82,32 +92,23 @@ class WordSets:
         return pairs.select("word_a", "word_b", "reviews_a", "reviews_b", "together")
 
 
-def _candidate_pairs(postings: DataFrame) -> DataFrame:
-    """Pairs that may reach their need: ``together`` so far, and at most ``uncounted`` more."""
+def _pairs_in_long_reviews(entry: Column) -> Column:
+    return entry.long_reviews >= entry.needed
 
-    def pairs_in_long_reviews(word: Column) -> Column:
-        return word.long_reviews >= word.needed
 
-    entry = F.struct("long_reviews", "id", "reviews", "needed")
+def _candidate_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs that may reach their need: ``together`` so far, and at most ``uncounted`` more."""
     a, b = F.col("a"), F.col("b")
-    # Sorted like this, a is the word with fewer long reviews, and the cheaper one to look up.
-    uncounted = F.when(pairs_in_long_reviews(a) & pairs_in_long_reviews(b), 0).otherwise(a.long_reviews)
+    uncounted = F.when(_pairs_in_long_reviews(a) & _pairs_in_long_reviews(b), 0).otherwise(a.long_reviews)
     needed = F.greatest(a.needed, b.needed)
     return (
-        postings.where(~F.col("is_long") | pairs_in_long_reviews(entry))
-        .groupBy("message_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("entries", F.posexplode("entries").alias("index", "b"))
+        sets.select("*", F.posexplode("entries").alias("index", "b"))
         .where(F.col("index") > 0)
-        .select("entries", "b", F.explode(F.sequence(F.lit(0), F.col("index") - 1)).alias("earlier"))
-        .select(F.get("entries", "earlier").alias("a"), "b")
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("index") - 1)).alias("earlier"))
+        .select(F.get("entries", "earlier").alias("a"), "b", "copies")
         .where(F.least(a.reviews, b.reviews) >= needed)
         .groupBy(a.id.alias("id_a"), b.id.alias("id_b"))
-        .agg(
-            F.count("*").alias("together"),
-            F.max(uncounted).alias("uncounted"),
-            F.max(needed).alias("needed"),
-        )
+        .agg(F.sum("copies").alias("together"), F.max(uncounted).alias("uncounted"), F.max(needed).alias("needed"))
         .where(F.col("together") + F.col("uncounted") >= F.col("needed"))
     )
 

@@ -50,16 +50,20 @@ def skip_reason() -> Column:
     return F.coalesce(F.nullif(file_status(), F.lit(FILE_OK)), F.when(is_too_long(), TOO_MANY_CELLS))
 
 
-def typed_reviews(records: DataFrame) -> DataFrame:
-    """The records that fit their header, in the columns and types of the merged table."""
+def cell(name: str) -> Column:
+    """A record's text in the column ``name``; null if that is empty or absent."""
+    return csv_text.named_cell(F.col("header"), F.col("cells"), name)
+
 
-    def cell(name: str) -> Column:
-        return csv_text.named_cell(F.col("header"), F.col("cells"), name)
+def typed_reviews(records: DataFrame) -> DataFrame:
+    """The records in the columns and types of the merged table.
 
+    One with too many cells is ``quarantined`` and keeps its ``record`` as it was written.
+    """
     seconds = F.col("reviewed_at")
     is_a_date = seconds.between((datetime.min - EPOCH) // SECOND, (datetime.max - EPOCH) // SECOND)
     return (
-        records.where(~is_too_long())
+        records.where(F.col("record").isNotNull())
         .select(
             "file_name",
             cell(TITLE).alias("title"),
@@ -68,6 +72,8 @@ def typed_reviews(records: DataFrame) -> DataFrame:
             csv_text.whole_number(cell(TIME), "bigint").alias("reviewed_at"),
             cell(CATEGORY).alias("category"),
             cell(TEXT).alias("review_text"),
+            is_too_long().alias("quarantined"),
+            F.when(is_too_long(), F.col("record")).alias("record"),
         )
         .withColumn("reviewed_at", from_epoch_micros(F.when(is_a_date, seconds) * 1_000_000))
     )

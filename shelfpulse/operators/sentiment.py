@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions import labels, text
 from shelfpulse.functions.payloads import MISSING_TEXT
+from shelfpulse.functions.polarity import Lexicon
 from shelfpulse.functions.times import DAY, MINUTE, SENTIMENT_WINDOWS, enclosing_periods, period_micros
 from shelfpulse.operators.lookup import Lookup
-from shelfpulse.operators.messages import explode_words
+from shelfpulse.operators.messages import explode_words, score_reviews
 from shelfpulse.operators.ranking import number_rows, top_per_group
 from shelfpulse.operators.series import over_preceding, total
 from shelfpulse.operators.trends import most_frequent_first, sent_minute
@@ -107,13 +108,13 @@ def drop_alerts(
 
 
 def words_behind_negative_windows(
-    scored: DataFrame, stop_words: Collection[str], size: int = 5, min_reviews: int = 2
+    reviews: DataFrame, lexicon: Lexicon, stop_words: Collection[str], size: int = 5, min_reviews: int = 2
 ) -> DataFrame:
     """The most frequent words of each book and window whose mean is labelled negative.
 
     The negative windows are found first, so that only their reviews are split into words.
     """
-    negative = window_means(scored).where(
+    negative = window_means(score_reviews(reviews, lexicon)).where(
         (F.col("reviews") >= min_reviews) & (F.col("avg_sentiment") < labels.NEUTRAL.lower_bound)
     )
     minutes = [
@@ -125,11 +126,10 @@ def words_behind_negative_windows(
         .groupBy("book", "minute")
         .agg(F.collect_list(F.struct("window_start", "avg_sentiment")).alias("windows"))
     )
-    reviews = Lookup(windows_of_minute, ["book", "minute"]).join(
-        scored.select("message_id", "book", sent_minute(), "review"), spread_by="message_id"
-    )
+    scorable = reviews.where(text.is_scorable("review")).select("message_id", "book", sent_minute(), "review")
+    in_negative_windows = Lookup(windows_of_minute, ["book", "minute"]).join(scorable, spread_by="message_id")
     counts = (
-        explode_words(reviews, stop_words, "book", "windows")
+        explode_words(in_negative_windows, stop_words, "book", "windows")
         .select("book", "word", F.inline("windows"))
         .groupBy("window_start", "book", "avg_sentiment", "word")
         .agg(F.count("*").alias("word_count"))

@@ -20,27 +20,45 @@ from shelfpulse.functions.times import (
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.ranking import number_rows
 from shelfpulse.operators.series import greatest, over_preceding, total
+from shelfpulse.storage.scratch import materialize
 
-OFFSET_BLOCK_BITS = 20
+# Offsets are checked in runs of 2**10, and rows pass through window functions in blocks of 2**18.
+RUN_BITS = 10
+BLOCK_BITS = 18
 CANDIDATE_DELAY_MINUTES = (0, 1, 3, 5, 10, 30, 60)
 
 
 def lost_offset_ranges(messages: DataFrame) -> DataFrame:
-    """The gaps between neighbouring offsets of a partition, with the arrivals around each."""
-    neighbours = over_preceding(
-        messages.select("partition_no", "log_offset", "arrived_at"),
-        keys=["partition_no"],
-        order="log_offset",
-        blocks=[F.shiftright("log_offset", OFFSET_BLOCK_BITS)],
-        lower=greatest(F.struct("log_offset", "arrived_at")),
+    """The gaps between neighbouring offsets of a partition, with the arrivals around each.
+
+    A run of offsets without a hole shrinks to one row before the shuffle. Only the messages of the
+    other runs are compared one by one.
+    """
+    offsets = messages.select("partition_no", "log_offset", "arrived_at").withColumn(
+        "run", F.shiftright("log_offset", RUN_BITS)
+    )
+    first = F.struct(F.min("log_offset").alias("log_offset"), F.min_by("arrived_at", "log_offset").alias("arrived_at"))
+    last = F.struct(F.max("log_offset").alias("log_offset"), F.max_by("arrived_at", "log_offset").alias("arrived_at"))
+    has_hole = last.log_offset - first.log_offset >= F.count("*")
+    runs = materialize(
+        offsets.groupBy("partition_no", "run").agg(first.alias("first"), last.alias("last"), has_hole.alias("has_hole"))
     )
+    single = F.struct("log_offset", "arrived_at")
+    unbroken = (
+        Lookup(runs.where("has_hole").select("partition_no", "run"), ["partition_no", "run"])
+        .join(offsets, spread_by="log_offset")
+        .select("partition_no", single.alias("first"), single.alias("last"))
+        .unionByName(runs.where("NOT has_hole").select("partition_no", "first", "last"))
+    )
+    blocks = [F.shiftright("first.log_offset", BLOCK_BITS)]
+    neighbours = over_preceding(unbroken, ["partition_no"], "first", blocks, lower=greatest(F.col("last")))
     return neighbours.select(
         "partition_no",
         (F.col("lower.log_offset") + 1).alias("first_missing"),
-        (F.col("log_offset") - 1).alias("last_missing"),
-        (F.col("log_offset") - F.col("lower.log_offset") - 1).alias("missing"),
+        (F.col("first.log_offset") - 1).alias("last_missing"),
+        (F.col("first.log_offset") - F.col("lower.log_offset") - 1).alias("missing"),
         F.col("lower.arrived_at").alias("arrived_before"),
-        F.col("arrived_at").alias("arrived_after"),
+        F.col("first.arrived_at").alias("arrived_after"),
     ).where(F.col("missing") > 0)
 
 
@@ -86,13 +104,14 @@ def trigger_log(messages: DataFrame) -> DataFrame:
 
 def delay_loss(messages: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES) -> DataFrame:
     """How many messages trail the newest earlier arrival by more than each candidate delay."""
-    # Among equal arrivals the older messages come first, so they never make one another late.
     times = messages.groupBy("arrived_at", "sent_at").agg(F.count("*").alias("messages"))
+    # Among equal arrivals the older messages come first, so they never make one another late.
+    # Blocks are cut by rank rather than by time, as any number of messages can arrive at once.
     times = over_preceding(
-        times.withColumn("turn", F.struct("arrived_at", "sent_at")),
+        number_rows(times, ["arrived_at", "sent_at"], "turn"),
         keys=[],
         order="turn",
-        blocks=[period_micros("arrived_at", SECOND), period_micros("arrived_at", DAY)],
+        blocks=[F.shiftright("turn", BLOCK_BITS)],
         newest_before=greatest(F.col("sent_at")),
     )
     lateness = F.col("newest_before") - F.col("sent_at")

@@ -54,7 +54,7 @@ def sentiment_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def words_behind_negative_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most used words of each book and window labelled negative."""
     tables = Tables(spark, tables_dir)
-    return sentiment.words_behind_negative_windows(_scored(tables), tables.stop_words().full)
+    return sentiment.words_behind_negative_windows(tables.reviews(), tables.lexicon(), tables.stop_words().full)
 
 
 def title_variant_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> dict[
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def listing_defaults(spark: SparkSession) -> dict[str, str]:
+    """List many paths with one task per core. Spark would start one per path, up to 10,000."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply ``values`` inside the block and leave the session as it was found."""

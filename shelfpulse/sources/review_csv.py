@@ -5,15 +5,19 @@ was written, its raw ``cells`` and a ``place`` that sorts in file order. A file
 one row with a null ``record``, and one without a header line has a null ``header`` as well.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
+from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import arrays, csv_text
 from shelfpulse.functions.positions import position_in_task
 from shelfpulse.operators.lookup import Lookup
+from shelfpulse.session import listing_defaults, settings
 from shelfpulse.storage.files import Location
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import materialize
@@ -21,33 +25,28 @@ from shelfpulse.storage.scratch import materialize
 WHOLE_FILE_BYTES = 32 * 2**20
 
 
-def read_records(
-    spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of all files at or below ``paths``, each with its ``file_name``.
 
     Files of up to ``whole_file_bytes`` are cut into records by the task that reads them. Larger
-    ones are shared among many tasks, which costs a scratch table. Files of zero bytes are not scanned;
-    see :func:`empty_files`.
+    ones are shared among many tasks, which costs a scratch table. Files of zero bytes are not
+    scanned; see :func:`empty_files`.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    records = split_records(
-        texts.where(is_small).select(
-            _file_name(F.col("_metadata.file_path")).alias("file_name"),
-            F.col("value").alias("csv_text"),
-        )
-    )
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    with settings(spark, listing_defaults(spark)):
+        texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True).where(is_small)
+        lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    file_name = _file_name(F.col("_metadata.file_path")).alias("file_name")
+    records = split_records(texts.select(file_name, F.col("value").alias("csv_text")))
     return records if lines.isEmpty() else records.unionByName(_records_of_lines(lines))
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of zero bytes at or below ``path``, in the layout of :func:`read_records`."""
-    entries = Location(spark, path).walk()
-    names = (entry.path.rpartition("/")[2] for entry in entries if not entry.size_bytes)
-    texts = [(name, "") for name in names if not name.startswith(("_", "."))]
-    return split_records(local_frame(spark, texts, "file_name string, csv_text string"))
+    paths = (entry.path for entry in Location(spark, path).walk() if not entry.size_bytes)
+    urls = [(quote(path, safe="/="),) for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
+    files = local_frame(spark, urls, "url string")
+    return split_records(files.select(_file_name(F.col("url")).alias("file_name"), F.lit("").alias("csv_text")))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -68,19 +67,36 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write archived exports (``file_name``, ``csv_text``) out as files under their names."""
-    writer = files.select("file_name", "csv_text").write.option("maxRecordsPerFile", 1)
-    writer.partitionBy("file_name").text(folder)
+    """Write archived exports (``file_name``, ``csv_text``) out as files that :func:`read_records` knows by name.
+
+    Spark's writer makes a folder ``file_name=<name>`` for each. On a mounted disk it also starts
+    several processes for each, so there the tasks write plain files ``file_name=<name>.txt``.
+    """
+    files = files.select("file_name", "csv_text")
+    target = Location(files.sparkSession, folder)
+    if not target.is_local():
+        files.write.option("maxRecordsPerFile", 1).partitionBy("file_name").text(folder)
+        return
+    target.make_folder()
+    mounted = Path(target.absolute_path())
+
+    def write(file: Row) -> None:
+        # Renaming keeps a repeated task from ever showing half a file.
+        draft = mounted / f"_{uuid.uuid4().hex}"
+        draft.write_bytes(file.csv_text.encode())
+        draft.replace(mounted / f"file_name={quote(file.file_name, safe='')}.txt")
+
+    files.foreach(write)
 
 
 def _file_name(url: Column) -> Column:
-    """A file's own name, unless it lies in a folder ``file_name=<name>`` as Spark writes them."""
+    """The name under which a file was unpacked, or else its own."""
 
     def unescape(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder_name = F.nullif(F.regexp_extract(url, r"/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
-    return F.coalesce(unescape(unescape(folder_name)), unescape(F.substring_index(url, "/", -1)))
+    unpacked_as = F.nullif(F.regexp_extract(url, r"/file_name=([^/]+)(?:/[^/]+|\.txt)$", 1), F.lit(""))
+    return F.coalesce(unescape(unescape(unpacked_as)), unescape(F.substring_index(url, "/", -1)))
 
 
 def _cells() -> Column:
@@ -142,15 +158,15 @@ def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
             yield batch.append_column("odd_in_task", pa.array(seen + is_odd.cumsum() - is_odd, pa.int64()))
             seen += is_odd.sum()
 
-    counted = materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("url"),
-            F.col("_metadata.file_block_start").alias("split"),
-            position_in_task().alias("line"),
-            F.col("value").alias("text"),
-            csv_text.has_open_quote(F.col("value")).alias("is_odd"),
-        ).mapInArrow(count_along, "url string, split long, line long, text string, is_odd boolean, odd_in_task long")
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_block_start").alias("split"),
+        position_in_task().alias("line"),
+        F.col("value").alias("text"),
+        csv_text.has_open_quote(F.col("value")).alias("is_odd"),
     )
+    layout = "url string, split bigint, line bigint, text string, is_odd boolean, odd_in_task bigint"
+    counted = materialize(placed.mapInArrow(count_along, layout))
     splits = counted.groupBy("url", "split").agg(
         F.count_if("is_odd").alias("odd_lines"), F.min("odd_in_task").alias("counted_from")
     )

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.functions.polarity import Lexicon
@@ -55,8 +56,10 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def _spread(self, rows: DataFrame, like: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` only if the table's splits would leave most cores idle."""
+        """Shuffle ``rows`` only if scanning the table ``like`` would leave most cores idle."""
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * like.rdd.getNumPartitions() > cores:
-            return rows
-        return rows.repartition(cores, like.columns[0])
+        tasks = like.rdd.getNumPartitions()
+        if cores // 2 < tasks <= 2 * cores:
+            # A file with few row groups is split all the same, and most of its splits are empty.
+            tasks = like.select(F.spark_partition_id()).distinct().count()
+        return rows if tasks > cores // 2 else rows.repartition(cores, like.columns[0])

@@ -41,6 +41,10 @@ class Location:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without the scheme."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

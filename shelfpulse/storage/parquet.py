@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfpulse.session import listing_defaults, settings
 from shelfpulse.storage.files import Location
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -23,7 +24,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``; no rows if nothing has been written there yet."""
     if not Location(spark, path).exists():
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    with settings(spark, listing_defaults(spark)):
+        return spark.read.schema(schema).parquet(path)
 
 
 def write_marked(rows: DataFrame, path: str, *partition_columns: str) -> None:
