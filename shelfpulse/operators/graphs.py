@@ -63,21 +63,19 @@ class WordGraph:
             iterations,
         )
 
-    def _iterate(
-        self, nodes: DataFrame, factor: Callable[[Column, Column], Column], iterations: int
-    ) -> DataFrame:
+    def _iterate(self, nodes: DataFrame, factor: Callable[[Column, Column], Column], iterations: int) -> DataFrame:
         """Repeat ``value = base + sum(factor * neighbour's value)`` for all words at once.
 
-        The edges are partitioned once and stay put; each iteration moves only values. The edges of
-        a word with very many links are cut into shards that go to different tasks.
+        The edges are partitioned once and stay put; each iteration moves only values. If the words
+        are few enough to broadcast, edges lie with their receiver and nothing is shuffled. Otherwise
+        they lie with their sender, and those of a word with very many links are cut into shards
+        that go to different tasks.
         """
-        details = F.struct(*nodes.drop("word").columns).alias("node")
-        by_word = Lookup(nodes.select("word", details), ["word"])
+        by_word = Lookup(nodes.select("word", F.struct(*nodes.drop("word").columns).alias("node")), ["word"])
         nodes = by_word.table.select("word", "node.*")
         edges = by_word.join(self._edges, spread_by="target", word="source", node="sender")
         edges = by_word.join(edges, spread_by="source", word="target", node="receiver")
         sender, receiver = F.col("sender"), F.col("receiver")
-        width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         edges = edges.select(
             sender.id.alias("sender"),
             F.pmod(F.hash(receiver.id), sender.shards).alias("shard"),
@@ -86,19 +84,18 @@ class WordGraph:
             receiver.shards.alias("shards"),
             receiver.base.alias("base"),
         )
-        edges = edges.repartition(width, "sender", "shard").persist()
+        placement, strategy = (["id"], "broadcast") if by_word.is_small else (["sender", "shard"], "shuffle_hash")
+        width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edges = edges.repartition(width, *placement).persist()
         try:
             edges.count()
             values = nodes.select("id", "shards", F.col("start").alias("value"))
             for done in range(1, iterations + 1):
-                sent = values.select(
-                    F.col("id").alias("sender"),
-                    F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-                    "value",
-                )
+                shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+                sent = values.select(F.col("id").alias("sender"), shard.alias("shard"), "value")
                 received = F.sum(F.col("factor") * F.col("value"))
                 values = (
-                    edges.join(sent.hint("shuffle_hash"), ["sender", "shard"])
+                    edges.join(sent.hint(strategy), ["sender", "shard"])
                     .groupBy("id")
                     .agg(F.max("shards").alias("shards"), (F.max("base") + received).alias("value"))
                 )

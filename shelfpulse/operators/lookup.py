@@ -27,19 +27,17 @@ class Lookup:
         self.table = materialize(table.observe(measured, text_bytes))
         self._keys = list(keys)
         limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._is_small = (measured.get["bytes"] or 0) <= limit
+        self.is_small = (measured.get["bytes"] or 0) <= limit
         self._salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
 
-    def join(
-        self, rows: DataFrame, spread_by: str, how: str = "inner", **renamed: str
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, spread_by: str, how: str = "inner", **renamed: str) -> DataFrame:
         """``rows`` with the table's columns, named as in ``renamed`` (old name = new name).
 
         ``spread_by`` is a column of ``rows`` that varies within a hot key.
         """
         table = self.table.withColumnsRenamed(renamed)
         keys = [renamed.get(key, key) for key in self._keys]
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(table), keys, how)
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(self._salts)))
