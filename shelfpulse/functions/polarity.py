@@ -47,16 +47,12 @@ def polar_values(tokens: Column, lexicon: Lexicon) -> Column:
 def polar_hits(tokens: Column, lexicon: Lexicon) -> Column:
     """``polarity`` of every opinion word, with the ``factor`` of a modifier directly before it."""
     polarity, factor = value_lookup(lexicon.polarities), value_lookup(lexicon.modifiers)
-    candidates = F.transform(
-        tokens,
-        lambda token, index: F.struct(
-            polarity(token).alias("polarity"), F.get(tokens, index - 1).alias("before")
-        ),
-    )
-    return F.transform(
-        F.filter(candidates, lambda hit: hit.polarity.isNotNull()),
-        lambda hit: F.struct(hit.polarity.alias("polarity"), factor(hit.before).alias("factor")),
-    )
+
+    def hit(value: Column, index: Column) -> Column:
+        before = F.get(tokens, index - 1)
+        return F.when(value.isNotNull(), F.struct(value.alias("polarity"), factor(before).alias("factor")))
+
+    return F.array_compact(F.transform(F.transform(tokens, polarity), hit))
 
 
 def modified_value(hit: Column) -> Column:

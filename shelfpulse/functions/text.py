@@ -31,7 +31,7 @@ def words(review: Column | str, stop_words: Collection[str]) -> Column:
 def tokens(review: Column | str) -> Column:
     """The tokens of a review, in order. Deleting a character joins its neighbours."""
     letters = F.regexp_replace(F.lower(review), r"[^a-z\s]+", "")
-    return F.array_remove(F.split(letters, r"\s+"), "")
+    return F.regexp_extract_all(letters, F.lit("[a-z]+"), 0)
 
 
 def is_content_token(token: Column, stop_words: Collection[str]) -> Column:

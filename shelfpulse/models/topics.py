@@ -20,6 +20,8 @@ VOCABULARY_SIZE = 20_000
 MIN_REVIEWS = 5
 MAX_REVIEW_SHARE = 0.02
 NAME_WORDS = 8
+STEP_REVIEWS = 20_000
+MAX_STEP_SHARE = 0.25
 SEED = 7
 
 
@@ -32,18 +34,25 @@ def topic_shares(
     model's vocabulary says nothing about topics and counts for none.
     """
     counted = Observation()
-    documents = materialize(
-        reviews.select(sent_minute(), F.array_distinct(text.content_tokens("review", stop_words)).alias("terms"))
-        .observe(counted, F.count("terms").alias("reviews"))
-    )
-    vocabulary = _vocabulary(documents, counted.get["reviews"])
+    terms = F.array_distinct(text.content_tokens("review", stop_words)).alias("terms")
+    documents = materialize(reviews.select(sent_minute(), terms).observe(counted, F.count("terms").alias("reviews")))
+    review_count = counted.get["reviews"]
+    vocabulary = _vocabulary(documents, review_count)
     if not vocabulary:
         return local_frame(reviews.sparkSession, [], TOPIC_SHARES)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     vectors = vectorizer.transform(documents.dropna(subset="terms"))
-    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0, seed=SEED, optimizeDocConcentration=False)
-    model = learner.fit(vectors)
+    # Each step learns from a random share of the reviews. The shares add up to at least one pass.
+    step_share = max(1 / iterations, min(STEP_REVIEWS / review_count, MAX_STEP_SHARE))
+    model = LDA(
+        k=topics,
+        maxIter=iterations,
+        subsamplingRate=step_share,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=SEED,
+    ).fit(vectors)
 
     names = [
         " ".join(vocabulary[index] for index in topic.termIndices)

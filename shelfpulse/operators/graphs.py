@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.lookup import Lookup
+from shelfpulse.session import shuffle_width
 from shelfpulse.storage.scratch import materialize
 
 LINKS_PER_SHARD = 100_000
@@ -85,8 +86,7 @@ class WordGraph:
             receiver.base.alias("base"),
         )
         placement, strategy = (["id"], "broadcast") if by_word.is_small else (["sender", "shard"], "shuffle_hash")
-        width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        edges = edges.repartition(width, *placement).persist()
+        edges = edges.repartition(shuffle_width(nodes.sparkSession), *placement).persist()
         try:
             edges.count()
             values = nodes.select("id", "shards", F.col("start").alias("value"))

@@ -5,40 +5,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfpulse.session import shuffle_width
 from shelfpulse.storage.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.shelfpulse.lookup.broadcastBytes"
-SALTS_SETTING = "spark.shelfpulse.lookup.salts"
+STREAM_SALTS_SETTING = "spark.shelfpulse.lookup.streamSalts"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
-DEFAULT_SALTS = 32
+DEFAULT_STREAM_SALTS = 32
 
 
 class Lookup:
     """A keyed table, computed once and measured, that can be joined to batches and streams.
 
-    It is broadcast if its measured size allows. Otherwise the rows of every key are spread over
-    several shuffle partitions, each of which gets a copy of the key's row.
+    It is broadcast if its measured size allows. Otherwise the join is salted: the rows of a hot key
+    are spread over several shuffle partitions, each of which gets a copy of the key's row.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        conf = table.sparkSession.conf
         measured = Observation()
         text_bytes = F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))).alias("bytes")
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.table = materialize(table.observe(measured, text_bytes))
-        self._keys = list(keys)
-        limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = (measured.get["bytes"] or 0) <= limit
-        self._salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        self._keys = keys
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner", **renamed: str) -> DataFrame:
         """``rows`` with the table's columns, named as in ``renamed`` (old name = new name).
 
-        ``spread_by`` is a column of ``rows`` that varies within a hot key.
+        ``how`` is ``inner`` or ``left``. ``spread_by`` is a column of ``rows`` that varies within a
+        hot key.
         """
         table = self.table.withColumnsRenamed(renamed)
         keys = [renamed.get(key, key) for key in self._keys]
         if self.is_small:
             return rows.join(F.broadcast(table), keys, how)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(self._salts)))
+        rows, table = _with_salt_counts(rows, table, keys)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), "_salts")).drop("_salts")
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
         return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _with_salt_counts(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Both sides with ``_salts``: the number of partitions among which a row's key is shared.
+
+    A key gets as many as its rows would fill. Fewer keys than there are partitions can fill more
+    than one, so their list is small. A stream cannot be counted, and all its keys get the same.
+    """
+    spark = rows.sparkSession
+    if rows.isStreaming:
+        salts = int(spark.conf.get(STREAM_SALTS_SETTING, str(DEFAULT_STREAM_SALTS)))
+        return [side.withColumn("_salts", F.lit(salts)) for side in (rows, table)]
+
+    key_hash = F.xxhash64(*keys).alias("_key")
+    sizes = rows.groupBy(key_hash).count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    filled = F.ceil(share * shuffle_width(spark)).cast("int").alias("_salts")
+    hot_keys = F.broadcast(materialize(sizes.select("_key", filled).where(F.col("_salts") > 1)))
+    return [
+        side.select("*", key_hash).join(hot_keys, "_key", "left").fillna({"_salts": 1}).drop("_key")
+        for side in (rows, table)
+    ]

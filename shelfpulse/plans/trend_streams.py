@@ -62,7 +62,7 @@ def start_from_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     It skips the backlog, yet counts everything that arrives while it is down.
     """
     tables = Tables(spark, tables_dir)
-    messages = tables.read_texts("review_messages")
+    messages = tables.read("review_messages")
     end: datetime = messages.agg(F.max("arrived_at")).first()[0] or EPOCH
     phase = sum((F.col("arrived_at") >= clock(end - before)).cast("int") for before in START_STOP_RESTART)
     home = scratch_folder(spark, "stream")

@@ -29,7 +29,7 @@ def run_on_backlog(tables: Tables, start: Starter, *inputs: object, **options: o
 def arrival_replay(tables: Tables) -> Replay:
     """The topic, staged in the order and the ten-minute slots in which it arrived."""
     folder = scratch_folder(tables.spark, "replay")
-    return Replay.in_arrival_order(tables.read_texts("review_messages"), folder)
+    return Replay.in_arrival_order(tables.read("review_messages"), folder)
 
 
 def run_on_replay(tables: Tables, replay: Replay, start: Starter, *inputs: object, **options: object) -> str:

@@ -18,6 +18,11 @@ def build_session(app_name: str) -> SparkSession:
     )
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """The ``defaults`` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -80,9 +80,16 @@ class ResultFiles:
     rows: DataFrame
 
     def newest(self, count: int) -> "ResultFiles":
-        """Only the ``count`` newest finished files. Damaged ones use up a place."""
+        """Only the ``count`` newest finished files. Damaged ones use up a place.
+
+        They are chosen once, here, and their ids reach the scan of the rows as a filter.
+        """
         finished = self.files.where(file_status().isin(USABLE, DAMAGED))
-        return ResultFiles(finished.orderBy(*newest_first()).limit(count), self.rows)
+        chosen = finished.orderBy(*newest_first()).take(count)
+        return ResultFiles(
+            local_frame(self.files.sparkSession, chosen, schemas.SINK_FILES),
+            self.rows.where(F.col("file_id").isin([file.file_id for file in chosen])),
+        )
 
     def usable_files(self) -> DataFrame:
         """The part of the listing whose rows can be trusted."""

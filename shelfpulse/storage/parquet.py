@@ -28,10 +28,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
-def write_marked(rows: DataFrame, path: str, *partition_columns: str) -> None:
+def write_marked(rows: DataFrame, path: str, *partition_columns: str, **options: int | str) -> None:
     """Write a new folder that holds ``SUCCESS_MARKER`` once, and only once, it is complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_columns).parquet(path)
+    writer.options(**options).partitionBy(*partition_columns).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_column: str) -> None:

@@ -7,6 +7,7 @@ order, and it works off a backlog in batches of bounded size.
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import MINUTE, period_micros
 from shelfpulse.sources.topics import FolderTopic
@@ -15,6 +16,7 @@ from shelfpulse.storage.parquet import SUCCESS_MARKER, write_marked
 from shelfpulse.streaming.supervision import Supervisor
 
 ARRIVAL_SLOT = 10 * MINUTE
+MIN_FILE_MESSAGES = 1000
 
 # The trigger for jobs that a replay feeds: the deliveries set the pace.
 AT_ONCE = timedelta(0)
@@ -46,9 +48,13 @@ class Replay:
 
     def stage(self, messages: DataFrame) -> None:
         """Store ``messages`` by their whole-number column ``delivery``, unless that has been done."""
-        if not self.is_staged():
-            attempt = self._folder / f"staged-{len(self._folder.glob('staged-*'))}"
-            write_marked(messages, attempt.path, "delivery")
+        if self.is_staged():
+            return
+        # With a file per core, a delivery keeps all of them busy even if one task wrote it.
+        count, deliveries = messages.agg(F.count("*"), F.approx_count_distinct("delivery")).first()
+        files = max(deliveries, 1) * messages.sparkSession.sparkContext.defaultParallelism
+        attempt = self._folder / f"staged-{len(self._folder.glob('staged-*'))}"
+        write_marked(messages, attempt.path, "delivery", maxRecordsPerFile=max(count // files, MIN_FILE_MESSAGES))
 
     def pending(self) -> list[int]:
         """The deliveries still to come, in order."""

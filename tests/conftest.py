@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfpulse.operators.lookup import BROADCAST_BYTES_SETTING, SALTS_SETTING
+from shelfpulse.operators.lookup import BROADCAST_BYTES_SETTING, STREAM_SALTS_SETTING
 from shelfpulse.session import settings
 from tests import awkward_tables
 from tests.support import write_tables
@@ -54,6 +54,6 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the way that it takes when both sides are large."""
-    values = {BROADCAST_BYTES_SETTING: "-1", SALTS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    values = {BROADCAST_BYTES_SETTING: "-1", STREAM_SALTS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, values):
         yield

@@ -7,13 +7,16 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.times import MINUTE
+from shelfpulse.operators import topic_health
 from shelfpulse.operators.cooccurrence import WordSets
 from shelfpulse.operators.graphs import WordGraph, connected_components
+from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.ranking import first_by_id, number_rows
 from shelfpulse.operators.series import greatest, least, over_preceding, smooth_exponentially, total
 from shelfpulse.session import settings
 from shelfpulse.storage.parquet import local_frame
-from tests.support import reviews_frame, rows_of
+from tests.support import at, reviews_frame, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -74,6 +77,8 @@ def test_pair_filters_lose_no_pair(spark, short_review_words):
     vocabulary = [f"w{number:02}" for number in range(60)]
     weights = [1 / (number + 1) for number in range(60)]
     texts = [chance.choices(vocabulary, weights, k=chance.choice([0, 2, 4, 6, 9, 9, 40])) for _ in range(200)]
+    long_text = max(texts, key=lambda text: len(set(text)))
+    texts += [long_text] * 2 + [[*long_text, f"once{number}"] for number in range(3)]
     reviews = Counter(word for text in texts for word in set(text))
     pairs = Counter(pair for text in texts for pair in itertools.combinations(sorted(set(text)), 2))
     expected = {pair: count for pair, count in pairs.items() if count >= max(4, *(reviews[w] // 4 for w in pair))}
@@ -84,7 +89,10 @@ def test_pair_filters_lose_no_pair(spark, short_review_words):
     assert sets.review_count == sum(map(bool, texts))
 
 
-def test_ranks_do_not_depend_on_how_a_hub_is_sharded(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_ranks_do_not_depend_on_how_a_hub_is_sharded(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
     pairs = [("hub", f"w{number}") for number in range(30)] + [("w1", "w2"), ("w2", "w1"), ("w3", "hub"), ("x", "y")]
     directed = pairs + [pair[::-1] for pair in pairs]
     strength = Counter(word for word, _ in directed)
@@ -106,3 +114,42 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     roots = connected_components(local_frame(spark, links, "source int, target int"))
     groups = (range(150), range(200, 261), range(300, 303))
     assert rows_of(roots) == [(node, group[0]) for group in groups for node in group]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_lookup_shares_hot_keys_among_tasks(spark, how):
+    key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END").alias("key")
+    rows = spark.range(3000).select(key, "id")
+    table = spark.range(-1, 1500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    joined = Lookup(table, ["key"]).join(rows, spread_by="id", how=how)
+
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).toArrow().to_pylist()
+    for hot_key in {-1, None} if how == "left" else {-1}:
+        assert len({row["task"] for row in tasks if row["key"] == hot_key}) > 1
+
+
+def test_gaps_are_found_within_and_between_runs_of_offsets(spark):
+    lost = {*range(5, 7), 1023, *range(3072, 5000), 7168, *range(9000, 2**18 + 10)}
+    offsets = [offset for offset in range(3, 2**18 + 3000) if offset not in lost]
+    rows = [(0, offset, at(0, offset)) for offset in offsets] + [(1, 6, at(0))]
+    messages = local_frame(spark, rows, "partition_no int, log_offset bigint, arrived_at timestamp_ntz")
+    assert rows_of(topic_health.lost_offset_ranges(messages)) == [
+        (0, lower + 1, higher - 1, higher - lower - 1, at(0, lower), at(0, higher))
+        for lower, higher in itertools.pairwise(offsets)
+        if higher - lower > 1
+    ]
+
+
+def test_lateness_carries_across_blocks_that_cut_through_one_arrival(spark, monkeypatch):
+    monkeypatch.setattr(topic_health, "BLOCK_BITS", 4)
+    chance = random.Random(7)
+    times = [(at(chance.choice([5, chance.randrange(12)])), at(chance.randrange(240) / 4)) for _ in range(400)]
+    newest_before = {own: max((sent for other, sent in times if other < own), default=at(0)) for own, _ in times}
+    expected = [
+        (delay, sum(newest_before[arrived] - sent > delay * MINUTE for arrived, sent in times))
+        for delay in topic_health.CANDIDATE_DELAY_MINUTES
+    ]
+    messages = local_frame(spark, times, "arrived_at timestamp_ntz, sent_at timestamp_ntz")
+    assert rows_of(topic_health.delay_loss(messages), "delay_minutes", "late_messages") == expected
