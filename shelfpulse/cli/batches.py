@@ -33,7 +33,7 @@ from shelfpulse.operators.exports import audit_files
 from shelfpulse.operators.revisions import file_inventory
 from shelfpulse.plans.catalog import all_reports
 from shelfpulse.sources import review_csv
-from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, list_everything, scan_folder
+from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, Sink, list_everything, scan_folder
 from shelfpulse.storage.scratch import temporary_tables
 from shelfpulse.streaming.intake import work_off_backlog
 
@@ -68,6 +68,11 @@ def _command(name: str, *takes: Argument) -> Callable[[Callable], Callable]:
     return declare
 
 
+def _files_argument(sink: Sink) -> Argument:
+    description = "how many of the newest files to read; a batch writes one per shuffle partition"
+    return argument("--files", description, type=int, default=sink.files_per_refresh)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -106,8 +111,7 @@ def _publish_export(spark: SparkSession, args: Namespace) -> None:
 @_command("audit", CSV_PATH, RESULT)
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Tell per CSV file whether it is usable and how many records would be sent."""
-    records = review_csv.read_records(spark, [args.path]).unionByName(review_csv.empty_files(spark, args.path))
-    _deliver(audit_files(records, "file_name"), args.output)
+    _deliver(audit_files(review_csv.read_exports(spark, args.path), "file_name"), args.output)
 
 
 @_command("load", argument("folder", "folder of CSV files"), OUTPUT, CHECKPOINT)
@@ -130,22 +134,22 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     _deliver(end_to_end.read_totals(spark, args.home), args.output)
 
 
-@_command("trend-dashboard", RESULT_FOLDER, OUTPUT, STOP_WORDS, EVERY)
+@_command("trend-dashboard", RESULT_FOLDER, OUTPUT, STOP_WORDS, EVERY, _files_argument(TRENDS))
 def _trend_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the top-10 and top-100 word lists from the five newest result files."""
+    """Refresh the top-10 and top-100 word lists from the newest result files."""
     dashboard, stop_words = TrendDashboard(spark, args.output), arguments.stop_words(spark, args).full
     for _ in _turns(args.every):
         with temporary_tables():
-            dashboard.refresh(scan_folder(spark, args.folder, TRENDS, TRENDS.files_per_refresh), stop_words)
+            dashboard.refresh(scan_folder(spark, args.folder, TRENDS, args.files), stop_words, args.files)
 
 
-@_command("sentiment-dashboard", RESULT_FOLDER, OUTPUT, EVERY)
+@_command("sentiment-dashboard", RESULT_FOLDER, OUTPUT, EVERY, _files_argument(SENTIMENT))
 def _sentiment_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh each book's series and the labelled latest window from the fifty newest result files."""
+    """Refresh each book's series and the labelled latest window from the newest result files."""
     dashboard = SentimentDashboard(spark, args.output)
     for _ in _turns(args.every):
         with temporary_tables():
-            dashboard.refresh(scan_folder(spark, args.folder, SENTIMENT, SENTIMENT.files_per_refresh))
+            dashboard.refresh(scan_folder(spark, args.folder, SENTIMENT, args.files), args.files)
 
 
 @_command(

@@ -4,6 +4,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from pkgutil import resolve_name
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpulse.cli import arguments
 from shelfpulse.cli.arguments import Argument, Command, argument, duration
 from shelfpulse.functions.times import MINUTE, SENTIMENT_WINDOWS, TREND_WINDOWS
+from shelfpulse.models.custom_scorer import function_scorer
 from shelfpulse.models.rating_models import rating_scorer
 from shelfpulse.operators.sentiment import book_categories
-from shelfpulse.sources.topics import EARLIEST, LATEST, KafkaTopic
+from shelfpulse.sources.topics import EARLIEST, LATEST, KafkaTopic, Topic
 from shelfpulse.streaming import intake, live_tables, sentiment, trends
 from shelfpulse.streaming.runner import PATIENT_WATERMARK, Deployment
 from shelfpulse.streaming.supervision import Supervisor
@@ -38,6 +40,10 @@ MODEL_SCORER = JobInput(
     lambda spark, args: rating_scorer(arguments.export(spark, args), args.model),
     [arguments.EXPORT, argument("--model", "folder of the model, which is trained at the first start")],
 )
+FUNCTION_SCORER = JobInput(
+    lambda _spark, args: function_scorer(resolve_name(args.function)),
+    [argument("--function", "Python function from a text to its polarity, as MODULE:NAME")],
+)
 
 _EVERY_STREAM = (
     arguments.SOURCE,
@@ -47,10 +53,22 @@ _EVERY_STREAM = (
     argument("--trigger", "time between batches", type=duration, default=MINUTE),
     argument("--once", "work off what is waiting, then stop", action="store_true"),
     argument("--batch-limit", "most messages per batch, for a Kafka source", type=int, default=None),
+    argument("--batch-files", "most files per batch, for a folder as source", type=int, default=None),
     argument("--metrics", "table that gets one row per batch", default=None),
 )
 
 
+def _paced_topic(args: Namespace) -> Topic:
+    """The source, with the limit per batch that its kind can keep."""
+    if isinstance(args.source, KafkaTopic):
+        if args.batch_files is not None:
+            raise SystemExit("--batch-files needs a folder as source; use --batch-limit for Kafka")
+        return replace(args.source, batch_limit=args.batch_limit)
+    if args.batch_limit is not None:
+        raise SystemExit("--batch-limit needs a Kafka source; use --batch-files or the backlog command for a folder")
+    return replace(args.source, batch_files=args.batch_files)
+
+
 def _stream(
     name: str,
     summary: str,
@@ -61,12 +79,7 @@ def _stream(
     """The command for a ``start_*`` function, with ``watermark`` as default if it takes one."""
 
     def run(spark: SparkSession, args: Namespace) -> None:
-        topic = args.source
-        if args.batch_limit is not None:
-            if not isinstance(topic, KafkaTopic):
-                raise SystemExit("--batch-limit needs a Kafka source; use the backlog command for a folder")
-            topic = replace(topic, batch_limit=args.batch_limit)
-        messages = topic.stream(spark, args.start, args.checkpoint)
+        messages = _paced_topic(args).stream(spark, args.start, args.checkpoint)
         loaded = [job_input.load(spark, args) for job_input in inputs]
         deployment = Deployment(args.output, args.checkpoint, None if args.once else args.trigger)
         options = {"watermark": args.watermark} if watermark else {}
@@ -102,6 +115,13 @@ COMMANDS = (
         MODEL_SCORER,
         watermark=PATIENT_WATERMARK,
     ),
+    _stream(
+        "custom-sentiment",
+        "Run the sentiment job with a Python function of your own as scorer.",
+        sentiment.start_book_sentiment,
+        FUNCTION_SCORER,
+        watermark=SENTIMENT_WINDOWS.watermark,
+    ),
     _stream(
         "top-words",
         "Keep a table of the hundred top words of the last few minutes.",

@@ -26,10 +26,11 @@ LABELS = (
 
 
 def _label_field(score: Column, field: str) -> Column:
+    score = score.cast("double")
     # Spark orders NaN above every number, but NaN reaches no bound.
     choice = F.when(F.isnan(score), getattr(VERY_NEGATIVE, field))
     for label in LABELS:
-        choice = choice.when(score.cast("double") >= label.lower_bound, getattr(label, field))
+        choice = choice.when(score >= label.lower_bound, getattr(label, field))
     return choice
 
 

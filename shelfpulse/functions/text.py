@@ -2,6 +2,9 @@
 
 Trends count *words*, which keep their punctuation. Scoring looks up *tokens*, which are letters
 only. Both split on ASCII white space, so a no-break space separates nothing.
+
+The functions take column names. Word lists are handed to Spark as SQL text, in one call, whereas
+``Column.isin`` would make several calls for every entry.
 """
 
 from collections.abc import Collection
@@ -13,47 +16,76 @@ MIN_WORD_LENGTH = 2
 MIN_SCORED_LENGTH = 4
 
 
-def pieces(review: Column | str) -> Column:
+def pieces(review: str) -> Column:
     """The lower-cased stretches between white space, in order, before any is left out."""
-    return F.split(F.lower(review), r"\s+")
+    return F.expr(_pieces(review))
+
 
+def is_listed(word: str, listed: Collection[str]) -> Column:
+    """Whether a word is one of ``listed``, by a hash lookup."""
+    return F.expr(_is_listed(word, listed))
 
-def is_word(piece: Column, stop_words: Collection[str]) -> Column:
+
+def is_word(piece: str, stop_words: Collection[str]) -> Column:
     """Whether a piece is long enough to count and not a stop word. Null for a null piece."""
-    return (F.length(piece) >= MIN_WORD_LENGTH) & ~piece.isin(sorted(stop_words))
+    return F.expr(_is_word(piece, stop_words))
 
 
-def words(review: Column | str, stop_words: Collection[str]) -> Column:
+def words(review: str, stop_words: Collection[str]) -> Column:
     """The words of a review, in order."""
-    return F.filter(pieces(review), lambda piece: is_word(piece, stop_words))
+    return F.expr(f"filter({_pieces(review)}, piece -> {_is_word('piece', stop_words)})")
 
 
-def tokens(review: Column | str) -> Column:
+def tokens(review: str) -> Column:
     """The tokens of a review, in order. Deleting a character joins its neighbours."""
-    letters = F.regexp_replace(F.lower(review), r"[^a-z\s]+", "")
-    return F.regexp_extract_all(letters, F.lit("[a-z]+"), 0)
+    return F.expr(f"array_remove({_letter_runs(review)}, '')")
 
 
-def is_content_token(token: Column, stop_words: Collection[str]) -> Column:
+def is_content_token(token: str, stop_words: Collection[str]) -> Column:
     """Like :func:`is_word` for a token, in which a stop word has lost its apostrophe."""
-    return is_word(token, {word.replace("'", "") for word in stop_words})
+    return F.expr(_is_content_token(token, stop_words))
 
 
-def content_tokens(review: Column | str, stop_words: Collection[str]) -> Column:
+def content_tokens(review: str, stop_words: Collection[str]) -> Column:
     """The tokens of a review that carry meaning, in order."""
-    return F.filter(tokens(review), lambda token: is_content_token(token, stop_words))
+    return F.expr(f"filter({_letter_runs(review)}, token -> {_is_content_token('token', stop_words)})")
 
 
-def is_scorable(review: Column | str) -> Column:
+def is_scorable(review: str) -> Column:
     """Whether a review, untrimmed, is long enough to be given a sentiment."""
     return F.length(review) >= MIN_SCORED_LENGTH
 
 
-def strip_punctuation(word: Column | str) -> Column:
+def strip_punctuation(word: str) -> Column:
     """A word from its first to its last letter a-z; empty if it has none."""
     return F.regexp_extract(word, r"(?s)[a-z](?:.*[a-z])?", 0)
 
 
-def title_key(title: Column | str) -> Column:
+def title_key(title: str) -> Column:
     """What spellings of a title share when they differ only in case and blanks."""
     return F.trim(F.regexp_replace(F.lower(title), r"\s+", " "))
+
+
+def _pieces(review: str) -> str:
+    return rf"split(lower({review}), r'\s+')"
+
+
+def _letter_runs(review: str) -> str:
+    return rf"split(regexp_replace(lower({review}), r'[^a-z\s]+', ''), r'\s+')"
+
+
+def _is_word(piece: str, stop_words: Collection[str]) -> str:
+    return f"length({piece}) >= {MIN_WORD_LENGTH} AND NOT ({_is_listed(piece, stop_words)})"
+
+
+def _is_content_token(token: str, stop_words: Collection[str]) -> str:
+    return _is_word(token, {word.replace("'", "") for word in stop_words})
+
+
+def _is_listed(word: str, listed: Collection[str]) -> str:
+    return f"{word} IN ({', '.join(map(_literal, sorted(listed)))})" if listed else "false"
+
+
+def _literal(word: str) -> str:
+    """A word as SQL. One with any other sign than letters and digits goes as bytes, which need no escapes."""
+    return f"'{word}'" if word.isalnum() else f"string(x'{word.encode().hex()}')"

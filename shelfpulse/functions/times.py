@@ -27,7 +27,7 @@ def _column(value: Column | str) -> Column:
 
 def clock(moment: datetime) -> Column:
     """A naive ``datetime`` as a clock reading."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def epoch_micros(time: Column | str) -> Column:
@@ -37,7 +37,7 @@ def epoch_micros(time: Column | str) -> Column:
 
 def from_epoch_micros(micros: Column) -> Column:
     """The clock reading ``micros`` microseconds after 1970."""
-    return clock(EPOCH) + F.lit(MICROSECOND) * micros
+    return clock(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
 
 
 def to_instant(time: Column | str) -> Column:

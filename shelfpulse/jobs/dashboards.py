@@ -46,11 +46,9 @@ class TrendDashboard:
     def __init__(self, spark: SparkSession, path: str):
         self._served = SnapshotTable(spark, path, TOP_ROWS)
 
-    def refresh(self, folder: ResultFiles, stop_words: Collection[str]) -> None:
-        """Rebuild both lists from the newest files of a trend folder."""
-        newest = folder.newest(TRENDS.files_per_refresh)
-        newest.report_damaged()
-        self._served.replace(charts.top_rows(revisions.trend_rows(newest), stop_words))
+    def refresh(self, folder: ResultFiles, stop_words: Collection[str], files: int = TRENDS.files_per_refresh) -> None:
+        """Rebuild both lists from the newest ``files`` of a trend folder."""
+        self._served.replace(charts.top_rows(revisions.trend_rows(folder.newest(files).rows), stop_words))
 
     def top_100(self) -> DataFrame:
         """The rows of the scatter chart."""
@@ -68,14 +66,13 @@ class SentimentDashboard:
         self._spark = spark
         self._served = SnapshotTable(spark, path, LABELLED_POINTS)
 
-    def refresh(self, folder: ResultFiles) -> RefreshReport:
-        """Rebuild both charts from the newest files of a sentiment folder."""
+    def refresh(self, folder: ResultFiles, files: int = SENTIMENT.files_per_refresh) -> RefreshReport:
+        """Rebuild both charts from the newest ``files`` of a sentiment folder."""
         started = time.monotonic()
-        newest = folder.newest(SENTIMENT.files_per_refresh)
-        unreadable_files = newest.report_damaged()
-        points = revisions.sentiment_rows(newest)
-        rows_loaded = points.count()
-        self._served.replace(charts.label_latest_window(points) if rows_loaded else self._placeholder())
+        stored, unreadable_files = folder.newest(files)
+        points = revisions.sentiment_rows(stored)
+        rows_loaded, latest = points.selectExpr("count(*)", "max(window_start)").first()
+        self._served.replace(charts.label_window(points, latest) if rows_loaded else self._placeholder())
         report = RefreshReport(rows_loaded, unreadable_files, time.monotonic() - started)
         log.info("Refreshed the sentiment dashboard: %s", report)
         return report

@@ -39,9 +39,8 @@ def publish_files(
     cap. They are listed, with the reason, in a new table under ``reports_folder``.
     """
     with temporary_tables():
-        records = review_csv.read_records(spark, [path]).unionByName(review_csv.empty_files(spark, path))
         # Parsing is the costly part. It is done once for the messages, their retries and the report.
-        outcomes = materialize(_outcomes(records))
+        outcomes = materialize(_outcomes(review_csv.read_exports(spark, path)))
         usable = outcomes.where(F.col("payload").isNotNull())
         if cap is not None:
             usable = number_rows(usable, ["file_name", "place"], "turn").where(F.col("turn") <= cap)

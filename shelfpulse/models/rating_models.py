@@ -34,8 +34,8 @@ _TRAINING = {"regParam": 0.003, "standardization": False, "maxIter": 15}
 _TERMS = rf"""
     SELECT *, array_remove(split(
         regexp_replace(
-            regexp_replace(lower(upper(review)), r'[^a-z\s]+', ''),
-            r'\b(?:{"|".join(NEGATIONS.split())})\s+', 'not_'),
+            regexp_replace(' ' || lower(upper(review)), r'[^a-z\s]+', ''),
+            r'\s(?:{"|".join(NEGATIONS.split())})\s+', ' not_'),
         r'\s+'), '') AS terms
     FROM __THIS__
 """

@@ -5,33 +5,23 @@ Goldberg and Dagan, 2015), hashed to a fixed width. Unlike word2vec this needs a
 texts, consists of plain aggregations, and gives the same result on any cluster.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import arrays, text
+from shelfpulse.models.neighbours import DIMENSIONS, as_vector, nearest_words
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.storage.scratch import materialize
 
-NEIGHBOURS = "word string, place int, similar_word string, similarity double"
-
 CONTEXT_OFFSETS = (-2, -1, 1, 2)
 CONTEXT_SMOOTHING = 0.75
-DIMENSIONS = 256
 MIN_OCCURRENCES = 5
 
-# A word must also make up one in this many tokens. No more words than that can, which bounds the
-# matrix of all vectors at 200 MB.
-RAREST_ONE_IN = 200_000
-
-_SIMILARITIES_AT_ONCE = 2**24
-
 
 def word_vectors(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """A ``vector`` for every ``word`` that is common enough to be judged."""
+    """A ``vector`` for every ``word`` that occurs often enough to be judged."""
     contexts = [
         F.struct(F.lit(offset).alias("offset"), arrays.neighbour("tokens", offset).alias("token"))
         for offset in CONTEXT_OFFSETS
@@ -40,7 +30,7 @@ def word_vectors(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     counts = materialize(
         reviews.select(text.tokens("review").alias("tokens"))
         .select("tokens", arrays.each_with_position("tokens", "word"))
-        .where(text.is_content_token(F.col("word"), stop_words))
+        .where(text.is_content_token("word", stop_words))
         .select("word", F.explode(F.array(*map(F.xxhash64, contexts))).alias("context"))
         .groupBy("word", "context")
         .agg(F.count("*").alias("together"))
@@ -48,59 +38,21 @@ def word_vectors(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     words = Lookup(counts.groupBy("word").agg(F.sum("together").alias("word_weight")), ["word"])
     smoothed = F.pow(F.sum("together"), CONTEXT_SMOOTHING).alias("context_weight")
     contexts = Lookup(counts.groupBy("context").agg(smoothed), ["context"])
-    all_words = words.table.agg(F.sum("word_weight")).scalar()
     all_contexts = contexts.table.agg(F.sum("context_weight")).scalar()
 
-    needed = F.greatest(F.lit(MIN_OCCURRENCES * len(CONTEXT_OFFSETS)), all_words / RAREST_ONE_IN)
+    needed = MIN_OCCURRENCES * len(CONTEXT_OFFSETS)
     common = words.join(counts, spread_by="context").where(F.col("word_weight") >= needed)
     information = F.ln(F.col("together") / F.col("word_weight") * all_contexts / F.col("context_weight"))
-    cells = F.map_from_entries(F.collect_list(F.struct("dimension", "value")))
     return (
         contexts.join(common, spread_by="word")
         .where(information > 0)
-        .groupBy("word", F.pmod("context", F.lit(DIMENSIONS)).cast("int").alias("dimension"))
-        .agg(F.sum(information * F.signum("context")).cast("float").alias("value"))
+        .groupBy("word", F.pmod("context", F.lit(DIMENSIONS)).alias("dimension"))
+        .agg(F.sum(information * F.signum("context")).alias("value"))
         .groupBy("word")
-        .agg(cells.alias("vector"))
+        .agg(as_vector("dimension", "value"))
     )
 
 
-def nearest_words(vectors: DataFrame, count: int = 10) -> DataFrame:
-    """Each word's ``count`` nearest others by cosine ``similarity``, found exactly.
-
-    Every task multiplies its own words with the matrix of all vectors and passes on only the best.
-    """
-    spark = vectors.sparkSession
-    vectors = materialize(vectors)
-    table = vectors.limit(RAREST_ONE_IN + 1).toArrow().sort_by("word")
-    if table.num_rows > RAREST_ONE_IN:
-        raise ValueError(f"At most {RAREST_ONE_IN} word vectors can be compared")
-    cells = table["vector"].combine_chunks()
-    matrix = np.zeros((table.num_rows, DIMENSIONS), np.float32)
-    owners = np.repeat(np.arange(table.num_rows), np.diff(cells.offsets))
-    matrix[owners, cells.keys.to_numpy()] = cells.items.to_numpy()
-    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(np.float32).tiny)
-    shared = spark.sparkContext.broadcast((pd.Index(table["word"].to_pylist()), matrix))
-    count = min(count, table.num_rows - 1)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, units = shared.value
-        for batch in batches if count > 0 else ():
-            rows = words.get_indexer(batch["word"])
-            for own in np.array_split(rows, 1 + len(rows) * len(words) // _SIMILARITIES_AT_ONCE):
-                similarity = units[own] @ units.T
-                similarity[np.arange(len(own)), own] = -np.inf
-                best = np.sort(np.argpartition(similarity, -count, axis=1)[:, -count:], axis=1)
-                scores = np.take_along_axis(similarity, best, axis=1)
-                order = np.argsort(-scores, axis=1, kind="stable")
-                yield pd.DataFrame(
-                    {
-                        "word": words[np.repeat(own, count)],
-                        "place": np.tile(np.arange(1, count + 1), len(own)),
-                        "similar_word": words[np.take_along_axis(best, order, axis=1).ravel()],
-                        "similarity": np.take_along_axis(scores, order, axis=1).clip(-1, 1).ravel(),
-                    }
-                )
-
-    tasks = spark.sparkContext.defaultParallelism
-    return vectors.select("word").repartition(tasks, "word").mapInPandas(search, NEIGHBOURS)
+def similar_words(reviews: DataFrame, stop_words: Collection[str], count: int = 10) -> DataFrame:
+    """For every word that occurs often enough to be judged, the ``count`` that are used most like it."""
+    return nearest_words(word_vectors(reviews, stop_words), count)

@@ -62,6 +62,8 @@ def topic_shares(
         model.transform(vectors)
         .select("minute", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
         .where(F.col("weight") > 0)
+        .groupBy("minute", "topic")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy(TREND_WINDOWS.of("minute").start.alias("window_start"), "topic")
         .agg(F.sum("weight").alias("reviews"))
     )

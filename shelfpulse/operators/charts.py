@@ -5,13 +5,14 @@ of ``book, window_start, avg_sentiment``.
 """
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import labels, text
 from shelfpulse.functions.numbers import snap_to_zero
-from shelfpulse.functions.times import DAY, MINUTE, period_micros
+from shelfpulse.functions.times import DAY, MINUTE, clock, period_micros
 from shelfpulse.operators.ranking import top
 from shelfpulse.operators.series import Fold, greatest, least, over_preceding, smooth_exponentially, total
 from shelfpulse.operators.trends import LONG_LIST, SHORT_LIST, most_frequent_first, only_recent
@@ -21,7 +22,7 @@ POINT = ("book", "window_start", "avg_sentiment")
 
 
 def _shown(counts: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    return counts.where(text.is_word(F.col("word"), stop_words))
+    return counts.where(text.is_word("word", stop_words))
 
 
 def top_rows(counts: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -54,9 +55,10 @@ def _label_and_color(score: Column) -> list[Column]:
     return [labels.label_text(score).alias("sentiment_label"), labels.label_color(score).alias("color")]
 
 
-def label_latest_window(points: DataFrame) -> DataFrame:
-    """All points, with a label and colour on those of the latest window."""
-    return points.select(*POINT, *_label_and_color(F.when(_is_latest(points), F.col("avg_sentiment"))))
+def label_window(points: DataFrame, start: datetime) -> DataFrame:
+    """All points, with a label and colour on those whose window begins at ``start``."""
+    score = F.when(F.col("window_start") == clock(start), F.col("avg_sentiment"))
+    return points.withColumn("score", score).select(*POINT, *_label_and_color(F.col("score")))
 
 
 def latest_window(points: DataFrame) -> DataFrame:

@@ -87,18 +87,14 @@ class WordGraph:
         )
         placement, strategy = (["id"], "broadcast") if by_word.is_small else (["sender", "shard"], "shuffle_hash")
         edges = edges.repartition(shuffle_width(nodes.sparkSession), *placement).persist()
+        to_each_shard = ("id AS sender", "explode(sequence(0, shards - 1)) AS shard", "value")
+        updated = (F.expr("max(shards) AS shards"), F.expr("max(base) + sum(factor * value) AS value"))
         try:
             edges.count()
             values = nodes.select("id", "shards", F.col("start").alias("value"))
             for done in range(1, iterations + 1):
-                shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-                sent = values.select(F.col("id").alias("sender"), shard.alias("shard"), "value")
-                received = F.sum(F.col("factor") * F.col("value"))
-                values = (
-                    edges.join(sent.hint(strategy), ["sender", "shard"])
-                    .groupBy("id")
-                    .agg(F.max("shards").alias("shards"), (F.max("base") + received).alias("value"))
-                )
+                sent = values.selectExpr(*to_each_shard).hint(strategy)
+                values = edges.join(sent, ["sender", "shard"]).groupBy("id").agg(*updated)
                 if done % ITERATIONS_PER_TABLE == 0 or done == iterations:
                     values = materialize(values)
         finally:

@@ -16,7 +16,7 @@ def lexicon_gaps(
     reviews: DataFrame, lexicon: Lexicon, stop_words: Collection[str], min_blind_reviews: int = 3
 ) -> DataFrame:
     """Unknown words of *blind* reviews, which score 0 only because no opinion word is known."""
-    polarity, word = value_lookup(lexicon.polarities), F.col("word")
+    polarity = value_lookup(lexicon.polarities)
     return (
         reviews.where(text.is_scorable("review"))
         .select(F.array_distinct(text.tokens("review")).alias("tokens"))
@@ -25,7 +25,7 @@ def lexicon_gaps(
             arrays.computed_once(F.filter("tokens", lambda token: polarity(token).isNull())).alias("unknown"),
         )
         .select((F.size("unknown") == F.col("token_count")).alias("blind"), arrays.each("unknown", "word"))
-        .where(text.is_word(word, {*stop_words, *lexicon.modifiers}))
+        .where(text.is_word("word", {*stop_words, *lexicon.modifiers}))
         .groupBy("word")
         .agg(F.count_if("blind").alias("blind_reviews"), F.count("*").alias("reviews"))
         .where(F.col("blind_reviews") >= min_blind_reviews)
@@ -51,7 +51,7 @@ def learn_polarities(examples: DataFrame, stop_words: Collection[str], min_revie
         for name in ("positive_reviews", "negative_reviews")
     )
     return (
-        counts.where(text.is_word(F.col("word"), stop_words))
+        counts.where(text.is_word("word", stop_words))
         .where(F.col("positive_reviews") + F.col("negative_reviews") >= min_reviews)
         .withColumn("polarity", (positive - negative) / (positive + negative))
     )
@@ -66,13 +66,13 @@ def propagate_polarities(
     polarity, while the others repeatedly take the weighted mean of their neighbours.
     """
     left, right = (arrays.neighbour("tokens", offset) for offset in (-1, 1))
-    ignored = sorted({*stop_words, *lexicon.modifiers})
+    ignored = {*stop_words, *lexicon.modifiers}
     pairs = (
         reviews.select(text.tokens("review").alias("tokens"))
         .select("tokens", arrays.each_with_position("tokens", "token"))
         .where(F.col("token") == "and")
         .select(left.alias("word_a"), right.alias("word_b"))
-        .where(~F.col("word_a").isin(ignored) & ~F.col("word_b").isin(ignored))
+        .where(~text.is_listed("word_a", ignored) & ~text.is_listed("word_b", ignored))
     )
     known = value_lookup(lexicon.polarities)(F.col("word"))
     return (

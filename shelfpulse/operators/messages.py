@@ -15,13 +15,12 @@ REJECTION_REASONS = (NO_PAYLOAD := "no_payload", BAD_JSON := "bad_json", NO_REVI
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``book``, ``review`` and, where there is no review, the ``reason``."""
     fields = arrays.computed_once(decode_payload(F.col("payload"))).alias("fields")
-    decoded = messages.select("*", fields).select(*messages.columns, "fields.*")
-    reason = (
-        F.when(F.zeroifnull(F.octet_length("payload")) == 0, NO_PAYLOAD)
-        .when(F.col("unreadable").isNotNull(), BAD_JSON)
-        .when(F.col("review").isNull(), NO_REVIEW)
-    )
-    return decoded.withColumn("reason", reason).drop("unreadable")
+    reason = f"""CASE
+        WHEN zeroifnull(octet_length(payload)) = 0 THEN '{NO_PAYLOAD}'
+        WHEN fields.unreadable IS NOT NULL THEN '{BAD_JSON}'
+        WHEN fields.review IS NULL THEN '{NO_REVIEW}'
+    END AS reason"""
+    return messages.select("*", fields).selectExpr("* EXCEPT (fields)", "fields.book", "fields.review", reason)
 
 
 def explode_words(
@@ -33,7 +32,7 @@ def explode_words(
     """
     pieces = F.array_distinct(text.pieces("review")) if once else text.pieces("review")
     exploded = reviews.select(*kept, "review").withColumn("word", F.explode(pieces)).drop("review")
-    return exploded.where(text.is_word(F.col("word"), stop_words))
+    return exploded.where(text.is_word("word", stop_words))
 
 
 def score_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

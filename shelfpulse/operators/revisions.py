@@ -18,34 +18,29 @@ def precedence(falling_value: Column) -> Column:
     return F.struct(-epoch_micros("modified_at"), F.col("file_path"), falling_value)
 
 
-def trend_rows(folder: ResultFiles) -> DataFrame:
-    """The usable rows of a trend folder, with both layouts united and the window flattened."""
-    return folder.usable_rows().select(
-        "file_id",
-        "file_path",
-        "modified_at",
-        F.col("time_window.start").alias("window_start"),
-        F.col("time_window.end").alias("window_end"),
-        F.coalesce("word", "token").alias("word"),
-        "word_count",
+def trend_rows(stored: DataFrame) -> DataFrame:
+    """Rows of a trend folder, with both layouts united and the window flattened."""
+    return stored.selectExpr(
+        "* EXCEPT (time_window, word, token)",
+        "time_window.start AS window_start",
+        "time_window.end AS window_end",
+        "coalesce(word, token) AS word",
     )
 
 
-def sentiment_rows(folder: ResultFiles) -> DataFrame:
-    """The usable rows of a sentiment folder that have a book, a window and a number as mean."""
-    rows = folder.usable_rows().withColumn("window_start", F.col("time_window.start"))
-    return rows.select(
-        "window_start", "book", "avg_sentiment", "file_id", "file_path", "modified_at"
-    ).dropna()
+def sentiment_rows(stored: DataFrame) -> DataFrame:
+    """The rows of a sentiment folder that have a book, a ``window_start`` and a number as mean."""
+    rows = stored.selectExpr("* EXCEPT (time_window)", "time_window.start AS window_start")
+    return rows.dropna(subset=["window_start", "book", "avg_sentiment"])
 
 
 def current_counts(folder: ResultFiles) -> DataFrame:
     """Per window and word: the current count, its ``file_id`` and the number of ``revisions``."""
     order = precedence(F.bitwise_not("word_count"))
     return (
-        trend_rows(folder)
+        trend_rows(folder.usable_rows())
         .dropna(subset=["window_start", "word", "word_count"])
-        .groupBy("window_start", "word")
+        .groupBy("word", "window_start")
         .agg(
             F.min_by(F.struct("word_count", "file_id"), order).alias("current"),
             F.count("*").alias("revisions"),
@@ -64,8 +59,8 @@ def current_means(folder: ResultFiles) -> DataFrame:
     """Per window and book: the current mean and the file that holds it."""
     values = F.struct("avg_sentiment", "file_id", "file_path", "modified_at")
     return (
-        sentiment_rows(folder)
-        .groupBy("window_start", "book")
+        sentiment_rows(folder.usable_rows())
+        .groupBy("book", "window_start")
         .agg(F.min_by(values, precedence(-F.col("avg_sentiment"))).alias("current"))
         .select("window_start", "book", "current.*")
     )

@@ -130,12 +130,12 @@ def rising_words(minutes: DataFrame, min_count: int = 5, min_lift: int = 3) -> D
 
 def trending_phrases(reviews: DataFrame, stop_words: Collection[str], size: int = SHORT_LIST) -> DataFrame:
     """Each window's most frequent pairs of words that have only white space between them."""
-    first, second = F.col("first"), arrays.neighbour("pieces", 1)
     minutes = (
         reviews.select(sent_minute(), text.pieces("review").alias("pieces"))
         .select("*", arrays.each_with_position("pieces", "first"))
-        .where(text.is_word(first, stop_words) & text.is_word(second, stop_words))
-        .groupBy("minute", F.concat_ws(" ", first, second).alias("word"))
+        .withColumn("second", arrays.neighbour("pieces", 1))
+        .where(text.is_word("first", stop_words) & text.is_word("second", stop_words))
+        .groupBy("minute", F.concat_ws(" ", "first", "second").alias("word"))
         .agg(F.count("*").alias("word_count"))
     )
     leaders = top_per_group(window_counts(minutes), ["window_start"], size, most_frequent_first())

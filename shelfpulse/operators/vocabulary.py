@@ -19,7 +19,7 @@ def word_frequencies(reviews: DataFrame, stop_words: Collection[str]) -> DataFra
     vocabulary = materialize(
         reviews.select("book", F.sort_array(text.pieces("review")).alias("pieces"))
         .select("*", arrays.each_with_position("pieces", "word"))
-        .where(text.is_word(F.col("word"), stop_words))
+        .where(text.is_word("word", stop_words))
         .groupBy("word", "book")
         .agg(F.count("*").alias("occurrences"), F.count_if(is_first).alias("reviews"))
         .groupBy("word")
@@ -57,11 +57,12 @@ def stop_word_candidates(reviews: DataFrame, stop_words: Collection[str], one_in
         reviews.select(F.explode(pieces).alias("word")).groupBy("word").agg(F.count("*").alias("reviews"))
     )
     all_reviews = counts.where(F.col("word").isNull()).select("reviews").scalar()
-    reason = F.when(text.strip_punctuation("word").isin(sorted(stop_words)), "punctuated").when(
+    reason = F.when(text.is_listed("bare_word", stop_words), "punctuated").when(
         F.col("reviews") * one_in >= all_reviews, "common"
     )
     return (
-        counts.where(text.is_word(F.col("word"), stop_words))
+        counts.where(text.is_word("word", stop_words))
+        .withColumn("bare_word", text.strip_punctuation("word"))
         .select("word", reason.alias("reason"), "reviews", (F.col("reviews") / all_reviews).alias("share"))
         .where(F.col("reason").isNotNull())
     )

@@ -120,7 +120,7 @@ def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every word of the export that is common enough, the ten that are used most like it."""
+    """For every word of the export that occurs at least five times, the ten that are used most like it."""
     tables = Tables(spark, tables_dir)
     reviews = tables.read_texts("review_rows").select(F.col("review_text").alias("review"))
-    return similarity.nearest_words(similarity.word_vectors(reviews, tables.stop_words().full))
+    return similarity.similar_words(reviews, tables.stop_words().full)

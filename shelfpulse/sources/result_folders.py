@@ -6,12 +6,15 @@ Such a folder is never tidy: it holds unfinished, empty and damaged files, and o
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.functions.times import to_clock
+from shelfpulse.session import listing_defaults, settings
+from shelfpulse.storage.change_log import newest_batches
 from shelfpulse.storage.files import Location, literal_pattern
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import materialize
@@ -57,14 +60,13 @@ SINKS = (TRENDS, SENTIMENT)
 
 def file_status() -> Column:
     """Whether a listed file can be used, or the first reason why not."""
-    path = F.col("file_path")
-    return (
-        F.when(~path.endswith(SUFFIX), "not_parquet")
-        .when(path.contains("_temporary"), "unfinished")
-        .when(F.col("size_bytes") <= 0, "empty")
-        .when(~F.col("intact"), DAMAGED)
-        .otherwise(USABLE)
-    )
+    return F.expr(f"""CASE
+        WHEN NOT endswith(file_path, '{SUFFIX}') THEN 'not_parquet'
+        WHEN contains(file_path, '_temporary') THEN 'unfinished'
+        WHEN size_bytes <= 0 THEN 'empty'
+        WHEN NOT intact THEN '{DAMAGED}'
+        ELSE '{USABLE}'
+    END""")
 
 
 def newest_first() -> list[Column]:
@@ -72,6 +74,17 @@ def newest_first() -> list[Column]:
     return [F.col("modified_at").desc(), F.col("file_path")]
 
 
+def _report_skipped(count: int, newest_path: str) -> None:
+    log.warning("Skipping %d unreadable file(s); the newest is %s", count, newest_path)
+
+
+class NewestRows(NamedTuple):
+    """What a folder's newest files hold, and how many of them could not be read."""
+
+    rows: DataFrame
+    unreadable_files: int
+
+
 @dataclass(frozen=True)
 class ResultFiles:
     """A folder's listing (``schemas.SINK_FILES``) and the rows in it, linked by ``file_id``."""
@@ -79,17 +92,17 @@ class ResultFiles:
     files: DataFrame
     rows: DataFrame
 
-    def newest(self, count: int) -> "ResultFiles":
-        """Only the ``count`` newest finished files. Damaged ones use up a place.
+    def newest(self, count: int) -> NewestRows:
+        """The rows of the ``count`` newest finished files. Damaged ones use up a place and are logged.
 
-        They are chosen once, here, and their ids reach the scan of the rows as a filter.
+        The files are chosen once, here, and their ids reach the scan of the rows as a filter.
         """
         finished = self.files.where(file_status().isin(USABLE, DAMAGED))
         chosen = finished.orderBy(*newest_first()).take(count)
-        return ResultFiles(
-            local_frame(self.files.sparkSession, chosen, schemas.SINK_FILES),
-            self.rows.where(F.col("file_id").isin([file.file_id for file in chosen])),
-        )
+        if damaged := [file.file_path for file in chosen if not file.intact]:
+            _report_skipped(len(damaged), damaged[0])
+        rows = self.rows.where(F.col("file_id").isin([file.file_id for file in chosen if file.intact]))
+        return NewestRows(rows, len(damaged))
 
     def usable_files(self) -> DataFrame:
         """The part of the listing whose rows can be trusted."""
@@ -105,7 +118,7 @@ class ResultFiles:
         damaged = self.files.where(file_status() == DAMAGED)
         count, newest = damaged.agg(F.count("*"), F.max_by("file_path", "modified_at")).first()
         if count:
-            log.warning("Skipping %d unreadable file(s); the newest is %s", count, newest)
+            _report_skipped(count, newest)
         return count
 
 
@@ -123,6 +136,8 @@ def scan_folder(
         options |= {"modifiedAfter": since.isoformat(timespec="seconds"), "timeZone": "UTC"}
     paths = [literal_pattern(folder)] if Location(spark, folder).exists() else []
     if paths and newest is not None:
+        # Every batch writes a file, but the last may still be running.
+        paths = [literal_pattern(batch) for batch in newest_batches(spark, folder, newest + 1)] or paths
         chosen = _listing(spark, paths, options).select("file_path", "modified_at").orderBy(*newest_first())
         paths = [literal_pattern(file.file_path) for file in chosen.take(newest)]
     no_rows = local_frame(spark, [], schemas.TABLES[sink.table])
@@ -131,12 +146,8 @@ def scan_folder(
 
     files = materialize(_with_column_names(_listing(spark, paths, options)))
     _check_columns(files, sink)
-    rows = (
-        spark.read.schema(sink.stored_schema)
-        .options(ignoreCorruptFiles=True, **options)
-        .parquet(*paths)
-        .select(F.xxhash64("_metadata.file_path"), "*")
-    )
+    with settings(spark, listing_defaults(spark)):
+        stored = spark.read.schema(sink.stored_schema).options(ignoreCorruptFiles=True, **options).parquet(*paths)
     return ResultFiles(
         files.select(
             "file_id",
@@ -146,14 +157,14 @@ def scan_folder(
             "size_bytes",
             F.col("column_names").isNotNull().alias("intact"),
         ),
-        rows.toDF(*no_rows.columns),
+        stored.select(F.xxhash64("_metadata.file_path"), "*").toDF(*no_rows.columns),
     )
 
 
 def list_everything(spark: SparkSession, folder: str, sink: Sink) -> DataFrame:
     """The listing of all files below ``folder``, including those that a scan never opens."""
     entries = local_frame(
-        spark, Location(spark, folder).walk(), "file_path string, millis bigint, size_bytes bigint"
+        spark, Location(spark, folder).walk(), "file_path string, millis bigint, size_bytes bigint, is_folder boolean"
     )
     scanned = scan_folder(spark, folder, sink).files.select("file_path", "file_id", "intact")
     return entries.join(scanned, "file_path", "left").select(
@@ -167,7 +178,8 @@ def list_everything(spark: SparkSession, folder: str, sink: Sink) -> DataFrame:
 
 
 def _listing(spark: SparkSession, paths: list[str], options: dict[str, bool | str]) -> DataFrame:
-    files = spark.read.load(paths, format="binaryFile", **options)
+    with settings(spark, listing_defaults(spark)):
+        files = spark.read.load(paths, format="binaryFile", **options)
     return files.where((F.col("length") > 0) & ~F.col("path").contains("_temporary")).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("path").alias("file_path"),

@@ -18,7 +18,7 @@ from shelfpulse.functions import arrays, csv_text
 from shelfpulse.functions.positions import position_in_task
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.session import listing_defaults, settings
-from shelfpulse.storage.files import Location
+from shelfpulse.storage.files import Location, literal_pattern
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import materialize
 
@@ -30,7 +30,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: in
 
     Files of up to ``whole_file_bytes`` are cut into records by the task that reads them. Larger
     ones are shared among many tasks, which costs a scratch table. Files of zero bytes are not
-    scanned; see :func:`empty_files`.
+    scanned; see :func:`read_exports`.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     with settings(spark, listing_defaults(spark)):
@@ -41,12 +41,15 @@ def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: in
     return records if lines.isEmpty() else records.unionByName(_records_of_lines(lines))
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of zero bytes at or below ``path``, in the layout of :func:`read_records`."""
-    paths = (entry.path for entry in Location(spark, path).walk() if not entry.size_bytes)
-    urls = [(quote(path, safe="/="),) for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
-    files = local_frame(spark, urls, "url string")
-    return split_records(files.select(_file_name(F.col("url")).alias("file_name"), F.lit("").alias("csv_text")))
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_records` for one file or folder, with a row for each file of zero bytes too."""
+    records = read_records(spark, [literal_pattern(path)])
+    files = Location(spark, path).walk()
+    urls = [(quote(file.path, safe="/="),) for file in files if not file.size_bytes and not file.is_hidden]
+    if not urls:
+        return records
+    empty_files = local_frame(spark, urls, "url string").select(_file_name(F.col("url")).alias("file_name"))
+    return records.unionByName(empty_files, allowMissingColumns=True)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -67,15 +70,15 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write archived exports (``file_name``, ``csv_text``) out as files that :func:`read_records` knows by name.
+    """Write archived exports (``schemas.REVIEW_FILES``) out as files that :func:`read_records` knows by name.
 
     Spark's writer makes a folder ``file_name=<name>`` for each. On a mounted disk it also starts
-    several processes for each, so there the tasks write plain files ``file_name=<name>.txt``.
+    several processes for each, so there the tasks write plain files
+    ``file_name=<name>.<export_id>.txt``. Either way, exports that share a name stay apart.
     """
-    files = files.select("file_name", "csv_text")
     target = Location(files.sparkSession, folder)
     if not target.is_local():
-        files.write.option("maxRecordsPerFile", 1).partitionBy("file_name").text(folder)
+        files.select("file_name", "csv_text").write.option("maxRecordsPerFile", 1).partitionBy("file_name").text(folder)
         return
     target.make_folder()
     mounted = Path(target.absolute_path())
@@ -84,7 +87,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
         # Renaming keeps a repeated task from ever showing half a file.
         draft = mounted / f"_{uuid.uuid4().hex}"
         draft.write_bytes(file.csv_text.encode())
-        draft.replace(mounted / f"file_name={quote(file.file_name, safe='')}.txt")
+        draft.replace(mounted / f"file_name={quote(file.file_name, safe='')}.{file.export_id}.txt")
 
     files.foreach(write)
 
@@ -95,7 +98,7 @@ def _file_name(url: Column) -> Column:
     def unescape(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    unpacked_as = F.nullif(F.regexp_extract(url, r"/file_name=([^/]+)(?:/[^/]+|\.txt)$", 1), F.lit(""))
+    unpacked_as = F.nullif(F.regexp_extract(url, r"/file_name=([^/]+)(?:/[^/]+|\.-?\d+\.txt)$", 1), F.lit(""))
     return F.coalesce(unescape(unescape(unpacked_as)), unescape(F.substring_index(url, "/", -1)))
 
 

@@ -107,13 +107,15 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files, for archives and for sites without a broker.
 
-    ``partitions`` is the most that a delivery is spread over, by default one per core. A folder
-    has one publisher at a time.
+    ``partitions`` is the most that a delivery is spread over, by default one per core.
+    ``batch_files`` is the most files that a stream takes per batch, by default all that are waiting.
+    A folder has one publisher at a time.
     """
 
     path: str
     name: str = DEFAULT_TOPIC
     partitions: int | None = None
+    batch_files: int | None = None
     retry_pause_seconds: float = 1.0
 
     def read(self, spark: SparkSession, schema: str = schemas.MESSAGES) -> DataFrame:
@@ -134,9 +136,10 @@ class FolderTopic:
         self._create(spark)
         # As a pattern, the path may name a single file as well as a folder.
         parent, slash, name = literal_pattern(self.path.rstrip("/")).rpartition("/")
+        pace = {} if self.batch_files is None else {"maxFilesPerTrigger": self.batch_files}
         messages = (
             spark.readStream.schema(schemas.MESSAGES)
-            .options(recursiveFileLookup=True, ignoreMissingFiles=True)
+            .options(recursiveFileLookup=True, ignoreMissingFiles=True, **pace)
             .parquet(f"{parent}{slash}{{{name}}}")
         )
         return messages.where(self._is_after_start(spark, start, checkpoint)) if checkpoint else messages
@@ -203,6 +206,8 @@ class FolderTopic:
 
     def _ends(self, spark: SparkSession) -> list[dict[str, int]]:
         """One entry per partition: its next offset and the time of its last arrival."""
+        if not Location(spark, self.path).children():
+            return []
         ends = self.read(spark).groupBy("partition_no").agg(
             (F.max("log_offset") + 1).alias("next_offset"),
             epoch_micros(F.max("arrived_at")).alias("last_arrival"),

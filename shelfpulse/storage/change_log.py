@@ -1,11 +1,13 @@
 """The output folder of a streaming aggregation: each batch's changed rows in a folder of its own."""
 
+import heapq
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.storage.files import Location
+from shelfpulse.storage.files import FileEntry, Location
 from shelfpulse.storage.parquet import read_or_empty
 
 BATCH_BITS = 40
@@ -45,7 +47,33 @@ def read_newest(spark: SparkSession, folder: str, schema: str, keys: Sequence[st
     """The last values written for each window and key, with ``window_start`` and ``window_end``."""
     changes = read_changes(spark, folder, schema)
     values = changes.drop("window", *keys, "generation", "batch_id").columns
+    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    # A batch writes each key once, so a backlog that was worked off in one go needs no shuffle.
+    if len(Location(spark, folder).glob("generation=*/batch_id=*")) <= 1:
+        return changes.select(*bounds, *keys, *values)
     revision = F.shiftleft("generation", BATCH_BITS) + F.col("batch_id")
-    return changes.groupBy(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys
-    ).agg(*(F.max_by(name, revision).alias(name) for name in values))
+    return changes.groupBy(*bounds, *keys).agg(*(F.max_by(name, revision).alias(name) for name in values))
+
+
+def newest_batches(spark: SparkSession, folder: str, count: int) -> list[str]:
+    """The folders of each generation's last ``count`` batches; none if ``folder`` holds anything else too.
+
+    This finds the newest files without listing those of the whole history.
+    """
+
+    def visible(path: str) -> list[FileEntry]:
+        return [entry for entry in Location(spark, path).children() if not entry.is_hidden]
+
+    def are_numbered(entries: list[FileEntry], column: str) -> bool:
+        return all(entry.is_folder and re.fullmatch(rf"{column}=\d+", entry.name) for entry in entries)
+
+    generations = visible(folder)
+    if not are_numbered(generations, "generation"):
+        return []
+    newest = []
+    for generation in generations:
+        batches = visible(generation.path)
+        if not are_numbered(batches, "batch_id"):
+            return []
+        newest += heapq.nlargest(count, batches, key=lambda batch: int(batch.name.split("=")[1]))
+    return [batch.path for batch in newest]

@@ -6,15 +6,29 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
+# How Hadoop describes a file or folder. Only a file has a length.
+_STATUS = re.compile(r"path=(.*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(-?\d+)", re.DOTALL)
+
 
 class FileEntry(NamedTuple):
-    """What a listing tells about a file."""
+    """What a listing tells about a file or folder."""
 
     path: str
     modified_millis: int
     size_bytes: int
+    is_folder: bool
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's scans leave it out for its name."""
+        return self.name.startswith(("_", "."))
 
 
 def literal_pattern(path: str) -> str:
@@ -52,18 +66,27 @@ class Location:
         """The paths that match ``pattern``, relative to this folder."""
         matches = self._system.globStatus(self._path_type(f"{literal_pattern(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches or ()]
+        return ["/".join(match.path.split("/")[-depth:]) for match in self._entries(matches)]
+
+    def children(self) -> list[FileEntry]:
+        """The files and folders directly in this folder; none if it does not exist."""
+        return self._entries(self._system.listStatus(self._path)) if self.exists() else []
 
     def walk(self) -> Iterator[FileEntry]:
         """Every file below this folder, also the empty and hidden ones that scans leave out."""
-        folders = [self._path] if self.exists() else []
-        while folders:
-            for entry in self._system.listStatus(folders.pop()):
-                path = entry.getPath()
-                if entry.isDirectory():
-                    folders.append(path)
-                else:
-                    yield FileEntry(path.toString(), entry.getModificationTime(), entry.getLen())
+        for entry in self.children():
+            if entry.is_folder:
+                yield from Location(self.spark, entry.path).walk()
+            else:
+                yield entry
+
+    def _entries(self, statuses: JavaArray | None) -> list[FileEntry]:
+        """Fetch a listing from the JVM as one text. Asking for each field takes milliseconds per file."""
+        if not statuses:
+            return []
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(statuses).mkString("\0")
+        fields = (_STATUS.search(status).groups("0") for status in listing.split("\0"))
+        return [FileEntry(path, int(millis), int(size), folder == "true") for path, folder, size, millis in fields]
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a name that nothing has yet."""

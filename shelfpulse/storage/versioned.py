@@ -7,6 +7,7 @@ writer clears away superseded versions that it wrote itself, and never anything
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ class KeyedTable(_VersionedTable):
         self._fold_after = fold_after
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace the rows that lose against ``rows``."""
+        """Insert new keys and replace the rows that lose against ``rows``, which has each key once."""
         self._write_version(rows.withColumn("slice", self._slice_by), "slice")
         live = self._live_versions()
         crowded = {key: chain for key, chain in live.items() if len(chain) >= self._fold_after}
@@ -120,22 +121,25 @@ class KeyedTable(_VersionedTable):
         return live
 
     def _winners(self, live: dict[int, list[int]]) -> DataFrame:
-        if not live:
-            return local_frame(self._spark, [], self._schema)
+        """Each key's winner. A slice that lies in a single version has no losers and is not shuffled."""
+        parts = []
+        if settled := {key: chain for key, chain in live.items() if len(chain) == 1}:
+            parts.append(self._stored(settled).drop("version"))
+        if contested := {key: chain for key, chain in live.items() if len(chain) > 1}:
+            rows = self._stored(contested)
+            columns = rows.drop("version").columns
+            precedence = -F.col("version") if self._precedence is None else self._precedence
+            values = [F.min_by(name, precedence).alias(name) for name in columns if name not in self._keys]
+            parts.append(rows.groupBy(*self._keys).agg(*values).select(*columns))
+        return reduce(DataFrame.unionByName, parts) if parts else local_frame(self._spark, [], self._schema)
+
+    def _stored(self, live: dict[int, list[int]]) -> DataFrame:
+        """All rows of the given slices and versions, each with its ``version``."""
         folders = [
-            f"{self._root.path}/version={version}/slice={key}"
-            for key, chain in live.items()
-            for version in chain
+            f"{self._root.path}/version={version}/slice={key}" for key, chain in live.items() for version in chain
         ]
-        rows = (
-            self._spark.read.schema(f"{self._schema}, version bigint, slice bigint")
-            .option("basePath", self._root.path)
-            .parquet(*folders)
-        )
-        columns = rows.drop("version", "slice").columns
-        precedence = -F.col("version") if self._precedence is None else self._precedence
-        values = [F.min_by(name, precedence).alias(name) for name in columns if name not in self._keys]
-        return rows.groupBy(*self._keys).agg(*values).select(*columns)
+        reader = self._spark.read.schema(f"{self._schema}, version bigint, slice bigint")
+        return reader.option("basePath", self._root.path).parquet(*folders).drop("slice")
 
     def _discard_own_versions_except(self, needed: set[int]) -> None:
         for version in set(self._own_versions) - needed:

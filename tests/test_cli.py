@@ -10,6 +10,7 @@ from shelfpulse.jobs import backfill, load
 from shelfpulse.jobs.compaction import CompactedTrends, SentimentTable
 from shelfpulse.jobs.dashboards import SentimentDashboard, TrendDashboard
 from shelfpulse.streaming.intake import read_batches
+from shelfpulse.streaming.sentiment import read_book_sentiment
 from shelfpulse.streaming.supervision import read_metrics
 from tests.support import rows_of
 
@@ -55,6 +56,18 @@ def test_from_files_to_the_sentiment_dashboard(spark, run, tmp_path):
     assert SentimentTable(spark, f"{tmp_path}/merged").read().count() == 6
 
 
+def test_a_scorer_of_ones_own_on_a_paced_folder(spark, run, tmp_path):
+    for _ in range(2):
+        run("publish ~/csv --topic ~/topic --reports ~/reports")
+    run(
+        "custom-sentiment --source ~/topic --start earliest --once --output ~/means --checkpoint ~/state"
+        " --function builtins:len --batch-files 1 --metrics ~/metrics"
+    )
+    means = read_book_sentiment(spark, f"{tmp_path}/means")
+    assert set(rows_of(means, "book", "avg_sentiment")) == {("Dune", 25.0), ("Emma", 8.0)}
+    assert rows_of(read_metrics(spark, f"{tmp_path}/metrics"), "batch_id", "input_rows") == [(0, 2), (1, 2)]
+
+
 def test_either_job_of_the_whole_system_resumes_without_the_other(spark, run, tmp_path):
     whole_system = "run-all ~/csv --topic ~/topic --lexicon @/sentiment_lexicon.parquet --home ~/home"
     run(whole_system)

@@ -35,6 +35,13 @@ def test_words_keep_punctuation_and_split_on_ascii_white_space_only(spark):
     assert evaluate(spark, "string", cases, text.words("value", STOP_WORDS)) == list(cases.values())
 
 
+def test_stop_words_may_hold_any_sign(spark):
+    listed = ["it's", "a\\", '"q"', "${env:home}", "--", "📚📚", "éé", "x') or ('"]
+    values = [*listed, "its", "a\\\\", None]
+    assert evaluate(spark, "string", values, text.is_word("value", listed)) == [False] * 8 + [True, True, None]
+    assert evaluate(spark, "string", ["ab", "a", None], text.is_word("value", [])) == [True, False, None]
+
+
 def test_tokens_join_around_deleted_characters(spark):
     cases = {"good.Bad": ["goodbad"], " Isn't  5/5 café ": ["isnt", "caf"], "1 2": []}
     assert evaluate(spark, "string", cases, text.tokens("value")) == list(cases.values())

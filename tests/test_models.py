@@ -1,16 +1,20 @@
 """Learned models, judged on held-out rows and on planted structure."""
 
+import importlib
 import json
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.learn_lexicon import learn_lexicon
 from shelfpulse.models import rating_models, similar_words
+from shelfpulse.models.custom_scorer import function_scorer
+from shelfpulse.models.neighbours import Search, nearest_words
 from shelfpulse.models.topics import topic_shares
 from shelfpulse.plans import scores, sentiment_streams, words
 from shelfpulse.plans.scores_sql import BOOK_SENTIMENT_WINDOWS
@@ -103,7 +107,7 @@ def test_words_used_in_the_same_places_are_nearest(spark):
     stop_words = " ".join(frames.values()).split()
     vectors = similar_words.word_vectors(reviews_frame(spark, texts + ODD_TEXTS), stop_words)
     neighbours = defaultdict(set)
-    for row in similar_words.nearest_words(vectors, count=5).collect():
+    for row in nearest_words(vectors, count=5).collect():
         neighbours[row.word].add(row.similar_word)
     assert neighbours == {word: set(terms) - {word} for terms in THEMES.values() for word in terms}
 
@@ -111,7 +115,7 @@ def test_words_used_in_the_same_places_are_nearest(spark):
 def test_the_nearest_words_are_those_of_a_full_comparison(spark):
     matrix = np.random.default_rng(1).normal(size=(40, 6))
     rows = [(f"w{number}", list(enumerate(vector))) for number, vector in enumerate(matrix)]
-    found = similar_words.nearest_words(local_frame(spark, rows, "word string, vector map<int, float>"), count=3)
+    found = nearest_words(local_frame(spark, rows, "word string, vector map<int, float>"), count=3)
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = [
         (f"w{own}", place, f"w{other}", pytest.approx(cosines[other], abs=1e-5))
@@ -121,6 +125,45 @@ def test_the_nearest_words_are_those_of_a_full_comparison(spark):
     assert rows_of(found) == sorted(expected, key=lambda row: row[:2])
 
 
+def clustered_vectors(spark):
+    """Vectors in tight groups, of which one holds a third, and each word's three truly nearest."""
+    chance = np.random.default_rng(2)
+    groups = np.concatenate([np.zeros(200, int), chance.integers(1, 25, 400)])
+    matrix = chance.normal(size=(25, 12))[groups] + 0.3 * chance.normal(size=(600, 12))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T, axis=1)[:, 1:4]
+    rows = [(f"w{number}", list(enumerate(vector))) for number, vector in enumerate(matrix)]
+    vectors = local_frame(spark, [*rows, ("blank", [])], "word string, vector map<int, float>")
+    return vectors, {(f"w{own}", f"w{other}") for own, others in enumerate(nearest) for other in others}
+
+
+@pytest.mark.parametrize(
+    ("search", "recall"),
+    [(Search(block_words=100), 1), (Search(cell_words=25, visits=4, block_words=20), 0.95)],
+    ids=["one cell in blocks", "many cells"],
+)
+def test_a_search_in_parts_finds_the_true_neighbours(spark, search, recall):
+    vectors, expected = clustered_vectors(spark)
+    found = rows_of(nearest_words(vectors, 3, search), "word", "similar_word")
+    assert len(found) == len(set(found)) == 3 * 601
+    assert len(expected.intersection(found)) >= recall * len(expected)
+
+
+def test_a_python_function_scores_trimmed_reviews_and_its_failures_are_neutral(spark):
+    def polarity(review):
+        return {"good": 0.5, "\tgood": 0.25, "vague": None, "wild": float("nan")}[review]
+
+    texts = reviews_frame(spark, [" good ", "good", "\tgood", "vague", "wild", "unknown", "bad", None])
+    scored = rows_of(function_scorer(polarity)(texts), "message_id", "sentiment")
+    assert scored == list(enumerate([0.5, 0.5, 0.25, 0.0, 0.0, 0.0]))
+
+
+def test_a_scorer_that_is_not_installed_does_not_pass_as_neutral(spark):
+    scorer = function_scorer(lambda review: importlib.import_module("no_such_scorer").score(review))
+    with pytest.raises(PythonException, match="no_such_scorer"):
+        scorer(reviews_frame(spark, ["good"])).collect()
+
+
 def test_opinion_words_are_near_other_opinion_words(spark, medium_dir):
     known = Tables(spark, medium_dir).lexicon().polarities
     nearest = words.similar_words(spark, medium_dir).where(F.col("word").isin("good", "great", "boring", "awful"))

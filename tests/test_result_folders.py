@@ -14,6 +14,7 @@ from shelfpulse.operators.revisions import file_inventory
 from shelfpulse.plans.serving_sql import UPSERT_SENTIMENT_TABLE
 from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, list_everything, scan_folder
 from shelfpulse.sources.tables import Tables
+from shelfpulse.storage.change_log import newest_batches
 from tests.support import STOP_WORDS, WINDOW_TYPE, assert_same_rows, at, rows_of, run_sql
 
 WINDOW = pa.array([{"start": at(0), "end": at(2)}], WINDOW_TYPE)
@@ -63,6 +64,21 @@ def test_the_trend_dashboard_reads_the_five_newest_files_in_any_layout(spark, tr
     ]
 
 
+def test_only_the_last_batches_of_a_long_history_are_listed(spark, tmp_path):
+    folder = tmp_path / "trends [1]"
+    for batch in range(12):
+        put(folder / "generation=1" / f"batch_id={batch}" / "part.parquet", batch, counts("sand", batch))
+    put(folder / "generation=1" / "batch_id=12" / "_temporary" / "part.parquet", 12, counts("sand", 12))
+
+    def newest_counts():
+        return rows_of(scan_folder(spark, str(folder), TRENDS, newest=2).rows, "word_count")
+
+    assert [batch.rpartition("=")[2] for batch in newest_batches(spark, str(folder), 3)] == ["12", "11", "10"]
+    assert newest_counts() == [(10,), (11,)]
+    put(folder / "by another writer.parquet", 13, counts("sand", 13))
+    assert newest_counts() == [(11,), (13,)]
+
+
 def test_compaction_reports_damage_and_can_be_repeated(spark, trend_folder, tmp_path, caplog):
     table = CompactedTrends(spark, f"{tmp_path}/compacted")
     for _ in range(2):

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfpulse import schemas
 from shelfpulse.functions.csv_text import unquote
 from shelfpulse.jobs import load
 from shelfpulse.jobs.publish import publish_files
@@ -15,6 +16,7 @@ from shelfpulse.operators.messages import decode_messages
 from shelfpulse.session import settings
 from shelfpulse.sources import review_csv
 from shelfpulse.sources.topics import FolderTopic
+from shelfpulse.storage.parquet import local_frame
 from tests.support import rows_of
 
 HEADER = "Title,review/text\n"
@@ -72,6 +74,13 @@ def test_long_cells_marks_stray_quotes_and_compression(spark, tmp_path):
     ]
 
 
+def test_archived_exports_that_share_a_name_are_both_unpacked(spark, tmp_path):
+    archive = [(-1, "same.csv", HEADER + "one,fine"), (2, "same.csv", HEADER + "two,fine")]
+    review_csv.unpack_files(local_frame(spark, archive, schemas.REVIEW_FILES), f"{tmp_path}/exports")
+    records = review_csv.read_exports(spark, f"{tmp_path}/exports")
+    assert rows_of(records, "file_name", "record") == [("same.csv", "one,fine"), ("same.csv", "two,fine")]
+
+
 def test_each_file_is_loaded_once_and_long_records_are_quarantined(spark, tmp_path):
     output, checkpoint = f"{tmp_path}/out", f"{tmp_path}/checkpoint"
     folder = write_files(tmp_path / "in", {"a [1].csv": HEADER + "one,fine\ntoo,many,cells\n"})

@@ -1,5 +1,6 @@
 """Tables that are replaced or upserted, and scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from shelfpulse.storage.files import Location
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import scratch_folder, shared_folder, temporary_tables
 from shelfpulse.storage.versioned import KeyedTable, SnapshotTable
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 LAYOUT = "key bigint, value string"
 
@@ -63,6 +64,25 @@ def test_a_snapshot_clears_away_only_its_own_old_versions(spark, tmp_path):
     assert versions(tmp_path) == [1, 3, 4, 5]
 
 
+def test_slices_that_lie_in_one_version_are_read_without_a_shuffle(spark, tmp_path):
+    table = keyed_table(spark, tmp_path)
+    for key in (1, 11):
+        table.upsert(local_frame(spark, [(key, "only")], LAYOUT))
+    assert "Exchange" not in plan_of(table.read())
+    assert rows_of(table.read()) == [(1, "only"), (11, "only")]
+
+
+def test_a_listing_has_every_file_whatever_its_name(spark, tmp_path):
+    names = ["_hidden", "a b%20[1].txt", "deep/er/é📚", "two\nlines", "x; isDirectory=true; modification_time=1"]
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+        os.utime(tmp_path / name, (size + 1, size + 1))
+    assert sorted(Location(spark, str(tmp_path)).walk()) == [
+        (f"file:{tmp_path}/{name}", 1000 * (size + 1), size, False) for size, name in enumerate(names)
+    ]
+
+
 def test_a_remembered_value_is_made_once(spark, tmp_path):
     note = Location(spark, f"{tmp_path}/new/note.json")
     assert note.remember(lambda: {"é": [1]}) == note.remember(lambda: "other") == {"é": [1]}
