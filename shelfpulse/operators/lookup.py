@@ -25,7 +25,8 @@ class Lookup:
         measured = Observation()
         text_bytes = F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))).alias("bytes")
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.table = materialize(table.observe(measured, text_bytes))
+        self.table = materialize(table.observe(measured, text_bytes, F.count("*").alias("rows")))
+        self.rows: int = measured.get["rows"]
         self.is_small = (measured.get["bytes"] or 0) <= limit
         self._keys = keys
 

@@ -22,8 +22,8 @@ from shelfpulse.operators.ranking import number_rows
 from shelfpulse.operators.series import greatest, over_preceding, total
 from shelfpulse.storage.scratch import materialize
 
-# Offsets are checked in runs of 2**10, and rows pass through window functions in blocks of 2**18.
-RUN_BITS = 10
+# Offsets are checked in runs of 64, the bits of a bigint. Rows pass through window functions in blocks of 2**18.
+RUN_BITS = 6
 BLOCK_BITS = 18
 CANDIDATE_DELAY_MINUTES = (0, 1, 3, 5, 10, 30, 60)
 
@@ -39,7 +39,9 @@ def lost_offset_ranges(messages: DataFrame) -> DataFrame:
     )
     first = F.struct(F.min("log_offset").alias("log_offset"), F.min_by("arrived_at", "log_offset").alias("arrived_at"))
     last = F.struct(F.max("log_offset").alias("log_offset"), F.max_by("arrived_at", "log_offset").alias("arrived_at"))
-    has_hole = last.log_offset - first.log_offset >= F.count("*")
+    # One bit per offset, so that an offset which was archived twice cannot hide a lost one.
+    present = F.expr(f"bit_count(bit_or(shiftleft(1L, int(pmod(log_offset, {2**RUN_BITS})))))")
+    has_hole = last.log_offset - first.log_offset >= present
     runs = materialize(
         offsets.groupBy("partition_no", "run").agg(first.alias("first"), last.alias("last"), has_hole.alias("has_hole"))
     )
@@ -141,15 +143,33 @@ def limited_batches(messages: DataFrame, limit: int) -> DataFrame:
 
     Each partition keeps its order, and all advance at the same relative pace, so that none falls
     behind the watermark that the others set.
+
+    Only the offsets are sorted. They yield the places at which each batch begins, and the messages
+    look those up by their stretch of offsets, so that no payload has to be shuffled for the sort.
     """
     if limit < 1:
         raise ValueError("A batch must be allowed at least one message")
-    ranges = messages.groupBy("partition_no").agg(
-        F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest")
+    offsets = messages.select("partition_no", "log_offset", "message_id")
+    ranges = Lookup(
+        offsets.groupBy("partition_no").agg(F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest")),
+        ["partition_no"],
+    )
+    progress = F.expr("(log_offset - lowest) / (highest - lowest + 1) AS progress")
+    paced = ranges.join(offsets, spread_by="log_offset").select(progress, *offsets.columns)
+
+    # A stretch is about what one batch takes from a partition, so few batches begin in it.
+    width = max(1, limit // max(1, ranges.rows))
+    stretch, place = F.expr(f"log_offset div {width:d} AS stretch"), F.struct("log_offset", "message_id")
+    beginnings = (
+        number_rows(paced, paced.columns, "turn")
+        .groupBy("partition_no", stretch, F.expr(f"(turn - 1) div {limit:d} AS batch_no"))
+        .agg(F.min(place).alias("place"))
+        .groupBy("partition_no", "stretch")
+        .agg(F.collect_list(F.struct("place", "batch_no")).alias("beginnings"))
     )
-    progress = (F.col("log_offset") - F.col("lowest")) / (F.col("highest") - F.col("lowest") + 1)
-    paced = Lookup(ranges, ["partition_no"]).join(messages, spread_by="log_offset")
-    numbered = number_rows(
-        paced.withColumn("progress", progress), ["progress", "partition_no", "log_offset"], "turn"
+    begun = F.filter("beginnings", lambda beginning: beginning.place <= place)
+    return (
+        Lookup(beginnings, ["partition_no", "stretch"])
+        .join(messages.select("*", stretch), spread_by="log_offset")
+        .select(*messages.columns, F.array_max(begun.batch_no).alias("batch_no"))
     )
-    return numbered.select(*messages.columns, F.expr(f"(turn - 1) div {limit:d}").alias("batch_no"))

@@ -67,7 +67,7 @@ def start_from_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     phase = sum((F.col("arrived_at") >= clock(end - before)).cast("int") for before in START_STOP_RESTART)
     home = scratch_folder(spark, "stream")
     replay = Replay(spark, f"{home}/replay")
-    replay.stage(messages.withColumn("delivery", phase))
+    replay.stage(tables.read_texts("review_messages").withColumn("delivery", phase))
 
     deployment = Deployment.under(home, AT_ONCE)
     stop_words, watermark = tables.stop_words().stream, lossless_delay(messages)

@@ -3,16 +3,18 @@
 Each batch upserts whole new values, never increments, so replaying it changes nothing.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpulse.functions import text
 from shelfpulse.functions.times import SENTIMENT_WINDOWS, TREND_WINDOWS, period_micros, to_clock
 from shelfpulse.operators import charts, trends
-from shelfpulse.operators.messages import decode_messages, explode_words
+from shelfpulse.operators.messages import decode_messages
 from shelfpulse.storage.versioned import KeyedTable, SnapshotTable
 from shelfpulse.streaming.runner import Deployment, start_batches
 from shelfpulse.streaming.sentiment import Scorer, scored_stream, windowed_means
@@ -126,8 +128,10 @@ def start_first_sightings(
     messages: DataFrame, stop_words: Collection[str], deployment: Deployment
 ) -> StreamingQuery:
     """Keep, for every word, the message that was sent first with it, even if that arrives late."""
-    kept = [F.col("sent_at").alias("first_sent_at"), "message_id", "book", _batch_time()]
-    words = explode_words(decode_messages(messages), stop_words, *kept, once=True)
+    reviews = decode_messages(messages).select(
+        F.col("sent_at").alias("first_sent_at"), "message_id", "book", text.pieces("review").alias("pieces")
+    )
+    words = _nearby_first_sightings(reviews).where(text.is_word("word", stop_words)).select("*", _batch_time())
     sighting = F.struct(*words.drop("word").columns)
     firsts = words.groupBy("word").agg(F.min(sighting).alias("first")).select("word", "first.*")
     # Most words of a batch are long known. Only sightings made in this very batch are news.
@@ -136,6 +140,22 @@ def start_first_sightings(
     return start_batches(news, deployment, lambda changes, _batch_id: table.upsert(changes))
 
 
+def _nearby_first_sightings(reviews: DataFrame) -> DataFrame:
+    """Each ``word`` among the ``pieces`` of an Arrow batch of reviews, with the first review that has it.
+
+    Spark has to sort its input to take the minimum of a struct. This leaves it a tenth of the rows.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("first_sent_at", "ascending"), ("message_id", "ascending")])
+            uses = pa.table({"word": batch["pieces"].flatten(), "row": batch["pieces"].value_parent_indices()})
+            for firsts in uses.group_by("word", use_threads=False).aggregate([("row", "min")]).to_batches():
+                yield batch.drop_columns("pieces").take(firsts["row_min"]).append_column("word", firsts["word"])
+
+    return reviews.mapInArrow(thin, "first_sent_at timestamp_ntz, message_id bigint, book string, word string")
+
+
 def read_first_sightings(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`start_first_sightings` keeps."""
     return _all_time_table(spark, output, FIRST_SIGHTINGS, "word").read()

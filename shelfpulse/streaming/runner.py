@@ -27,11 +27,13 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.maintenanceInterval": "300s",
     "spark.sql.streaming.metricsEnabled": "true",
 }
-# On a mounted disk, the usual checkpoint manager starts several processes for every file it commits.
+# On a mounted disk, the usual checkpoint manager starts several processes for every file it commits,
+# and the file system already keeps a checksum of each.
 LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 

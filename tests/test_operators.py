@@ -142,6 +142,23 @@ def test_gaps_are_found_within_and_between_runs_of_offsets(spark):
     ]
 
 
+def test_an_offset_that_was_archived_twice_hides_no_gap(spark):
+    rows = [(0, offset, at(offset)) for offset in (-2, -1, 0, 1, 1, 3)]
+    messages = local_frame(spark, rows, "partition_no int, log_offset bigint, arrived_at timestamp_ntz")
+    assert rows_of(topic_health.lost_offset_ranges(messages)) == [(0, 2, 2, 1, at(1), at(3))]
+
+
+@pytest.mark.parametrize("limit", [1, 7, 100])
+def test_batches_are_full_despite_uneven_partitions_and_repeated_offsets(spark, limit):
+    places = [(0, offset) for offset in range(-20, 200)] + [(1, 2**50 + 1000 * step) for step in range(9)]
+    places += [(2, 5)] * 30
+    rows = [(message_id, *place) for message_id, place in enumerate(places)]
+    messages = local_frame(spark, rows, "message_id bigint, partition_no int, log_offset bigint")
+    taken = rows_of(topic_health.limited_batches(messages, limit), "partition_no", "message_id", "batch_no")
+    assert sorted(batch for *_, batch in taken) == [turn // limit for turn in range(len(rows))]
+    assert taken == sorted(taken, key=lambda row: (row[0], row[2]))
+
+
 def test_lateness_carries_across_blocks_that_cut_through_one_arrival(spark, monkeypatch):
     monkeypatch.setattr(topic_health, "BLOCK_BITS", 4)
     chance = random.Random(7)
