@@ -37,7 +37,7 @@ class Search:
     """Words per cell on average, the cells that a word visits, and the words per side of one comparison."""
 
     cell_words: int = 1024
-    visits: int = 32
+    visits: int = 16
     block_words: int = 2048
 
 

@@ -1,8 +1,9 @@
 """Words that are used alike, from the company they keep.
 
 A word's vector holds its positive pointwise mutual information with the tokens around it (Levy,
-Goldberg and Dagan, 2015), hashed to a fixed width. Unlike word2vec this needs a single pass over the
-texts, consists of plain aggregations, and gives the same result on any cluster.
+Goldberg and Dagan, 2015), hashed to a fixed width. Each value is weighted by the root of its count,
+or a common word's many chance encounters would drown its habits. Unlike word2vec this needs a single
+pass over the texts, consists of plain aggregations, and gives the same result on any cluster.
 """
 
 from collections.abc import Collection
@@ -47,7 +48,7 @@ def word_vectors(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
         contexts.join(common, spread_by="word")
         .where(information > 0)
         .groupBy("word", F.pmod("context", F.lit(DIMENSIONS)).alias("dimension"))
-        .agg(F.sum(information * F.signum("context")).alias("value"))
+        .agg(F.sum(information * F.sqrt("together") * F.signum("context")).alias("value"))
         .groupBy("word")
         .agg(as_vector("dimension", "value"))
     )

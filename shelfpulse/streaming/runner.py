@@ -18,6 +18,9 @@ EVENT_TIME = "event_time"
 # The watermark of jobs that are meant to lose nothing. It is there only to bound their state.
 PATIENT_WATERMARK = 7 * DAY
 
+# Counting the rows in state costs a lookup for every write, so it is off unless metrics are kept.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # State grows with the vocabulary, so it is kept off the heap and only its changes are uploaded.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +29,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.maintenanceInterval": "300s",
     "spark.sql.streaming.metricsEnabled": "true",
+    COUNT_STATE_ROWS: "false",
 }
 # On a mounted disk, the usual checkpoint manager starts several processes for every file it commits,
 # and the file system already keeps a checksum of each.

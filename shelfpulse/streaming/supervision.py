@@ -2,6 +2,7 @@
 
 import logging
 import time
+from contextlib import ExitStack
 from datetime import datetime
 from typing import NamedTuple
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from shelfpulse.session import settings
 from shelfpulse.storage.parquet import local_frame, read_or_empty
+from shelfpulse.streaming.runner import COUNT_STATE_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +30,7 @@ class BatchMetrics(NamedTuple):
     """One batch of one job.
 
     Late rows are dropped after the tasks have pre-aggregated them, so ``late_rows_dropped`` counts
-    pairs of window and key, not messages.
+    pairs of window and key, not messages. ``state_rows`` is ``None`` where they are not counted.
     """
 
     job: str
@@ -36,14 +39,14 @@ class BatchMetrics(NamedTuple):
     input_rows: int
     duration_ms: int
     rows_per_second: float
-    state_rows: int
+    state_rows: int | None
     state_bytes: int
     released_state_rows: int
     late_rows_dropped: int
     watermark: datetime | None
 
     @classmethod
-    def of(cls, job: str, progress: StreamingQueryProgress) -> "BatchMetrics":
+    def of(cls, job: str, progress: StreamingQueryProgress, state_is_counted: bool) -> "BatchMetrics":
         states = progress.stateOperators
         watermark = progress.eventTime.get("watermark")
         return cls(
@@ -53,7 +56,7 @@ class BatchMetrics(NamedTuple):
             input_rows=progress.numInputRows,
             duration_ms=progress.batchDuration,
             rows_per_second=progress.numInputRows * 1000 / max(progress.batchDuration, 1),
-            state_rows=sum(state.numRowsTotal for state in states),
+            state_rows=sum(state.numRowsTotal for state in states) if state_is_counted else None,
             state_bytes=sum(state.memoryUsedBytes for state in states),
             released_state_rows=sum(state.numRowsRemoved for state in states),
             late_rows_dropped=sum(state.numRowsDroppedByWatermark for state in states),
@@ -69,7 +72,8 @@ class Supervisor:
     """Context in which streams run. Leaving it, also by an error, stops them all.
 
     Every finished batch is logged and, given a ``metrics_table``, appended to it: at most once a
-    minute, to spare it tiny files, and on leaving.
+    minute, to spare it tiny files, and on leaving. Start the streams inside the context, which tells
+    them to count their state for that table.
     """
 
     def __init__(self, spark: SparkSession, metrics_table: str | None = None):
@@ -79,11 +83,15 @@ class Supervisor:
         self._last_batch: dict[str, int] = {}
         self._unsaved: list[BatchMetrics] = []
         self._noted_at = self._saved_at = time.monotonic()
+        self._changed_settings = ExitStack()
 
     def __enter__(self) -> "Supervisor":
+        if self._metrics_table:
+            self._changed_settings.enter_context(settings(self._spark, {COUNT_STATE_ROWS: "true"}))
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._changed_settings.close()
         for query in self._queries.values():
             query.stop()
         self._note_progress()
@@ -113,7 +121,7 @@ class Supervisor:
                 has_run = "addBatch" in progress.durationMs
                 if has_run and progress.batchId > self._last_batch.get(job, -1):
                     self._last_batch[job] = progress.batchId
-                    self._unsaved.append(BatchMetrics.of(job, progress))
+                    self._unsaved.append(BatchMetrics.of(job, progress, bool(self._metrics_table)))
                     log.info("%s %s", self._unsaved[-1], progress.observedMetrics or "")
         self._noted_at = time.monotonic()
         if self._noted_at - self._saved_at >= SAVE_SECONDS:

@@ -168,3 +168,8 @@ def test_opinion_words_are_near_other_opinion_words(spark, medium_dir):
     known = Tables(spark, medium_dir).lexicon().polarities
     nearest = words.similar_words(spark, medium_dir).where(F.col("word").isin("good", "great", "boring", "awful"))
     assert np.mean([row.similar_word in known for row in nearest.collect()]) > 0.7
+
+
+def test_parts_of_a_book_are_near_each_other(spark, medium_dir):
+    nearest = words.similar_words(spark, medium_dir).where(F.col("word") == "plot")
+    assert {"writing", "ending", "characters"} <= {row.similar_word for row in nearest.collect()}
