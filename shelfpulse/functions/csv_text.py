@@ -8,8 +8,10 @@ quantifiers are possessive, so matching needs no stack however long a cell is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = '(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_OPEN_LINE = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
 
 
 def records(text: Column) -> Column:
@@ -35,9 +37,13 @@ def header_names(record: Column) -> Column:
 
 
 def named_cell(header: Column, cells: Column, name: str) -> Column:
-    """The text under the column ``name``; null if the cell is empty or there is no such cell."""
-    index = (F.array_position(header, name) - 1).cast("int")
-    return F.nullif(unquote(F.get(cells, index)), F.lit(""))
+    """The raw cell under the column ``name``; null if there is none."""
+    return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
+
+
+def cell_text(cell: Column) -> Column:
+    """The text of a raw cell; null if it is empty, quoted or not."""
+    return F.when(~cell.isin("", '""'), unquote(cell))
 
 
 def whole_number(cell: Column, data_type: str) -> Column:
@@ -50,6 +56,6 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def has_open_quote(line: Column) -> Column:
-    """Whether a line holds an odd number of quotes, so that a quoted cell begins or ends in it."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted cell. Only a cell's first sign opens one."""
+    return line.rlike(_OPEN_LINE)

@@ -55,8 +55,9 @@ def publish_files(
 def _outcomes(records: DataFrame) -> DataFrame:
     """Per record either its ``payload`` or the ``reason`` to skip it. One with too many cells keeps its text."""
     reason = F.col("reason")
-    payload = encode_payload(exports.cell(exports.TITLE), exports.cell(exports.TEXT))
-    return records.withColumn("reason", exports.skip_reason()).select(
+    texts = exports.with_cells(records, title=exports.TITLE, review_text=exports.TEXT)
+    payload = encode_payload(F.col("title"), F.col("review_text"))
+    return texts.withColumn("reason", exports.skip_reason()).select(
         "file_name",
         "place",
         "reason",

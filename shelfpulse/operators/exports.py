@@ -50,9 +50,12 @@ def skip_reason() -> Column:
     return F.coalesce(F.nullif(file_status(), F.lit(FILE_OK)), F.when(is_too_long(), TOO_MANY_CELLS))
 
 
-def cell(name: str) -> Column:
-    """A record's text in the column ``name``; null if that is empty or absent."""
-    return csv_text.named_cell(F.col("header"), F.col("cells"), name)
+def with_cells(records: DataFrame, **header_names: str) -> DataFrame:
+    """Add a column for each keyword: the record's text under that header name, null if empty or absent."""
+    header, cells = F.col("header"), F.col("cells")
+    # In two steps, so that each cell is looked up once, however often its text is inspected.
+    raw = {column: csv_text.named_cell(header, cells, name) for column, name in header_names.items()}
+    return records.withColumns(raw).withColumns({column: csv_text.cell_text(F.col(column)) for column in raw})
 
 
 def typed_reviews(records: DataFrame) -> DataFrame:
@@ -62,16 +65,19 @@ def typed_reviews(records: DataFrame) -> DataFrame:
     """
     seconds = F.col("reviewed_at")
     is_a_date = seconds.between((datetime.min - EPOCH) // SECOND, (datetime.max - EPOCH) // SECOND)
+    texts = with_cells(
+        records, title=TITLE, reviewer=REVIEWER, score=SCORE, time=TIME, category=CATEGORY, review_text=TEXT
+    )
     return (
-        records.where(F.col("record").isNotNull())
+        texts.where(F.col("record").isNotNull())
         .select(
             "file_name",
-            cell(TITLE).alias("title"),
-            cell(REVIEWER).alias("reviewer"),
-            csv_text.whole_number(cell(SCORE), "int").alias("stars"),
-            csv_text.whole_number(cell(TIME), "bigint").alias("reviewed_at"),
-            cell(CATEGORY).alias("category"),
-            cell(TEXT).alias("review_text"),
+            "title",
+            "reviewer",
+            csv_text.whole_number(F.col("score"), "int").alias("stars"),
+            csv_text.whole_number(F.col("time"), "bigint").alias("reviewed_at"),
+            "category",
+            "review_text",
             is_too_long().alias("quarantined"),
             F.when(is_too_long(), F.col("record")).alias("record"),
         )

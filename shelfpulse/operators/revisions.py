@@ -7,7 +7,7 @@ among equally new files in the one with the smallest path; within a file it is t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.times import TREND_WINDOWS, epoch_micros
+from shelfpulse.functions.times import EPOCH, TREND_WINDOWS, clock
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.ranking import number_rows
 from shelfpulse.sources.result_folders import DAMAGED, SINKS, USABLE, ResultFiles, file_status, newest_first
@@ -15,7 +15,7 @@ from shelfpulse.sources.result_folders import DAMAGED, SINKS, USABLE, ResultFile
 
 def precedence(falling_value: Column) -> Column:
     """Sort key that is smallest for the current revision."""
-    return F.struct(-epoch_micros("modified_at"), F.col("file_path"), falling_value)
+    return F.struct(clock(EPOCH) - F.col("modified_at"), F.col("file_path"), falling_value)
 
 
 def trend_rows(stored: DataFrame) -> DataFrame:

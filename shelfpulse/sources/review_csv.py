@@ -6,21 +6,19 @@ one row with a null ``record``, and one without a header line has a null ``heade
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import arrays, csv_text
-from shelfpulse.functions.positions import position_in_task
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.session import listing_defaults, settings
+from shelfpulse.sources.large_csv import joined_lines
 from shelfpulse.storage.files import Location, literal_pattern
 from shelfpulse.storage.parquet import local_frame
-from shelfpulse.storage.scratch import materialize
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
@@ -111,69 +109,25 @@ def _place(split: Column, line: Column) -> Column:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Rebuild records from the lines of files that were split among tasks.
+    """The records of files that were split among tasks."""
+    texts = joined_lines(lines)
 
-    A record that spans lines starts and ends in a line with an odd number of quotes. The number of
-    such lines before it therefore tells whether a line is inside a record, and inside which.
-    """
-    lines = _with_odd_lines_before(lines).withColumn("start", F.struct("split", "line"))
-    is_part = F.col("is_odd") | (F.col("odd_before") % 2 == 1)
-    parts = F.sort_array(F.collect_list(F.struct("start", "text")))
-    joined = (
-        lines.where(is_part)
-        .groupBy("url", F.shiftright("odd_before", 1).alias("record_no"))
-        .agg(F.min("start").alias("start"), F.array_join(parts["text"], "\n").alias("text"))
-        .drop("record_no")
-    )
-    found = csv_text.records(F.concat("text", F.lit("\n")))
-    records = (
-        joined.unionByName(lines.where(~is_part).select(*joined.columns))
-        .select("url", "start", F.posexplode(found).alias("position", "record"))
-        .select("url", _place(F.col("start.split"), F.col("start.line")), "record")
-    )
-    files = records.groupBy("url").agg(
+    def records_in(text: Column) -> Column:
+        return csv_text.records(F.concat(text, F.lit("\n")))
+
+    files = texts.groupBy("url").agg(
         _file_name(F.col("url")).alias("file_name"),
-        csv_text.header_names(F.min_by("record", "place")).alias("header"),
-        F.min("place").alias("header_place"),
+        csv_text.header_names(F.get(records_in(F.min_by("text", "start")), 0)).alias("header"),
+        F.min("start").alias("header_start"),
         (F.count("*") == 1).alias("header_only"),
     )
-    is_header = F.col("place") == F.col("header_place")
+    is_header = F.col("start") == F.col("header_start")
     return (
         Lookup(files, ["url"])
-        .join(records, spread_by="place")
+        .join(texts, spread_by="start")
         .where(~is_header | F.col("header_only"))
-        .select("file_name", "header", "place", F.when(~is_header, F.col("record")).alias("record"))
+        .withColumn("records", F.when(~is_header, records_in(F.col("text"))))
+        .select("file_name", "header", "start", arrays.each_with_position("records", "record"))
+        .select("file_name", "header", _place(F.col("start.split"), F.col("start.line")), "record")
         .select("*", _cells())
     )
-
-
-def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
-    """Each line with ``odd_before``: how many earlier lines of its file have an odd number of quotes.
-
-    Tasks count as they read, and only one total per split is shuffled. The counts are stored, as
-    another scan might split the files differently.
-    """
-
-    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
-        for batch in batches:
-            is_odd = batch["is_odd"].to_numpy(zero_copy_only=False)
-            yield batch.append_column("odd_in_task", pa.array(seen + is_odd.cumsum() - is_odd, pa.int64()))
-            seen += is_odd.sum()
-
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_block_start").alias("split"),
-        position_in_task().alias("line"),
-        F.col("value").alias("text"),
-        csv_text.has_open_quote(F.col("value")).alias("is_odd"),
-    )
-    layout = "url string, split bigint, line bigint, text string, is_odd boolean, odd_in_task bigint"
-    counted = materialize(placed.mapInArrow(count_along, layout))
-    splits = counted.groupBy("url", "split").agg(
-        F.count_if("is_odd").alias("odd_lines"), F.min("odd_in_task").alias("counted_from")
-    )
-    in_earlier_splits = F.sum("odd_lines").over(Window.partitionBy("url").orderBy("split")) - F.col("odd_lines")
-    shifts = splits.select("url", "split", (in_earlier_splits - F.col("counted_from")).alias("shift"))
-    shifted = Lookup(shifts, ["url", "split"]).join(counted, spread_by="line")
-    return shifted.withColumn("odd_before", F.col("odd_in_task") + F.col("shift"))

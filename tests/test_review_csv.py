@@ -15,6 +15,7 @@ from shelfpulse.jobs.publish import publish_files
 from shelfpulse.operators.messages import decode_messages
 from shelfpulse.session import settings
 from shelfpulse.sources import review_csv
+from shelfpulse.sources.large_csv import joined_lines
 from shelfpulse.sources.topics import FolderTopic
 from shelfpulse.storage.parquet import local_frame
 from tests.support import rows_of
@@ -55,6 +56,25 @@ def test_records_equal_those_of_the_standard_parser(spark, tmp_path, whole_file_
     assert [(name, header, cells) for name, _, header, cells in sorted(found)] == expected
 
 
+def test_a_split_file_is_read_like_a_whole_one_however_broken_its_quoting(spark, tmp_path):
+    chance = random.Random(2)
+    signs = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "word", '5" tall']
+    files = {f"{number}.csv": HEADER + "".join(chance.choices(signs, k=3000)) + 'end"\n' for number in range(4)}
+    files["stray.csv"] = HEADER + 'stray,5" tall\n' + 'next,"two\nlines"\n' * 200
+    files["never closed.csv"] = HEADER + 'open,"quote\n' + "next,fine\n" * 200
+    folder = write_files(tmp_path, files)
+
+    def read(whole_file_bytes):
+        records = review_csv.read_records(spark, [folder], whole_file_bytes).select("file_name", "place", "record")
+        return [(name, record) for name, _, record in sorted(records.collect())]
+
+    small_parts = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
+    with settings(spark, small_parts | {"spark.sql.files.openCostInBytes": "1"}):
+        assert read(whole_file_bytes=10) == read(review_csv.WHOLE_FILE_BYTES)
+        lines = spark.read.text(f"{folder}/never closed.csv", lineSep="\n")
+        assert joined_lines(lines).count() == lines.count()
+
+
 def test_long_cells_marks_stray_quotes_and_compression(spark, tmp_path):
     long_text = 'say "so"\n' * 50_000
     folder = write_files(
