@@ -17,7 +17,7 @@ class Lexicon:
     modifiers: Mapping[str, float] = field(default_factory=dict)
 
 
-def value_lookup(values: Mapping[str, float]) -> Callable[[Column], Column]:
+def value_lookup(values: Mapping[str, object], value_type: str = "double") -> Callable[[Column], Column]:
     """Expression builder from a token to its entry in ``values``, null if it has none.
 
     Spark searches a map from end to end. Spreading the entries over an array of tiny maps, indexed
@@ -27,10 +27,10 @@ def value_lookup(values: Mapping[str, float]) -> Callable[[Column], Column]:
     evaluates a plain projection of such rows before it folds constants, and would build the array
     anew for every token.
     """
-    buckets: list[dict[str, float]] = [{} for _ in range(len(values) + 1)]
+    buckets: list[dict[str, object]] = [{} for _ in range(len(values) + 1)]
     for word, value in values.items():
         buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
 
     def lookup(token: Column) -> Column:
         index = (F.crc32(token.cast("binary")) % len(buckets)).cast("int")

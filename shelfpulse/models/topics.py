@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
+from shelfpulse.functions.payloads import MISSING_TEXT
 from shelfpulse.functions.times import TREND_WINDOWS
 from shelfpulse.operators.trends import sent_minute
 from shelfpulse.storage.parquet import local_frame
@@ -24,6 +25,9 @@ STEP_REVIEWS = 20_000
 MAX_STEP_SHARE = 0.25
 SEED = 7
 
+# Reviews are short. With Spark's sparser prior, a word stays with the topic that it first fell to.
+WORD_PRIOR = 1.0
+
 
 def topic_shares(
     reviews: DataFrame, stop_words: Collection[str], topics: int = 12, iterations: int = 20
@@ -34,7 +38,7 @@ def topic_shares(
     model's vocabulary says nothing about topics and counts for none.
     """
     counted = Observation()
-    terms = F.array_distinct(text.content_tokens("review", stop_words)).alias("terms")
+    terms = F.array_distinct(text.content_tokens("review", {*stop_words, MISSING_TEXT})).alias("terms")
     documents = materialize(reviews.select(sent_minute(), terms).observe(counted, F.count("terms").alias("reviews")))
     review_count = counted.get["reviews"]
     vocabulary = _vocabulary(documents, review_count)
@@ -50,6 +54,7 @@ def topic_shares(
         maxIter=iterations,
         subsamplingRate=step_share,
         learningOffset=1.0,
+        topicConcentration=WORD_PRIOR,
         optimizeDocConcentration=False,
         seed=SEED,
     ).fit(vectors)

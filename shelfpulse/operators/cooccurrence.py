@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions import arrays, text
 from shelfpulse.functions.numbers import exact_product
+from shelfpulse.functions.polarity import value_lookup
 from shelfpulse.operators.graphs import WordGraph, connected_components
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.storage.scratch import materialize
 
 SHORT_REVIEW_WORDS = 64
+MAX_WORDS_IN_PLAN = 20_000
+
+# Sorted by these fields, the first word of a pair has fewer long reviews and is the cheaper to look up.
+_ENTRY = ("long_reviews", "id", "reviews", "needed")
 
 
 class WordSets:
@@ -26,11 +31,8 @@ class WordSets:
             )
         )
         self.review_count: int = counted.get["reviews"]
-        self._postings = sets.select(
-            "message_id",
-            (F.array_size("words") > short_review_words).alias("is_long"),
-            F.explode("words").alias("word"),
-        )
+        self._sets = sets.withColumn("is_long", F.array_size("words") > short_review_words)
+        self._postings = self._sets.select("message_id", "is_long", F.explode("words").alias("word"))
 
     def frequent_pairs(self, needed: Column) -> DataFrame:
         """Exactly the pairs that share at least as many reviews as both of their words need.
@@ -56,13 +58,7 @@ class WordSets:
             .withColumn("id", F.monotonically_increasing_id()),
             ["word"],
         )
-        # Sorted like this, the first word of a pair has fewer long reviews and is the cheaper to look up.
-        entries = F.sort_array(F.collect_list(F.struct("long_reviews", "id", "reviews", "needed")))
-        sets = (
-            vocabulary.join(self._postings, spread_by="message_id")
-            .groupBy("message_id", "is_long")
-            .agg(entries.alias("entries"))
-        )
+        sets = self._as_entries(vocabulary)
         short_sets = sets.where(~F.col("is_long")).select("entries", F.lit(1).alias("copies"))
         long_sets = materialize(
             sets.where("is_long")
@@ -91,6 +87,23 @@ class WordSets:
             pairs = pairs.join(vocabulary.table.select(*named), f"id_{side}")
         return pairs.select("word_a", "word_b", "reviews_a", "reviews_b", "together")
 
+    def _as_entries(self, vocabulary: Lookup) -> DataFrame:
+        """Each review with the sorted ``entries`` of those of its words that are in the vocabulary.
+
+        Words that need a fixed share of all reviews are few however many reviews there are. Such a
+        vocabulary becomes part of the plan, which spares shuffling every word of every review.
+        """
+        if vocabulary.is_small and vocabulary.rows <= MAX_WORDS_IN_PLAN:
+            by_word = {row.word: {name: row[name] for name in _ENTRY} for row in vocabulary.table.collect()}
+            entry = value_lookup(by_word, vocabulary.table.select(*_ENTRY).schema.simpleString())
+            entries = F.sort_array(F.array_compact(F.transform("words", entry)))
+            return self._sets.select("message_id", "is_long", arrays.computed_once(entries).alias("entries"))
+        return (
+            vocabulary.join(self._postings, spread_by="message_id")
+            .groupBy("message_id", "is_long")
+            .agg(F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("entries"))
+        )
+
 
 def _pairs_in_long_reviews(entry: Column) -> Column:
     return entry.long_reviews >= entry.needed
@@ -156,7 +169,7 @@ def keyword_rank(
 ) -> DataFrame:
     """TextRank (Mihalcea and Tarau, 2004): a word's ``score`` in the graph of neighbouring words."""
     neighbours = (
-        reviews.select(text.words("review", stop_words).alias("words"))
+        reviews.select(arrays.computed_once(text.words("review", stop_words)).alias("words"))
         .select("words", arrays.each_with_position("words", "word_a"))
         .select("word_a", arrays.neighbour("words", 1).alias("word_b"))
     )

@@ -68,7 +68,7 @@ def propagate_polarities(
     left, right = (arrays.neighbour("tokens", offset) for offset in (-1, 1))
     ignored = {*stop_words, *lexicon.modifiers}
     pairs = (
-        reviews.select(text.tokens("review").alias("tokens"))
+        reviews.select(arrays.computed_once(text.tokens("review")).alias("tokens"))
         .select("tokens", arrays.each_with_position("tokens", "token"))
         .where(F.col("token") == "and")
         .select(left.alias("word_a"), right.alias("word_b"))

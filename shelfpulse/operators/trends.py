@@ -131,7 +131,7 @@ def rising_words(minutes: DataFrame, min_count: int = 5, min_lift: int = 3) -> D
 def trending_phrases(reviews: DataFrame, stop_words: Collection[str], size: int = SHORT_LIST) -> DataFrame:
     """Each window's most frequent pairs of words that have only white space between them."""
     minutes = (
-        reviews.select(sent_minute(), text.pieces("review").alias("pieces"))
+        reviews.select(sent_minute(), arrays.computed_once(text.pieces("review")).alias("pieces"))
         .select("*", arrays.each_with_position("pieces", "first"))
         .withColumn("second", arrays.neighbour("pieces", 1))
         .where(text.is_word("first", stop_words) & text.is_word("second", stop_words))

@@ -12,9 +12,12 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session that is deliberately not in UTC, as no result may depend on its time zone."""
+    """A session that is deliberately not in UTC, as no result may depend on its time zone.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import MINUTE
-from shelfpulse.operators import topic_health
+from shelfpulse.operators import cooccurrence, topic_health
 from shelfpulse.operators.cooccurrence import WordSets
 from shelfpulse.operators.graphs import WordGraph, connected_components
 from shelfpulse.operators.lookup import Lookup
@@ -71,8 +71,10 @@ def test_first_ids_are_exact_whatever_the_gaps(spark, count):
     assert [each for (each,) in rows_of(first_by_id(rows, "id", count))] == ids[:count]
 
 
+@pytest.mark.parametrize("words_in_plan", [0, 100])
 @pytest.mark.parametrize("short_review_words", [0, 5, 12, 100])
-def test_pair_filters_lose_no_pair(spark, short_review_words):
+def test_pair_filters_lose_no_pair(spark, monkeypatch, short_review_words, words_in_plan):
+    monkeypatch.setattr(cooccurrence, "MAX_WORDS_IN_PLAN", words_in_plan)
     chance = random.Random(4)
     vocabulary = [f"w{number:02}" for number in range(60)]
     weights = [1 / (number + 1) for number in range(60)]
