@@ -28,5 +28,7 @@ def decode_payload(payload: Column) -> Column:
     two fields are both null.
     """
     layout = f"struct<{schemas.PAYLOAD}, unreadable string>"
-    parsed = F.from_json(payload.cast("string"), layout, {"columnNameOfCorruptRecord": "unreadable"})
+    # By default, Spark takes a text of more than 20 million characters for damage.
+    options = {"columnNameOfCorruptRecord": "unreadable", "maxStringLen": str(2**31 - 1)}
+    parsed = F.from_json(payload.cast("string"), layout, options)
     return F.coalesce(parsed, F.struct(F.lit(None), F.lit(None), F.lit("")).cast(layout))

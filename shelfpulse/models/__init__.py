@@ -1 +1 @@
-"""Models learned from the reviews: rating scorers, topics and word vectors."""
+"""Models of the reviews: learned and custom scorers, topics and word vectors."""

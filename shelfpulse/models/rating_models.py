@@ -65,9 +65,10 @@ def train_classifier(export: DataFrame, folder: str) -> DataFrame:
     examples = decided_reviews(export).withColumn("label", F.col("is_positive").cast("double"))
     is_held_out = F.col("row_id") % HOLD_OUT_ONE_IN == 0
     learner = LogisticRegression(family="binomial", **_TRAINING)
-    model = _fit(learner, examples.where(~is_held_out))
-    model.save(f"{folder}/model")
+    _fit(learner, examples.where(~is_held_out)).save(f"{folder}/model")
 
+    # A model fresh from training holds the session in its summary and cannot be sent to tasks.
+    model = PipelineModel.load(f"{folder}/model")
     verdicts = classify(model, examples.where(is_held_out).select("row_id", "is_positive", "review"))
     verdicts = verdicts.drop("review")
     verdicts.write.parquet(f"{folder}/held_out")

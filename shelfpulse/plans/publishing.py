@@ -28,6 +28,14 @@ def publish_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(topic.read(spark)).select("book", "review")
 
 
+def skipped_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the CSV exports, and return the records and files that were left out, with the reason."""
+    home = scratch_folder(spark, "publish")
+    folder = _unpacked_exports(Tables(spark, tables_dir), home)
+    report = publish.publish_files(spark, folder, FolderTopic(f"{home}/topic"), f"{home}/reports")
+    return spark.read.parquet(report.details)
+
+
 def load_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the CSV exports, whatever their column order, into one typed table and return it."""
     home = scratch_folder(spark, "load")

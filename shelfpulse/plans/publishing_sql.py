@@ -33,6 +33,16 @@ _PUBLISHED = f"""
 
 PUBLISH_REVIEW_FILES = statement(_RECORDS, _PUBLISHED, "SELECT book, review FROM reviews")
 
+SKIPPED_EXPORT_RECORDS = statement(
+    _RECORDS,
+    """
+    SELECT file_name, 'too_many_cells' AS reason, line AS record, count(*) AS copies
+    FROM records WHERE is_complete AND surplus > 0 GROUP BY ALL
+    UNION
+    SELECT file_name, CASE WHEN header IS NULL THEN 'empty' ELSE 'missing_column' END, NULL, 0
+    FROM review_files LEFT JOIN headers USING (export_id) WHERE is_complete IS NOT TRUE""",
+)
+
 LOAD_REVIEW_FILES = statement(
     _RECORDS,
     f"""

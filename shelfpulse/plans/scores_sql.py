@@ -16,7 +16,8 @@ from shelfpulse.plans.common_sql import (
 _TOKENS = f"""
     tokens AS (
         SELECT * EXCLUDE (parts), unnest(parts) AS word, generate_subscripts(parts, 1) AS position
-        FROM (SELECT * EXCLUDE (review), length(review) > 3 AS is_scorable, {tokens("review")} AS parts FROM reviews))"""
+        FROM (SELECT * EXCLUDE (review), length(review) > 3 AS is_scorable, {tokens("review")} AS parts
+              FROM reviews))"""
 
 _MEANS = f"""
     means AS (

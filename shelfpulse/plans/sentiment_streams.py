@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.jobs.dashboards import SentimentDashboard
 from shelfpulse.models.rating_models import rating_scorer
 from shelfpulse.operators.sentiment import book_categories
 from shelfpulse.plans.trial_runs import arrival_replay, run_on_backlog, run_on_replay
+from shelfpulse.sources.result_folders import SENTIMENT, scan_folder
 from shelfpulse.sources.tables import Tables
 from shelfpulse.storage.scratch import scratch_folder
 from shelfpulse.streaming import live_tables, sentiment, trends
 from shelfpulse.streaming.replay import AT_ONCE
-from shelfpulse.streaming.runner import PATIENT_WATERMARK, Deployment
+from shelfpulse.streaming.runner import PATIENT_WATERMARK, Deployment, state_partitions
 from shelfpulse.streaming.sentiment import lexicon_scorer
 from shelfpulse.streaming.supervision import Supervisor, read_metrics
 
@@ -21,6 +23,15 @@ def book_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.read_book_sentiment(spark, output).drop("reviews")
 
 
+def sentiment_job_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment dashboard's series, refreshed from the files that the sentiment job has just written."""
+    tables, files = Tables(spark, tables_dir), state_partitions(spark)
+    output = run_on_backlog(tables, sentiment.start_book_sentiment, lexicon_scorer(tables.lexicon()))
+    dashboard = SentimentDashboard(spark, scratch_folder(spark, "dashboard"))
+    dashboard.refresh(scan_folder(spark, output, SENTIMENT, files), files)
+    return dashboard.series()
+
+
 def book_sentiment_late_drop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentiment job in true arrival order, where its watermark drops what comes too late."""
     tables = Tables(spark, tables_dir)

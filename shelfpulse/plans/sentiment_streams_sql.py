@@ -4,6 +4,7 @@ from shelfpulse.plans.common_sql import REVIEWS, SCORED, color, in_time, label,
 
 _TALLY = "count(*) AS reviews, avg(sentiment) AS avg_sentiment"
 _WINDOWED = windowed("scored", 3)
+_BOOK_MEANS = f"means AS (SELECT book, window_start, {_TALLY} FROM {_WINDOWED} WHERE book IS NOT NULL GROUP BY ALL)"
 
 BOOK_SENTIMENT_STREAM = statement(
     REVIEWS,
@@ -11,6 +12,19 @@ BOOK_SENTIMENT_STREAM = statement(
     f"SELECT window_start, window_end, book, avg(sentiment) AS avg_sentiment FROM {_WINDOWED} GROUP BY ALL",
 )
 
+SENTIMENT_JOB_TO_DASHBOARD = statement(
+    REVIEWS,
+    SCORED,
+    _BOOK_MEANS,
+    f"""
+    SELECT book, window_start, avg_sentiment,
+           CASE WHEN is_latest THEN {label("avg_sentiment")} END AS sentiment_label,
+           CASE WHEN is_latest THEN {color("avg_sentiment")} END AS color
+    FROM (SELECT *, window_start = max(window_start) OVER () AS is_latest FROM means)
+    UNION ALL
+    SELECT 'No Data', make_timestamp(epoch_us(now())), 0, NULL, NULL WHERE NOT EXISTS (FROM means)""",
+)
+
 BOOK_SENTIMENT_LATE_DROP_STREAM = statement(
     REVIEWS, SCORED, in_time("scored", 3, 5), f"SELECT window_start, book, {_TALLY} FROM in_time GROUP BY ALL"
 )
@@ -30,7 +44,7 @@ CATEGORY_SENTIMENT_STREAM = statement(
 LIVE_SENTIMENT_BOARD_STREAM = statement(
     REVIEWS,
     SCORED,
-    f"means AS (SELECT book, window_start, {_TALLY} FROM {_WINDOWED} WHERE book IS NOT NULL GROUP BY ALL)",
+    _BOOK_MEANS,
     f"""
     SELECT book, window_start, avg_sentiment,
            {label("avg_sentiment")} AS sentiment_label, {color("avg_sentiment")} AS color

@@ -43,7 +43,9 @@ TREND_DASHBOARD_REFRESH = statement(
 SENTIMENT_DASHBOARD_REFRESH = statement(
     _FILES,
     _POINTS,
-    "loaded AS (SELECT *, window_start = max(window_start) OVER () AS is_latest FROM sentiment_rows WHERE recency <= 50)",
+    """
+    loaded AS (
+        SELECT *, window_start = max(window_start) OVER () AS is_latest FROM sentiment_rows WHERE recency <= 50)""",
     f"""
     SELECT book, window_start, avg_sentiment,
            CASE WHEN is_latest THEN {_LABEL} END AS sentiment_label, CASE WHEN is_latest THEN {_COLOR} END AS color
@@ -60,7 +62,8 @@ DISCOVER_SINK_FILES = statement(
                 WHEN contains(file_path, '_temporary') THEN 'unfinished'
                 WHEN size_bytes <= 0 THEN 'empty' WHEN NOT intact THEN 'damaged' ELSE 'usable' END AS status,
            recency,
-           status = 'usable' AND recency <= CASE sink WHEN 'trends' THEN 5 WHEN 'sentiment' THEN 50 ELSE 0 END AS is_read
+           status = 'usable'
+           AND recency <= CASE sink WHEN 'trends' THEN 5 WHEN 'sentiment' THEN 50 ELSE 0 END AS is_read
     FROM sink_files LEFT JOIN (SELECT file_id, recency FROM finished) USING (file_id)""",
 )
 

@@ -7,6 +7,15 @@ _WINDOWED = windowed("words", 2)
 
 WORD_TRENDS_STREAM = statement(REVIEWS, STREAM_WORDS, f"{_COUNTS} FROM {_WINDOWED} GROUP BY ALL")
 
+TREND_JOB_TO_DASHBOARD = statement(
+    REVIEWS,
+    SHOWN_WORDS,
+    f"""
+    SELECT (row_number() OVER (ORDER BY word_count DESC, word, window_start))::INT AS place, *, place <= 10 AS in_top_10
+    FROM (SELECT word, count(*) AS word_count, window_start, window_end FROM {windowed("words", 2)} GROUP BY ALL)
+    QUALIFY place <= 100""",
+)
+
 WORD_TRENDS_LATE_DROP_STREAM = statement(
     REVIEWS, STREAM_WORDS, in_time("words", 2, 3), f"{_COUNTS} FROM in_time GROUP BY ALL"
 )

@@ -177,7 +177,9 @@ WORD_THEME_GROUPS = statement(
         SELECT word, word AS member, messages FROM links
         UNION
         SELECT links.other, member, reach.messages FROM reach JOIN links USING (word))""",
-    "SELECT word, first(member ORDER BY messages DESC, member) AS theme, count(*) AS group_size FROM reach GROUP BY word",
+    """
+    SELECT word, first(member ORDER BY messages DESC, member) AS theme, count(*) AS group_size
+    FROM reach GROUP BY word""",
 )
 
 KEYWORD_GRAPH_RANK = statement(

@@ -2,7 +2,7 @@
 
 Spark cuts a large file into splits at line ends, so a task cannot know whether its first line begins
 inside a quoted cell. It therefore follows its split under both assumptions and notes the *edges*: the
-lines at whose end a cell is open although none was at their start, or the other way round. The
+lines at whose end a cell is open although none was at their start, or the reverse. The
 splits' totals then settle which assumption holds for each (as in Ge et al., 2019). Only the lines of
 records that span several are shuffled.
 """

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -59,6 +59,11 @@ class Deployment:
         return cls(f"{home}/output", f"{home}/checkpoint", trigger)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a new stream cuts its state for good, and so the most files a batch writes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def event_time() -> Column:
     """``sent_at`` as the instant on which watermarks and windows work."""
     return to_instant("sent_at").alias(EVENT_TIME)
@@ -106,8 +111,7 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(deployment.trigger))
-    # The first start fixes the number of state partitions for the life of the checkpoint.
-    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
     if Location(spark, deployment.checkpoint).is_local():
         defaults |= LOCAL_DISK_DEFAULTS
     # A stream takes a copy of the session's settings as it starts.

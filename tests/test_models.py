@@ -37,7 +37,8 @@ def test_the_classifier_ranks_held_out_reviews_well(spark, medium_dir):
     held_out = """
         SELECT row_id, stars > 3 AS is_positive FROM review_rows
         WHERE length(review_text) > 3 AND stars IN (1, 2, 4, 5) AND row_id % 5 = 0 ORDER BY row_id"""
-    assert sorted(row[:2] for row in verdicts) == [(*row.values(),) for row in run_sql(medium_dir, held_out).to_pylist()]
+    expected = [tuple(row.values()) for row in run_sql(medium_dir, held_out).to_pylist()]
+    assert sorted(row[:2] for row in verdicts) == expected
     assert all(0 <= row.probability <= 1 and row.predicted == (row.probability >= 0.5) for row in verdicts)
     assert area_under_roc(verdicts) > 0.8
 

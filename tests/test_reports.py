@@ -13,7 +13,7 @@ STATEMENTS = {
     for name, report in REPORTS.items()
     if (statement := getattr(importlib.import_module(f"{report.__module__}_sql"), name.upper(), None))
 }
-ROWS_WITHOUT_INPUT = {"sentiment_dashboard_refresh": 1, "watermark_delay_loss": 7}
+ROWS_WITHOUT_INPUT = {"sentiment_dashboard_refresh": 1, "sentiment_job_to_dashboard": 1, "watermark_delay_loss": 7}
 NEED_EXAMPLES = {"train_sentiment_classifier", "model_sentiment_stream"}
 
 
