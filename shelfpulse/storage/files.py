@@ -7,11 +7,9 @@ from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
 from py4j.java_collections import JavaArray
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# How Hadoop describes a file or folder. Only a file has a length.
-_STATUS = re.compile(r"path=(.*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(-?\d+)", re.DOTALL)
-
 
 class FileEntry(NamedTuple):
     """What a listing tells about a file or folder."""
@@ -66,11 +64,17 @@ class Location:
         """The paths that match ``pattern``, relative to this folder."""
         matches = self._system.globStatus(self._path_type(f"{literal_pattern(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        return ["/".join(match.path.split("/")[-depth:]) for match in self._entries(matches)]
+        return ["/".join(path.split("/")[-depth:]) for path in self._from_each(matches, "getPath")]
 
     def children(self) -> list[FileEntry]:
         """The files and folders directly in this folder; none if it does not exist."""
-        return self._entries(self._system.listStatus(self._path)) if self.exists() else []
+        statuses = self._system.listStatus(self._path) if self.exists() else None
+        getters = ("getPath", "getModificationTime", "getLen", "isDirectory")
+        entries = zip(*(self._from_each(statuses, getter) for getter in getters), strict=True)
+        return [
+            FileEntry(path, int(millis), int(size), is_folder.lower() == "true")
+            for path, millis, size, is_folder in entries
+        ]
 
     def walk(self) -> Iterator[FileEntry]:
         """Every file below this folder, also the empty and hidden ones that scans leave out."""
@@ -80,13 +84,21 @@ class Location:
             else:
                 yield entry
 
-    def _entries(self, statuses: JavaArray | None) -> list[FileEntry]:
-        """Fetch a listing from the JVM as one text. Asking for each field takes milliseconds per file."""
+    def _from_each(self, statuses: JavaArray | None, getter: str) -> list[str]:
+        """One field of every entry of a listing, fetched as one text. A call per entry would take far longer."""
         if not statuses:
             return []
-        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(statuses).mkString("\0")
-        fields = (_STATUS.search(status).groups("0") for status in listing.split("\0"))
-        return [FileEntry(path, int(millis), int(size), folder == "true") for path, folder, size, millis in fields]
+        iterators, transformers, strings = (
+            getattr(self.spark._jvm, f"org.apache.commons.{name}")
+            for name in ("collections4.IteratorUtils", "collections4.TransformerUtils", "lang3.StringUtils")
+        )
+        field = transformers.invokerTransformer(getter)
+        values = iterators.transformedIterator(iterators.arrayIterator(statuses), field)
+        try:
+            return strings.join(values, "\0").split("\0")
+        except Py4JJavaError:
+            # Some file systems, such as mount tables, list entries of a class that is not public.
+            return [str(getattr(status, getter)()) for status in statuses]
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a name that nothing has yet."""
