@@ -57,6 +57,10 @@ class Location:
         """The path from the root of its file system, without the scheme."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The path with its scheme and authority."""
+        return self._system.makeQualified(self._path).toString()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -113,16 +117,19 @@ class Location:
         """Like :meth:`discard`, once the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def write(self, content: bytes) -> None:
+        """Make a new file."""
+        output = self._system.create(self._path, False)
+        try:
+            output.write(content)
+        finally:
+            output.close()
+
     def remember(self, first_value: Callable[[], Any]) -> Any:
         """The JSON value in this file, which ``first_value()`` supplies if there is none yet."""
         if not self.exists():
-            content = json.dumps(first_value()).encode()
             draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
-            output = self._system.create(draft._path, False)
-            try:
-                output.write(content)
-            finally:
-                output.close()
+            draft.write(json.dumps(first_value()).encode())
             draft.move_to(self)
         stored = self._system.open(self._path)
         try:

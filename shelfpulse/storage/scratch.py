@@ -25,15 +25,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application, or :func:`temporary_tables`, ends."""
+def _new_folder(spark: SparkSession, purpose: str) -> Location:
     folder = Location(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
     folder.make_folder()
+    return folder
+
+
+def application_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty folder that lasts until the application ends."""
+    folder = _new_folder(spark, purpose)
+    folder.discard_at_exit()
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that lasts until the application, or :func:`temporary_tables`, ends."""
     if (made := _made_in_block.get()) is None:
-        folder.discard_at_exit()
-    else:
-        made.append(folder)
-    return folder.path
+        return application_folder(spark, purpose).path
+    made.append(_new_folder(spark, purpose))
+    return made[-1].path
 
 
 @contextmanager
@@ -49,11 +59,12 @@ def temporary_tables() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     This cuts the lineage, survives lost executors, and gives later joins a real size to plan with.
+    A filter on ``partition_columns`` then reads only the rows that it keeps.
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
