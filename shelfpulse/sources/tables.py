@@ -27,7 +27,7 @@ class Tables:
     def read_texts(self, name: str) -> DataFrame:
         """A table whose texts are about to be worked on, in enough partitions for all cores."""
         table = self.read(name)
-        return self._spread(table, like=table)
+        return spread(table, like=table)
 
     def reviews(self) -> DataFrame:
         """The retained topic, with ``book`` and ``review`` decoded."""
@@ -39,7 +39,7 @@ class Tables:
         All of it is waiting when a job starts and forms its first batch, so nothing comes late.
         """
         table = self.read("review_messages")
-        return self._spread(FolderTopic(self._path("review_messages")).stream(self.spark), like=table)
+        return spread(FolderTopic(self._path("review_messages")).stream(self.spark), like=table)
 
     def result_files(self, sink: Sink) -> ResultFiles:
         """The archived listing and content of a job's output folder."""
@@ -55,11 +55,12 @@ class Tables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _spread(self, rows: DataFrame, like: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` only if scanning the table ``like`` would leave most cores idle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = like.rdd.getNumPartitions()
-        if cores // 2 < tasks <= 2 * cores:
-            # A file with few row groups is split all the same, and most of its splits are empty.
-            tasks = like.select(F.spark_partition_id()).distinct().count()
-        return rows if tasks > cores // 2 else rows.repartition(cores, like.columns[0])
+
+def spread(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Shuffle ``rows`` only if scanning the table ``like`` would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = like.rdd.getNumPartitions()
+    if cores // 2 < tasks <= 2 * cores:
+        # A file with few row groups is split all the same, and most of its splits are empty.
+        tasks = like.select(F.spark_partition_id()).distinct().count()
+    return rows if tasks > cores // 2 else rows.repartition(cores, like.columns[0])
