@@ -4,6 +4,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pkgutil import resolve_name
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from shelfpulse.models.rating_models import rating_scorer
 from shelfpulse.operators.sentiment import book_categories
 from shelfpulse.sources.topics import EARLIEST, LATEST, KafkaTopic, Topic
 from shelfpulse.streaming import intake, live_tables, sentiment, trends
-from shelfpulse.streaming.runner import PATIENT_WATERMARK, Deployment
+from shelfpulse.streaming.runner import Deployment
 from shelfpulse.streaming.supervision import Supervisor
 
 
@@ -110,10 +111,9 @@ COMMANDS = (
     ),
     _stream(
         "model-sentiment",
-        "Run the sentiment job with a scorer trained on star ratings.",
-        sentiment.start_book_sentiment,
+        "Run the sentiment job with a scorer trained on star ratings, dropping nothing as late.",
+        partial(sentiment.start_book_sentiment, watermark=None),
         MODEL_SCORER,
-        watermark=PATIENT_WATERMARK,
     ),
     _stream(
         "custom-sentiment",
@@ -148,7 +148,6 @@ COMMANDS = (
         "Estimate each window's different words and books.",
         trends.start_window_cardinalities,
         SHORT_STOP_LIST,
-        watermark=PATIENT_WATERMARK,
     ),
     _stream(
         "categories",
@@ -156,18 +155,16 @@ COMMANDS = (
         sentiment.start_category_sentiment,
         LEXICON_SCORER,
         CATEGORIES,
-        watermark=PATIENT_WATERMARK,
     ),
     _stream(
         "activity",
         "Keep each book's reviews per minute, from which its bursts are read.",
         sentiment.start_review_activity,
         LEXICON_SCORER,
-        watermark=PATIENT_WATERMARK,
     ),
     _stream("book-records", "Keep each book's all-time sentiment.", live_tables.start_book_records, LEXICON_SCORER),
     _stream("new-words", "Keep each word's first appearance.", live_tables.start_first_sightings, FULL_STOP_LIST),
     _stream("parse", "Decode the topic into a table of book, review and time.", intake.start_parsing),
     _stream("quarantine", "Set aside the messages that yield no review.", intake.start_quarantine),
-    _stream("deduplicate", "Pass each review on once.", intake.start_deduplication, watermark=PATIENT_WATERMARK),
+    _stream("deduplicate", "Pass each review on once.", intake.start_deduplication),
 )

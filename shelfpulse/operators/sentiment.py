@@ -21,15 +21,18 @@ from shelfpulse.operators.trends import most_frequent_first, sent_minute
 from shelfpulse.storage.scratch import materialize
 
 
-def _tally() -> list[Column]:
+def tally() -> list[Column]:
+    """Aggregate scores to their number and sum."""
     return [F.count("*").alias("reviews"), F.sum("sentiment").alias("sum_sentiment")]
 
 
-def _merged_tallies() -> list[Column]:
+def merged_tallies() -> list[Column]:
+    """Aggregate several tallies to one."""
     return [F.sum("reviews").alias("reviews"), F.sum("sum_sentiment").alias("sum_sentiment")]
 
 
-def _mean() -> Column:
+def tallied_mean() -> Column:
+    """The mean score of a tally."""
     return (F.col("sum_sentiment") / F.col("reviews")).alias("avg_sentiment")
 
 
@@ -39,14 +42,14 @@ def _with_book(scored: DataFrame) -> DataFrame:
 
 def _minutes_in_windows(scored: DataFrame) -> DataFrame:
     """The tally of each book and minute, once for every window that holds the minute."""
-    minutes = _with_book(scored).groupBy("book", sent_minute()).agg(*_tally())
+    minutes = _with_book(scored).groupBy("book", sent_minute()).agg(*tally())
     return minutes.select("*", SENTIMENT_WINDOWS.starts("minute"))
 
 
 def window_means(scored: DataFrame) -> DataFrame:
     """Number and mean of the scores per sliding window and book."""
-    windows = _minutes_in_windows(scored).groupBy("window_start", "book").agg(*_merged_tallies())
-    return windows.select("window_start", "book", "reviews", _mean())
+    windows = _minutes_in_windows(scored).groupBy("window_start", "book").agg(*merged_tallies())
+    return windows.select("window_start", "book", "reviews", tallied_mean())
 
 
 def rollup(scored: DataFrame) -> DataFrame:
@@ -54,11 +57,11 @@ def rollup(scored: DataFrame) -> DataFrame:
     return (
         _with_book(scored)
         .groupBy("book", sent_minute())
-        .agg(*_tally())
+        .agg(*tally())
         .select("*", enclosing_periods("minute"))
         .groupBy("grain", "period_start", "book")
-        .agg(*_merged_tallies())
-        .select("*", _mean())
+        .agg(*merged_tallies())
+        .select("*", tallied_mean())
     )
 
 
@@ -86,7 +89,7 @@ def drop_alerts(
     # Every minute opens exactly one window, so earlier windows' opening minutes sum to the past.
     opens = F.col("minute") == F.col("window_start")
     windows = _minutes_in_windows(scored).groupBy("window_start", "book").agg(
-        *_merged_tallies(),
+        *merged_tallies(),
         F.sum(F.when(opens, F.col("reviews"))).alias("opening_reviews"),
         F.sum(F.when(opens, F.col("sum_sentiment"))).alias("opening_sum"),
     )
@@ -102,7 +105,7 @@ def drop_alerts(
     return (
         with_past.where(F.col("reviews") >= min_reviews)
         .where(F.col("past_reviews") >= min_baseline_reviews)
-        .select("window_start", "book", "reviews", _mean(), baseline)
+        .select("window_start", "book", "reviews", tallied_mean(), baseline)
         .where(F.col("baseline") - F.col("avg_sentiment") >= min_drop)
     )
 
@@ -143,12 +146,12 @@ def merge_title_variants(scored: DataFrame) -> DataFrame:
     commonest = F.min_by("book", F.struct(-F.col("reviews"), F.col("book")))
     return (
         scored.groupBy("book")
-        .agg(*_tally())
+        .agg(*tally())
         .withColumn("title_key", text.title_key("book"))
         .where(~F.col("title_key").isin("", MISSING_TEXT))
         .groupBy("title_key")
-        .agg(commonest.alias("book"), F.count("*").alias("spellings"), *_merged_tallies())
-        .select("title_key", "book", "spellings", "reviews", _mean())
+        .agg(commonest.alias("book"), F.count("*").alias("spellings"), *merged_tallies())
+        .select("title_key", "book", "spellings", "reviews", tallied_mean())
     )
 
 

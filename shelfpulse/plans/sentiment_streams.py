@@ -11,7 +11,7 @@ from shelfpulse.sources.tables import Tables
 from shelfpulse.storage.scratch import scratch_folder
 from shelfpulse.streaming import live_tables, sentiment, trends
 from shelfpulse.streaming.replay import AT_ONCE
-from shelfpulse.streaming.runner import PATIENT_WATERMARK, Deployment, state_partitions
+from shelfpulse.streaming.runner import Deployment, state_partitions
 from shelfpulse.streaming.sentiment import lexicon_scorer
 from shelfpulse.streaming.supervision import Supervisor, read_metrics
 
@@ -44,7 +44,7 @@ def model_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentiment job with a scorer trained on the export's star ratings."""
     tables = Tables(spark, tables_dir)
     scorer = rating_scorer(tables.read_texts("review_rows"), scratch_folder(spark, "model"))
-    output = run_on_backlog(tables, sentiment.start_book_sentiment, scorer, watermark=PATIENT_WATERMARK)
+    output = run_on_backlog(tables, sentiment.start_book_sentiment, scorer, watermark=None)
     return sentiment.read_book_sentiment(spark, output).dropna(subset="book").drop("window_end")
 
 
@@ -53,7 +53,7 @@ def category_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     tables = Tables(spark, tables_dir)
     scorer, categories = lexicon_scorer(tables.lexicon()), book_categories(tables.read("review_rows"))
     output = run_on_backlog(tables, sentiment.start_category_sentiment, scorer, categories)
-    return sentiment.read_category_sentiment(spark, output).drop("window_end")
+    return sentiment.read_category_sentiment(spark, output)
 
 
 def live_sentiment_board_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def new_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_window_cardinality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimates of each window's different words and books, from fixed-size state."""
+    """Estimates of each window's different words and books, from sketches of fixed size."""
     tables = Tables(spark, tables_dir)
     output = run_on_backlog(tables, trends.start_window_cardinalities, tables.stop_words().stream)
-    return trends.read_window_cardinalities(spark, output).drop("window_end")
+    return trends.read_window_cardinalities(spark, output)

@@ -4,7 +4,7 @@ import heapq
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.storage.files import FileEntry, Location
@@ -55,6 +55,18 @@ def read_newest(spark: SparkSession, folder: str, schema: str, keys: Sequence[st
     return changes.groupBy(*bounds, *keys).agg(*(F.max_by(name, revision).alias(name) for name in values))
 
 
+def read_merged(spark: SparkSession, folder: str, schema: str, keys: Sequence[str], *merges: Column) -> DataFrame:
+    """The summaries that all batches wrote for each key, united by the aggregates ``merges``.
+
+    As with changed values, a key's newest generation supersedes the older ones.
+    """
+    merged = read_changes(spark, folder, schema).groupBy(*keys, "generation").agg(*merges)
+    if len(Location(spark, folder).glob("generation=*")) <= 1:
+        return merged.drop("generation")
+    values = merged.drop(*keys, "generation").columns
+    return merged.groupBy(*keys).agg(*(F.max_by(name, "generation").alias(name) for name in values))
+
+
 def newest_batches(spark: SparkSession, folder: str, count: int) -> list[str]:
     """The folders of each generation's last ``count`` batches; none if ``folder`` holds anything else too.
 

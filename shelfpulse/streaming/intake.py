@@ -1,28 +1,19 @@
 """Streams that pass messages on one by one: decoded, set aside, freed of retries, or paced."""
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse import schemas
+from shelfpulse.functions.times import HOUR, period_micros
 from shelfpulse.operators.messages import REJECTION_REASONS, decode_messages
 from shelfpulse.operators.topic_health import limited_batches
 from shelfpulse.storage.change_log import change_log_writer, read_changes
+from shelfpulse.storage.files import Location, literal_pattern
 from shelfpulse.storage.parquet import read_or_empty
+from shelfpulse.storage.scratch import materialize, temporary_tables
 from shelfpulse.streaming.replay import AT_ONCE, Replay
-from shelfpulse.streaming.runner import (
-    EVENT_TIME,
-    PATIENT_WATERMARK,
-    Deployment,
-    event_time,
-    start_appending,
-    start_batches,
-    with_watermark,
-)
+from shelfpulse.streaming.runner import Deployment, start_appending, start_batches
 from shelfpulse.streaming.supervision import Supervisor
 
 REVIEWS = "message_id bigint, book string, review string, sent_at timestamp_ntz"
@@ -38,45 +29,35 @@ def start_parsing(messages: DataFrame, deployment: Deployment) -> StreamingQuery
     return start_appending(reviews, deployment)
 
 
-def start_deduplication(
-    messages: DataFrame, deployment: Deployment, watermark: timedelta | None = PATIENT_WATERMARK
-) -> StreamingQuery:
-    """Append every review once, however often its payload is delivered with the same ``sent_at``.
+def start_deduplication(messages: DataFrame, deployment: Deployment) -> StreamingQuery:
+    """Append every review once, however often and however late its payload comes with the same ``sent_at``.
 
-    The state holds a digest per message rather than its text.
+    The table is the job's memory. It keeps a digest of each payload and is partitioned by the hour of
+    sending, so a batch reads only the digests of its own hours. A replayed batch finds nothing to add.
     """
-    digested = messages.select(
-        "message_id", "payload", "sent_at", F.unhex(F.sha2("payload", 256)).alias("digest")
-    )
-    reviews = (
-        decode_messages(_without_nearby_copies(digested))
-        .where(F.col("review").isNotNull())
-        .select("message_id", "book", "review", "sent_at", "digest", event_time())
-    )
-    firsts = with_watermark(reviews, watermark).dropDuplicates(["digest", EVENT_TIME])
-    return start_appending(firsts.drop("digest", EVENT_TIME), deployment)
-
-
-def _without_nearby_copies(messages: DataFrame) -> DataFrame:
-    """Keep one of the copies within each Arrow batch.
-
-    A stream's ``dropDuplicates`` does not combine before its shuffle, so a sender stuck on one
-    message would otherwise flood a single task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(["digest", "sent_at"]))
-            numbered = keys.append_column("row", pa.array(range(batch.num_rows), pa.int64()))
-            firsts = numbered.group_by(keys.column_names, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return messages.mapInArrow(thin, messages.schema)
+    copy_key = ["digest", "sent_at"]
+
+    @temporary_tables()
+    def append_new(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        reviews = materialize(batch.dropDuplicates(copy_key))
+        # One row per hour of the calendar, however many messages the batch has.
+        hours = reviews.select("sent_hour").distinct().collect()
+        folders = [Location(spark, deployment.output) / f"sent_hour={hour}" for (hour,) in hours]
+        if known := [literal_pattern(folder.path) for folder in folders if folder.exists()]:
+            stored = spark.read.schema(reviews.select(*copy_key).schema).parquet(*known)
+            reviews = reviews.join(stored, copy_key, "left_anti")
+        reviews.write.mode("append").partitionBy("sent_hour").parquet(deployment.output)
+
+    reviews = decode_messages(messages).where(F.col("review").isNotNull())
+    digest, hour = F.unhex(F.sha2("payload", 256)).alias("digest"), period_micros("sent_at", HOUR).alias("sent_hour")
+    digested = reviews.select("message_id", "book", "review", "sent_at", digest, hour)
+    return start_batches(digested, deployment, append_new, mode="append")
 
 
 def read_reviews(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`start_parsing` or :func:`start_deduplication` writes."""
-    return read_or_empty(spark, output, REVIEWS)
+    return read_or_empty(spark, output, REVIEWS).drop("sent_hour")
 
 
 def start_quarantine(messages: DataFrame, deployment: Deployment) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """Starting a stream: where it writes, how often it runs and how it keeps its state."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfpulse.functions.times import DAY, MINUTE, duration_text, to_clock, to_instant
+from shelfpulse.functions.times import MINUTE, duration_text, to_clock, to_instant
 from shelfpulse.session import settings, unless_configured
 from shelfpulse.storage.change_log import BatchWriter, change_log_writer
 from shelfpulse.storage.files import Location
 
 EVENT_TIME = "event_time"
 
-# The watermark of jobs that are meant to lose nothing. It is there only to bound their state.
-PATIENT_WATERMARK = 7 * DAY
-
 # Counting the rows in state costs a lookup for every write, so it is off unless metrics are kept.
 COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
@@ -97,6 +94,17 @@ def start_change_log(windows: DataFrame, deployment: Deployment) -> StreamingQue
     return start_batches(with_stored_window(windows), deployment, write)
 
 
+def start_summaries(
+    rows: DataFrame, deployment: Deployment, summarize: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Write a mergeable summary of each batch alone, for ``change_log.read_merged``.
+
+    Such a job has no state and so needs no watermark: a message counts however late or early it is.
+    """
+    write = change_log_writer(rows.sparkSession, deployment.output, deployment.checkpoint)
+    return start_batches(rows, deployment, lambda batch, batch_id: write(summarize(batch), batch_id), mode="append")
+
+
 def start_appending(rows: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Append every row exactly once to the Parquet table in the deployment's output folder."""
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", deployment.output)

@@ -7,22 +7,24 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse import schemas
 from shelfpulse.functions.polarity import Lexicon
-from shelfpulse.functions.times import MINUTE, SENTIMENT_WINDOWS, duration_text
+from shelfpulse.functions.times import MINUTE, SENTIMENT_WINDOWS
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.messages import decode_messages, score_reviews, score_reviews_with_modifiers
-from shelfpulse.storage.change_log import read_newest
+from shelfpulse.operators.sentiment import merged_tallies, tallied_mean, tally
+from shelfpulse.operators.trends import sent_minute
+from shelfpulse.storage.change_log import read_merged, read_newest
 from shelfpulse.streaming.runner import (
     EVENT_TIME,
-    PATIENT_WATERMARK,
     Deployment,
     event_time,
     start_change_log,
+    start_summaries,
     with_watermark,
 )
 
@@ -30,9 +32,9 @@ UNKNOWN_CATEGORY = "unknown"
 BURST_GAP = 3 * MINUTE
 
 BOOK_MEANS = f"window {schemas.WINDOW}, book string, reviews bigint, avg_sentiment double"
-CATEGORY_MEANS = f"window {schemas.WINDOW}, category string, reviews bigint, avg_sentiment double"
-ACTIVE_MINUTES = f"""
-    window {schemas.WINDOW}, book string, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz,
+CATEGORY_MINUTES = "minute timestamp_ntz, category string, reviews bigint, sum_sentiment double"
+ACTIVE_MINUTES = """
+    minute timestamp_ntz, book string, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz,
     reviews bigint, sum_sentiment double
 """
 
@@ -66,7 +68,11 @@ def start_book_sentiment(
     deployment: Deployment,
     watermark: timedelta | None = SENTIMENT_WINDOWS.watermark,
 ) -> StreamingQuery:
-    """The sentiment job: after each batch, write the new mean of every window and book it touched."""
+    """The sentiment job: after each batch, write the new mean of every window and book it touched.
+
+    With ``watermark=None`` no review is ever too late. The state, which lies on disk, then keeps a count
+    and a sum for every window and book.
+    """
     return start_change_log(windowed_means(scored_stream(messages, scorer), "book", watermark), deployment)
 
 
@@ -76,63 +82,55 @@ def read_book_sentiment(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_category_sentiment(
-    messages: DataFrame,
-    scorer: Scorer,
-    categories: DataFrame,
-    deployment: Deployment,
-    watermark: timedelta | None = PATIENT_WATERMARK,
+    messages: DataFrame, scorer: Scorer, categories: DataFrame, deployment: Deployment
 ) -> StreamingQuery:
-    """Follow sentiment per category. ``categories`` has one row per ``book`` and is read at start."""
-    shelved = Lookup(categories, ["book"]).join(
-        scored_stream(messages, scorer), spread_by="message_id", how="left"
+    """Follow sentiment per category, losing no late review. ``categories`` has one row per ``book``."""
+    shelved = Lookup(categories, ["book"]).join(scored_stream(messages, scorer), spread_by="message_id", how="left")
+    return start_summaries(
+        shelved.fillna({"category": UNKNOWN_CATEGORY}),
+        deployment,
+        lambda batch: batch.groupBy(sent_minute(), "category").agg(*tally()),
     )
-    means = windowed_means(shelved.fillna({"category": UNKNOWN_CATEGORY}), "category", watermark)
-    return start_change_log(means, deployment)
 
 
 def read_category_sentiment(spark: SparkSession, output: str) -> DataFrame:
-    """The newest mean of every window and category."""
-    return read_newest(spark, output, CATEGORY_MEANS, ["category"])
+    """The number and mean of the scores so far, per sliding window and category."""
+    return (
+        read_merged(spark, output, CATEGORY_MINUTES, ["minute", "category"], *merged_tallies())
+        .select("*", SENTIMENT_WINDOWS.starts("minute"))
+        .groupBy("window_start", "category")
+        .agg(*merged_tallies())
+        .select("window_start", "category", "reviews", tallied_mean())
+    )
 
 
-def start_review_activity(
-    messages: DataFrame,
-    scorer: Scorer,
-    deployment: Deployment,
-    watermark: timedelta | None = PATIENT_WATERMARK,
-) -> StreamingQuery:
-    """Keep the span, number and score sum of each book's reviews per minute, for :func:`read_bursts`.
+def start_review_activity(messages: DataFrame, scorer: Scorer, deployment: Deployment) -> StreamingQuery:
+    """Write the span, number and score sum of each book's reviews per minute, for :func:`read_bursts`.
 
-    Streaming session windows would hold back a burst until it has ended, which a bestseller's never
-    does. Minutes can be updated one by one instead, and joined into bursts when they are read.
+    Streaming session windows would drop late reviews, and hold back a burst until it has ended, which a
+    bestseller's never does. Minutes are instead joined into bursts when they are read.
     """
-    minutes = (
-        with_watermark(scored_stream(messages, scorer).dropna(subset="book"), watermark)
-        .groupBy(F.window(EVENT_TIME, duration_text(MINUTE)), "book")
-        .agg(
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-            F.count("*").alias("reviews"),
-            F.sum("sentiment").alias("sum_sentiment"),
-        )
+    return start_summaries(
+        scored_stream(messages, scorer).dropna(subset="book"),
+        deployment,
+        lambda batch: batch.groupBy(sent_minute(), "book").agg(*_span("sent_at", "sent_at"), *tally()),
     )
-    return start_change_log(minutes, deployment)
 
 
 def read_bursts(spark: SparkSession, output: str, gap: timedelta = BURST_GAP) -> DataFrame:
     """Each book's bursts so far, open ones included. A pause longer than ``gap`` ends a burst."""
     if gap < MINUTE:
         raise ValueError("Activity is kept per minute, so shorter pauses cannot be seen")
-    minutes = read_newest(spark, output, ACTIVE_MINUTES, ["book"])
+    merges = [*_span("first_sent_at", "last_sent_at"), *merged_tallies()]
+    minutes = read_merged(spark, output, ACTIVE_MINUTES, ["minute", "book"], *merges)
     # However many reviews a book gets, it has at most one row per minute here.
     reach = (F.col("last_sent_at") - F.col("first_sent_at") + F.lit(gap)).cast("decimal(18,6)")
     return (
         minutes.groupBy("book", F.session_window("first_sent_at", F.make_interval(secs=reach)))
-        .agg(
-            F.min("first_sent_at").alias("first_sent_at"),
-            F.max("last_sent_at").alias("last_sent_at"),
-            F.sum("reviews").alias("reviews"),
-            (F.sum("sum_sentiment") / F.sum("reviews")).alias("avg_sentiment"),
-        )
-        .drop("session_window")
+        .agg(*merges)
+        .select("book", "first_sent_at", "last_sent_at", "reviews", tallied_mean())
     )
+
+
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_sent_at"), F.max(last).alias("last_sent_at")]

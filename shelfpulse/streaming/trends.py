@@ -14,23 +14,22 @@ from shelfpulse import schemas
 from shelfpulse.functions.times import TREND_WINDOWS
 from shelfpulse.operators.messages import decode_messages, explode_words
 from shelfpulse.operators.sketches import distinct_sketch
-from shelfpulse.storage.change_log import read_changes, read_newest
+from shelfpulse.operators.trends import sent_minute
+from shelfpulse.storage.change_log import read_changes, read_merged, read_newest
 from shelfpulse.storage.parquet import read_or_empty
 from shelfpulse.streaming.runner import (
     EVENT_TIME,
-    PATIENT_WATERMARK,
     Deployment,
     event_time,
     start_appending,
     start_change_log,
+    start_summaries,
     with_stored_window,
     with_watermark,
 )
 
 WORD_COUNTS = f"window {schemas.WINDOW}, word string, count bigint"
-CARDINALITIES = f"""
-    window {schemas.WINDOW}, occurrences bigint, distinct_words bigint, distinct_books bigint
-"""
+MINUTE_SKETCHES = "minute timestamp_ntz, occurrences bigint, words binary, books binary"
 
 
 def windowed_word_counts(
@@ -83,25 +82,26 @@ def _flattened(counts: DataFrame) -> DataFrame:
 
 
 def start_window_cardinalities(
-    messages: DataFrame,
-    stop_words: Collection[str],
-    deployment: Deployment,
-    watermark: timedelta | None = PATIENT_WATERMARK,
+    messages: DataFrame, stop_words: Collection[str], deployment: Deployment
 ) -> StreamingQuery:
-    """Estimate each window's different words and books, with two sketches as its only state."""
-    words = explode_words(decode_messages(messages), stop_words, event_time(), "book")
-    estimates = (
-        with_watermark(words, watermark)
-        .groupBy(TREND_WINDOWS.of(EVENT_TIME))
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.hll_sketch_estimate(distinct_sketch("word")).alias("distinct_words"),
-            F.hll_sketch_estimate(distinct_sketch("book")).alias("distinct_books"),
-        )
-    )
-    return start_change_log(estimates, deployment)
+    """Write two sketches of fixed size for each minute of a batch: of its words and of their books."""
+    sketches = (distinct_sketch("word").alias("words"), distinct_sketch("book").alias("books"))
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        words = explode_words(decode_messages(batch), stop_words, sent_minute(), "book")
+        return words.groupBy("minute").agg(F.count("*").alias("occurrences"), *sketches)
+
+    return start_summaries(messages.select("payload", "sent_at"), deployment, summarize)
 
 
 def read_window_cardinalities(spark: SparkSession, output: str) -> DataFrame:
-    """The newest estimates of every window."""
-    return read_newest(spark, output, CARDINALITIES, [])
+    """Every window's exact occurrences and estimated different words and books, late messages included."""
+    merges = (F.sum("occurrences").alias("occurrences"), *(F.hll_union_agg(of).alias(of) for of in ("words", "books")))
+    estimates = (F.hll_sketch_estimate(of).alias(f"distinct_{of}") for of in ("words", "books"))
+    return (
+        read_merged(spark, output, MINUTE_SKETCHES, ["minute"], *merges)
+        .select("*", TREND_WINDOWS.starts("minute"))
+        .groupBy("window_start")
+        .agg(*merges)
+        .select("window_start", "occurrences", *estimates)
+    )

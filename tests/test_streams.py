@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfpulse.functions.times import HOUR
+from shelfpulse.functions.times import DAY, EPOCH, HOUR
 from shelfpulse.plans.common_sql import REVIEWS, statement
 from shelfpulse.plans.sentiment_streams import stream_runtime_metrics
 from shelfpulse.plans.topic import drop_retried_messages_stream, rate_limited_intake_stream
@@ -94,6 +94,28 @@ def test_restarting_and_replaying_change_nothing(spark, tmp_path, name):
     assert rows_of(read(spark, disturbed.output)) == rows_of(read(spark, undisturbed.output)) != []
 
 
+def start_patient_sentiment(messages, deployment):
+    return sentiment.start_book_sentiment(messages, SCORER, deployment, watermark=None)
+
+
+@pytest.mark.parametrize(
+    ("job", "counted", "expected"),
+    [
+        pytest.param(JOBS["deduplication"], "count(*)", 7, id="deduplication"),
+        pytest.param(JOBS["bursts"], "sum(reviews)", 9, id="bursts"),
+        pytest.param(JOBS["categories"], "sum(reviews)", 3 * 9, id="categories"),
+        pytest.param(JOBS["cardinalities"], "sum(occurrences)", 2 * 9, id="cardinalities"),
+        pytest.param((sentiment.read_book_sentiment, start_patient_sentiment), "sum(reviews)", 3 * 9, id="means"),
+    ],
+)
+def test_jobs_without_a_watermark_lose_nothing_to_wrong_clocks(spark, tmp_path, job, counted, expected):
+    read, job = job[0], Job(spark, tmp_path, *job[1:])
+    year = 365 * DAY
+    for times in ([at(0), EPOCH], [at(0) + year], [at(1), at(0)], [at(0) - year, EPOCH, EPOCH - DAY, at(2)]):
+        job.run(*((sent_at, payload("good")) for sent_at in times))
+    assert read(spark, job.output).selectExpr(counted).first()[0] == expected
+
+
 def test_a_batch_writes_only_what_it_touched_and_a_replay_replaces_it(spark, tmp_path):
     job = Job(spark, tmp_path, trends.start_word_trends, STOP_WORDS)
     job.run((at(0, 30), payload("aa bb")))
