@@ -55,6 +55,7 @@ _EVERY_STREAM = (
     argument("--once", "work off what is waiting, then stop", action="store_true"),
     argument("--batch-limit", "most messages per batch, for a Kafka source", type=int, default=None),
     argument("--batch-files", "most files per batch, for a folder as source", type=int, default=None),
+    argument("--state-partitions", "parts of the state, fixed at the first start", type=int, default=None),
     argument("--metrics", "table that gets one row per batch", default=None),
 )
 
@@ -82,7 +83,8 @@ def _stream(
     def run(spark: SparkSession, args: Namespace) -> None:
         messages = _paced_topic(args).stream(spark, args.start, args.checkpoint)
         loaded = [job_input.load(spark, args) for job_input in inputs]
-        deployment = Deployment(args.output, args.checkpoint, None if args.once else args.trigger)
+        trigger = None if args.once else args.trigger
+        deployment = Deployment(args.output, args.checkpoint, trigger, args.state_partitions)
         options = {"watermark": args.watermark} if watermark else {}
         with Supervisor(spark, args.metrics) as jobs:
             jobs.add(name, start(messages, *loaded, deployment, **options))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfpulse.functions.times import MINUTE, duration_text, to_clock, to_instant
-from shelfpulse.session import settings, unless_configured
+from shelfpulse.session import settings, shuffle_width, unless_configured
 from shelfpulse.storage.change_log import BatchWriter, change_log_writer
 from shelfpulse.storage.files import Location
 
@@ -37,18 +37,21 @@ LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_WIDTH = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Deployment:
     """A job's output folder, its own checkpoint folder and the time between its batches.
 
-    With ``trigger=None`` the job works off what is waiting and then stops.
+    With ``trigger=None`` the job works off what is waiting and then stops. ``state_partitions``
+    counts only at the first start.
     """
 
     output: str
     checkpoint: str
     trigger: timedelta | None = MINUTE
+    state_partitions: int | None = None
 
     @classmethod
     def under(cls, home: str, trigger: timedelta | None = MINUTE) -> "Deployment":
@@ -57,8 +60,15 @@ class Deployment:
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """Into how many parts a new stream cuts its state for good, and so the most files a batch writes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """Into how many parts a new stream cuts its state for good, unless its deployment says so.
+
+    That is the session's shuffle width. The cores of a cluster tell nothing, as executors may still be
+    starting; only a single machine without a width of its own takes one part per core.
+    """
+    is_single_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if is_single_machine and spark.conf.get(_WIDTH, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return shuffle_width(spark)
 
 
 def event_time() -> Column:
@@ -119,9 +129,8 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(deployment.trigger))
-    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
-    if Location(spark, deployment.checkpoint).is_local():
-        defaults |= LOCAL_DISK_DEFAULTS
+    defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if Location(spark, deployment.checkpoint).is_local() else {})
+    width = {_WIDTH: str(deployment.state_partitions or state_partitions(spark))}
     # A stream takes a copy of the session's settings as it starts.
-    with settings(spark, unless_configured(spark, defaults) | required):
+    with settings(spark, unless_configured(spark, defaults) | width | required):
         return writer.option("checkpointLocation", deployment.checkpoint).start()

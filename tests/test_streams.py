@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from shelfpulse.sources.topics import EARLIEST, LATEST
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.streaming import intake, live_tables, sentiment, trends
 from shelfpulse.streaming.replay import Replay
-from shelfpulse.streaming.runner import Deployment, start_batches
+from shelfpulse.streaming.runner import Deployment, start_batches, state_partitions
 from shelfpulse.streaming.supervision import Supervisor, read_metrics
 from tests.support import LEXICON, STOP_WORDS, Broker, at, payload, rows_of, run_sql
 
@@ -287,3 +288,12 @@ def test_a_failing_job_stops_the_others_and_leaves_the_session_unchanged(spark,
         jobs.await_termination()
     assert spark.streams.active == []
     assert spark.conf.getAll == before
+
+
+def test_a_cluster_that_is_still_starting_does_not_narrow_the_state():
+    unset_width = SimpleNamespace(get=lambda _key, *fallback: fallback[0] if fallback else "200")
+    sessions = (
+        SimpleNamespace(conf=unset_width, sparkContext=SimpleNamespace(master=master, defaultParallelism=2))
+        for master in ("yarn", "local[2]")
+    )
+    assert list(map(state_partitions, sessions)) == [200, 2]
