@@ -1,8 +1,11 @@
 """Message topics. Both kinds deliver rows in the layout ``schemas.MESSAGES``."""
 
+import json
 import logging
+import re
 import time
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
+from shelfpulse.functions.polarity import value_lookup
 from shelfpulse.functions.positions import position_in_task
 from shelfpulse.functions.times import epoch_micros, from_epoch_micros, to_clock
 from shelfpulse.storage.files import Location, literal_pattern
@@ -23,6 +27,10 @@ EARLIEST = "earliest"
 LATEST = "latest"
 DELIVERY_RETRIES = 5
 OFFSET_BITS = 44
+ENDS_FILE = "_ends.json"
+
+Ends = list[dict[str, int]]
+"""For each ``partition_no`` its ``next_offset``, and its ``last_arrival`` in microseconds."""
 
 
 def _message_id(partition_no: Column, log_offset: Column) -> Column:
@@ -107,14 +115,13 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files, for archives and for sites without a broker.
 
-    ``partitions`` is the most that a delivery is spread over, by default one per core.
+    Each task of a delivery appends to one partition, so their number follows the size of the input.
     ``batch_files`` is the most files that a stream takes per batch, by default all that are waiting.
     A folder has one publisher at a time.
     """
 
     path: str
     name: str = DEFAULT_TOPIC
-    partitions: int | None = None
     batch_files: int | None = None
     retry_pause_seconds: float = 1.0
 
@@ -150,36 +157,38 @@ class FolderTopic:
         A delivery is written under a hidden name and then renamed, so consumers see all of it or
         nothing and a retry cannot repeat a message.
         """
-        spark = payloads.sparkSession
-        messages = self._as_messages(payloads)
+        last_delivery, ends = self._ends(payloads.sparkSession)
+        messages = self._as_messages(payloads, ends)
         for retries_left in reversed(range(DELIVERY_RETRIES + 1)):
             try:
-                return self._deliver(messages, Location(spark, self.path))
+                return self._deliver(messages, last_delivery + 1, ends)
             except (OSError, Py4JJavaError, PySparkException) as error:
                 if not retries_left or isinstance(error, AnalysisException):
                     raise
                 log.warning("Delivery to %s failed, %d retries left: %s", self.path, retries_left, error)
                 time.sleep(self.retry_pause_seconds)
 
-    @staticmethod
-    def _deliver(messages: DataFrame, folder: Location) -> int:
-        name = f"delivery-{uuid.uuid4().hex}"
-        draft = folder / f"_{name}"
+    def _deliver(self, messages: DataFrame, number: int, ends: Ends) -> int:
+        """Write a delivery with a record of where all partitions end after it."""
+        spark = messages.sparkSession
+        folder = Location(spark, self.path)
+        attempt = folder / f"_delivery-{uuid.uuid4().hex}"
+        draft = attempt / "messages"
         counted, observation = _counted(messages)
         try:
             counted.write.parquet(draft.path)
-            draft.move_to(folder / name)
+            written = spark.read.schema(schemas.MESSAGES).parquet(literal_pattern(draft.path))
+            new_ends = {end["partition_no"]: end for end in ends + _ends_of(written)}
+            (draft / ENDS_FILE).write(json.dumps(list(new_ends.values())).encode())
+            draft.move_to(folder / f"delivery-{number}-{uuid.uuid4().hex}")
         finally:
-            draft.discard()
+            attempt.discard()
         return observation.get["sent"]
 
-    def _as_messages(self, payloads: DataFrame) -> DataFrame:
-        spark = payloads.sparkSession
+    def _as_messages(self, payloads: DataFrame, ends: Ends) -> DataFrame:
         now = to_clock(F.current_timestamp())
-        placed = payloads.coalesce(self.partitions or spark.sparkContext.defaultParallelism).select(
-            "*", F.spark_partition_id().alias("partition_no"), position_in_task().alias("position")
-        )
-        log_offset = self._next_offset(self._ends(spark)) + F.col("position")
+        placed = payloads.withColumns({"partition_no": F.spark_partition_id(), "position": position_in_task()})
+        log_offset = _next_offset(ends) + F.col("position")
         return placed.select(
             _message_id(F.col("partition_no"), log_offset).alias("message_id"),
             F.lit(self.name).alias("topic"),
@@ -195,30 +204,26 @@ class FolderTopic:
     def _is_after_start(self, spark: SparkSession, start: str, checkpoint: str) -> Column:
         folder = Location(spark, checkpoint)
         skips_backlog = start == LATEST and not (folder / "offsets").exists()
-        ends = (folder / "start.json").remember(lambda: self._ends(spark) if skips_backlog else [])
+        ends = (folder / "start.json").remember(lambda: self._ends(spark)[1] if skips_backlog else [])
         if not ends:
             return F.lit(True)
         last_arrival = from_epoch_micros(F.lit(max(end["last_arrival"] for end in ends)))
         # The comparison of times reaches the scan, which then skips the backlog's row groups.
         return (F.col("arrived_at") >= last_arrival) & (
-            (F.col("arrived_at") > last_arrival) | (F.col("log_offset") >= self._next_offset(ends))
+            (F.col("arrived_at") > last_arrival) | (F.col("log_offset") >= _next_offset(ends))
         )
 
-    def _ends(self, spark: SparkSession) -> list[dict[str, int]]:
-        """One entry per partition: its next offset and the time of its last arrival."""
-        if not Location(spark, self.path).children():
-            return []
-        ends = self.read(spark).groupBy("partition_no").agg(
-            (F.max("log_offset") + 1).alias("next_offset"),
-            epoch_micros(F.max("arrived_at")).alias("last_arrival"),
-        )
-        return [end.asDict() for end in ends.collect()]
+    def _ends(self, spark: SparkSession) -> tuple[int, Ends]:
+        """The number of the last delivery, and where the partitions end.
 
-    @staticmethod
-    def _next_offset(ends: list[dict[str, int]]) -> Column:
-        entries = [F.lit(end[field]) for end in ends for field in ("partition_no", "next_offset")]
-        offsets = F.create_map(*entries).cast("map<int, bigint>")
-        return F.coalesce(F.try_element_at(offsets, F.col("partition_no")), F.lit(0))
+        That delivery has it on record. Messages are read only if files were added by other means since.
+        """
+        entries = [entry for entry in Location(spark, self.path).children() if not entry.is_hidden]
+        numbers = {entry: int(name[1]) for entry in entries if (name := re.match(r"delivery-(\d+)-", entry.name))}
+        last = max(numbers, key=numbers.get, default=None)
+        if last and all(entry in numbers or entry.modified_millis < last.modified_millis for entry in entries):
+            return numbers[last], json.loads((Location(spark, last.path) / ENDS_FILE).read())
+        return numbers.get(last, 0), _ends_of(self.read(spark)) if entries else []
 
     def _create(self, spark: SparkSession) -> None:
         location = Location(spark, self.path)
@@ -229,6 +234,23 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def per_partition(values: Mapping[int, int]) -> Column:
+    """The value for a message's partition; null if there is none."""
+    lookup = value_lookup({str(partition): value for partition, value in values.items()}, "bigint")
+    return lookup(F.col("partition_no").cast("string"))
+
+
+def _next_offset(ends: Ends) -> Column:
+    return F.zeroifnull(per_partition({end["partition_no"]: end["next_offset"] for end in ends}))
+
+
+def _ends_of(messages: DataFrame) -> Ends:
+    ends = messages.groupBy("partition_no").agg(
+        (F.max("log_offset") + 1).alias("next_offset"), epoch_micros(F.max("arrived_at")).alias("last_arrival")
+    )
+    return [end.asDict() for end in ends.collect()]
+
+
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in the folder ``address``."""
     parts = urlsplit(address)

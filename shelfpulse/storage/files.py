@@ -131,8 +131,12 @@ class Location:
             draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
             draft.write(json.dumps(first_value()).encode())
             draft.move_to(self)
+        return json.loads(self.read())
+
+    def read(self) -> bytes:
+        """The content of a small file."""
         stored = self._system.open(self._path)
         try:
-            return json.loads(stored.readAllBytes())
+            return stored.readAllBytes()
         finally:
             stored.close()

@@ -8,7 +8,7 @@ from shelfpulse.functions.times import to_instant
 from shelfpulse.sources.topics import DELIVERY_RETRIES, LATEST, FolderTopic, KafkaTopic, open_topic
 from shelfpulse.storage.files import Location
 from shelfpulse.storage.parquet import local_frame
-from tests.support import at, rows_of
+from tests.support import Broker, at, rows_of
 
 
 def payloads(spark, count):
@@ -27,16 +27,36 @@ def fail_deliveries(monkeypatch, times):
 
 
 def test_offsets_continue_without_gaps_across_deliveries(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path), partitions=3)
+    topic = FolderTopic(str(tmp_path))
     assert [topic.publish(payloads(spark, count)) for count in (20, 0, 11)] == [20, 0, 11]
 
     messages = topic.read(spark).collect()
     assert len({message.message_id for message in messages}) == 31
-    for partition in range(3):
+    for partition in range(5):
         offsets = sorted(message.log_offset for message in messages if message.partition_no == partition)
         assert offsets == list(range(len(offsets))) != []
 
 
+def test_a_delivery_reads_no_old_message(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    topic.publish(payloads(spark, 10))
+    old = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file in old:
+        file.write_bytes(b"made-up damage")
+    topic.publish(payloads(spark, 5))
+    for file, content in old.items():
+        file.write_bytes(content)
+    assert rows_of(topic.read(spark), "partition_no", "log_offset") == [divmod(place, 3) for place in range(15)]
+
+
+def test_offsets_also_continue_after_files_that_were_added_by_other_means(spark, tmp_path):
+    broker = Broker(tmp_path)
+    broker.topic.publish(payloads(spark, 0))
+    broker.send((at(0), b"one"), (at(0), b"two"))
+    broker.topic.publish(payloads(spark, 5))
+    assert rows_of(broker.topic.read(spark).where("partition_no = 0"), "log_offset") == [(0,), (1,), (2,)]
+
+
 def test_a_retried_delivery_arrives_once(spark, tmp_path, monkeypatch):
     topic = FolderTopic(str(tmp_path), retry_pause_seconds=0)
     fail_deliveries(monkeypatch, DELIVERY_RETRIES)
