@@ -123,7 +123,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 @_command("backlog", SOURCE, OUTPUT, CHECKPOINT, argument("--limit", "most messages per batch", type=int))
 def _backlog(spark: SparkSession, args: Namespace) -> None:
     """Work off what a topic holds in numbered batches of bounded size."""
-    work_off_backlog(args.source.read(spark), args.limit, args.output, args.checkpoint)
+    work_off_backlog(spark, args.source, args.limit, args.output, args.checkpoint)
 
 
 @_command("run-all", CSV_PATH, TOPIC, LEXICON, STOP_WORDS, argument("--home", "folder for both jobs"), RESULT)

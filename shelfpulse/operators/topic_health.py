@@ -136,40 +136,3 @@ def lossless_delay(messages: DataFrame) -> timedelta:
     transit = epoch_micros("arrived_at") - epoch_micros("sent_at")
     spread = messages.agg(F.max(transit) - F.min(transit)).first()[0]
     return (spread or 0) * MICROSECOND + SECOND
-
-
-def limited_batches(messages: DataFrame, limit: int) -> DataFrame:
-    """Add a ``batch_no`` from 0 such that every batch but the last holds exactly ``limit`` messages.
-
-    Each partition keeps its order, and all advance at the same relative pace, so that none falls
-    behind the watermark that the others set.
-
-    Only the offsets are sorted. They yield the places at which each batch begins, and the messages
-    look those up by their stretch of offsets, so that no payload has to be shuffled for the sort.
-    """
-    if limit < 1:
-        raise ValueError("A batch must be allowed at least one message")
-    offsets = messages.select("partition_no", "log_offset", "message_id")
-    ranges = Lookup(
-        offsets.groupBy("partition_no").agg(F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest")),
-        ["partition_no"],
-    )
-    progress = F.expr("(log_offset - lowest) / (highest - lowest + 1) AS progress")
-    paced = ranges.join(offsets, spread_by="log_offset").select(progress, *offsets.columns)
-
-    # A stretch is about what one batch takes from a partition, so few batches begin in it.
-    width = max(1, limit // max(1, ranges.rows))
-    stretch, place = F.expr(f"log_offset div {width:d} AS stretch"), F.struct("log_offset", "message_id")
-    beginnings = (
-        number_rows(paced, paced.columns, "turn")
-        .groupBy("partition_no", stretch, F.expr(f"(turn - 1) div {limit:d} AS batch_no"))
-        .agg(F.min(place).alias("place"))
-        .groupBy("partition_no", "stretch")
-        .agg(F.collect_list(F.struct("place", "batch_no")).alias("beginnings"))
-    )
-    begun = F.filter("beginnings", lambda beginning: beginning.place <= place)
-    return (
-        Lookup(beginnings, ["partition_no", "stretch"])
-        .join(messages.select("*", stretch), spread_by="log_offset")
-        .select(*messages.columns, F.array_max(begun.batch_no).alias("batch_no"))
-    )

@@ -30,10 +30,10 @@ def drop_retried_messages_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 def rate_limited_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work off the topic in batches of at most a fifth of it, and tell which batch took what."""
-    backlog = Tables(spark, tables_dir).read("review_messages")
-    limit = max(1, -(-backlog.count() // BACKLOG_BATCHES))
+    topic = Tables(spark, tables_dir).topic()
+    limit = max(1, -(-topic.read(spark).count() // BACKLOG_BATCHES))
     home = scratch_folder(spark, "intake")
-    intake.work_off_backlog(backlog, limit, f"{home}/output", f"{home}/checkpoint")
+    intake.work_off_backlog(spark, topic, limit, f"{home}/output", f"{home}/checkpoint")
     taken = intake.read_batches(spark, f"{home}/output")
     return taken.select("message_id", "partition_no", "log_offset", "batch_no")
 

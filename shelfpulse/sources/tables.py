@@ -33,13 +33,17 @@ class Tables:
         """The retained topic, with ``book`` and ``review`` decoded."""
         return decode_messages(self.read_texts("review_messages"))
 
+    def topic(self) -> FolderTopic:
+        """The retained topic."""
+        return FolderTopic(self._path("review_messages"))
+
     def message_stream(self) -> DataFrame:
         """The retained topic as a stream.
 
         All of it is waiting when a job starts and forms its first batch, so nothing comes late.
         """
         table = self.read("review_messages")
-        return spread(FolderTopic(self._path("review_messages")).stream(self.spark), like=table)
+        return spread(self.topic().stream(self.spark), like=table)
 
     def result_files(self, sink: Sink) -> ResultFiles:
         """The archived listing and content of a job's output folder."""

@@ -1,5 +1,7 @@
 """Streams that pass messages on one by one: decoded, set aside, freed of retries, or paced."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpulse import schemas
 from shelfpulse.functions.times import HOUR, period_micros
 from shelfpulse.operators.messages import REJECTION_REASONS, decode_messages
-from shelfpulse.operators.topic_health import limited_batches
+from shelfpulse.sources.offset_ranges import in_ranges, stream_ranges
+from shelfpulse.sources.topics import KafkaTopic, Topic
 from shelfpulse.storage.change_log import change_log_writer, read_changes
 from shelfpulse.storage.files import Location, literal_pattern
 from shelfpulse.storage.parquet import read_or_empty
 from shelfpulse.storage.scratch import materialize, temporary_tables
-from shelfpulse.streaming.replay import AT_ONCE, Replay
+from shelfpulse.streaming.replay import AT_ONCE
 from shelfpulse.streaming.runner import Deployment, start_appending, start_batches
 from shelfpulse.streaming.supervision import Supervisor
 
@@ -87,21 +90,29 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return read_or_empty(spark, output, QUARANTINE)
 
 
-def work_off_backlog(backlog: DataFrame, limit: int, output: str, checkpoint: str) -> None:
-    """Stream ``backlog`` to ``output`` in numbered batches of at most ``limit`` messages.
+def work_off_backlog(spark: SparkSession, topic: Topic, limit: int, output: str, checkpoint: str) -> None:
+    """Stream what ``topic`` holds to ``output``, in numbered batches of at most ``limit`` messages.
 
-    The cut into batches is made once and kept with the checkpoint, so a run that was stopped is
-    continued by calling this again. A Kafka topic is paced by its ``batch_limit`` instead.
+    Each batch takes the next offsets of every partition, and the checkpoint records them. Called again,
+    after a stop or after the topic has grown, this takes what is left, each message once.
     """
-    spark = backlog.sparkSession
-    replay = Replay(spark, f"{checkpoint}/backlog")
-    if not replay.is_staged():
-        replay.stage(limited_batches(backlog, limit).withColumnRenamed("batch_no", "delivery"))
+    if limit < 1:
+        raise ValueError("A batch must be allowed at least one message")
     write = change_log_writer(spark, output, checkpoint)
-    deployment = Deployment(output, checkpoint, AT_ONCE)
     with Supervisor(spark) as jobs:
-        jobs.add("intake", start_batches(replay.topic.stream(spark), deployment, write, mode="append"))
-        replay.feed(jobs)
+        if isinstance(topic, KafkaTopic):
+            paced = replace(topic, batch_limit=limit).stream(spark)
+            jobs.add("intake", start_batches(paced, Deployment(output, checkpoint, None), write, mode="append"))
+            jobs.await_termination()
+            return
+        backlog = topic.read(spark)
+
+        def take(ranges: DataFrame, batch_id: int) -> None:
+            write(in_ranges(backlog, ranges.collect()), batch_id)
+
+        if (paced := stream_ranges(backlog, limit, checkpoint)) is not None:
+            jobs.add("intake", start_batches(paced, Deployment(output, checkpoint, AT_ONCE), take, mode="append"))
+            jobs.catch_up()
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Feeding a retained topic to the streaming jobs in chosen batches.
 
 This answers what the jobs did, or would do with another watermark, when messages come in their true
-order, and it works off a backlog in batches of bounded size.
+order.
 """
 
 from datetime import timedelta

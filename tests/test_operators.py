@@ -15,6 +15,7 @@ from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.ranking import first_by_id, number_rows
 from shelfpulse.operators.series import greatest, least, over_preceding, smooth_exponentially, total
 from shelfpulse.session import settings
+from shelfpulse.sources.offset_ranges import advance, offset_marks
 from shelfpulse.storage.parquet import local_frame
 from tests.support import at, reviews_frame, rows_of
 
@@ -151,14 +152,17 @@ def test_an_offset_that_was_archived_twice_hides_no_gap(spark):
 
 
 @pytest.mark.parametrize("limit", [1, 7, 100])
-def test_batches_are_full_despite_uneven_partitions_and_repeated_offsets(spark, limit):
-    places = [(0, offset) for offset in range(-20, 200)] + [(1, 2**50 + 1000 * step) for step in range(9)]
-    places += [(2, 5)] * 30
-    rows = [(message_id, *place) for message_id, place in enumerate(places)]
-    messages = local_frame(spark, rows, "message_id bigint, partition_no int, log_offset bigint")
-    taken = rows_of(topic_health.limited_batches(messages, limit), "partition_no", "message_id", "batch_no")
-    assert sorted(batch for *_, batch in taken) == [turn // limit for turn in range(len(rows))]
-    assert taken == sorted(taken, key=lambda row: (row[0], row[2]))
+def test_batches_are_nearly_full_despite_uneven_partitions_and_gaps(spark, limit):
+    places = [(0, offset) for offset in range(-20, 200)] + [(1, 2**50 + 1000 * step) for step in range(90)]
+    places += [(2, 5)] * min(limit, 2)
+    marks = offset_marks(local_frame(spark, places, "partition_no int, log_offset bigint"), limit)
+    position, taken = {}, [0]
+    while (reached := advance(position, marks, limit)) != position:
+        position = reached
+        taken.append(sum(offset < position.get(str(partition), offset) for partition, offset in places))
+    *earlier, last = (after - before for before, after in itertools.pairwise(taken))
+    assert taken[-1] == len(places) and 0 < last <= limit
+    assert all(0.85 * limit <= size <= limit for size in earlier)
 
 
 def test_lateness_carries_across_blocks_that_cut_through_one_arrival(spark, monkeypatch):

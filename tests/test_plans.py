@@ -1,10 +1,11 @@
 """The physical plans of the reports: what they read, and what they avoid doing twice or at all."""
 
 import pytest
+from pyspark.sql import Row
 
 from shelfpulse.operators.ranking import first_by_id
-from shelfpulse.operators.topic_health import limited_batches
 from shelfpulse.plans.catalog import all_reports
+from shelfpulse.sources.offset_ranges import in_ranges
 from shelfpulse.sources.result_folders import TRENDS
 from shelfpulse.sources.tables import Tables
 from tests.support import plan_of
@@ -53,5 +54,6 @@ def test_a_cap_reaches_the_scan(spark, small_dir):
 
 
 def test_pacing_a_backlog_does_not_shuffle_its_payloads(spark, small_dir):
-    plan = plan_of(limited_batches(Tables(spark, small_dir).read("review_messages"), 100))
-    assert "payload" in plan and "partitioning(" not in plan
+    ranges = [Row(partition_no=0, start=10, end=20), Row(partition_no=1, start=5, end=15)]
+    plan = plan_of(in_ranges(Tables(spark, small_dir).read("review_messages"), ranges))
+    assert "payload" in plan and "partitioning(" not in plan and "LessThan(log_offset,20)" in plan

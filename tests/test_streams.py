@@ -15,7 +15,6 @@ from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.topics import EARLIEST, LATEST
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.streaming import intake, live_tables, sentiment, trends
-from shelfpulse.streaming.replay import Replay
 from shelfpulse.streaming.runner import Deployment, start_batches, state_partitions
 from shelfpulse.streaming.supervision import Supervisor, read_metrics
 from tests.support import LEXICON, STOP_WORDS, Broker, at, payload, rows_of, run_sql
@@ -236,8 +235,8 @@ def test_one_message_of_every_group_of_copies_is_kept(spark, awkward_dir):
 def assert_paced(taken, backlog, limit):
     assert sorted(row.message_id for row in taken) == [row[0] for row in rows_of(backlog, "message_id")]
     numbers = [row.batch_no for row in taken]
-    assert set(numbers) == set(range(-(-len(taken) // limit)))
-    assert max(map(numbers.count, set(numbers))) <= limit
+    *earlier, last = map(numbers.count, range(max(numbers) + 1))
+    assert min(numbers) == 0 and last <= limit and all(0.9 * limit <= size <= limit for size in earlier)
     in_log_order = [(row.partition_no, row.batch_no) for row in sorted(taken, key=lambda row: row.log_offset)]
     assert sorted(in_log_order, key=lambda pair: pair[0]) == sorted(in_log_order)
 
@@ -248,20 +247,31 @@ def test_a_backlog_is_taken_in_fifths(spark, awkward_dir):
 
 
 def test_a_backlog_is_resumed_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
-    backlog = Tables(spark, awkward_dir).read("review_messages")
-    work = partial(intake.work_off_backlog, backlog, 130, f"{tmp_path}/output", f"{tmp_path}/checkpoint")
-    deliver = Replay.deliver
+    topic = Tables(spark, awkward_dir).topic()
+    work = partial(intake.work_off_backlog, spark, topic, 130, f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    fetch, turns = intake.in_ranges, iter([True, False])
 
-    def deliver_until_stopped(replay, number):
-        deliver(replay, number)
-        if number == 1:
-            raise InterruptedError
+    def fetch_until_stopped(messages, ranges):
+        if not next(turns):
+            raise InterruptedError("made-up stop")
+        return fetch(messages, ranges)
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Replay, "deliver", deliver_until_stopped)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up stop"):
+        patched.setattr(intake, "in_ranges", fetch_until_stopped)
         work()
     work()
-    assert_paced(intake.read_batches(spark, f"{tmp_path}/output").collect(), backlog, 130)
+    assert_paced(intake.read_batches(spark, f"{tmp_path}/output").collect(), topic.read(spark), 130)
+
+
+def test_a_backlog_that_has_grown_gives_its_new_messages_once(spark, tmp_path):
+    broker = Broker(tmp_path / "topic")
+    for arrivals in (0, 5, 0, 4):
+        if arrivals:
+            broker.send(*[(at(0), payload("fine"))] * arrivals)
+        intake.work_off_backlog(spark, broker.topic, 3, f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    taken = rows_of(intake.read_batches(spark, f"{tmp_path}/output"), "log_offset", "batch_no")
+    assert taken == list(enumerate([0, 0, 0, 1, 1, 2, 2, 2, 3]))
+    assert not list((tmp_path / "checkpoint").rglob("*.parquet"))
 
 
 def test_metrics_cover_every_batch_of_both_jobs(spark, awkward_dir):
