@@ -30,18 +30,18 @@ def publish_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skipped_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the CSV exports, and return the records and files that were left out, with the reason."""
-    home = scratch_folder(spark, "publish")
-    folder = _unpacked_exports(Tables(spark, tables_dir), home)
+    tables, home = Tables(spark, tables_dir), scratch_folder(spark, "publish")
+    folder = _unpacked_exports(tables, home)
     report = publish.publish_files(spark, folder, FolderTopic(f"{home}/topic"), f"{home}/reports")
-    return spark.read.parquet(report.details)
+    return review_csv.with_archived_names(spark.read.parquet(report.details), tables.read("review_files"), "record")
 
 
 def load_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the CSV exports, whatever their column order, into one typed table and return it."""
-    home = scratch_folder(spark, "load")
-    folder = _unpacked_exports(Tables(spark, tables_dir), home)
-    load.load_new_files(spark, folder, f"{home}/output", f"{home}/checkpoint")
-    return load.read_loaded(spark, f"{home}/output")
+    tables, home = Tables(spark, tables_dir), scratch_folder(spark, "load")
+    load.load_new_files(spark, _unpacked_exports(tables, home), f"{home}/output", f"{home}/checkpoint")
+    loaded = load.read_loaded(spark, f"{home}/output")
+    return review_csv.with_archived_names(loaded, tables.read("review_files"), "review_text")
 
 
 def audit_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:

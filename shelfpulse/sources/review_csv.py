@@ -5,20 +5,16 @@ was written, its raw ``cells`` and a ``place`` that sorts in file order. A file
 one row with a null ``record``, and one without a header line has a null ``header`` as well.
 """
 
-import uuid
 from collections.abc import Sequence
-from pathlib import Path
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import arrays, csv_text
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.session import listing_defaults, settings
 from shelfpulse.sources.large_csv import joined_lines
-from shelfpulse.storage.files import Location, literal_pattern
-from shelfpulse.storage.parquet import local_frame
+from shelfpulse.storage.files import empty_files, literal_pattern
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
@@ -42,12 +38,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], whole_file_bytes: in
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_records` for one file or folder, with a row for each file of zero bytes too."""
     records = read_records(spark, [literal_pattern(path)])
-    files = Location(spark, path).walk()
-    urls = [(quote(file.path, safe="/="),) for file in files if not file.size_bytes and not file.is_hidden]
-    if not urls:
-        return records
-    empty_files = local_frame(spark, urls, "url string").select(_file_name(F.col("url")).alias("file_name"))
-    return records.unionByName(empty_files, allowMissingColumns=True)
+    unscanned = empty_files(spark, path).select(_file_name(F.col("url")).alias("file_name"))
+    return records.unionByName(unscanned, allowMissingColumns=True)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -68,36 +60,25 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write archived exports (``schemas.REVIEW_FILES``) out as files that :func:`read_records` knows by name.
+    """Write archived exports (``schemas.REVIEW_FILES``) out as files, each in a folder ``export_id=N``.
 
-    Spark's writer makes a folder ``file_name=<name>`` for each. On a mounted disk it also starts
-    several processes for each, so there the tasks write plain files
-    ``file_name=<name>.<export_id>.txt``. Either way, exports that share a name stay apart.
+    An export's own name may be too long for a path, or shared with another. The readers therefore call
+    it by that folder, and :func:`with_archived_names` puts the name back.
     """
-    target = Location(files.sparkSession, folder)
-    if not target.is_local():
-        files.select("file_name", "csv_text").write.option("maxRecordsPerFile", 1).partitionBy("file_name").text(folder)
-        return
-    target.make_folder()
-    mounted = Path(target.absolute_path())
+    files.select("export_id", "csv_text").write.partitionBy("export_id").text(folder)
 
-    def write(file: Row) -> None:
-        # Renaming keeps a repeated task from ever showing half a file.
-        draft = mounted / f"_{uuid.uuid4().hex}"
-        draft.write_bytes(file.csv_text.encode())
-        draft.replace(mounted / f"file_name={quote(file.file_name, safe='')}.{file.export_id}.txt")
 
-    files.foreach(write)
+def with_archived_names(rows: DataFrame, files: DataFrame, spread_by: str) -> DataFrame:
+    """``rows`` from unpacked ``files``, with each export's own ``file_name``. ``spread_by`` varies within a file."""
+    names = files.select(F.format_string("export_id=%d", "export_id").alias("unpacked_as"), "file_name")
+    named = Lookup(names, ["unpacked_as"]).join(rows.withColumnRenamed("file_name", "unpacked_as"), spread_by)
+    return named.select(*rows.columns)
 
 
 def _file_name(url: Column) -> Column:
-    """The name under which a file was unpacked, or else its own."""
-
-    def unescape(text: Column) -> Column:
-        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    unpacked_as = F.nullif(F.regexp_extract(url, r"/file_name=([^/]+)(?:/[^/]+|\.-?\d+\.txt)$", 1), F.lit(""))
-    return F.coalesce(unescape(unescape(unpacked_as)), unescape(F.substring_index(url, "/", -1)))
+    """The folder into which a file was unpacked, or else its own name."""
+    own_name = F.try_url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.nullif(F.regexp_extract(url, r"/(export_id=-?\d+)/part-[^/]+$", 1), F.lit("")), own_name)
 
 
 def _cells() -> Column:

@@ -8,7 +8,10 @@ from typing import Any, NamedTuple
 
 from py4j.java_collections import JavaArray
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfpulse.session import listing_defaults, settings
 
 
 class FileEntry(NamedTuple):
@@ -34,6 +37,19 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``url`` of each file of zero bytes at or below ``path``: those that Spark lists but does not scan.
+
+    The listing is Spark's own, which tasks make for a large tree, and it never passes through Python.
+    """
+    with settings(spark, listing_defaults(spark)):
+        files = spark.read.load(literal_pattern(path), format="binaryFile", recursiveFileLookup=True)
+    urls = getattr(spark._jvm, "java.util.Arrays").asList(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(urls, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    listed = DataFrame(listed.toDF(), spark).select(F.replace("value", F.lit(":///"), F.lit(":/")).alias("url"))
+    return listed.join(files.select(F.col("_metadata.file_path").alias("url")), "url", "left_anti")
+
+
 class Location:
     """A path, reached through the session's Hadoop settings and credentials."""
 
@@ -53,10 +69,6 @@ class Location:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without the scheme."""
-        return self._system.makeQualified(self._path).toUri().getPath()
-
     def uri(self) -> str:
         """The path with its scheme and authority."""
         return self._system.makeQualified(self._path).toString()

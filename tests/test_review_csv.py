@@ -13,12 +13,13 @@ from shelfpulse.functions.csv_text import unquote
 from shelfpulse.jobs import load
 from shelfpulse.jobs.publish import publish_files
 from shelfpulse.operators.messages import decode_messages
+from shelfpulse.plans import publishing
 from shelfpulse.session import settings
 from shelfpulse.sources import review_csv
 from shelfpulse.sources.large_csv import joined_lines
 from shelfpulse.sources.topics import FolderTopic
 from shelfpulse.storage.parquet import local_frame
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 HEADER = "Title,review/text\n"
 
@@ -96,11 +97,27 @@ def test_long_cells_marks_stray_quotes_and_compression(spark, tmp_path):
 
 def test_archived_exports_that_share_a_name_are_both_unpacked(spark, tmp_path):
     archive = [(-1, "same.csv", HEADER + "one,fine"), (2, "same.csv", HEADER + "two,fine")]
-    review_csv.unpack_files(local_frame(spark, archive, schemas.REVIEW_FILES), f"{tmp_path}/exports")
-    records = review_csv.read_exports(spark, f"{tmp_path}/exports")
+    files = local_frame(spark, archive, schemas.REVIEW_FILES)
+    review_csv.unpack_files(files, f"{tmp_path}/exports")
+    records = review_csv.with_archived_names(review_csv.read_exports(spark, f"{tmp_path}/exports"), files, "record")
     assert rows_of(records, "file_name", "record") == [("same.csv", "one,fine"), ("same.csv", "two,fine")]
 
 
+def test_an_export_may_have_a_name_that_no_file_system_takes(spark, tmp_path):
+    name = "отзывы/📚" * 25
+    tables = write_tables(tmp_path, review_files=[(1, name, HEADER + "Dune,fine sand\ntoo,many,cells\n")])
+    assert rows_of(publishing.publish_review_files(spark, tables)) == [("Dune", "fine sand")]
+    assert rows_of(publishing.skipped_export_records(spark, tables), "file_name", "copies") == [(name, 1)]
+    assert rows_of(publishing.load_review_files(spark, tables), "file_name", "title") == [(name, "Dune")]
+    assert rows_of(publishing.review_files_end_to_end(spark, tables), "name") == [("Dune",), ("fine",), ("sand",)]
+
+
+def test_empty_files_are_found_whatever_their_names(spark, tmp_path):
+    folder = write_files(tmp_path / "in [1]", {"é %20+[a].csv": HEADER, "deep/ü %20+[b].csv": "", "_hidden": ""})
+    found = review_csv.read_exports(spark, folder).select("file_name", F.isnull("header"))
+    assert rows_of(found) == [("é %20+[a].csv", False), ("ü %20+[b].csv", True)]
+
+
 def test_each_file_is_loaded_once_and_long_records_are_quarantined(spark, tmp_path):
     output, checkpoint = f"{tmp_path}/out", f"{tmp_path}/checkpoint"
     folder = write_files(tmp_path / "in", {"a [1].csv": HEADER + "one,fine\ntoo,many,cells\n"})
