@@ -7,13 +7,18 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.functions.times import to_clock
 from shelfpulse.session import listing_defaults, settings
+from shelfpulse.shipping import ship_package
 from shelfpulse.storage.change_log import newest_batches
 from shelfpulse.storage.files import Location, literal_pattern
 from shelfpulse.storage.parquet import local_frame
@@ -25,6 +30,10 @@ USABLE = "usable"
 DAMAGED = "damaged"
 SUFFIX = ".parquet"
 
+_TOLERANT_SCAN = {"ignoreCorruptFiles": True, "parquet.page.verify-checksum.enabled": True}
+# Where Arrow's name for a file system differs from Hadoop's.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -144,21 +153,13 @@ def scan_folder(
     if not paths:
         return ResultFiles(local_frame(spark, [], schemas.SINK_FILES), no_rows)
 
-    files = materialize(_with_column_names(_listing(spark, paths, options)))
-    _check_columns(files, sink)
     with settings(spark, listing_defaults(spark)):
-        stored = spark.read.schema(sink.stored_schema).options(ignoreCorruptFiles=True, **options).parquet(*paths)
-    return ResultFiles(
-        files.select(
-            "file_id",
-            F.lit(sink.name).alias("sink"),
-            "file_path",
-            "modified_at",
-            "size_bytes",
-            F.col("column_names").isNotNull().alias("intact"),
-        ),
-        stored.select(F.xxhash64("_metadata.file_path"), "*").toDF(*no_rows.columns),
-    )
+        stored = spark.read.schema(sink.stored_schema).options(**_TOLERANT_SCAN, **options).parquet(*paths)
+    rows = stored.select(F.xxhash64("_metadata.file_path"), "*").toDF(*no_rows.columns)
+    files = materialize(_inspected(_listing(spark, paths, options), rows))
+    _check_columns(files, sink)
+    sink_name = F.lit(sink.name).alias("sink")
+    return ResultFiles(files.select("file_id", sink_name, "file_path", "modified_at", "size_bytes", "intact"), rows)
 
 
 def list_everything(spark: SparkSession, folder: str, sink: Sink) -> DataFrame:
@@ -185,30 +186,41 @@ def _listing(spark: SparkSession, paths: list[str], options: dict[str, bool | st
         F.col("path").alias("file_path"),
         to_clock("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        "content",
+        F.col("_metadata.file_path").alias("url"),
     )
 
 
-def _with_column_names(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the file's lower-cased ``column_names``, null if it is unreadable.
+def _inspected(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each file with its ``column_names`` and whether it is ``intact``: all rows in its footer can be read.
 
-    Spark can pass over a damaged file, but it keeps the rows that precede the damage and does not
-    tell which file it was. One call per file, rather than per batch, keeps one file in memory.
+    Spark passes over damage, but keeps the rows before it and does not tell which file it was.
     """
+    ship_package(files.sparkSession)
+    footer = F.arrow_udf(_footers, "column_names array<string>, stored_rows bigint")
+    # The digest is of no interest, but it makes the scan decode every column.
+    read = rows.groupBy("file_id").agg(F.count("*").alias("read_rows"), F.max(F.hash(*rows.columns)).alias("digest"))
+    return (
+        files.withColumn("footer", footer("url"))
+        .select(*files.columns, "footer.*")
+        .join(read, "file_id", "left")
+        .withColumn("intact", F.col("stored_rows").eqNullSafe(F.zeroifnull("read_rows")))
+    )
 
-    @F.udf("array<string>", useArrow=False)
-    def column_names(content: bytes) -> list[str] | None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
 
+def _footers(urls: pa.Array) -> pa.Array:
+    """The lower-cased column names and the row count in each file's footer; nulls if it has no valid one."""
+    systems: dict[tuple[str, str], FileSystem] = {}
+    footers = []
+    for url in map(urlsplit, urls.to_pylist()):
+        scheme = _ARROW_SCHEMES.get(url.scheme, url.scheme)
+        if (scheme, url.netloc) not in systems:
+            systems[scheme, url.netloc] = SubTreeFileSystem(*FileSystem.from_uri(f"{scheme}://{url.netloc}/")[::-1])
         try:
-            file = pq.ParquetFile(pa.BufferReader(content), page_checksum_verification=True)
-            file.scan_contents()
+            metadata = pq.read_metadata(unquote(url.path).lstrip("/"), filesystem=systems[scheme, url.netloc])
+            footers.append(([name.lower() for name in metadata.schema.to_arrow_schema().names], metadata.num_rows))
         except (pa.ArrowException, OSError):
-            return None
-        return [name.lower() for name in file.schema_arrow.names]
-
-    return files.withColumn("column_names", column_names("content")).drop("content")
+            footers.append((None, None))
+    return pa.array(footers, pa.struct({"column_names": pa.list_(pa.string()), "stored_rows": pa.int64()}))
 
 
 def _check_columns(files: DataFrame, sink: Sink) -> None:

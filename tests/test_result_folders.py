@@ -87,6 +87,17 @@ def test_compaction_reports_damage_and_can_be_repeated(spark, trend_folder, tmp_
     assert "damaged.parquet" in caplog.text
 
 
+def test_a_file_that_is_damaged_in_the_middle_is_reported_and_gives_no_rows(spark, tmp_path):
+    file = tmp_path / "counts é%20.parquet"
+    put(file, 1, {"word": [f"w{n}" for n in range(15_000)], "count": range(15_000)}, row_group_size=5000)
+    assert scan_folder(spark, str(tmp_path), TRENDS).usable_rows().count() == 15_000
+    with file.open("r+b") as content:
+        content.seek(pq.read_metadata(file).row_group(1).column(1).data_page_offset)
+        content.write(bytes(200))
+    folder = scan_folder(spark, str(tmp_path), TRENDS)
+    assert (folder.report_damaged(), folder.usable_rows().count()) == (1, 0)
+
+
 def test_the_inventory_also_lists_what_scans_leave_out(spark, trend_folder):
     inventory = file_inventory(list_everything(spark, trend_folder, TRENDS)).orderBy("modified_at").collect()
     assert [(file.status, file.recency, file.is_read) for file in inventory] == [
