@@ -2,8 +2,8 @@
 
 import time
 from argparse import Namespace
-from collections.abc import Callable, Iterator
-from datetime import timedelta
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,7 @@ from shelfpulse.cli.arguments import (
 )
 from shelfpulse.jobs import backfill, end_to_end
 from shelfpulse.jobs.compaction import CompactedTrends, SentimentTable
-from shelfpulse.jobs.dashboards import REFRESH_INTERVAL, SentimentDashboard, TrendDashboard
+from shelfpulse.jobs.dashboards import REFRESH_INTERVAL, Dashboard, SentimentDashboard, TrendDashboard
 from shelfpulse.jobs.learn_lexicon import learn_lexicon
 from shelfpulse.jobs.load import load_new_files
 from shelfpulse.jobs.publish import DEFAULT_CAP, publish_export, publish_files
@@ -33,8 +33,7 @@ from shelfpulse.operators.exports import audit_files
 from shelfpulse.operators.revisions import file_inventory
 from shelfpulse.plans.catalog import all_reports
 from shelfpulse.sources import review_csv
-from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, Sink, list_everything, scan_folder
-from shelfpulse.storage.scratch import temporary_tables
+from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, Sink, list_everything, recent_rows, scan_folder
 from shelfpulse.streaming.intake import work_off_backlog
 
 PREVIEW_ROWS = 50
@@ -68,9 +67,13 @@ def _command(name: str, *takes: Argument) -> Callable[[Callable], Callable]:
     return declare
 
 
-def _files_argument(sink: Sink) -> Argument:
-    description = "how many of the newest files to read; a batch writes one per shuffle partition"
-    return argument("--files", description, type=int, default=sink.files_per_refresh)
+def _extent(sink: Sink) -> tuple[Argument, Argument]:
+    """How much of a result folder a dashboard shows."""
+    by_files = f"read so many of the newest files instead; {sink.files_per_refresh} for a folder of another writer"
+    return (
+        argument("--batches", "how many of the newest batches to read", type=int, default=sink.batches_per_refresh),
+        argument("--files", by_files, type=int, default=None),
+    )
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -80,14 +83,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(PREVIEW_ROWS, truncate=80)
 
 
-def _turns(interval: timedelta | None) -> Iterator[None]:
-    """Yield once, or without end, each turn starting ``interval`` after the one before."""
+def _serve(spark: SparkSession, dashboard: Dashboard, sink: Sink, args: Namespace) -> None:
+    """Refresh once, or without end and whatever happens, each turn starting ``--every`` after the one before."""
+    load = partial(recent_rows, spark, args.folder, sink, args.batches, args.files)
+    if args.every is None:
+        dashboard.refresh(load())
+        return
     while True:
-        started = time.monotonic()
-        yield
-        if interval is None:
-            return
-        time.sleep(max(0.0, started + interval.total_seconds() - time.monotonic()))
+        time.sleep(max(0.0, args.every.total_seconds() - dashboard.try_refresh(load).seconds))
 
 
 @_command(
@@ -134,22 +137,16 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     _deliver(end_to_end.read_totals(spark, args.home), args.output)
 
 
-@_command("trend-dashboard", RESULT_FOLDER, OUTPUT, STOP_WORDS, EVERY, _files_argument(TRENDS))
+@_command("trend-dashboard", RESULT_FOLDER, OUTPUT, STOP_WORDS, EVERY, *_extent(TRENDS))
 def _trend_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the top-10 and top-100 word lists from the newest result files."""
-    dashboard, stop_words = TrendDashboard(spark, args.output), arguments.stop_words(spark, args).full
-    for _ in _turns(args.every):
-        with temporary_tables():
-            dashboard.refresh(scan_folder(spark, args.folder, TRENDS, args.files), stop_words, args.files)
+    """Refresh the top-10 and top-100 word lists from the trend job's newest batch."""
+    _serve(spark, TrendDashboard(spark, args.output, arguments.stop_words(spark, args).full), TRENDS, args)
 
 
-@_command("sentiment-dashboard", RESULT_FOLDER, OUTPUT, EVERY, _files_argument(SENTIMENT))
+@_command("sentiment-dashboard", RESULT_FOLDER, OUTPUT, EVERY, *_extent(SENTIMENT))
 def _sentiment_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh each book's series and the labelled latest window from the newest result files."""
-    dashboard = SentimentDashboard(spark, args.output)
-    for _ in _turns(args.every):
-        with temporary_tables():
-            dashboard.refresh(scan_folder(spark, args.folder, SENTIMENT, args.files), args.files)
+    """Refresh each book's series and the labelled latest window from the sentiment job's newest batches."""
+    _serve(spark, SentimentDashboard(spark, args.output), SENTIMENT, args)
 
 
 @_command(

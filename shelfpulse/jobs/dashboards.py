@@ -1,25 +1,28 @@
-"""The dashboards' data jobs: from a job's newest result files to the tables that the charts show.
+"""The dashboards' data jobs: from a job's newest results to the tables that the charts show.
 
 A refresh replaces both charts' data in one step, so they never disagree or appear half-written.
 """
 
 import logging
 import time
-from collections.abc import Collection
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import SECOND, to_clock
 from shelfpulse.operators import charts, revisions
-from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, ResultFiles
+from shelfpulse.sources.result_folders import NewestRows
+from shelfpulse.storage.scratch import temporary_tables
 from shelfpulse.storage.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 REFRESH_INTERVAL = 30 * SECOND
 PLACEHOLDER_BOOK = "No Data"
+OK, NO_DATA, FAILED = "ok", "no_data", "failed"
 
 TOP_ROWS = """
     place int, word string, word_count bigint, window_start timestamp_ntz, window_end timestamp_ntz,
@@ -33,22 +36,59 @@ LABELLED_POINTS = """
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """What a refresh found and how long it took."""
+    """How a refresh ended, what it found and how long it took."""
 
+    status: str
     rows_loaded: int
     unreadable_files: int
     seconds: float
 
 
-class TrendDashboard:
+class Dashboard(ABC):
+    """The data of two charts, in one table."""
+
+    def __init__(self, served: SnapshotTable):
+        self._served = served
+
+    @abstractmethod
+    def _serve(self, stored: DataFrame) -> int:
+        """Replace the table by what ``stored`` gives, and return the number of rows that are shown."""
+
+    def refresh(self, newest: NewestRows) -> RefreshReport:
+        """Rebuild both charts from the newest rows of a result folder."""
+        started = time.monotonic()
+        shown = self._serve(newest.rows)
+        report = RefreshReport(OK if shown else NO_DATA, shown, newest.unreadable_files, time.monotonic() - started)
+        log.info("Refreshed %s: %s", type(self).__name__, report)
+        return report
+
+    def try_refresh(self, load: Callable[[], NewestRows]) -> RefreshReport:
+        """One turn of a refresh loop. A failure is logged and not raised, and until the next turn no data is served."""
+        started = time.monotonic()
+        try:
+            with temporary_tables():
+                return self.refresh(load())
+        except Exception:
+            log.exception("Could not refresh %s", type(self).__name__)
+        try:
+            self._served.clear()
+        except Exception:
+            log.exception("Could not withdraw the old data of %s", type(self).__name__)
+        return RefreshReport(FAILED, 0, 0, time.monotonic() - started)
+
+
+class TrendDashboard(Dashboard):
     """The top-10 and top-100 word lists, served from ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._served = SnapshotTable(spark, path, TOP_ROWS)
+    def __init__(self, spark: SparkSession, path: str, stop_words: Collection[str] = ()):
+        super().__init__(SnapshotTable(spark, path, TOP_ROWS))
+        self._stop_words = stop_words
 
-    def refresh(self, folder: ResultFiles, stop_words: Collection[str], files: int = TRENDS.files_per_refresh) -> None:
-        """Rebuild both lists from the newest ``files`` of a trend folder."""
-        self._served.replace(charts.top_rows(revisions.trend_rows(folder.newest(files).rows), stop_words))
+    def _serve(self, stored: DataFrame) -> int:
+        shown = Observation()
+        top_rows = charts.top_rows(revisions.trend_rows(stored), self._stop_words)
+        self._served.replace(top_rows.observe(shown, F.count("*").alias("rows")))
+        return shown.get["rows"]
 
     def top_100(self) -> DataFrame:
         """The rows of the scatter chart."""
@@ -59,23 +99,18 @@ class TrendDashboard:
         return self._served.read().where("in_top_10")
 
 
-class SentimentDashboard:
+class SentimentDashboard(Dashboard):
     """Every book's series and the labelled latest window, served from ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(SnapshotTable(spark, path, LABELLED_POINTS))
         self._spark = spark
-        self._served = SnapshotTable(spark, path, LABELLED_POINTS)
 
-    def refresh(self, folder: ResultFiles, files: int = SENTIMENT.files_per_refresh) -> RefreshReport:
-        """Rebuild both charts from the newest ``files`` of a sentiment folder."""
-        started = time.monotonic()
-        stored, unreadable_files = folder.newest(files)
+    def _serve(self, stored: DataFrame) -> int:
         points = revisions.sentiment_rows(stored)
-        rows_loaded, latest = points.selectExpr("count(*)", "max(window_start)").first()
-        self._served.replace(charts.label_window(points, latest) if rows_loaded else self._placeholder())
-        report = RefreshReport(rows_loaded, unreadable_files, time.monotonic() - started)
-        log.info("Refreshed the sentiment dashboard: %s", report)
-        return report
+        count, latest = points.selectExpr("count(*)", "max(window_start)").first()
+        self._served.replace(charts.label_window(points, latest) if count else self._placeholder())
+        return count
 
     def series(self) -> DataFrame:
         """The rows of the line chart; a single placeholder while there is no data."""

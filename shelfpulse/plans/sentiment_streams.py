@@ -6,12 +6,12 @@ from shelfpulse.jobs.dashboards import SentimentDashboard
 from shelfpulse.models.rating_models import rating_scorer
 from shelfpulse.operators.sentiment import book_categories
 from shelfpulse.plans.trial_runs import arrival_replay, run_on_backlog, run_on_replay
-from shelfpulse.sources.result_folders import SENTIMENT, scan_folder
+from shelfpulse.sources.result_folders import SENTIMENT, recent_rows
 from shelfpulse.sources.tables import Tables
 from shelfpulse.storage.scratch import scratch_folder
 from shelfpulse.streaming import live_tables, sentiment, trends
 from shelfpulse.streaming.replay import AT_ONCE
-from shelfpulse.streaming.runner import Deployment, state_partitions
+from shelfpulse.streaming.runner import Deployment
 from shelfpulse.streaming.sentiment import lexicon_scorer
 from shelfpulse.streaming.supervision import Supervisor, read_metrics
 
@@ -24,11 +24,12 @@ def book_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_job_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sentiment dashboard's series, refreshed from the files that the sentiment job has just written."""
-    tables, files = Tables(spark, tables_dir), state_partitions(spark)
-    output = run_on_backlog(tables, sentiment.start_book_sentiment, lexicon_scorer(tables.lexicon()))
+    """The sentiment dashboard's series after the job has taken the topic in arrival order: twelve whole batches."""
+    tables = Tables(spark, tables_dir)
+    scorer = lexicon_scorer(tables.lexicon())
+    output = run_on_replay(tables, arrival_replay(tables), sentiment.start_book_sentiment, scorer)
     dashboard = SentimentDashboard(spark, scratch_folder(spark, "dashboard"))
-    dashboard.refresh(scan_folder(spark, output, SENTIMENT, files), files)
+    dashboard.refresh(recent_rows(spark, output, SENTIMENT))
     return dashboard.series()
 
 

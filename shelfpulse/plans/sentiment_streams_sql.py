@@ -15,7 +15,11 @@ BOOK_SENTIMENT_STREAM = statement(
 SENTIMENT_JOB_TO_DASHBOARD = statement(
     REVIEWS,
     SCORED,
-    _BOOK_MEANS,
+    in_time("scored", 3, 5),
+    f"""
+    means AS (
+        SELECT book, window_start, {_TALLY} FROM in_time WHERE book IS NOT NULL
+        GROUP BY ALL HAVING max(slot) IN (SELECT DISTINCT slot FROM in_time ORDER BY slot DESC LIMIT 12))""",
     f"""
     SELECT book, window_start, avg_sentiment,
            CASE WHEN is_latest THEN {label("avg_sentiment")} END AS sentiment_label,

@@ -21,15 +21,15 @@ def _current_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trend dashboard's top-10 and top-100 lists, from the five newest result files."""
     tables = Tables(spark, tables_dir)
-    dashboard = TrendDashboard(spark, scratch_folder(spark, "dashboard"))
-    dashboard.refresh(tables.result_files(TRENDS), tables.stop_words().full)
+    dashboard = TrendDashboard(spark, scratch_folder(spark, "dashboard"), tables.stop_words().full)
+    dashboard.refresh(tables.result_files(TRENDS).newest(TRENDS.files_per_refresh))
     return dashboard.top_100()
 
 
 def sentiment_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentiment dashboard's series and labelled latest window, from the fifty newest files."""
     dashboard = SentimentDashboard(spark, scratch_folder(spark, "dashboard"))
-    dashboard.refresh(Tables(spark, tables_dir).result_files(SENTIMENT))
+    dashboard.refresh(Tables(spark, tables_dir).result_files(SENTIMENT).newest(SENTIMENT.files_per_refresh))
     return dashboard.series()
 
 

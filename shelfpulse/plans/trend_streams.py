@@ -9,13 +9,13 @@ from shelfpulse.functions.times import EPOCH, MINUTE, clock, from_epoch_micros
 from shelfpulse.jobs.dashboards import TrendDashboard
 from shelfpulse.operators.topic_health import lossless_delay
 from shelfpulse.plans.trial_runs import arrival_replay, run_on_backlog, run_on_replay
-from shelfpulse.sources.result_folders import TRENDS, scan_folder
+from shelfpulse.sources.result_folders import TRENDS, recent_rows
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.topics import LATEST
 from shelfpulse.storage.scratch import scratch_folder
 from shelfpulse.streaming import live_tables, trends
 from shelfpulse.streaming.replay import AT_ONCE, Replay
-from shelfpulse.streaming.runner import Deployment, state_partitions
+from shelfpulse.streaming.runner import Deployment
 from shelfpulse.streaming.supervision import Supervisor
 
 # How long before the topic's last arrival a late starter first starts, stops and starts again.
@@ -31,12 +31,12 @@ def word_trends_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_job_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trend dashboard's lists, refreshed from the files that the trend job has just written."""
+    """The trend dashboard's lists after the job has taken the topic in arrival order: its last batch, whole."""
     tables = Tables(spark, tables_dir)
-    stop_words, files = tables.stop_words(), state_partitions(spark)
-    output = run_on_backlog(tables, trends.start_word_trends, stop_words.stream)
-    dashboard = TrendDashboard(spark, scratch_folder(spark, "dashboard"))
-    dashboard.refresh(scan_folder(spark, output, TRENDS, files), stop_words.full, files)
+    stop_words = tables.stop_words()
+    output = run_on_replay(tables, arrival_replay(tables), trends.start_word_trends, stop_words.stream)
+    dashboard = TrendDashboard(spark, scratch_folder(spark, "dashboard"), stop_words.full)
+    dashboard.refresh(recent_rows(spark, output, TRENDS))
     return dashboard.top_100()
 
 

@@ -1,6 +1,6 @@
 """DuckDB statements of what the reports in :mod:`shelfpulse.plans.trend_streams` return."""
 
-from shelfpulse.plans.common_sql import REVIEWS, SHOWN_WORDS, STREAM_WORDS, in_time, statement, windowed
+from shelfpulse.plans.common_sql import REVIEWS, SHOWN_WORDS, STREAM_WORDS, in_time, is_word, statement, windowed
 
 _COUNTS = "SELECT window_start, window_end, word, count(*) AS word_count"
 _WINDOWED = windowed("words", 2)
@@ -9,11 +9,15 @@ WORD_TRENDS_STREAM = statement(REVIEWS, STREAM_WORDS, f"{_COUNTS} FROM {_WINDOWE
 
 TREND_JOB_TO_DASHBOARD = statement(
     REVIEWS,
-    SHOWN_WORDS,
+    STREAM_WORDS,
+    in_time("words", 2, 3),
+    """
+    last_batch AS (
+        SELECT word, count(*) AS word_count, window_start, window_end FROM in_time
+        GROUP BY ALL HAVING max(slot) = (SELECT max(slot) FROM in_time))""",
     f"""
     SELECT (row_number() OVER (ORDER BY word_count DESC, word, window_start))::INT AS place, *, place <= 10 AS in_top_10
-    FROM (SELECT word, count(*) AS word_count, window_start, window_end FROM {windowed("words", 2)} GROUP BY ALL)
-    QUALIFY place <= 100""",
+    FROM last_batch WHERE {is_word("word")} QUALIFY place <= 100""",
 )
 
 WORD_TRENDS_LATE_DROP_STREAM = statement(

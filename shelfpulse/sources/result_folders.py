@@ -19,7 +19,7 @@ from shelfpulse import schemas
 from shelfpulse.functions.times import to_clock
 from shelfpulse.session import listing_defaults, settings
 from shelfpulse.shipping import ship_package
-from shelfpulse.storage.change_log import newest_batches
+from shelfpulse.storage.change_log import is_change_log, newest_batches, read_last_batches
 from shelfpulse.storage.files import Location, literal_pattern
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import materialize
@@ -40,21 +40,28 @@ class Sink:
     """One kind of result folder.
 
     ``stored_schema`` is the layout inside the files and ``table`` the one in which rows are handed
-    on. Of each group in ``required``, a file must have one column.
+    on. Of each group in ``required``, a file must have one column; the first is the ``key`` that has
+    a value per window. A dashboard shows so many batches of a job, or so many files of another writer.
     """
 
     name: str
     table: str
     stored_schema: str
     required: tuple[tuple[str, ...], ...]
+    batches_per_refresh: int
     files_per_refresh: int
 
+    @property
+    def key(self) -> str:
+        return self.required[0][0]
+
 
 TRENDS = Sink(
     name="trends",
     table="trend_updates",
     stored_schema=f"window {schemas.WINDOW}, word string, token string, count bigint",
     required=(("word", "token"), ("count",)),
+    batches_per_refresh=1,
     files_per_refresh=5,
 )
 SENTIMENT = Sink(
@@ -62,6 +69,7 @@ SENTIMENT = Sink(
     table="sentiment_updates",
     stored_schema=f"window {schemas.WINDOW}, book string, avg_sentiment double",
     required=(("book",), ("avg_sentiment",)),
+    batches_per_refresh=12,
     files_per_refresh=50,
 )
 SINKS = (TRENDS, SENTIMENT)
@@ -131,6 +139,22 @@ class ResultFiles:
         return count
 
 
+def recent_rows(
+    spark: SparkSession, folder: str, sink: Sink, batches: int | None = None, files: int | None = None
+) -> NewestRows:
+    """What a dashboard shows of ``folder``: a job's newest whole ``batches``, where newer values replace older.
+
+    The newest ``files`` are taken instead if their number is given, or if another writer made the folder,
+    so that its batches cannot be told apart. Either number is by default that of the sink.
+    """
+    if files or not is_change_log(spark, folder):
+        files = files or sink.files_per_refresh
+        return scan_folder(spark, folder, sink, files).newest(files)
+    keys, batches = ["window", sink.key], batches or sink.batches_per_refresh
+    rows = read_last_batches(spark, folder, sink.stored_schema, keys, batches)
+    return NewestRows(rows.withColumnsRenamed({"window": "time_window", "count": "word_count"}), unreadable_files=0)
+
+
 def scan_folder(
     spark: SparkSession, folder: str, sink: Sink, newest: int | None = None, since: datetime | None = None
 ) -> ResultFiles:

@@ -1,22 +1,26 @@
 """The output folder of a streaming aggregation: each batch's changed rows in a folder of its own."""
 
 import heapq
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.storage.files import FileEntry, Location
-from shelfpulse.storage.parquet import read_or_empty
+from shelfpulse.storage.files import FileEntry, Location, literal_pattern
+from shelfpulse.storage.parquet import local_frame, read_or_empty
 
 BATCH_BITS = 40
+ROW_COUNT_FILE = "_rows.json"
+_REVISION = "generation bigint, batch_id bigint"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
 def change_log_writer(spark: SparkSession, folder: str, checkpoint: str) -> BatchWriter:
-    """Batch function that writes ``folder/generation=G/batch_id=N``.
+    """Batch function that writes ``folder/generation=G/batch_id=N`` and then notes its number of rows there.
 
     A replayed batch replaces its own rows. Every new checkpoint claims the next generation, so a
     job started afresh, whose batches count from 0 again, supersedes older output without touching
@@ -33,26 +37,66 @@ def change_log_writer(spark: SparkSession, folder: str, checkpoint: str) -> Batc
 
     def write(changes: DataFrame, batch_id: int) -> None:
         own_folder = f"{folder}/generation={generation}/batch_id={batch_id}"
-        changes.write.mode("overwrite").parquet(own_folder)
+        written = Observation()
+        changes.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(own_folder)
+        Location(spark, f"{own_folder}/{ROW_COUNT_FILE}").remember(lambda: written.get["rows"])
 
     return write
 
 
 def read_changes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Every row ever written, with its ``generation`` and ``batch_id``."""
-    return read_or_empty(spark, folder, f"{schema}, generation bigint, batch_id bigint")
+    return read_or_empty(spark, folder, f"{schema}, {_REVISION}")
 
 
 def read_newest(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The last values written for each window and key, with ``window_start`` and ``window_end``."""
-    changes = read_changes(spark, folder, schema)
-    values = changes.drop("window", *keys, "generation", "batch_id").columns
     bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
-    # A batch writes each key once, so a backlog that was worked off in one go needs no shuffle.
-    if len(Location(spark, folder).glob("generation=*/batch_id=*")) <= 1:
-        return changes.select(*bounds, *keys, *values)
+    changes = read_changes(spark, folder, schema).select(*bounds, "*").drop("window")
+    batch_count = len(Location(spark, folder).glob("generation=*/batch_id=*"))
+    return _last_values(changes, ["window_start", "window_end", *keys], batch_count)
+
+
+def read_last_batches(spark: SparkSession, folder: str, schema: str, keys: Sequence[str], count: int) -> DataFrame:
+    """The last values per key in the newest ``count`` finished batches that wrote rows.
+
+    A batch is read whole, however many files it has. If any part of it cannot be read, that is an error.
+    """
+    batches = dict(islice(_finished_batches(Location(spark, folder)), count))
+    if not batches:
+        return local_frame(spark, [], schema)
+    reader = spark.read.schema(f"{schema}, {_REVISION}").option("basePath", folder)
+    changes = reader.parquet(*map(literal_pattern, batches))
+    if (found := changes.count()) != sum(batches.values()):
+        raise OSError(f"The newest batches in {folder} wrote {sum(batches.values())} rows, but {found} are there")
+    return _last_values(changes, keys, len(batches))
+
+
+def is_change_log(spark: SparkSession, folder: str) -> bool:
+    """Whether a job of this library has written to ``folder``."""
+    return bool(Location(spark, folder).glob("generation=*"))
+
+
+def _finished_batches(folder: Location) -> Iterator[tuple[str, int]]:
+    """The path and row count of each batch that has written all its rows, and some, the newest first."""
+
+    def falling(parent: Location, column: str) -> Iterator[Location]:
+        numbers = sorted((int(name.split("=")[1]) for name in parent.glob(f"{column}=*")), reverse=True)
+        return (parent / f"{column}={number}" for number in numbers)
+
+    for generation in falling(folder, "generation"):
+        for batch in falling(generation, "batch_id"):
+            if (note := batch / ROW_COUNT_FILE).exists() and (rows := json.loads(note.read())):
+                yield batch.path, rows
+
+
+def _last_values(changes: DataFrame, keys: Sequence[str], batch_count: int) -> DataFrame:
+    values = changes.drop(*keys, "generation", "batch_id").columns
+    # A batch writes each key once, so a single one needs no shuffle.
+    if batch_count <= 1:
+        return changes.select(*keys, *values)
     revision = F.shiftleft("generation", BATCH_BITS) + F.col("batch_id")
-    return changes.groupBy(*bounds, *keys).agg(*(F.max_by(name, revision).alias(name) for name in values))
+    return changes.groupBy(*keys).agg(*(F.max_by(name, revision).alias(name) for name in values))
 
 
 def read_merged(spark: SparkSession, folder: str, schema: str, keys: Sequence[str], *merges: Column) -> DataFrame:

@@ -56,6 +56,10 @@ class SnapshotTable(_VersionedTable):
         while len(self._own_versions) > self.KEPT_VERSIONS:
             self._folder(self._own_versions.pop(0)).discard()
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.replace(local_frame(self._spark, [], self._schema))
+
     def read(self) -> DataFrame:
         """The newest complete content; no rows before the first write."""
         versions = self._complete_versions()

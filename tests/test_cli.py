@@ -2,6 +2,7 @@
 
 import argparse
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -37,7 +38,7 @@ def test_from_files_to_the_trend_dashboard(spark, run, tmp_path):
     counts = set(rows_of(CompactedTrends(spark, f"{tmp_path}/compacted").read(), "word", "word_count"))
     assert counts == {("sand", 2), ("great", 1), ("their", 1), ("not", 1), ("good", 1)}
     shown = set(rows_of(TrendDashboard(spark, f"{tmp_path}/served").top_10(), "word", "word_count"))
-    assert shown <= {("sand", 2), ("great", 1), ("good", 1)}
+    assert shown == {("sand", 2), ("great", 1), ("good", 1)}
     assert rows_of(read_metrics(spark, f"{tmp_path}/metrics"), "job", "input_rows") == [("trends", 2)]
     assert spark.read.parquet(f"{tmp_path}/inventory").where("is_read").count() in range(1, 6)
 
@@ -56,6 +57,40 @@ def test_from_files_to_the_sentiment_dashboard(spark, run, tmp_path):
     assert SentimentTable(spark, f"{tmp_path}/merged").read().count() == 6
 
 
+def test_the_dashboards_do_not_depend_on_the_number_of_state_partitions(spark, run, tmp_path):
+    (tmp_path / "csv" / "b.csv").write_text("Title,review/text\n" + "".join(f"b{n},good w{n}\n" for n in range(90)))
+    for _ in range(2):
+        run("publish ~/csv/b.csv --topic ~/topic --reports ~/reports")
+    served = []
+    for width in (4, 64):
+        for job, dashboard in (("trends", "trend-dashboard"), ("sentiment", "sentiment-dashboard")):
+            run(
+                f"{job} --source ~/topic --start earliest --once --batch-files 1 --state-partitions {width}"
+                f" --output ~/{width}/{job} --checkpoint ~/{width}/{job}-state"
+            )
+            run(f"{dashboard} ~/{width}/{job} --output ~/{width}/{dashboard}")
+        words = TrendDashboard(spark, f"{tmp_path}/{width}/trend-dashboard").top_100()
+        books = SentimentDashboard(spark, f"{tmp_path}/{width}/sentiment-dashboard").series()
+        served.append((rows_of(words), rows_of(books)))
+    assert served[0] == served[1] and list(map(len, served[0])) == [100, 3 * 90]
+
+
+def test_a_refresh_loop_logs_a_failure_and_goes_on(spark, run, tmp_path, monkeypatch, caplog):
+    spark.range(1).write.parquet(f"{tmp_path}/trends")
+    repairs = [spark.sql("SELECT 'sand' AS word, 2L AS count")]
+
+    def pause(_seconds):
+        if not repairs:
+            raise KeyboardInterrupt
+        repairs.pop().write.mode("overwrite").parquet(f"{tmp_path}/trends")
+
+    monkeypatch.setattr(batches, "time", SimpleNamespace(sleep=pause))
+    with pytest.raises(KeyboardInterrupt):
+        run("trend-dashboard ~/trends --output ~/served --every")
+    assert "Could not refresh" in caplog.text
+    assert rows_of(TrendDashboard(spark, f"{tmp_path}/served").top_10(), "word") == [("sand",)]
+
+
 def test_a_scorer_of_ones_own_on_a_paced_folder(spark, run, tmp_path):
     for _ in range(2):
         run("publish ~/csv --topic ~/topic --reports ~/reports")

@@ -12,9 +12,10 @@ from shelfpulse.jobs.compaction import CompactedTrends, SentimentTable
 from shelfpulse.jobs.dashboards import SentimentDashboard, TrendDashboard
 from shelfpulse.operators.revisions import file_inventory
 from shelfpulse.plans.serving_sql import UPSERT_SENTIMENT_TABLE
-from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, list_everything, scan_folder
+from shelfpulse.sources.result_folders import SENTIMENT, TRENDS, list_everything, recent_rows, scan_folder
 from shelfpulse.sources.tables import Tables
-from shelfpulse.storage.change_log import newest_batches
+from shelfpulse.storage.change_log import change_log_writer, newest_batches
+from shelfpulse.storage.parquet import local_frame
 from tests.support import STOP_WORDS, WINDOW_TYPE, assert_same_rows, at, rows_of, run_sql
 
 WINDOW = pa.array([{"start": at(0), "end": at(2)}], WINDOW_TYPE)
@@ -52,10 +53,10 @@ def trend_folder(tmp_path):
 
 
 def test_the_trend_dashboard_reads_the_five_newest_files_in_any_layout(spark, trend_folder, tmp_path):
-    dashboard = TrendDashboard(spark, f"{tmp_path}/served")
-    dashboard.refresh(scan_folder(spark, f"{tmp_path}/absent", TRENDS, newest=5), STOP_WORDS)
+    dashboard = TrendDashboard(spark, f"{tmp_path}/served", STOP_WORDS)
+    dashboard.refresh(recent_rows(spark, f"{tmp_path}/absent", TRENDS))
     assert dashboard.top_100().count() == 0
-    dashboard.refresh(scan_folder(spark, trend_folder, TRENDS, newest=5), STOP_WORDS)
+    dashboard.refresh(recent_rows(spark, trend_folder, TRENDS))
     assert rows_of(dashboard.top_10(), "place", "word", "word_count", "window_start") == [
         (1, "worm", 9, None),
         (2, "spice", 8, at(0)),
@@ -79,6 +80,24 @@ def test_only_the_last_batches_of_a_long_history_are_listed(spark, tmp_path):
     assert newest_counts() == [(11,), (13,)]
 
 
+def test_a_job_is_read_by_whole_finished_batches_with_rows(spark, tmp_path):
+    folder = tmp_path / "means"
+    write = change_log_writer(spark, str(folder), f"{tmp_path}/checkpoint")
+    for batch_id, books in enumerate(["ab", "bcdefghi", "c", "", "z"]):
+        means = [({"start": at(0), "end": at(3)}, book, float(batch_id)) for book in books]
+        write(local_frame(spark, means, SENTIMENT.stored_schema), batch_id)
+    (folder / "generation=1" / "batch_id=4" / "_rows.json").unlink()
+
+    def load():
+        return recent_rows(spark, str(folder), SENTIMENT, batches=2)
+
+    assert rows_of(load().rows, "book", "avg_sentiment") == [(book, 1 + (book == "c")) for book in "bcdefghi"]
+    dashboard = SentimentDashboard(spark, f"{tmp_path}/served")
+    assert (dashboard.try_refresh(load).status, dashboard.series().count()) == ("ok", 8)
+    max(folder.glob("*/batch_id=1/*.parquet")).unlink()
+    assert (dashboard.try_refresh(load).status, dashboard.series().count()) == ("failed", 0)
+
+
 def test_compaction_reports_damage_and_can_be_repeated(spark, trend_folder, tmp_path, caplog):
     table = CompactedTrends(spark, f"{tmp_path}/compacted")
     for _ in range(2):
@@ -122,13 +141,13 @@ def test_a_folder_of_something_else_is_refused(spark, tmp_path):
 def test_the_sentiment_dashboard_shows_a_placeholder_until_there_is_data(spark, tmp_path):
     folder, dashboard = tmp_path / "means", SentimentDashboard(spark, f"{tmp_path}/served")
     put(folder / "damaged.parquet", 1, b"nonsense")
-    dashboard.refresh(scan_folder(spark, str(folder), SENTIMENT))
+    dashboard.refresh(recent_rows(spark, str(folder), SENTIMENT))
     assert rows_of(dashboard.series().drop("window_start")) == [("No Data", 0.0, None, None)]
 
     later = pa.array([{"start": at(1), "end": at(4)}], WINDOW_TYPE)
     put(folder / "a.parquet", 2, {"window": WINDOW, "book": ["Emma"], "avg_sentiment": [0.9]})
     put(folder / "b.parquet", 3, {"Window": later, "BOOK": ["Dune"], "Avg_Sentiment": [0.3]})
-    report = dashboard.refresh(scan_folder(spark, str(folder), SENTIMENT))
+    report = dashboard.refresh(recent_rows(spark, str(folder), SENTIMENT))
     assert (report.rows_loaded, report.unreadable_files, dashboard.series().count()) == (2, 1, 2)
     assert rows_of(dashboard.latest()) == [("Dune", at(1), 0.3, "🙂 Positive", "#66bb6a")]
     assert rows_of(scan_folder(spark, str(folder), SENTIMENT, since=at(2)).usable_rows(), "book") == [("Dune",)]
