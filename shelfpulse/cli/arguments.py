@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse import schemas
 from shelfpulse.functions.polarity import Lexicon
 from shelfpulse.functions.times import DAY, HOUR, MINUTE, SECOND
+from shelfpulse.sources.english_lexicon import default_lexicon
 from shelfpulse.sources.topics import open_topic
 from shelfpulse.sources.word_lists import StopWords, default_stop_words, load_lexicon, load_stop_words
 
@@ -64,7 +65,7 @@ TOPIC = argument("--topic", "topic to publish to: kafka://HOST:PORT/NAME or a fo
 OUTPUT = argument("--output", "folder to write to")
 CHECKPOINT = argument("--checkpoint", "this job's own checkpoint folder")
 EXPORT = argument("--export", "Parquet table of the merged review export")
-LEXICON = argument("--lexicon", "Parquet table of word, polarity and kind")
+LEXICON = argument("--lexicon", "Parquet table of word, polarity and kind; built-in English if omitted", default=None)
 STOP_WORDS = argument("--stop-words", "Parquet table of word and stage; built-in English if omitted", default=None)
 
 
@@ -75,7 +76,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def lexicon(spark: SparkSession, args: argparse.Namespace) -> Lexicon:
     """The lexicon that ``LEXICON`` names."""
-    return load_lexicon(spark.read.parquet(args.lexicon))
+    return load_lexicon(spark.read.parquet(args.lexicon)) if args.lexicon else default_lexicon()
 
 
 def stop_words(spark: SparkSession, args: argparse.Namespace) -> StopWords:

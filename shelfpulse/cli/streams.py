@@ -34,8 +34,11 @@ SHORT_STOP_LIST = JobInput(lambda spark, args: arguments.stop_words(spark, args)
 FULL_STOP_LIST = JobInput(lambda spark, args: arguments.stop_words(spark, args).full, [arguments.STOP_WORDS])
 CATEGORIES = JobInput(lambda spark, args: book_categories(arguments.export(spark, args)), [arguments.EXPORT])
 LEXICON_SCORER = JobInput(
-    lambda spark, args: sentiment.lexicon_scorer(arguments.lexicon(spark, args), args.modifiers),
-    [arguments.LEXICON, argument("--modifiers", "heed negators and intensifiers", action="store_true")],
+    lambda spark, args: sentiment.lexicon_scorer(arguments.lexicon(spark, args), args.modifiers or not args.lexicon),
+    [
+        arguments.LEXICON,
+        argument("--modifiers", "heed negators and intensifiers, as the built-in scorer does", action="store_true"),
+    ],
 )
 MODEL_SCORER = JobInput(
     lambda spark, args: rating_scorer(arguments.export(spark, args), args.model),

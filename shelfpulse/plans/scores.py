@@ -9,6 +9,7 @@ from shelfpulse.jobs.learn_lexicon import learn_lexicon
 from shelfpulse.models.rating_models import train_classifier
 from shelfpulse.operators import lexicon, messages, sentiment, sketches
 from shelfpulse.operators.ratings import rated_reviews
+from shelfpulse.sources.english_lexicon import default_lexicon
 from shelfpulse.sources.tables import Tables
 from shelfpulse.storage.scratch import scratch_folder
 
@@ -29,6 +30,12 @@ def score_reviews_with_modifiers(spark: SparkSession, tables_dir: str) -> DataFr
     return scored.select("message_id", "hits", "modified", "sentiment")
 
 
+def builtin_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export's reviews with their stars, scored by the built-in English lexicon and its modifiers."""
+    reviews = Tables(spark, tables_dir).read_texts("review_rows").withColumnRenamed("review_text", "review")
+    return messages.score_reviews_with_modifiers(reviews, default_lexicon()).select("row_id", "stars", "sentiment")
+
+
 def book_sentiment_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the sentiment job must arrive at for every named book, computed without state."""
     return sentiment.window_means(_scored(Tables(spark, tables_dir)))

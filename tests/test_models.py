@@ -21,7 +21,7 @@ from shelfpulse.plans.scores_sql import BOOK_SENTIMENT_WINDOWS
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.word_lists import load_lexicon
 from shelfpulse.storage.parquet import local_frame
-from tests.support import at, reviews_frame, rows_of, run_sql
+from tests.support import at, reviews_frame, rows_of, run_sql, write_tables
 
 THEMES = {"sea": "ship sail harbor anchor wave mast".split(), "food": "oven flour sauce broth dough salt".split()}
 ODD_TEXTS = [None, "", "    ", "📚 1984"]
@@ -43,6 +43,18 @@ def test_the_classifier_ranks_held_out_reviews_well(spark, medium_dir):
     assert area_under_roc(verdicts) > 0.8
 
 
+def test_the_built_in_scorer_knows_plain_english(spark, tmp_path):
+    signs = {"    ": 0, "!!!!": 0, "the and of": 0, "Good": 1, " GREAT book! ": 1, "boring": -1, "wasn't good": -1}
+    export = [(row_id, None, None, None, None, None, text) for row_id, text in enumerate([*signs, "bad", None])]
+    scored = rows_of(scores.builtin_review_sentiment(spark, write_tables(tmp_path, review_rows=export)))
+    assert [np.sign(sentiment) for *_, sentiment in scored] == list(signs.values())
+
+
+def test_the_built_in_scorer_agrees_with_the_stars(spark, medium_dir):
+    rated = scores.builtin_review_sentiment(spark, medium_dir).where("stars IN (1, 2, 4, 5)")
+    assert area_under_roc(rated.selectExpr("sentiment AS probability", "stars > 3 AS is_positive").collect()) > 0.75
+
+
 def test_the_saved_classifier_ignores_held_out_rows_and_case(spark, small_dir, tmp_path):
     export = Tables(spark, small_dir).read("review_rows")
     flipped = export.withColumn("stars", F.expr("if(row_id % 5 = 0, 6 - stars, stars)"))
