@@ -78,7 +78,18 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to this folder."""
-        matches = self._system.globStatus(self._path_type(f"{literal_pattern(self.path)}/{pattern}"))
+        return self._relative_paths(self._matches(pattern), pattern)
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """Like :meth:`glob`, with each file's size in bytes."""
+        matches = self._matches(pattern)
+        sizes = map(int, self._from_each(matches, "getLen"))
+        return dict(zip(self._relative_paths(matches, pattern), sizes, strict=True))
+
+    def _matches(self, pattern: str) -> JavaArray | None:
+        return self._system.globStatus(self._path_type(f"{literal_pattern(self.path)}/{pattern}"))
+
+    def _relative_paths(self, matches: JavaArray | None, pattern: str) -> list[str]:
         depth = pattern.count("/") + 1
         return ["/".join(path.split("/")[-depth:]) for path in self._from_each(matches, "getPath")]
 

@@ -5,17 +5,27 @@ interrupted write changes nothing and can simply be repeated. A table has one wr
 writer clears away superseded versions that it wrote itself, and never anything it found there.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+import json
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.session import listing_defaults, settings, shuffle_width
 from shelfpulse.storage.files import Location
 from shelfpulse.storage.parquet import SUCCESS_MARKER, local_frame, write_marked
 
-FOLDED_MARKER = "_FOLDED"
+MANIFEST = "_manifest.json"
+HASH_SLICES = 8
+# A version is rewritten only together with changes of at least this share of its size.
+FOLD_SHARE = 1 / 4
+BYTES_PER_TASK = 64 * 2**20
+
+Chain = list[tuple[int, int]]
+"""The versions that hold a slice's current rows, the oldest first, each with the slice's bytes in it."""
 
 
 def _numbers(path: str) -> list[int]:
@@ -28,21 +38,25 @@ class _VersionedTable:
         self._root = Location(spark, path)
         self._schema = schema
         self._own_versions: list[int] = []
+        self._last_version: int | None = None
 
     def _folder(self, version: int) -> Location:
         return self._root / f"version={version}"
 
-    def _versions(self, pattern: str) -> set[int]:
-        return {_numbers(path)[0] for path in self._root.glob(pattern)}
+    def _newest_first(self) -> list[int]:
+        return sorted((_numbers(path)[0] for path in self._root.glob("version=*")), reverse=True)
 
-    def _complete_versions(self) -> set[int]:
-        return self._versions(f"version=*/{SUCCESS_MARKER}")
+    def _complete_versions(self) -> Iterator[int]:
+        """The newest first. Only as many are looked into as the caller takes."""
+        return (version for version in self._newest_first() if (self._folder(version) / SUCCESS_MARKER).exists())
 
     def _write_version(self, rows: DataFrame, *partition_columns: str) -> int:
-        version = max(self._versions("version=*"), default=0) + 1
-        write_marked(rows, self._folder(version).path, *partition_columns)
-        self._own_versions.append(version)
-        return version
+        if self._last_version is None:
+            self._last_version = max(self._newest_first(), default=0)
+        self._last_version += 1
+        write_marked(rows, self._folder(self._last_version).path, *partition_columns)
+        self._own_versions.append(self._last_version)
+        return self._last_version
 
 
 class SnapshotTable(_VersionedTable):
@@ -62,18 +76,21 @@ class SnapshotTable(_VersionedTable):
 
     def read(self) -> DataFrame:
         """The newest complete content; no rows before the first write."""
-        versions = self._complete_versions()
-        if not versions:
+        version = next(self._complete_versions(), None)
+        if version is None:
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder(max(versions)).path)
+        return self._spark.read.schema(self._schema).parquet(self._folder(version).path)
 
 
 class KeyedTable(_VersionedTable):
     """A table with one row per key.
 
     An upsert writes only the rows it is given, and reading picks each key's winner. Keys fall into
-    slices by ``slice_by``, a whole number that depends on the key alone. A slice that has gathered
-    ``fold_after`` versions is folded into one; slices that no longer change are never rewritten.
+    slices by ``slice_by``, a whole number that depends on the key alone, or else by their hash. Each
+    version carries a manifest of the live ones, so that no batch has to list the table's history.
+
+    A slice's newer versions are folded into one when it has gathered ``fold_after`` of them, or has been
+    left alone for that long. How far back the fold goes depends on the size of the changes.
 
     Of two rows with the same key, the one with the smaller ``precedence`` wins. By default that is
     the one upserted later.
@@ -85,46 +102,76 @@ class KeyedTable(_VersionedTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        slice_by: Column,
+        slice_by: Column | None = None,
         precedence: Column | None = None,
         fold_after: int = 16,
     ):
         super().__init__(spark, path, schema)
         self._keys = keys
-        self._slice_by = slice_by
+        self._is_hashed = slice_by is None
+        self._slice_by = F.pmod(F.xxhash64(*keys), F.lit(HASH_SLICES)) if self._is_hashed else slice_by
         self._precedence = precedence
         self._fold_after = fold_after
+        self._written_manifest: dict[int, Chain] | None = None
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace the rows that lose against ``rows``, which has each key once."""
-        self._write_version(rows.withColumn("slice", self._slice_by), "slice")
-        live = self._live_versions()
-        crowded = {key: chain for key, chain in live.items() if len(chain) >= self._fold_after}
-        if crowded:
-            folded = self._winners(crowded).withColumn("slice", self._slice_by)
-            version = self._write_version(folded.hint("rebalance", "slice"), "slice")
-            (self._folder(version) / FOLDED_MARKER).remember(lambda: sorted(crowded))
+        # Every task has rows of every hashed slice, and would write a file for each.
+        self._commit(rows, ceil(shuffle_width(self._spark) / HASH_SLICES) if self._is_hashed else None, {})
+        live = self._manifest()
+        if due := self._due_folds(live):
+            largest = max(sum(size for _, size in chain) for chain in due.values())
+            self._commit(self._winners(due), ceil(largest / BYTES_PER_TASK), due)
             # What this fold has just superseded stays until the next one, for readers still at it.
-            self._discard_own_versions_except({version}.union(*live.values()))
+            needed = {self._last_version, *(version for chain in live.values() for version, _ in chain)}
+            for version in set(self._own_versions) - needed:
+                self._folder(version).discard()
+                self._own_versions.remove(version)
 
     def read(self, last_slices: int | None = None) -> DataFrame:
         """The current rows, of all slices or of the ``last_slices`` greatest."""
-        live = sorted(self._live_versions().items(), reverse=True)
-        return self._winners(dict(live[:last_slices]))
-
-    def _live_versions(self) -> dict[int, list[int]]:
-        """For each slice, the complete versions from its last fold on."""
-        complete = self._complete_versions()
-        folded = self._versions(f"version=*/{FOLDED_MARKER}")
-        live = defaultdict(list)
-        for version, key in sorted(map(_numbers, self._root.glob("version=*/slice=*"))):
-            if version in folded:
-                live[key].clear()
-            if version in complete:
-                live[key].append(version)
-        return live
-
-    def _winners(self, live: dict[int, list[int]]) -> DataFrame:
+        return self._winners(dict(sorted(self._manifest().items(), reverse=True)[:last_slices]))
+
+    def _commit(self, rows: DataFrame, tasks_per_slice: int | None, replaced: dict[int, Chain]) -> None:
+        """Write ``rows`` as a new version that takes the place of the ``replaced`` ones."""
+        kept = {key: chain[: len(chain) - len(replaced.get(key, []))] for key, chain in self._manifest().items()}
+        rows = rows.withColumn("slice", self._slice_by)
+        if tasks_per_slice:
+            rows = rows.repartition("slice", F.pmod(F.hash(*self._keys), F.lit(tasks_per_slice)))
+        version = self._write_version(rows, "slice")
+        manifest = self._with_version(kept, version)
+        (self._folder(version) / MANIFEST).remember(lambda: list(manifest.items()))
+        self._written_manifest = manifest
+
+    def _manifest(self) -> dict[int, Chain]:
+        """Each slice's chain. Complete versions after the last manifest, as a crash leaves them, are added."""
+        if self._written_manifest is not None:
+            return self._written_manifest
+        manifest, later = {}, []
+        for version in self._complete_versions():
+            if (stored := self._folder(version) / MANIFEST).exists():
+                manifest = dict(json.loads(stored.read()))
+                break
+            later.append(version)
+        return reduce(self._with_version, reversed(later), manifest)
+
+    def _with_version(self, manifest: dict[int, Chain], version: int) -> dict[int, Chain]:
+        sizes = Counter()
+        for path, size in self._folder(version).sizes("slice=*/*.parquet").items():
+            sizes[_numbers(path)[0]] += size
+        return manifest | {key: [*manifest.get(key, []), (version, size)] for key, size in sizes.items()}
+
+    def _due_folds(self, live: dict[int, Chain]) -> dict[int, Chain]:
+        """The ends of chains to fold now. Slices that fall due together take turns, the longest chains first."""
+        due = {}
+        for key, chain in sorted(live.items(), key=lambda entry: -len(entry[1])):
+            sizes, is_crowded = [size for _, size in chain], len(chain) >= self._fold_after
+            worthwhile = [n for n in range(len(chain) - 1) if sum(sizes[n + 1 :]) >= FOLD_SHARE * sizes[n]]
+            if is_crowded or (worthwhile and self._last_version - chain[-1][0] >= self._fold_after):
+                due[key] = chain[min(worthwhile, default=-2) :]
+        return dict(list(due.items())[: ceil(len(due) / 4)])
+
+    def _winners(self, live: dict[int, Chain]) -> DataFrame:
         """Each key's winner. A slice that lies in a single version has no losers and is not shuffled."""
         parts = []
         if settled := {key: chain for key, chain in live.items() if len(chain) == 1}:
@@ -137,15 +184,11 @@ class KeyedTable(_VersionedTable):
             parts.append(rows.groupBy(*self._keys).agg(*values).select(*columns))
         return reduce(DataFrame.unionByName, parts) if parts else local_frame(self._spark, [], self._schema)
 
-    def _stored(self, live: dict[int, list[int]]) -> DataFrame:
+    def _stored(self, live: dict[int, Chain]) -> DataFrame:
         """All rows of the given slices and versions, each with its ``version``."""
         folders = [
-            f"{self._root.path}/version={version}/slice={key}" for key, chain in live.items() for version in chain
+            f"{self._root.path}/version={version}/slice={key}" for key, chain in live.items() for version, _ in chain
         ]
         reader = self._spark.read.schema(f"{self._schema}, version bigint, slice bigint")
-        return reader.option("basePath", self._root.path).parquet(*folders).drop("slice")
-
-    def _discard_own_versions_except(self, needed: set[int]) -> None:
-        for version in set(self._own_versions) - needed:
-            self._folder(version).discard()
-            self._own_versions.remove(version)
+        with settings(self._spark, listing_defaults(self._spark)):
+            return reader.option("basePath", self._root.path).parquet(*folders).drop("slice")

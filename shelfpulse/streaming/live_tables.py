@@ -167,5 +167,5 @@ def _batch_time() -> Column:
 
 
 def _all_time_table(spark: SparkSession, output: str, schema: str, key: str) -> KeyedTable:
-    """A table whose keys can all change at any time, and which is therefore folded as a whole."""
-    return KeyedTable(spark, output, schema, keys=[key], slice_by=F.lit(0))
+    """A table whose keys can all change at any time, and which is therefore sliced by their hash."""
+    return KeyedTable(spark, output, schema, keys=[key])

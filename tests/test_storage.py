@@ -37,6 +37,40 @@ def test_upserts_match_a_dictionary_through_several_folds(spark, tmp_path):
     assert len(versions(tmp_path)) < max(versions(tmp_path))
 
 
+def test_a_long_history_costs_no_listings_and_closed_slices_are_folded(spark, tmp_path, monkeypatch):
+    listed, matches = [], Location._matches
+
+    def counted(self, pattern):
+        found = matches(self, pattern)
+        listed[-1] += len(found or ())
+        return found
+
+    monkeypatch.setattr(Location, "_matches", counted)
+    for step in range(14):
+        if step in (0, 7):
+            table = keyed_table(spark, tmp_path, fold_after=3)
+        listed.append(0)
+        table.upsert(local_frame(spark, [(10 * step, "closed"), (10 * step + 10, "open")], LAYOUT))
+        table.read(last_slices=2)
+    assert max(listed[1:7]) == max(listed[8:]) == 3
+    reader = keyed_table(spark, tmp_path).read()
+    assert rows_of(reader) == [(10 * step, "closed") for step in range(14)] + [(140, "open")]
+    assert len(reader.inputFiles()) <= 15 + 3
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], fold_after=3)
+
+    reopened().upsert(spark.range(40_000).select(F.col("id").alias("key"), F.expr("md5(string(id)) AS value")))
+    for step in range(6):
+        reopened().upsert(local_frame(spark, [(key, f"step {step}") for key in range(40)], LAYOUT))
+    written = rows_of(spark.read.parquet(str(tmp_path)).groupBy("version").count())
+    assert len(written) > 7 and max(count for _, count in written[1:]) == 40
+    assert rows_of(reopened().read().where("key < 40").groupBy("value").count()) == [("step 5", 40)]
+    assert reopened().read().count() == 40_000
+
+
 def test_precedence_makes_the_order_of_upserts_irrelevant(spark, tmp_path):
     table = keyed_table(spark, tmp_path, precedence=F.col("value"), fold_after=2)
     for value in "bac":
