@@ -1,6 +1,6 @@
 """Words that appear together: next to each other, or anywhere in the same review."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,14 +10,18 @@ from shelfpulse.functions.numbers import exact_product
 from shelfpulse.functions.polarity import value_lookup
 from shelfpulse.operators.graphs import WordGraph, connected_components
 from shelfpulse.operators.lookup import Lookup
+from shelfpulse.session import shuffle_width
 from shelfpulse.storage.scratch import materialize
 
 SHORT_REVIEW_WORDS = 64
 MAX_WORDS_IN_PLAN = 20_000
+BLOCK_WORDS = 256
 
 # Sorted by these fields, the first word of a pair has fewer long reviews and is the cheaper to look up.
 _ENTRY = ("long_reviews", "id", "reviews", "needed")
 
+PairNeed = Callable[[Column, Column], Column]
+
 
 class WordSets:
     """The different words of each review. ``review_count`` is the number of reviews with any."""
@@ -34,10 +38,11 @@ class WordSets:
         self._sets = sets.withColumn("is_long", F.array_size("words") > short_review_words)
         self._postings = self._sets.select("message_id", "is_long", F.explode("words").alias("word"))
 
-    def frequent_pairs(self, needed: Column) -> DataFrame:
+    def frequent_pairs(self, needed: Column, pair_need: PairNeed | None = None) -> DataFrame:
         """Exactly the pairs that share at least as many reviews as both of their words need.
 
-        ``needed`` is a word's demand and may depend on its number of ``reviews``. The result has
+        ``needed`` is a word's demand and may depend on its number of ``reviews``. ``pair_need`` gives
+        a further demand from both words' numbers of reviews. The result has
         ``word_a``, ``word_b``, ``reviews_a``, ``reviews_b`` and ``together``.
 
         Listing every review's pairs would cost the square of its length. Four steps avoid that
@@ -49,6 +54,8 @@ class WordSets:
         4. A long review pairs only words whose need could be met by long reviews alone. Any other
            pair must turn up in a short review too, and is then looked up in the long ones if these
            could still lift it over the bar.
+
+        What remains of a long review is cut into blocks, whose pairs are dealt to all tasks.
         """
         vocabulary = Lookup(
             self._postings.groupBy("word")
@@ -65,13 +72,12 @@ class WordSets:
             .groupBy("entries")
             .agg(F.count("*").alias("copies"), F.min("message_id").alias("message_id"))
         )
-        pairing = long_sets.select(F.filter("entries", _pairs_in_long_reviews).alias("entries"), "copies")
-        candidates = materialize(_candidate_pairs(short_sets.unionByName(pairing)))
+        pairing = _block_pairs(long_sets.withColumn("entries", F.filter("entries", _pairs_in_long_reviews)))
+        candidates = materialize(_candidate_pairs(short_sets.unionByName(pairing, allowMissingColumns=True), pair_need))
 
         long_postings = long_sets.select("message_id", "copies", F.explode("entries.id").alias("id"))
         looked_up = (
-            candidates.where(F.col("uncounted") > 0)
-            .join(long_postings.select(F.col("id").alias("id_a"), "message_id", "copies"), "id_a")
+            _in_reviews_of_first_word(candidates.where(F.col("uncounted") > 0), long_postings)
             .join(long_postings.select(F.col("id").alias("id_b"), "message_id"), ["id_b", "message_id"])
             .select("id_a", "id_b", "needed", F.col("copies").alias("together"))
         )
@@ -109,16 +115,45 @@ def _pairs_in_long_reviews(entry: Column) -> Column:
     return entry.long_reviews >= entry.needed
 
 
-def _candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs that may reach their need: ``together`` so far, and at most ``uncounted`` more."""
+def _block_pairs(sets: DataFrame) -> DataFrame:
+    """Each block of a set as ``entries``: once alone, and once with each block before it as ``partners``."""
+
+    def block(number: str) -> Column:
+        return F.slice("entries", F.col(number) * BLOCK_WORDS + 1, BLOCK_WORDS)
+
+    last = F.expr(f"int((array_size(entries) - 1) div {BLOCK_WORDS:d})")
+    return (
+        sets.withColumn("later", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("earlier", F.explode(F.sequence(F.lit(0), "later")))
+        .withColumns({"partners": F.when(F.expr("earlier < later"), block("earlier")), "entries": block("later")})
+        .repartition(shuffle_width(sets.sparkSession), "message_id", "later", "earlier")
+        .select("entries", "partners", "copies")
+    )
+
+
+def _in_reviews_of_first_word(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each pair with every posting of its first word. A word's partners are shared among tasks by the block."""
+    salts = Lookup(pairs.groupBy("id_a").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("salts")), ["id_a"])
+    salted = salts.join(pairs, spread_by="id_b").withColumn("salt", F.pmod(F.xxhash64("id_b"), "salts"))
+    postings = salts.join(postings.withColumnRenamed("id", "id_a"), spread_by="message_id")
+    copied = postings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+    return salted.join(copied, ["id_a", "salt"])
+
+
+def _candidate_pairs(sets: DataFrame, pair_need: PairNeed | None) -> DataFrame:
+    """Pairs that may reach their need: ``together`` so far, and at most ``uncounted`` more.
+
+    Each of a row's ``entries`` is paired with all its ``partners``, or without any with the entries before it.
+    """
     a, b = F.col("a"), F.col("b")
     uncounted = F.when(_pairs_in_long_reviews(a) & _pairs_in_long_reviews(b), 0).otherwise(a.long_reviews)
-    needed = F.greatest(a.needed, b.needed)
+    needed = F.greatest(a.needed, b.needed, *([pair_need(a.reviews, b.reviews)] if pair_need else []))
+    partner_count = F.coalesce(F.array_size("partners"), "index")
     return (
         sets.select("*", F.posexplode("entries").alias("index", "b"))
-        .where(F.col("index") > 0)
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("index") - 1)).alias("earlier"))
-        .select(F.get("entries", "earlier").alias("a"), "b", "copies")
+        .where(partner_count > 0)
+        .select("*", F.explode(F.sequence(F.lit(0), partner_count - 1)).alias("earlier"))
+        .select(F.get(F.coalesce("partners", "entries"), "earlier").alias("a"), "b", "copies")
         .where(F.least(a.reviews, b.reviews) >= needed)
         .groupBy(a.id.alias("id_a"), b.id.alias("id_b"))
         .agg(F.sum("copies").alias("together"), F.max(uncounted).alias("uncounted"), F.max(needed).alias("needed"))
@@ -149,10 +184,8 @@ def theme_groups(sets: WordSets, min_together: int = 5, one_in: int = 5) -> Data
     Two words are linked if one in ``one_in`` of the reviews with either word has both.
     """
     own_share = F.expr(f"(reviews + {one_in - 1:d}) div {one_in:d}")
-    either = F.col("reviews_a") + F.col("reviews_b") - F.col("together")
-    links = sets.frequent_pairs(F.greatest(F.lit(min_together), own_share)).where(
-        F.col("together") * one_in >= either
-    )
+    # Either word is in a + b - together reviews, so a link needs (a + b) / (one_in + 1) with both.
+    links = sets.frequent_pairs(F.greatest(F.lit(min_together), own_share), lambda a, b: F.ceil((a + b) / (one_in + 1)))
     # Nodes that sort by falling frequency make the theme the root of its component.
     source, target = (
         F.struct((-F.col(f"reviews_{side}")).alias("rarity"), F.col(f"word_{side}").alias("word"))

@@ -76,6 +76,7 @@ def test_first_ids_are_exact_whatever_the_gaps(spark, count):
 @pytest.mark.parametrize("short_review_words", [0, 5, 12, 100])
 def test_pair_filters_lose_no_pair(spark, monkeypatch, short_review_words, words_in_plan):
     monkeypatch.setattr(cooccurrence, "MAX_WORDS_IN_PLAN", words_in_plan)
+    monkeypatch.setattr(cooccurrence, "BLOCK_WORDS", 3)
     chance = random.Random(4)
     vocabulary = [f"w{number:02}" for number in range(60)]
     weights = [1 / (number + 1) for number in range(60)]
@@ -92,6 +93,14 @@ def test_pair_filters_lose_no_pair(spark, monkeypatch, short_review_words, words
     assert sets.review_count == sum(map(bool, texts))
 
 
+def test_the_pairs_of_a_few_long_reviews_are_shared_evenly_among_tasks(spark):
+    sets = spark.range(10, numPartitions=1).selectExpr("id AS message_id", "sequence(1, 4000) AS entries", "1 AS copies")
+    pairs = "sum(coalesce(array_size(partners), (size(entries) - 1) / 2) * size(entries))"
+    by_task = cooccurrence._block_pairs(sets).groupBy(F.spark_partition_id()).agg(F.expr(pairs))
+    loads = [load for _, load in by_task.collect()]
+    assert sum(loads) == 10 * 4000 * 3999 / 2 and len(loads) >= 8 and max(loads) < 1.5 * sum(loads) / len(loads)
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_ranks_do_not_depend_on_how_a_hub_is_sharded(spark, request, broadcast):
     if not broadcast:
