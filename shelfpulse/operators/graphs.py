@@ -11,6 +11,8 @@ from shelfpulse.storage.scratch import materialize
 
 LINKS_PER_SHARD = 100_000
 ITERATIONS_PER_TABLE = 5
+# Values are broadcast anew in every iteration, so the limit is lower than for a single join.
+REPEATED_BROADCAST_BYTES = 8 * 2**20
 
 
 def _both_ways(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -85,7 +87,8 @@ class WordGraph:
             receiver.shards.alias("shards"),
             receiver.base.alias("base"),
         )
-        placement, strategy = (["id"], "broadcast") if by_word.is_small else (["sender", "shard"], "shuffle_hash")
+        is_few = by_word.is_small and by_word.bytes <= REPEATED_BROADCAST_BYTES
+        placement, strategy = (["id"], "broadcast") if is_few else (["sender", "shard"], "shuffle_hash")
         edges = edges.repartition(shuffle_width(nodes.sparkSession), *placement).persist()
         to_each_shard = ("id AS sender", "explode(sequence(0, shards - 1)) AS shard", "value")
         updated = (F.expr("max(shards) AS shards"), F.expr("max(base) + sum(factor * value) AS value"))

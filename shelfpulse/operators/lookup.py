@@ -27,7 +27,8 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.table = materialize(table.observe(measured, text_bytes, F.count("*").alias("rows")))
         self.rows: int = measured.get["rows"]
-        self.is_small = (measured.get["bytes"] or 0) <= limit
+        self.bytes: int = measured.get["bytes"] or 0
+        self.is_small = self.bytes <= limit
         self._keys = keys
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner", **renamed: str) -> DataFrame:
