@@ -1,43 +1,39 @@
 """Nearest neighbours among word vectors, by cosine similarity.
 
 Vectors are grouped into *cells* around learned centres, and a word is compared with all members of
-the cells nearest to it (an inverted file; Jégou, Douze and Schmid, 2011). A vocabulary with no more
-cells than a word would visit is one cell, and its search is exact.
+the cells nearest to it (an inverted file; Jégou, Douze and Schmid, 2011). The search is approximate,
+and the same at every size: a neighbour that lies in another cell is missed.
 """
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.shipping import ship_package
 from shelfpulse.storage.scratch import materialize
 
-# Tasks get this module's functions with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DIMENSIONS = 256
 CENTRING_STEPS = 2
 
-# Only the centres are broadcast. This many take 64 MiB; beyond it, cells grow instead.
-MAX_CELLS = 2**16
-
 _TILE = ("cell", "visitor_block", "member_block")
 
 
 @dataclass(frozen=True)
 class Search:
-    """Words per cell on average, the cells that a word visits, and the words per side of one comparison."""
+    """n words form √n cells, and of c cells a word visits ``reach`` times √c.
+
+    ``block_words`` is the number of words on each side of one comparison.
+    """
 
-    cell_words: int = 1024
-    visits: int = 16
+    reach: float = 3.0
     block_words: int = 2048
 
 
@@ -70,14 +66,17 @@ def nearest_words(vectors: DataFrame, count: int = 10, search: Search = Search()
 
 
 def _placed(vectors: DataFrame, search: Search) -> DataFrame:
-    """The vectors with the ``cells`` they visit, their own first. Centres come from spherical k-means."""
+    """The vectors with the ``cells`` they visit, their own first. Centres come from spherical k-means.
+
+    Only the centres are broadcast; for four billion words they would take 64 MiB.
+    """
+    ship_package(vectors.sparkSession)
     counted = Observation()
     vectors = materialize(vectors.observe(counted, F.count("*").alias("words")))
-    words = counted.get["words"]
-    spacing = max(search.cell_words, -(-words // MAX_CELLS))
-    seeds = vectors.where(F.pmod(F.xxhash64("word"), F.lit(spacing)) == 0)
-    if words <= search.cell_words * search.visits or not len(centres := _centres(seeds, "word")):
+    cells = ceil(sqrt(counted.get["words"]))
+    if not cells:
         return vectors.withColumn("cells", F.array(F.lit(0)))
+    centres = _centres(vectors.orderBy(F.xxhash64("word"), "word").limit(cells), "word")
     for _ in range(CENTRING_STEPS):
         sums = (
             _with_nearest_cells(vectors, centres, 1)
@@ -86,11 +85,11 @@ def _placed(vectors: DataFrame, search: Search) -> DataFrame:
             .agg(F.sum("value").alias("value"))
         )
         centres = _centres(sums.groupBy("cell").agg(as_vector("dimension", "value")), "cell")
-    return materialize(_with_nearest_cells(vectors, centres, search.visits))
+    return materialize(_with_nearest_cells(vectors, centres, ceil(search.reach * sqrt(cells))))
 
 
 def _centres(vectors: DataFrame, key: str) -> np.ndarray:
-    return _unit_rows(vectors.limit(MAX_CELLS).toArrow().sort_by(key)["vector"].combine_chunks())
+    return _unit_rows(vectors.toArrow().sort_by(key)["vector"].combine_chunks())
 
 
 def _with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:

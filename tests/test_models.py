@@ -152,8 +152,8 @@ def clustered_vectors(spark):
 
 @pytest.mark.parametrize(
     ("search", "recall"),
-    [(Search(block_words=100), 1), (Search(cell_words=25, visits=4, block_words=20), 0.95)],
-    ids=["one cell in blocks", "many cells"],
+    [(Search(reach=5, block_words=100), 1), (Search(reach=0.8, block_words=20), 0.95)],
+    ids=["all cells", "four cells"],
 )
 def test_a_search_in_parts_finds_the_true_neighbours(spark, search, recall):
     vectors, expected = clustered_vectors(spark)
@@ -162,6 +162,17 @@ def test_a_search_in_parts_finds_the_true_neighbours(spark, search, recall):
     assert len(expected.intersection(found)) >= recall * len(expected)
 
 
+def test_recall_on_a_large_vocabulary_against_a_full_comparison(spark):
+    chance = np.random.default_rng(3)
+    matrix = chance.normal(size=(300, 24))[chance.integers(0, 300, 17_000)] + chance.normal(size=(17_000, 24))
+    rows = [(f"{number}", list(enumerate(vector))) for number, vector in enumerate(matrix.tolist())]
+    found = nearest_words(local_frame(spark, rows, "word string, vector map<int, float>")).toArrow()
+    units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    tenth_best = np.concatenate([np.partition(part @ units.T, -11)[:, -11] for part in np.split(units, 17)])
+    assert found.num_rows == 170_000
+    assert np.mean(found["similarity"].to_numpy() >= tenth_best[found["word"].cast("int32")] - 1e-5) > 0.95
+
+
 def test_a_python_function_scores_trimmed_reviews_and_its_failures_are_neutral(spark):
     def polarity(review):
         return {"good": 0.5, "\tgood": 0.25, "vague": None, "wild": float("nan")}[review]
