@@ -1,94 +1,148 @@
-"""Topics of the reviews, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Topics of the reviews, by latent Dirichlet allocation fitted with stepwise EM (Foulds et al., 2013).
 
-from collections.abc import Collection
+No term and no review is left out. Terms are hashed to a fixed number of buckets, which bounds the model.
+The reviews are dealt into folds, each step learns from one fold, and each pass goes through all folds.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Observation, Window
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
 from shelfpulse.functions.payloads import MISSING_TEXT
 from shelfpulse.functions.times import TREND_WINDOWS
 from shelfpulse.operators.trends import sent_minute
-from shelfpulse.storage.parquet import local_frame
+from shelfpulse.shipping import ship_package
 from shelfpulse.storage.scratch import materialize
 
-TOPIC_SHARES = "window_start timestamp_ntz, topic int, leading_words string, reviews double, share double"
-
-VOCABULARY_SIZE = 20_000
-MIN_REVIEWS = 5
-MAX_REVIEW_SHARE = 0.02
+BUCKETS = 2**18
+FOLDS = 4
+PASSES = 4
+REFINEMENTS = 8
 NAME_WORDS = 8
-STEP_REVIEWS = 20_000
-MAX_STEP_SHARE = 0.25
 SEED = 7
-
-# Reviews are short. With Spark's sparser prior, a word stays with the topic that it first fell to.
-WORD_PRIOR = 1.0
+TOPIC_PRIOR = 0.05
+WORD_PRIOR = 0.01
+# A term in more than this share of the reviews is a stock phrase, and weighs the less the commoner it is.
+STOCK_SHARE = 0.02
 
 
-def topic_shares(
-    reviews: DataFrame, stop_words: Collection[str], topics: int = 12, iterations: int = 20
-) -> DataFrame:
+def topic_shares(reviews: DataFrame, stop_words: Collection[str], topics: int = 12, passes: int = PASSES) -> DataFrame:
     """Per window and topic: its ``leading_words``, its ``reviews`` and their ``share``.
 
-    A review is divided among the topics, so ``reviews`` is fractional. One without any word of the
-    model's vocabulary says nothing about topics and counts for none.
+    A review is divided among the topics, so ``reviews`` is fractional. Those without any content word
+    cannot be assigned, and are reported under a null topic.
     """
-    counted = Observation()
+    ship_package(reviews.sparkSession)
     terms = F.array_distinct(text.content_tokens("review", {*stop_words, MISSING_TEXT})).alias("terms")
-    documents = materialize(reviews.select(sent_minute(), terms).observe(counted, F.count("terms").alias("reviews")))
-    review_count = counted.get["reviews"]
-    vocabulary = _vocabulary(documents, review_count)
-    if not vocabulary:
-        return local_frame(reviews.sparkSession, [], TOPIC_SHARES)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = vectorizer.transform(documents.dropna(subset="terms"))
-    # Each step learns from a random share of the reviews. The shares add up to at least one pass.
-    step_share = max(1 / iterations, min(STEP_REVIEWS / review_count, MAX_STEP_SHARE))
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=step_share,
-        learningOffset=1.0,
-        topicConcentration=WORD_PRIOR,
-        optimizeDocConcentration=False,
-        seed=SEED,
-    ).fit(vectors)
-
-    names = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(NAME_WORDS).collect())
-    ]
+    fold = F.pmod(F.hash("sent_at", "review"), F.lit(FOLDS)).alias("fold")
+    documents = reviews.dropna(subset="review").select(sent_minute(), terms, fold)
+    documents = materialize(documents.withColumn("buckets", F.transform("terms", _bucket)), "fold")
+    vocabulary = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = materialize(vocabulary.withColumn("bucket", _bucket(F.col("term"))))
+
+    model = _fit(documents, vocabulary, topics, passes)
+    shared = reviews.sparkSession.sparkContext.broadcast(model)
+    mixture = F.arrow_udf(lambda buckets: _as_lists(shared.value.explain(buckets)[0]), "array<double>")
     windows = (
-        model.transform(vectors)
-        .select("minute", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-        .where(F.col("weight") > 0)
+        documents.select("minute", F.when(F.array_size("buckets") > 0, mixture("buckets")).alias("mixture"))
+        .select("minute", F.posexplode_outer("mixture").alias("topic", "weight"))
         .groupBy("minute", "topic")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum(F.coalesce("weight", F.lit(1.0))).alias("weight"))
         .groupBy(TREND_WINDOWS.of("minute").start.alias("window_start"), "topic")
         .agg(F.sum("weight").alias("reviews"))
     )
     return windows.select(
         "window_start",
         "topic",
-        F.get(F.lit(names), "topic").alias("leading_words"),
+        F.get(F.lit(_names(model, vocabulary)), "topic").alias("leading_words"),
         "reviews",
         (F.col("reviews") / F.sum("reviews").over(Window.partitionBy("window_start"))).alias("share"),
     )
 
 
-def _vocabulary(documents: DataFrame, review_count: int) -> list[str]:
-    """The commonest terms, without the stock phrases that reviews of any book use."""
-    most_reviews = max(MAX_REVIEW_SHARE * review_count, 20 * MIN_REVIEWS)
-    terms = (
-        documents.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(MIN_REVIEWS, most_reviews))
-        .orderBy(F.desc("count"), "term")
-    )
-    return [row.term for row in terms.take(VOCABULARY_SIZE)]
+@dataclass(frozen=True)
+class _Model:
+    """For each of the ``buckets`` that occur, in rising order: its weight, and its weighted count in each topic."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def _chances(self) -> np.ndarray:
+        smoothed = self.counts + WORD_PRIOR
+        return (smoothed / smoothed.sum(axis=0)).astype(np.float32)
+
+    def explain(self, reviews: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each review's mixture of topics; and for each of their terms its row and its count in each topic."""
+        rows = np.searchsorted(self.buckets, reviews.flatten().to_numpy())
+        owners = reviews.value_parent_indices().to_numpy()
+        chances, weights = self._chances[rows], self.weights[rows, None]
+        mixtures = np.ones((len(reviews), self.counts.shape[1]), np.float32)
+        for _ in range(REFINEMENTS):
+            counts = chances * mixtures[owners]
+            counts *= weights / counts.sum(axis=1, keepdims=True)
+            totals = _sums(counts, owners, len(reviews))
+            mixtures = (totals + TOPIC_PRIOR).astype(np.float32)
+        return totals / np.maximum(totals.sum(axis=1, keepdims=True), np.finfo(float).tiny), rows, counts
+
+
+def _fit(documents: DataFrame, vocabulary: DataFrame, topics: int, passes: int) -> _Model:
+    sizes = vocabulary.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow().sort_by("bucket")
+    buckets, sizes = sizes["bucket"].to_numpy(), sizes["count"].to_numpy()
+    weights = np.minimum(STOCK_SHARE * documents.count() / sizes, 1) ** 2
+    weights = (weights / weights.max(initial=1e-30)).astype(np.float32)
+    noise = np.random.default_rng(SEED).dirichlet(np.ones(topics), len(buckets))
+    model = _Model(buckets, weights, noise * (sizes * weights)[:, None])
+    for step in range(passes * FOLDS if len(buckets) else 0):
+        seen = FOLDS * _expected_counts(documents.where(F.col("fold") == step % FOLDS), model)
+        model = _Model(buckets, weights, model.counts + (step + 2) ** -0.2 * (seen - model.counts))
+    return model
+
+
+def _expected_counts(documents: DataFrame, model: _Model) -> np.ndarray:
+    """How ``model`` divides all terms of ``documents`` among its topics. Each task sums its own reviews first."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shared.value.counts.shape)
+        for batch in batches:
+            _, rows, counts = shared.value.explain(batch["buckets"])
+            totals += _sums(counts, rows, len(totals))
+        rows = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch({"row": rows, "counts": _as_lists(totals[rows])})
+
+    by_topic = [F.sum(F.col("counts")[topic]) for topic in range(model.counts.shape[1])]
+    counted = documents.select("buckets").mapInArrow(count, "row long, counts array<double>")
+    rows, *columns = (column.to_numpy() for column in counted.groupBy("row").agg(*by_topic).toArrow().columns)
+    shared.destroy()
+    seen = np.zeros(model.counts.shape)
+    seen[rows] = np.column_stack(columns)
+    return seen
+
+
+def _names(model: _Model, vocabulary: DataFrame) -> list[str]:
+    """For each topic, the commonest term of each of its heaviest buckets."""
+    leading = model.buckets[np.argsort(-model.counts, axis=0, kind="stable")[:NAME_WORDS]].T
+    commonest = F.min_by("term", F.struct(-F.col("count"), "term"))
+    in_names = vocabulary.where(F.col("bucket").isin(leading.ravel().tolist()))
+    terms = dict(in_names.groupBy("bucket").agg(commonest).collect())
+    return [" ".join(terms[bucket] for bucket in buckets) for buckets in leading.tolist()]
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(BUCKETS))
+
+
+def _sums(values: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, group_count) for column in values.T])
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -1,6 +1,7 @@
 """Learned models, judged on held-out rows and on planted structure."""
 
 import importlib
+import itertools
 import json
 import random
 from collections import defaultdict
@@ -11,6 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.times import TREND_WINDOWS
 from shelfpulse.jobs.learn_lexicon import learn_lexicon
 from shelfpulse.models import rating_models, similar_words
 from shelfpulse.models.custom_scorer import function_scorer
@@ -101,6 +103,8 @@ def test_topics_recover_planted_themes_and_their_shift(spark):
     rows = [(at(minute), " ".join(["The", *chance.sample(THEMES[theme], 4)])) for minute, theme in plan]
     reviews = local_frame(spark, rows + [(at(20), odd) for odd in ODD_TEXTS], "sent_at timestamp_ntz, review string")
     shares = topic_shares(reviews, {"the"}, topics=2).collect()
+    assert sorted(row for row in shares if row.topic is None) == [(at(start), None, None, 3, 1) for start in (19, 20)]
+    shares = [row for row in shares if row.topic is not None]
 
     named = {frozenset(terms): theme for theme, terms in THEMES.items()}
     found = {(row.window_start, named[frozenset(row.leading_words.split()[:6])]): row.share for row in shares}
@@ -108,9 +112,25 @@ def test_topics_recover_planted_themes_and_their_shift(spark):
     assert [found[at(0), "sea"], found[at(10), "sea"]] == pytest.approx([0.75, 0.25], abs=0.08)
 
 
-def test_topic_shares_sum_to_one_in_every_window(spark, small_dir):
-    shares = words.review_topics(spark, small_dir).groupBy("window_start").agg(F.sum("share")).collect()
-    assert shares and all(total == pytest.approx(1) for _, total in shares)
+def test_a_topic_is_found_beyond_twenty_thousand_commoner_terms(spark):
+    chance = random.Random(10)
+    terms = ["".join(letters) for letters in itertools.product("abcdefghijklmn", repeat=4)]
+    rows = []
+    for minute, vocabulary, uses in ((0, terms[:20_400], 8), (10, [f"z{term}" for term in terms[:600]], 6)):
+        for _ in range(uses):
+            shuffled = chance.sample(vocabulary, len(vocabulary))
+            rows += [(at(minute), " ".join(shuffled[start : start + 300])) for start in range(0, len(shuffled), 300)]
+    shares = topic_shares(local_frame(spark, rows, "sent_at timestamp_ntz, review string"), []).collect()
+    planted = [row for row in shares if row.window_start == at(10)]
+    leader = max(planted, key=lambda row: row.share)
+    assert sum(row.reviews for row in planted) == pytest.approx(12) and leader.topic is not None and leader.share > 0.9
+
+
+def test_every_review_is_in_the_topic_shares_of_its_windows(spark, small_dir):
+    found = words.review_topics(spark, small_dir).groupBy("window_start").agg(F.sum("reviews"), F.sum("share"))
+    reviews = Tables(spark, small_dir).reviews().dropna(subset="review")
+    expected = rows_of(reviews.groupBy(TREND_WINDOWS.of("sent_at").start).count())
+    assert rows_of(found) == [(start, pytest.approx(count), pytest.approx(1)) for start, count in expected] != []
 
 
 def test_words_used_in_the_same_places_are_nearest(spark):
