@@ -41,6 +41,11 @@ def tokens(review: str) -> Column:
     return F.expr(f"array_remove({_letter_runs(review)}, '')")
 
 
+def tokens_of_each(texts: str) -> Column:
+    """For an array of texts, the array of their :func:`tokens`."""
+    return F.expr(f"transform({texts}, part -> array_remove({_letter_runs('part')}, ''))")
+
+
 def is_content_token(token: str, stop_words: Collection[str]) -> Column:
     """Like :func:`is_word` for a token, in which a stop word has lost its apostrophe."""
     return F.expr(_is_content_token(token, stop_words))

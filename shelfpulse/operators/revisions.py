@@ -38,8 +38,7 @@ def current_counts(folder: ResultFiles) -> DataFrame:
     """Per window and word: the current count, its ``file_id`` and the number of ``revisions``."""
     order = precedence(F.bitwise_not("word_count"))
     return (
-        trend_rows(folder.usable_rows())
-        .dropna(subset=["window_start", "word", "word_count"])
+        _counted_rows(folder)
         .groupBy("word", "window_start")
         .agg(
             F.min_by(F.struct("word_count", "file_id"), order).alias("current"),
@@ -55,6 +54,33 @@ def current_counts(folder: ResultFiles) -> DataFrame:
     )
 
 
+def window_audit(folder: ResultFiles) -> DataFrame:
+    """Per window of a trend folder: when it was written, and how far its counts lie below earlier ones.
+
+    Counts only grow while a job keeps its state, so a ``shortfall`` means that state was lost.
+    """
+    current = F.min_by("word_count", precedence(F.bitwise_not("word_count")))
+    words = _counted_rows(folder).groupBy("word", "window_start").agg(
+        F.min("modified_at").alias("first_written"),
+        F.max("modified_at").alias("last_written"),
+        current.alias("current"),
+        (F.max("word_count") - current).alias("shortfall"),
+    )
+    return words.groupBy("window_start").agg(
+        F.min("first_written").alias("first_written"),
+        F.max("last_written").alias("last_written"),
+        F.count("*").alias("words"),
+        F.sum("current").alias("current_total"),
+        F.count_if(words.shortfall > 0).alias("fallen_words"),
+        F.sum("shortfall").alias("shortfall"),
+        F.bool_or(words.shortfall > 0).alias("needs_backfill"),
+    )
+
+
+def _counted_rows(folder: ResultFiles) -> DataFrame:
+    return trend_rows(folder.usable_rows()).dropna(subset=["window_start", "word", "word_count"])
+
+
 def current_means(folder: ResultFiles) -> DataFrame:
     """Per window and book: the current mean and the file that holds it."""
     values = F.struct("avg_sentiment", "file_id", "file_path", "modified_at")

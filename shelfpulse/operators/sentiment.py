@@ -9,9 +9,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions import labels, text
+from shelfpulse.functions import arrays, labels, text
 from shelfpulse.functions.payloads import MISSING_TEXT
-from shelfpulse.functions.polarity import Lexicon
+from shelfpulse.functions.polarity import Lexicon, mean_polarity, polar_values
 from shelfpulse.functions.times import DAY, MINUTE, SENTIMENT_WINDOWS, enclosing_periods, period_micros
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.messages import explode_words, score_reviews
@@ -20,6 +20,8 @@ from shelfpulse.operators.series import over_preceding, total
 from shelfpulse.operators.trends import most_frequent_first, sent_minute
 from shelfpulse.storage.scratch import materialize
 
+ASPECTS = ("plot", "characters", "writing", "pacing", "dialogue", "ending")
+
 
 def tally() -> list[Column]:
     """Aggregate scores to their number and sum."""
@@ -174,3 +176,29 @@ def book_categories(export: DataFrame) -> DataFrame:
         .groupBy("book")
         .agg(F.min_by("category", F.struct(-F.col("count"), F.col("category"))).alias("category"))
     )
+
+
+def aspect_means(reviews: DataFrame, lexicon: Lexicon, aspects: Collection[str] = ASPECTS) -> DataFrame:
+    """Per book and aspect: the ``sentences`` that name it, the ``reviews`` that hold those, and their mean score.
+
+    A review's sentences are summed up within its row, so that counting reviews needs no shuffle of ids.
+    """
+    sentences = F.split("review", "[.!?]")
+    named = F.array_intersect(F.flatten("sentences"), F.lit(sorted(aspects)))
+    naming = F.filter("sentences", lambda tokens: F.array_contains(tokens, F.col("aspect")))
+    scores = F.transform(naming, lambda tokens: mean_polarity(polar_values(tokens, lexicon)))
+    count, score_sum = F.array_size("scores"), F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
+    return (
+        _with_book(reviews)
+        .where(text.is_scorable("review"))
+        .select("book", sentences.alias("sentences"))
+        .select("book", arrays.computed_once(text.tokens_of_each("sentences")).alias("sentences"))
+        .select("*", F.explode(named).alias("aspect"))
+        .select("book", "aspect", arrays.computed_once(scores).alias("scores"))
+        .groupBy("book", "aspect")
+        .agg(
+            F.sum(count).alias("sentences"),
+            F.count("*").alias("reviews"),
+            (F.sum(score_sum) / F.sum(count)).alias("avg_sentiment"),
+        )
+    )

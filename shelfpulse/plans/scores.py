@@ -41,6 +41,12 @@ def book_sentiment_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.window_means(_scored(Tables(spark, tables_dir)))
 
 
+def book_aspect_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What readers praise or fault in each book: the mood of the sentences about its plot, writing and so on."""
+    tables = Tables(spark, tables_dir)
+    return sentiment.aspect_means(tables.reviews(), tables.lexicon())
+
+
 def book_sentiment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment per book by minute, hour and day, with counts and sums that combine exactly."""
     tables, path = Tables(spark, tables_dir), scratch_folder(spark, "rollup")

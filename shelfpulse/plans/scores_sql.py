@@ -170,3 +170,22 @@ LEARN_WORD_POLARITY = statement(
     FROM rates
     LEFT JOIN (SELECT word, polarity AS lexicon_polarity FROM sentiment_lexicon WHERE kind = 'polar') USING (word)""",
 )
+
+BOOK_ASPECT_SENTIMENT = statement(
+    REVIEWS,
+    f"""
+    sentences AS MATERIALIZED (
+        SELECT row_number() OVER () AS sentence_id, message_id, book, {tokens("sentence")} AS tokens
+        FROM (SELECT *, unnest(regexp_split_to_array(review, '[.!?]')) AS sentence FROM reviews)
+        WHERE length(review) > 3 AND book IS NOT NULL),
+    means AS (
+        SELECT sentence_id, avg(polarity) AS mean
+        FROM (SELECT sentence_id, unnest(tokens) AS word FROM sentences)
+        JOIN sentiment_lexicon USING (word) WHERE kind = 'polar' GROUP BY sentence_id),
+    aspects AS (SELECT unnest(['plot', 'characters', 'writing', 'pacing', 'dialogue', 'ending']) AS aspect)""",
+    """
+    SELECT book, aspect, count(*) AS sentences, count(DISTINCT message_id) AS reviews,
+           avg(coalesce(mean, 0)::FLOAT::DOUBLE) AS avg_sentiment
+    FROM sentences JOIN aspects ON list_contains(tokens, aspect) LEFT JOIN means USING (sentence_id)
+    GROUP BY ALL""",
+)

@@ -46,6 +46,11 @@ def compact_trend_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def audit_trend_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each window of the trend folder was written, and whether its counts fell, so that it needs a backfill."""
+    return revisions.window_audit(Tables(spark, tables_dir).result_files(TRENDS))
+
+
 def upsert_sentiment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table of current means, after merging the older and the newer half of the files."""
     folder = Tables(spark, tables_dir).result_files(SENTIMENT)

@@ -169,3 +169,17 @@ SMOOTHED_BOOK_SENTIMENT = statement(
         FROM series JOIN points AS next ON next.book = series.book AND next.point_no = series.point_no + 1)""",
     f"SELECT book, window_start, avg_sentiment, {snapped('level')} AS smoothed FROM series",
 )
+
+AUDIT_TREND_WINDOWS = statement(
+    _FILES,
+    _COUNTS,
+    """
+    histories AS (
+        SELECT window_start, word, min(modified_at) AS oldest, max(modified_at) AS newest, max(word_count) AS peak
+        FROM trend_rows WHERE word_count IS NOT NULL GROUP BY ALL)""",
+    """
+    SELECT window_start, min(oldest) AS first_written, max(newest) AS last_written, count(*) AS words,
+           sum(word_count)::BIGINT AS current_total, count(*) FILTER (peak > word_count) AS fallen_words,
+           sum(peak - word_count)::BIGINT AS shortfall, fallen_words > 0 AS needs_backfill
+    FROM counts JOIN histories USING (window_start, word) GROUP BY window_start""",
+)

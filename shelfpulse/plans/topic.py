@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators import topic_health
+from shelfpulse.operators import state_size, topic_health
 from shelfpulse.plans.trial_runs import run_on_backlog
 from shelfpulse.sources.tables import Tables
 from shelfpulse.storage.scratch import scratch_folder
@@ -56,3 +56,9 @@ def trigger_watermark_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_delay_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many messages each candidate watermark delay would leave behind."""
     return topic_health.delay_loss(Tables(spark, tables_dir).read("review_messages"))
+
+
+def open_state_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of window and key each job holds per trigger, to size its state before the first start."""
+    tables = Tables(spark, tables_dir)
+    return state_size.open_state(tables.reviews(), tables.stop_words().stream)

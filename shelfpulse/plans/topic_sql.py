@@ -1,6 +1,6 @@
 """DuckDB statements of what the reports in :mod:`shelfpulse.plans.topic` return."""
 
-from shelfpulse.plans.common_sql import REVIEWS, statement
+from shelfpulse.plans.common_sql import REVIEWS, STREAM_WORDS, statement, windowed
 
 PARSE_MESSAGES_STREAM = statement(REVIEWS, "SELECT message_id, book, review, sent_at FROM reviews")
 
@@ -56,3 +56,28 @@ WATERMARK_DELAY_LOSS = statement(
         FROM (SELECT unnest([0, 1, 3, 5, 10, 30, 60]) AS delay_minutes))""",
     "SELECT *, late_messages / greatest(1, (SELECT count(*) FROM late)) AS late_share FROM losses",
 )
+
+OPEN_STATE_PER_MINUTE = statement(
+    REVIEWS,
+    STREAM_WORDS,
+    f"""
+    pairs AS (
+        SELECT job, date_trunc('minute', arrived_at) AS batch, window_end, name, max(sent_at) AS newest
+        FROM (SELECT 'trends' AS job, arrived_at, sent_at, window_end, word AS name FROM {windowed("words", 2)}
+              UNION ALL
+              SELECT 'sentiment', arrived_at, sent_at, window_end, book FROM {windowed("reviews", 3)}
+              WHERE length(review) > 3)
+        GROUP BY ALL),
+    batches AS (
+        SELECT job, batch_start,
+               (SELECT max(newest) FROM pairs WHERE pairs.job = jobs.job AND batch < batch_start) - delay AS watermark
+        FROM (SELECT DISTINCT date_trunc('minute', arrived_at) AS batch_start FROM reviews),
+             (VALUES ('trends', INTERVAL 3 MINUTE), ('sentiment', INTERVAL 5 MINUTE)) jobs(job, delay))""",
+    """
+    SELECT batches.job, batch_start, watermark,
+           count(DISTINCT (window_end, name)) FILTER (window_end IS NOT NULL) AS open_pairs,
+           count(DISTINCT window_end) AS open_windows
+    FROM batches LEFT JOIN pairs
+      ON pairs.job = batches.job AND batch <= batch_start AND window_end > coalesce(watermark, '-infinity')
+    GROUP BY ALL""",
+)
