@@ -25,6 +25,7 @@ from shelfpulse.cli.arguments import (
 from shelfpulse.jobs import backfill, end_to_end
 from shelfpulse.jobs.compaction import CompactedTrends, SentimentTable
 from shelfpulse.jobs.dashboards import REFRESH_INTERVAL, Dashboard, SentimentDashboard, TrendDashboard
+from shelfpulse.jobs.export_state import export_state
 from shelfpulse.jobs.learn_lexicon import learn_lexicon
 from shelfpulse.jobs.load import load_new_files
 from shelfpulse.jobs.publish import DEFAULT_CAP, publish_export, publish_files
@@ -129,6 +130,12 @@ def _backlog(spark: SparkSession, args: Namespace) -> None:
     work_off_backlog(spark, args.source, args.limit, args.output, args.checkpoint)
 
 
+@_command("export-state", argument("checkpoint", "checkpoint folder of the trend or sentiment job"), OUTPUT)
+def _export_state(spark: SparkSession, args: Namespace) -> None:
+    """Save what a stopped job holds in its open windows, and leave its checkpoint as it is."""
+    export_state(spark, args.checkpoint, args.output)
+
+
 @_command("run-all", CSV_PATH, TOPIC, LEXICON, STOP_WORDS, argument("--home", "folder for both jobs"), RESULT)
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV files, run the trend and sentiment jobs on the topic and total their outputs."""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.jobs.dashboards import SentimentDashboard
+from shelfpulse.jobs.export_state import OPEN_WINDOWS, export_state
 from shelfpulse.models.rating_models import rating_scorer
 from shelfpulse.operators.sentiment import book_categories
-from shelfpulse.plans.trial_runs import arrival_replay, run_on_backlog, run_on_replay
+from shelfpulse.plans.trial_runs import Starter, arrival_replay, run_on_backlog, run_on_replay
 from shelfpulse.sources.result_folders import SENTIMENT, recent_rows
 from shelfpulse.sources.tables import Tables
 from shelfpulse.storage.scratch import scratch_folder
@@ -82,13 +83,30 @@ def stream_runtime_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input, duration, throughput, state and late drops per batch of both jobs, run side by side."""
     tables = Tables(spark, tables_dir)
     replay, home = arrival_replay(tables), scratch_folder(spark, "streams")
-    both_jobs = {
-        "word_trends": (trends.start_word_trends, tables.stop_words().stream),
-        "book_sentiment": (sentiment.start_book_sentiment, lexicon_scorer(tables.lexicon())),
-    }
     with Supervisor(spark, f"{home}/metrics") as jobs:
-        for name, (start, word_list) in both_jobs.items():
+        for name, (start, word_list) in zip(("word_trends", "book_sentiment"), _both_jobs(tables), strict=True):
             deployment = Deployment.under(f"{home}/{name}", AT_ONCE)
             jobs.add(name, start(replay.topic.stream(spark), word_list, deployment))
         replay.feed(jobs)
     return read_metrics(spark, f"{home}/metrics")
+
+
+def export_checkpoint_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What both jobs hold in their open windows once they are stopped, read from their checkpoints."""
+    tables, home = Tables(spark, tables_dir), scratch_folder(spark, "streams")
+    deployments = [Deployment.under(f"{home}/{name}", trigger=None) for name in ("trends", "sentiment")]
+    with Supervisor(spark) as jobs:
+        for deployment, (start, word_list) in zip(deployments, _both_jobs(tables), strict=True):
+            jobs.add(start.__name__, start(tables.message_stream(), word_list, deployment))
+        jobs.await_termination()
+    for number, deployment in enumerate(deployments):
+        export_state(spark, deployment.checkpoint, f"{home}/state/{number}")
+    return spark.read.schema(OPEN_WINDOWS).parquet(f"{home}/state", recursiveFileLookup=True)
+
+
+def _both_jobs(tables: Tables) -> list[tuple[Starter, object]]:
+    """The trend job and the sentiment job, each with its word list."""
+    return [
+        (trends.start_word_trends, tables.stop_words().stream),
+        (sentiment.start_book_sentiment, lexicon_scorer(tables.lexicon())),
+    ]

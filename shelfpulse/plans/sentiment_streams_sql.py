@@ -1,6 +1,6 @@
 """DuckDB statements of what the reports in :mod:`shelfpulse.plans.sentiment_streams` return."""
 
-from shelfpulse.plans.common_sql import REVIEWS, SCORED, color, in_time, label, statement, windowed
+from shelfpulse.plans.common_sql import REVIEWS, SCORED, STREAM_WORDS, color, in_time, label, statement, windowed
 
 _TALLY = "count(*) AS reviews, avg(sentiment) AS avg_sentiment"
 _WINDOWED = windowed("scored", 3)
@@ -78,3 +78,15 @@ BOOK_REVIEW_BURSTS_STREAM = statement(
     SELECT book, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at, {_TALLY}
     FROM numbered GROUP BY book, burst""",
 )
+
+EXPORT_CHECKPOINT_STATE = statement(
+    REVIEWS,
+    STREAM_WORDS,
+    SCORED,
+    f"""
+    SELECT 'trends' AS job, window_start, window_end, word AS name, count(*) AS total, NULL::DOUBLE AS avg_sentiment
+    FROM {windowed("words", 2)} WHERE window_end > (SELECT max(sent_at) FROM words) - INTERVAL 3 MINUTE GROUP BY ALL
+    UNION ALL
+    SELECT 'sentiment', window_start, window_end, book, {_TALLY}
+    FROM {_WINDOWED} WHERE window_end > (SELECT max(sent_at) FROM scored) - INTERVAL 5 MINUTE GROUP BY ALL""",
+)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpulse.functions.times import DAY, EPOCH, HOUR
+from shelfpulse.jobs.export_state import open_windows
 from shelfpulse.plans.common_sql import REVIEWS, statement
 from shelfpulse.plans.sentiment_streams import stream_runtime_metrics
 from shelfpulse.plans.topic import drop_retried_messages_stream, rate_limited_intake_stream
@@ -184,6 +185,15 @@ def test_open_windows_survive_a_restart_and_are_written_once(spark, tmp_path):
     assert rows_of(written()) == [(at(-1), at(1), "aa", 1), (at(0), at(2), "aa", 2)]
 
 
+def test_open_state_can_be_exported_and_the_job_resumes(spark, tmp_path):
+    job = Job(spark, tmp_path, trends.start_word_trends, STOP_WORDS)
+    batches = ([(at(0, 30), payload("aa")), (at(4), payload("bb"))], [(at(0), payload("aa"))])
+    for total, messages in enumerate(batches, 1):
+        job.run(*messages)
+        exported = rows_of(open_windows(spark, job.deployment.checkpoint), "name", "window_end", "total")
+        assert exported == [("aa", at(2), total), ("bb", at(5), 1), ("bb", at(6), 1)]
+
+
 def test_a_late_review_bridges_two_bursts(spark, tmp_path):
     job = Job(spark, tmp_path, sentiment.start_review_activity, SCORER)
     job.run((at(0, 1), payload("great")), (at(6, 1), payload("good")), (at(9, 1.000001), payload("awful")))
