@@ -28,9 +28,9 @@ from shelfpulse.jobs.dashboards import REFRESH_INTERVAL, Dashboard, SentimentDas
 from shelfpulse.jobs.export_state import export_state
 from shelfpulse.jobs.learn_lexicon import learn_lexicon
 from shelfpulse.jobs.load import load_new_files
-from shelfpulse.jobs.publish import DEFAULT_CAP, publish_export, publish_files
+from shelfpulse.jobs.publish import DEFAULT_CAP, PAUSE_SECONDS, publish_export, publish_files, publish_paced
 from shelfpulse.models.rating_models import train_classifier
-from shelfpulse.operators.exports import audit_files
+from shelfpulse.operators.exports import CHUNK_SIZE, audit_files
 from shelfpulse.operators.revisions import file_inventory
 from shelfpulse.plans.catalog import all_reports
 from shelfpulse.sources import review_csv
@@ -112,6 +112,19 @@ def _publish_export(spark: SparkSession, args: Namespace) -> None:
     publish_export(arguments.export(spark, args), args.topic, args.cap)
 
 
+@_command(
+    "publish-paced",
+    EXPORT,
+    TOPIC,
+    argument("--progress", "table that gets one row per delivery"),
+    argument("--size", "records per delivery", type=int, default=CHUNK_SIZE),
+    argument("--pause", "seconds between deliveries", type=float, default=PAUSE_SECONDS),
+)
+def _publish_paced(spark: SparkSession, args: Namespace) -> None:
+    """Publish the whole merged export delivery by delivery, reporting after each."""
+    publish_paced(arguments.export(spark, args), args.topic, args.progress, args.size, args.pause)
+
+
 @_command("audit", CSV_PATH, RESULT)
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Tell per CSV file whether it is usable and how many records would be sent."""

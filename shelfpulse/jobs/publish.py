@@ -1,8 +1,10 @@
 """Publishing reviews to a topic, from CSV files or from the merged export."""
 
 import logging
+import time
 import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +14,15 @@ from shelfpulse.operators import exports
 from shelfpulse.operators.ranking import first_by_id, number_rows
 from shelfpulse.sources import review_csv
 from shelfpulse.sources.topics import Topic
+from shelfpulse.storage.parquet import local_frame, read_or_empty
 from shelfpulse.storage.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CAP = 50_000
+PAUSE_SECONDS = 0.2
+
+PROGRESS = "delivery_no bigint, sent bigint, total_sent bigint, reported_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -41,6 +47,7 @@ def publish_files(
     with temporary_tables():
         # Parsing is the costly part. It is done once for the messages, their retries and the report.
         outcomes = materialize(_outcomes(review_csv.read_exports(spark, path)))
+        log.info("Read %s; sending its records", path)
         usable = outcomes.where(F.col("payload").isNotNull())
         if cap is not None:
             usable = number_rows(usable, ["file_name", "place"], "turn").where(F.col("turn") <= cap)
@@ -84,7 +91,40 @@ def publish_export(export: DataFrame, topic: Topic, cap: int | None = DEFAULT_CA
     Every message carries the ``row_id`` of its record.
     """
     chosen = export if cap is None else first_by_id(export, "row_id", cap)
-    payload = encode_payload(F.col("title"), F.col("review_text"))
-    sent = topic.publish(chosen.select(payload.alias("payload"), "row_id"))
+    sent = topic.publish(_tagged_payloads(chosen))
     log.info("Published %d records of the export", sent)
     return sent
+
+
+def publish_paced(
+    export: DataFrame, topic: Topic, progress: str, size: int = exports.CHUNK_SIZE, pause_seconds: float = PAUSE_SECONDS
+) -> int:
+    """Send all records by rising ``row_id``, in deliveries of ``size``, and return their number.
+
+    When a delivery is written, and before the next begins, its counters are logged and appended to the
+    table ``progress``. Every message carries its ``row_id`` and ``delivery_no``.
+    """
+    spark, total_sent = export.sparkSession, 0
+    with temporary_tables():
+        deliveries = materialize(exports.chunk_progress(export, size)).orderBy("chunk_no")
+        for delivery in deliveries.toLocalIterator():
+            if total_sent:
+                time.sleep(pause_seconds)
+            records = export.where(F.col("row_id").between(delivery.first_row_id, delivery.last_row_id))
+            number = F.lit(delivery.chunk_no).cast("bigint")
+            sent = topic.publish(_tagged_payloads(records).withColumn("delivery_no", number))
+            total_sent += sent
+            report = (delivery.chunk_no, sent, total_sent, datetime.now(UTC).replace(tzinfo=None))
+            local_frame(spark, [report], PROGRESS).write.mode("append").parquet(progress)
+            log.info("Delivery %d: %d messages, %d so far", delivery.chunk_no, sent, total_sent)
+    log.info("Published %d records of the export", total_sent)
+    return total_sent
+
+
+def read_progress(spark: SparkSession, progress: str) -> DataFrame:
+    """What :func:`publish_paced` has reported so far."""
+    return read_or_empty(spark, progress, PROGRESS)
+
+
+def _tagged_payloads(records: DataFrame) -> DataFrame:
+    return records.select(encode_payload(F.col("title"), F.col("review_text")).alias("payload"), "row_id")

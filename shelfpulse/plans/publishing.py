@@ -1,17 +1,22 @@
 """From review exports to the topic."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.jobs import end_to_end, load, publish
 from shelfpulse.operators import exports
+from shelfpulse.operators.lookup import Lookup
 from shelfpulse.operators.messages import decode_messages
 from shelfpulse.sources import review_csv
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.topics import FolderTopic
 from shelfpulse.storage.scratch import scratch_folder
 
+PACED_DELIVERIES = 5
+
 
 def _unpacked_exports(tables: Tables, home: str) -> str:
     """Write the archived exports out as the folder of CSV files that the jobs start from."""
@@ -61,6 +66,18 @@ def publish_capped_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(messages).select("row_id", "book", "review")
 
 
+def publish_with_live_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the whole export in about five paced deliveries, and return each message with its delivery's report."""
+    export, home = Tables(spark, tables_dir).read("review_rows"), scratch_folder(spark, "publish")
+    topic, progress = FolderTopic(f"{home}/topic"), f"{home}/progress"
+    size = exports.CHUNK_SIZE * max(1, ceil(export.count() / (PACED_DELIVERIES * exports.CHUNK_SIZE)))
+    publish.publish_paced(export, topic, progress, size)
+    messages = decode_messages(topic.read(spark, f"{schemas.MESSAGES}, row_id bigint, delivery_no bigint"))
+    reports = publish.read_progress(spark, progress)
+    reported = Lookup(reports, ["delivery_no"]).join(messages, spread_by="row_id")
+    return reported.select("row_id", "book", "review", "sent_at", *reports.columns)
+
+
 def publish_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The publisher's counters for the whole export, in chunks of 200 records."""
     return exports.chunk_progress(Tables(spark, tables_dir).read("review_rows"))

@@ -1,14 +1,19 @@
 """Publishing to and reading from topics. No broker runs here, so Kafka is tested up to the connector."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.functions.times import to_instant
+from shelfpulse.jobs import publish
+from shelfpulse.plans.publishing import publish_with_live_progress
+from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.topics import DELIVERY_RETRIES, LATEST, FolderTopic, KafkaTopic, open_topic
 from shelfpulse.storage.files import Location
 from shelfpulse.storage.parquet import local_frame
-from tests.support import Broker, at, rows_of
+from tests.support import Broker, at, rows_of, write_tables
 
 
 def payloads(spark, count):
@@ -70,6 +75,26 @@ def test_a_delivery_that_keeps_failing_leaves_nothing(spark, tmp_path, monkeypat
     assert list(tmp_path.iterdir()) == []
 
 
+def test_every_delivery_is_reported_after_its_messages_and_before_the_next(spark, tmp_path):
+    export = [(7 * number, "Dune", None, None, None, None, None) for number in reversed(range(1001))]
+    rows = sorted(publish_with_live_progress(spark, write_tables(tmp_path, review_rows=export)).collect())
+    assert [row[:3] for row in rows] == [(7 * number, "Dune", "nan") for number in range(1001)]
+    assert [row[4:7] for row in rows] == [(1, 400, 400)] * 400 + [(2, 400, 800)] * 400 + [(3, 201, 1001)] * 201
+    assert all(row.sent_at <= row.reported_at for row in rows)
+    assert all(row.reported_at < later.sent_at for row, later in zip(rows, rows[400:]))
+
+
+def test_progress_can_be_read_while_publishing_pauses(spark, small_dir, tmp_path, monkeypatch):
+    export, progress, seen = Tables(spark, small_dir).read("review_rows"), f"{tmp_path}/progress", []
+
+    def pause(_seconds):
+        seen.append(rows_of(publish.read_progress(spark, progress), "total_sent"))
+
+    monkeypatch.setattr(publish, "time", SimpleNamespace(sleep=pause))
+    assert publish.publish_paced(export, FolderTopic(f"{tmp_path}/topic"), progress) == export.count()
+    assert seen == [[(200,)], [(200,), (400,)]]
+
+
 def test_addresses():
     assert open_topic("kafka://one:9092,two:9092/reviews") == KafkaTopic("one:9092,two:9092", "reviews")
     assert open_topic("kafka://one:9092").name == "book_reviews"
