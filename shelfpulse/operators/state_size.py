@@ -1,12 +1,20 @@
 """How much state the streaming jobs would hold after each trigger, worked out from the topic alone."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import text
-from shelfpulse.functions.times import DAY, MINUTE, SENTIMENT_WINDOWS, TREND_WINDOWS, floor_time, period_micros
+from shelfpulse.functions.times import (
+    DAY,
+    MINUTE,
+    SENTIMENT_WINDOWS,
+    TREND_WINDOWS,
+    SlidingWindows,
+    floor_time,
+    period_micros,
+)
 from shelfpulse.operators.series import greatest, least, over_preceding, total
 from shelfpulse.operators.trends import sent_minute
 from shelfpulse.storage.scratch import materialize
@@ -25,7 +33,7 @@ def open_state(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     by_day = [period_micros("batch_start", DAY)]
     batches = keyed.groupBy("job", "batch_start").agg(F.max("newest").alias("newest"))
     batches = over_preceding(batches, ["job"], "batch_start", by_day, newest_before=greatest(F.col("newest")))
-    watermark = F.col("newest_before") - _of_job("watermark")
+    watermark = F.col("newest_before") - _of_job(lambda windows: windows.watermark)
     batches = materialize(batches.select("job", "batch_start", watermark.alias("watermark")))
 
     changes = _changes(_entries(keyed), batches)
@@ -36,9 +44,9 @@ def open_state(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return running.select("job", "batch_start", "watermark", *counts)
 
 
-def _of_job(setting: str) -> Column:
-    """The ``length`` or ``watermark`` of the windows of a row's job."""
-    return F.coalesce(*(F.when(F.col("job") == job, getattr(windows, setting)) for job, windows in WINDOWS.items()))
+def _of_job(setting: Callable[[SlidingWindows], object]) -> Column:
+    """A setting of the windows of a row's job."""
+    return F.coalesce(*(F.when(F.col("job") == job, setting(windows)) for job, windows in WINDOWS.items()))
 
 
 def _keys_per_batch(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -56,11 +64,11 @@ def _keys_per_batch(reviews: DataFrame, stop_words: Collection[str]) -> DataFram
 
 def _entries(keyed: DataFrame) -> DataFrame:
     """How many ``pairs`` of each window enter the state with each batch."""
-    ends = F.sequence(F.lit(MINUTE), _of_job("length"), F.lit(MINUTE))
+    steps = F.sequence(F.lit(1), _of_job(lambda windows: windows.length // MINUTE))
     return materialize(
         keyed.dropna(subset="newest")
-        .select("*", F.explode(ends).alias("until_end"))
-        .groupBy("job", (F.col("minute") + F.col("until_end")).alias("window_end"), "key")
+        .select("*", F.explode(steps).alias("step"))
+        .groupBy("job", (F.col("minute") + F.col("step") * F.lit(MINUTE)).alias("window_end"), "key")
         .agg(F.min("batch_start").alias("enters"))
         .groupBy("job", "window_end", "enters")
         .agg(F.count("*").alias("pairs"))

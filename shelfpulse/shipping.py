@@ -1,6 +1,7 @@
 """Making this package importable in the executors' Python workers."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -25,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    file = application_folder(spark, "code") / f"{_PACKAGE.name}.zip"
+    file = application_folder(spark, "code") / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     file.write(content.getvalue())
     spark.sparkContext.addPyFile(file.uri())
     _supplied.add(spark.sparkContext)

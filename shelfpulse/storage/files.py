@@ -44,7 +44,8 @@ def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """
     with settings(spark, listing_defaults(spark)):
         files = spark.read.load(literal_pattern(path), format="binaryFile", recursiveFileLookup=True)
-    urls = getattr(spark._jvm, "java.util.Arrays").asList(files._jdf.inputFiles())
+    iterators = getattr(spark._jvm, "org.apache.commons.collections4.IteratorUtils")
+    urls = iterators.toList(iterators.arrayIterator(files._jdf.inputFiles()))
     listed = spark._jsparkSession.createDataset(urls, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
     listed = DataFrame(listed.toDF(), spark).select(F.replace("value", F.lit(":///"), F.lit(":/")).alias("url"))
     return listed.join(files.select(F.col("_metadata.file_path").alias("url")), "url", "left_anti")
