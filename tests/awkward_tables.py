@@ -24,7 +24,7 @@ PHRASES = [
     *("good and zesty", "zesty and brisk", "dull and bad", "brisk and brisk", "the and odd", "very and dull"),
     *("sand worm", "spice melange", "melange trade", "the", "The,", "(it's)", "it's", "a", "x y", "nan"),
     *("no\N{NO-BREAK SPACE}break", "ÉCLAT", "e\N{COMBINING ACUTE ACCENT}clat", "📚", "📚📚", "ｚｚ", "好书"),
-    *('said "so"', "back\\slash", "1,2"),
+    *('said "Plot"', "back\\slash", "1,2"),
 ]
 SEPARATORS = [" "] * 6 + ["  ", "\t", "\n", "\r\n", "\v", "\f"]
 TINY_TEXTS = [None, "", "    ", "bad", "NA", "None", "zesty brisk", "dull, zesty"]
