@@ -34,9 +34,11 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, Ragged]:
     """The different stretches between ASCII white space, and each text as indices into them."""
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
-    encoded = words.dictionary_encode()
-    indices = Ragged(encoded.indices.to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-    return encoded.dictionary, indices.where(pc.binary_length(words).to_numpy() > 0)
+    # White space at either end of a text leaves an empty piece.
+    places = np.flatnonzero(pc.binary_length(words).to_numpy())
+    encoded = words.take(places).dictionary_encode()
+    offsets = np.searchsorted(places, offsets_of(lists.value_lengths().to_numpy()))
+    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
