@@ -45,11 +45,13 @@ class QualityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         vectors = _latent(_term_frequencies(texts), self.projection)
         blocks = np.split(vectors, range(DOCUMENTS_PER_BLOCK, len(vectors), DOCUMENTS_PER_BLOCK))
-        return pa.array(np.concatenate([self._vote(block @ self.vectors.T) for block in blocks]))
+        return pa.array(np.concatenate([self.vote(block) for block in blocks]))
 
-    def _vote(self, cosines: np.ndarray) -> np.ndarray:
+    def vote(self, block: np.ndarray) -> np.ndarray:
+        """The score of each unit vector in a block."""
         if not len(self.labels):
-            return np.zeros(len(cosines))
+            return np.zeros(len(block))
+        cosines = block @ self.vectors.T
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.partition(cosines, last, axis=1)[:, [last]]
         rows, voters = np.nonzero(cosines >= np.maximum(least, 1 / _GRID))
