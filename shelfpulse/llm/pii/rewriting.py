@@ -33,8 +33,11 @@ def replace_pii(docs: DataFrame, key: str, text_column: str = "text") -> DataFra
     clean, affected = found.where(~F.col("is_affected")), found.where("is_affected")
 
     kind, value = F.col("kind"), F.col("value")
-    mentions = affected.select("row", F.posexplode("candidates").alias("place", "candidate"))
-    mentions = mentions.select("row", "place", "candidate.*").withColumn("identity", surrogates.identity_of(kind, value))
+    mentions = (
+        affected.select("row", F.posexplode("candidates").alias("place", "candidate"))
+        .select("row", "place", "candidate.*")
+        .withColumn("identity", surrogates.identity_of(kind, value))
+    )
     assigned = Lookup(assign_surrogates(mentions.where(kind.isNotNull()), key), _ENTITY)
     written = F.coalesce(surrogates.render(kind, value, F.col("identity"), F.col("surrogate")), value)
     end = F.sum(F.col("gap") + F.length("written")).over(Window.partitionBy("row").orderBy("place"))

@@ -29,9 +29,9 @@ def chance_of_agreeing(one, other):
             seen[kmer := text[place : place + 3]] += 1
             places[-1][kmer, seen[kmer]] = place
     own, theirs = places
-    in_order_in_both = sum((own[a] < own[b]) == (theirs[a] < theirs[b]) for a, b in combinations(own.keys() & theirs, 2))
+    same_order = sum((own[a] < own[b]) == (theirs[a] < theirs[b]) for a, b in combinations(own.keys() & theirs, 2))
     union = len(own | theirs)
-    return in_order_in_both / (union * (union - 1) / 2)
+    return same_order / (union * (union - 1) / 2)
 
 
 @pytest.mark.parametrize(

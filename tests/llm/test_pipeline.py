@@ -52,7 +52,8 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name,
 
 def test_a_whole_run_keeps_the_good_originals_and_no_junk(spark, small_dir):
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, small_dir), "doc_id")}
-    labels = reports.read_table(spark, small_dir, "labels").join(reports.duplicate_components(spark, small_dir), "doc_id")
+    components = reports.duplicate_components(spark, small_dir)
+    labels = reports.read_table(spark, small_dir, "labels").join(components, "doc_id")
     for row in labels.where("kept OR quality = 0").collect():
         assert (row.doc_id in packed) == (row.quality == 1)
 
