@@ -94,7 +94,7 @@ def test_pair_filters_lose_no_pair(spark, monkeypatch, short_review_words, words
 
 
 def test_the_pairs_of_a_few_long_reviews_are_shared_evenly_among_tasks(spark):
-    sets = spark.range(10, numPartitions=1).selectExpr("id AS message_id", "sequence(1, 4000) AS entries", "1 AS copies")
+    sets = spark.range(0, 10, 1, 1).selectExpr("id AS message_id", "sequence(1, 4000) AS entries", "1 AS copies")
     pairs = "sum(coalesce(array_size(partners), (size(entries) - 1) / 2) * size(entries))"
     by_task = cooccurrence._block_pairs(sets).groupBy(F.spark_partition_id()).agg(F.expr(pairs))
     loads = [load for _, load in by_task.collect()]
