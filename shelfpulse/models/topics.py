@@ -23,11 +23,13 @@ from shelfpulse.storage.scratch import materialize
 BUCKETS = 2**18
 FOLDS = 4
 PASSES = 4
-REFINEMENTS = 8
+REFINEMENTS = 4
 NAME_WORDS = 8
 SEED = 7
-TOPIC_PRIOR = 0.05
-WORD_PRIOR = 0.01
+TOPIC_PRIOR = 0.1
+WORD_PRIOR = 0.1
+# Topics start almost alike, so that the reviews and not the first draw decide how they part.
+START_CONCENTRATION = 200
 # A term in more than this share of the reviews is a stock phrase, and weighs the less the commoner it is.
 STOCK_SHARE = 0.02
 
@@ -84,12 +86,13 @@ class _Model:
         rows = np.searchsorted(self.buckets, reviews.flatten().to_numpy())
         owners = reviews.value_parent_indices().to_numpy()
         chances, weights = self._chances[rows], self.weights[rows, None]
-        mixtures = np.ones((len(reviews), self.counts.shape[1]), np.float32)
+        # Reviews are short, so a term is judged by the others alone, or it would keep confirming itself.
+        others = np.float32(1)
         for _ in range(REFINEMENTS):
-            counts = chances * mixtures[owners]
+            counts = chances * others
             counts *= weights / counts.sum(axis=1, keepdims=True)
             totals = _sums(counts, owners, len(reviews))
-            mixtures = (totals + TOPIC_PRIOR).astype(np.float32)
+            others = (totals + TOPIC_PRIOR).astype(np.float32)[owners] - counts
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), np.finfo(float).tiny), rows, counts
 
 
@@ -98,7 +101,7 @@ def _fit(documents: DataFrame, vocabulary: DataFrame, topics: int, passes: int)
     buckets, sizes = sizes["bucket"].to_numpy(), sizes["count"].to_numpy()
     weights = np.minimum(STOCK_SHARE * documents.count() / sizes, 1) ** 2
     weights = (weights / weights.max(initial=1e-30)).astype(np.float32)
-    noise = np.random.default_rng(SEED).dirichlet(np.ones(topics), len(buckets))
+    noise = np.random.default_rng(SEED).dirichlet(np.full(topics, START_CONCENTRATION), len(buckets))
     model = _Model(buckets, weights, noise * (sizes * weights)[:, None])
     for step in range(passes * FOLDS if len(buckets) else 0):
         seen = FOLDS * _expected_counts(documents.where(F.col("fold") == step % FOLDS), model)
