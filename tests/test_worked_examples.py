@@ -248,3 +248,95 @@ def test_only_a_count_below_an_earlier_one_calls_for_a_backfill(report):
         (at(0), at(100), at(101), 2, 6, 1, 5, True),
         (at(1), at(100), at(101), 1, 2, 0, 0, False),
     ]
+
+
+def test_a_file_is_removable_once_none_of_its_rows_is_current(report):
+    files = [(0, "aa", 1)] * 2 + [(0, None, 1)], [(0, "aa", 1), (0, "bb", 2)], [(0, "aa", 0), (0, "bb", None)], []
+    expected = [(0, 3, 0, True), (1, 2, 1, False), (2, 2, 1, False), (3, 0, 0, True)]
+    assert report("superseded_sink_files", **folder("trends", *files)) == expected
+
+
+def test_a_line_breaks_after_more_than_a_minute_but_is_smoothed_across_it(report):
+    points = folder("sentiment", [(0, "Dune", 1.0), (1, "Dune", 0.0), (3, "Dune", -1.0), (3, "Dune", 0.5)])
+    expected = [(1.0, 1, None, False), (0.0, 2, -1.0, False), (0.5, 3, 0.5, True)]
+    assert [row[2:] for row in report("sentiment_timeline", **points)] == expected
+    assert [row[3] for row in report("smoothed_book_sentiment", **points)] == approx([1, 0.7, 0.15 + 0.49])
+
+
+def test_each_label_begins_at_its_unrounded_bound(report):
+    means = [0.6, 0.599, 0.3, 0.299, -0.3, -0.301, -0.6, -0.601]
+    points = folder("sentiment", [(int(n == 0), f"b{n}", mean) for n, mean in enumerate(means)])
+    assert report("sentiment_label_mix", **points) == [(at(0), 7, 0, 2, 2, 2, 1), (at(1), 1, 1, 0, 0, 0, 0)]
+    assert report("latest_sentiment_per_book", **points)[:2] == [
+        ("b0", at(1), 0.6, True, "0.60", "😊 Very Positive", "#43a047"),
+        ("b1", at(0), 0.599, False, "0.60", "🙂 Positive", "#66bb6a"),
+    ]
+
+
+def test_gaps_and_load_are_told_per_partition(report):
+    places = [(0, 62, 0, b"abc"), (0, 63, 0.5, None), (0, 65, 1, b"a"), (1, 500, 0, b"")]
+    rows = [(n, "t", *place, None, body, at(0), at(minute)) for n, (*place, minute, body) in enumerate(places)]
+    assert report("lost_offset_ranges", review_messages=rows) == [(0, 64, 64, 1, at(0.5), at(1))]
+    assert report("topic_partition_load", review_messages=rows) == [
+        (at(0), 0, 2, 3, 63, approx(2 / 3)),
+        (at(0), 1, 1, 0, 500, approx(1 / 3)),
+        (at(1), 0, 1, 1, 65, 1.0),
+    ]
+
+
+def test_words_keep_their_punctuation_and_lose_only_the_short_stop_list(report):
+    reviews = [(0, "About ABOUT the 📚"), (0, "about the,", None)]
+    assert report("word_frequencies", **topic(*reviews)) == [("about", 3, 2, 1, 0.75), ("the,", 1, 1, 0, 0.25)]
+
+
+def test_a_longer_period_is_no_mean_of_means(report):
+    rows = report("book_sentiment_rollup", **topic((0, "great"), (0.5, "good"), (59, "plain"), (60, "awful")))
+    assert [row[:2] + row[3:] for row in rows if row[0] != "minute"] == [
+        ("day", at(-120), 4, 0.5, 0.125),
+        ("hour", at(0), 3, 1.5, 0.5),
+        ("hour", at(60), 1, -1.0, -1.0),
+    ]
+
+
+def test_progress_is_marked_at_full_thousands(report):
+    rows = report("publish_progress", **export(*[(None, None, None)] * 1001))
+    assert rows[3:] == [(4, 600, 799, 200, 800, False), (5, 800, 999, 200, 1000, True), (6, 1000, 1000, 1, 1001, False)]
+
+
+def test_a_hub_with_two_neighbours_after_exactly_twenty_steps(report):
+    # The hub's score follows h = 0.15 + 0.85 * (3 - h), which swings towards 2.7 / 1.85.
+    hub = 2.7 / 1.85 + (1 - 2.7 / 1.85) * 0.85**20
+    expected = [("aa", 1, approx((3 - hub) / 2)), ("bb", 1, approx((3 - hub) / 2)), ("hub", 2, approx(hub))]
+    assert report("keyword_graph_rank", **topic((0, "aa the hub hub bb"), (0, "alone"))) == expected
+
+
+def test_a_new_word_takes_the_weighted_mean_of_those_joined_to_it(report):
+    texts = ["great and zesty", "Zesty, and great!", "zesty and bad", "very and zesty", "zesty and zesty"]
+    assert report("propagate_lexicon", **export(*((5, None, text) for text in texts))) == [("zesty", 3, approx(0.5))]
+
+
+def test_a_polarity_is_learned_from_ten_reviews_that_take_a_side(report):
+    records = [(4, None, "good good rare")] * 7 + [(2, None, "good rare")] * 2
+    records += [(1, None, "good"), (3, None, "rare"), (5, None, "....")] + [(1, None, "the x")] * 5
+    assert report("learn_word_polarity", **export(*records)) == [("good", 7, 3, approx((0.8 - 0.4) / 1.2), 0.5)]
+
+
+def test_the_live_list_shows_the_latest_peak_of_the_last_five_minutes(report):
+    reviews = [(0, "old old old"), (1, "bb bb"), (3, "aa aa"), (5, "aa")]
+    assert report("live_top_words_stream", **topic(*reviews)) == [(1, "aa", 2, at(3)), (2, "bb", 2, at(1))]
+
+
+def test_the_last_review_is_the_one_sent_last_and_then_the_later_message(report):
+    reviews = [(5, "great"), (5, "good"), (0, "plain"), (9, "bad")]
+    assert report("book_running_sentiment_stream", **topic(*reviews)) == [("Dune", 3, 0.5, at(5), 0.5)]
+
+
+def test_an_export_is_audited_record_by_record(report):
+    usable = ' Title ,review/text\r\nshort\r\n\r\na,"b,\nc"\r\ntoo,long,'
+    files = [(n, f"{n}.csv", text) for n, text in enumerate([usable, usable, "title,review/text\na,b", ""])]
+    assert report("audit_review_files", review_files=files) == [
+        (0, "ok", 3, 1, 1, 2, None),
+        (1, "ok", 3, 1, 1, 2, 0),
+        (2, "missing_column", 1, 0, 0, 0, None),
+        (3, "empty", 0, 0, 0, 0, None),
+    ]
