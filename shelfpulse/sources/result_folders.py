@@ -7,11 +7,10 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from shelfpulse.session import listing_defaults, settings
 from shelfpulse.shipping import ship_package
 from shelfpulse.storage.change_log import is_change_log, newest_batches, read_last_batches
 from shelfpulse.storage.files import Location, literal_pattern
+from shelfpulse.storage.listing import list_tree, open_in_task
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import materialize
 
@@ -31,8 +31,6 @@ DAMAGED = "damaged"
 SUFFIX = ".parquet"
 
 _TOLERANT_SCAN = {"ignoreCorruptFiles": True, "parquet.page.verify-checksum.enabled": True}
-# Where Arrow's name for a file system differs from Hadoop's.
-_ARROW_SCHEMES = {"s3a": "s3"}
 
 
 @dataclass(frozen=True)
@@ -188,15 +186,13 @@ def scan_folder(
 
 def list_everything(spark: SparkSession, folder: str, sink: Sink) -> DataFrame:
     """The listing of all files below ``folder``, including those that a scan never opens."""
-    entries = local_frame(
-        spark, Location(spark, folder).walk(), "file_path string, millis bigint, size_bytes bigint, is_folder boolean"
-    )
+    entries = list_tree(spark, folder).withColumnRenamed("path", "file_path")
     scanned = scan_folder(spark, folder, sink).files.select("file_path", "file_id", "intact")
     return entries.join(scanned, "file_path", "left").select(
         F.coalesce("file_id", F.xxhash64("file_path")).alias("file_id"),
         F.lit(sink.name).alias("sink"),
         "file_path",
-        to_clock(F.timestamp_millis("millis")).alias("modified_at"),
+        to_clock(F.timestamp_millis("modified_millis")).alias("modified_at"),
         "size_bytes",
         F.coalesce("intact", F.lit(False)).alias("intact"),
     )
@@ -233,14 +229,11 @@ def _inspected(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _footers(urls: pa.Array) -> pa.Array:
     """The lower-cased column names and the row count in each file's footer; nulls if it has no valid one."""
-    systems: dict[tuple[str, str], FileSystem] = {}
     footers = []
-    for url in map(urlsplit, urls.to_pylist()):
-        scheme = _ARROW_SCHEMES.get(url.scheme, url.scheme)
-        if (scheme, url.netloc) not in systems:
-            systems[scheme, url.netloc] = SubTreeFileSystem(*FileSystem.from_uri(f"{scheme}://{url.netloc}/")[::-1])
+    for url in urls.to_pylist():
+        system, path = open_in_task(unquote(url))
         try:
-            metadata = pq.read_metadata(unquote(url.path).lstrip("/"), filesystem=systems[scheme, url.netloc])
+            metadata = pq.read_metadata(path, filesystem=system)
             footers.append(([name.lower() for name in metadata.schema.to_arrow_schema().names], metadata.num_rows))
         except (pa.ArrowException, OSError):
             footers.append((None, None))

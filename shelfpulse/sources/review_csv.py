@@ -14,7 +14,8 @@ from shelfpulse.functions import arrays, csv_text
 from shelfpulse.operators.lookup import Lookup
 from shelfpulse.session import listing_defaults, settings
 from shelfpulse.sources.large_csv import joined_lines
-from shelfpulse.storage.files import empty_files, literal_pattern
+from shelfpulse.storage.files import literal_pattern
+from shelfpulse.storage.listing import empty_files
 
 WHOLE_FILE_BYTES = 32 * 2**20
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.storage.files import Location
+from shelfpulse.storage.listing import list_tree
 from shelfpulse.storage.parquet import local_frame
 from shelfpulse.storage.scratch import scratch_folder, shared_folder, temporary_tables
 from shelfpulse.storage.versioned import KeyedTable, SnapshotTable
@@ -112,8 +113,8 @@ def test_a_listing_has_every_file_whatever_its_name(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(bytes(size))
         os.utime(tmp_path / name, (size + 1, size + 1))
-    assert sorted(Location(spark, str(tmp_path)).walk()) == [
-        (f"file:{tmp_path}/{name}", 1000 * (size + 1), size, False) for size, name in enumerate(names)
+    assert rows_of(list_tree(spark, str(tmp_path))) == [
+        (f"file:{tmp_path}/{name}", 1000 * (size + 1), size) for size, name in enumerate(names)
     ]
 
 
