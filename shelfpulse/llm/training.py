@@ -39,5 +39,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, size:
 def collect_features(sample: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str) -> pa.Table:
     """The sample's ``label`` and ``features`` in a fixed, shuffled order. Texts stay on the executors."""
     features = sliced_udf(sample.sparkSession, function, returns)
-    table = sample.select(F.xxhash64("text").alias("draw"), "label", features("text").alias("features")).toArrow()
-    return table.sort_by([("draw", "ascending"), ("label", "ascending")])
+    return sample.orderBy(F.xxhash64("text"), "label").select("label", features("text").alias("features")).toArrow()
