@@ -6,21 +6,25 @@ one row for each partition that it advances, and :func:`in_ranges` fetches the m
 """
 
 import json
+import sys
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from heapq import merge
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from shelfpulse.operators.series import over_preceding, total
-from shelfpulse.shipping import ship_package
 from shelfpulse.sources.topics import per_partition
 from shelfpulse.storage.files import Location
 
+# The process in which Spark runs a streaming source does not see the files that were sent to executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A batch advances from mark to mark, and about so many marks span its limit.
 MARKS_PER_BATCH = 32
 _LOWEST_OFFSET = -(2**63)
@@ -42,7 +46,6 @@ def stream_ranges(messages: DataFrame, limit: int, checkpoint: str) -> DataFrame
     marks = offset_marks(messages.where(F.coalesce(F.col("log_offset") >= next_offsets, F.lit(True))), limit)
     if not (marks or position):
         return None
-    ship_package(spark)
     spark.dataSource.register(OffsetRanges)
     return spark.readStream.load(format=OffsetRanges.name(), pace=json.dumps([position, marks, limit]))
 
