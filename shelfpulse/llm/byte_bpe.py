@@ -42,6 +42,22 @@ def decode(rows: DataFrame, tokenizer_path: str, ids_column: str = "token_ids")
     return rows.withColumn("decoded_text", whole_text("decoded_bytes"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """The columns of :func:`encode` and the ``decoded_bytes`` of its ids, to verify that nothing is lost.
+
+    One Python worker per task does both, where :func:`decode` after :func:`encode` takes two.
+    """
+    function = partial(_round_trip_slice, Encoder(tokenizer_path))
+    both = sliced_udf(docs.sparkSession, function, f"{_ENCODED}, decoded_bytes binary", TOKENIZING_SLICE_SIZE)
+    return with_fields(docs, both(whole_text(text_column)))
+
+
+def _round_trip_slice(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    encoded = _encode_slice(encoder, texts)
+    decoded = _decode_slice(encoder.token_bytes, encoded.field("token_ids"))
+    return struct_of(**{name: encoded.field(name) for name in encoded.type.names}, decoded_bytes=decoded)
+
+
 def _encode_slice(encoder: Encoder, texts: pa.Array) -> pa.Array:
     ids = encoder.ids(texts)
     data, text_offsets = Ragged.from_bytes(texts)

@@ -59,7 +59,8 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the greatest inner product, in steps of 1/1024."""
-    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", search.quantize("embedding", VECTOR_SCALE))
+    quantized = search.quantize("embedding", VECTOR_SCALE)
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", quantized)
     return search.top_k(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEAREST)
 
 
@@ -113,18 +114,12 @@ def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of what they decode to, and where its last token ends."""
-    ranks = tokenizer_file(MULTILINGUAL_RANKS)
-    encoded = byte_bpe.encode(read_documents(spark, sf_dir), ranks).select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_chars"),
-    )
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_documents(spark, sf_dir), tokenizer_file(MULTILINGUAL_RANKS)).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "n_chars",
+        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_chars"),
     )
 
 

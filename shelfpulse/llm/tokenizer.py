@@ -158,7 +158,8 @@ class Encoder:
     def __init__(self, path: str):
         self._definition = read_definition(path)
         self._memory = StretchMemory()
-        self.token_lengths = pc.binary_length(token_bytes(self._definition)).to_numpy()
+        self.token_bytes = token_bytes(self._definition)
+        self.token_lengths = pc.binary_length(self.token_bytes).to_numpy()
 
     @cached_property
     def _library(self) -> Tokenizer:
