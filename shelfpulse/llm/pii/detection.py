@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.pii.names import FAMILY, FEMALE, MALE, TITLES, given_names
 
+# No entity starts inside a word or with a plain lower-case one, so most places are tried no further.
+_START = r"(?<![A-Za-z0-9])(?!\p{Ll}{0,24}+[\s,])"
 _END = r"(?![A-Za-z0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -26,9 +28,7 @@ FORMS = {
         rf"|0[1-9](?:[ .]\d\d){{4}}|0[1-9]\d{{1,3}}[ /-]\d{{3,4}} ?\d{{3,4}}){_END}"
     ),
     "iban": rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}})(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}",
-    "ipv6": (
-        rf"[0-9A-Fa-f]{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}){_END}"
-    ),
+    "ipv6": rf"[0-9A-Fa-f]{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}){_END}",
     "secret": rf"{KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+",
 }
 # A value with a digit that is assigned to a password or token. The first test is the cheap one.
@@ -73,7 +73,7 @@ def people(text: Column) -> Column:
 
 def candidate_pattern(name_parts: Column) -> Column:
     """What to look for in a text: entities and, if it names people, all capitalised words."""
-    with_names, without = (rf"(?<![A-Za-z0-9])(?:{_ENTITY}{more})" for more in (rf"|(?<!\p{{L}}){_NAME}", ""))
+    with_names, without = (rf"{_START}(?:{_ENTITY}{more})" for more in (rf"|(?<!\p{{L}}){_NAME}", ""))
     return F.when(F.array_size(name_parts) > 0, with_names).otherwise(without)
 
 
