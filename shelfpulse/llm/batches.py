@@ -10,11 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.session import unless_configured
 from shelfpulse.shipping import ship_package
 
 SLICE_SIZE = 2**19
 # What a row counts for beside its content, so that a slice of empty texts is bounded too.
 ROW_SIZE = 512
+# With documents, Spark's batches reach its limit of 64 MB, and a task holds several copies of one outside the heap.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class Ragged(NamedTuple):
@@ -109,8 +112,11 @@ def sliced_udf(
     """A column function that applies ``function`` to one slice of values after another.
 
     ``function`` is broadcast with the model that it belongs to. A Python worker unpacks it once and
-    keeps it, caches included, from task to task.
+    keeps it, caches included, from task to task. A session that sets no size for its Arrow batches gets
+    ``BATCH_DEFAULTS``, on which no result depends.
     """
+    for setting, value in unless_configured(spark, BATCH_DEFAULTS).items():
+        spark.conf.set(setting, value)
     ship_package(spark)
     shared = spark.sparkContext.broadcast(function)
 
