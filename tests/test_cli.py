@@ -13,7 +13,7 @@ from shelfpulse.jobs.dashboards import SentimentDashboard, TrendDashboard
 from shelfpulse.streaming.intake import read_batches
 from shelfpulse.streaming.sentiment import read_book_sentiment
 from shelfpulse.streaming.supervision import read_metrics
-from tests.support import rows_of
+from tests.support import Broker, at, payload, rows_of
 
 
 @pytest.fixture
@@ -58,9 +58,9 @@ def test_from_files_to_the_sentiment_dashboard(spark, run, tmp_path):
 
 
 def test_the_dashboards_do_not_depend_on_the_number_of_state_partitions(spark, run, tmp_path):
-    (tmp_path / "csv" / "b.csv").write_text("Title,review/text\n" + "".join(f"b{n},good w{n}\n" for n in range(90)))
+    broker = Broker(tmp_path / "topic")
     for _ in range(2):
-        run("publish ~/csv/b.csv --topic ~/topic --reports ~/reports")
+        broker.send(*((at(0), payload(f"good w{n}", f"b{n}")) for n in range(90)))
     served = []
     for width in (4, 64):
         for job, dashboard in (("trends", "trend-dashboard"), ("sentiment", "sentiment-dashboard")):
