@@ -8,7 +8,6 @@ Token ids travel as little-endian unsigned 32-bit numbers in a binary column, as
 
 from collections import defaultdict
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,10 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.llm.batches import Ragged, sliced_udf, unused_name, whole_text
 from shelfpulse.llm.bin_completion import complete_bins
+from shelfpulse.llm.dealing import deal
 from shelfpulse.llm.tokenizer import TOKENIZING_SLICE_SIZE, Encoder
 from shelfpulse.session import shuffle_width
 from shelfpulse.shipping import ship_package
-from shelfpulse.storage.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_SHARD = 16_384
@@ -62,17 +61,17 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, shard_size:
     source or length is hot, and each shard is packed by bin completion into as few sequences as it can.
     Pieces of equal ``length`` take their places in the order of their ids, so every run gives the same.
 
-    Repeated rows are all placed. A piece whose length is null or not from 1 to ``capacity`` fits nowhere
-    and gets nulls. Other columns pass through unless they have one of the two names.
+    Repeated rows are all placed, and an id that very many share, null included, is spread over all shards.
+    A piece whose length is null or not from 1 to ``capacity`` fits nowhere and gets nulls. An empty table
+    stays empty, and other columns pass through unless they have one of the two names.
     """
     ship_package(pieces.sparkSession)
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
     shard = unused_name(pieces, "shard")
-    shards = max(1, ceil(pieces.count() / shard_size))
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    sharded = deal(pieces, ["doc_id", "piece"], F.lit(1), shard_size, shard).rows
+    schema = StructType([*sharded.drop(shard).schema, *StructType.fromDDL("sequence_id long, offset long")])
     return (
-        pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-        .repartition(shuffle_width(pieces.sparkSession), shard)
+        sharded.repartition(shuffle_width(pieces.sparkSession), shard)
         .groupBy(shard)
         .applyInArrow(lambda key, rows: _place_shard(key[0].as_py(), rows.drop_columns(shard), capacity), schema)
     )

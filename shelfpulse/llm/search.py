@@ -6,12 +6,12 @@ this bound is cheap, and over many short ones it is tight. A pair whose bound al
 dropped at the coarsest level that shows it, and only the survivors are compared in full.
 
 Queries and vectors are dealt into blocks of bounded size, and every block of queries meets every block
-of vectors in a task. Nothing is broadcast, so either side may be of any size.
+of vectors in a task. No vector is broadcast, so either side may be of any size, and an id that very many
+rows share is spread over all blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 from typing import Literal
 
 import numpy as np
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Ragged
+from shelfpulse.llm.dealing import Dealt, deal
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.session import shuffle_width
 from shelfpulse.shipping import ship_package
-from shelfpulse.storage.scratch import materialize
 
 Metric = Literal["inner_product", "euclidean"]
 
@@ -61,8 +61,8 @@ def top_k(
     if k < 1 or metric not in ("inner_product", "euclidean"):
         raise ValueError("k must be at least 1, and the metric inner_product or euclidean")
     ship_package(vectors.sparkSession)
-    queries, query_blocks = _in_blocks(queries, id_column, vector_column, components_per_block)
-    vectors, vector_blocks = _in_blocks(vectors, id_column, vector_column, components_per_block)
+    asking = _in_blocks(queries, id_column, vector_column, components_per_block)
+    searched = _in_blocks(vectors, id_column, vector_column, components_per_block)
 
     def tiled(side: DataFrame, own_block: str, other_block: str, other_blocks: int) -> GroupedData:
         copies = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other_block)
@@ -72,23 +72,23 @@ def top_k(
 
     search = TileSearch(k, metric, skip_own_id)
     found = (
-        tiled(queries, "query_block", "vector_block", vector_blocks)
-        .cogroup(tiled(vectors, "vector_block", "query_block", query_blocks))
+        tiled(asking.rows, "query_block", "vector_block", searched.blocks)
+        .cogroup(tiled(searched.rows, "vector_block", "query_block", asking.blocks))
         .applyInArrow(lambda left, right: search.run(left, right), "query_id long, vec_id long, score long")
     )
+    if asking.splits_keys or searched.splits_keys:
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_per_group(found, ["query_id"], k, [F.desc("score"), "vec_id"])
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _in_blocks(rows: DataFrame, id_column: str, vector_column: str, capacity: int) -> tuple[DataFrame, int]:
-    """The usable rows as ``id, vector, block``, and the number of blocks."""
+def _in_blocks(rows: DataFrame, id_column: str, vector_column: str, capacity: int) -> Dealt:
+    """The usable rows as ``id, vector, block``."""
     if rows.schema[vector_column].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):
         raise TypeError(f"{vector_column} must hold whole numbers; see quantize()")
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    usable = materialize(rows.dropna().where(~F.exists("vector", F.isnull)))
-    components = usable.agg(F.sum(F.array_size("vector") + 1)).first()[0] or 1
-    blocks = ceil(components / capacity)
-    return usable.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks))), blocks
+    usable = rows.dropna().where(~F.exists("vector", F.isnull))
+    return deal(usable, ["id"], F.array_size("vector") + 1, capacity, "block")
 
 
 class Block:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -78,6 +79,13 @@ def test_repeated_and_impossible_pieces(spark):
     assert rows_of(placed, "shard", "offset") == [("a", 0), ("a", 5), ("b", 0), ("c", None), ("d", None)]
 
 
+def test_an_id_that_most_pieces_share_is_packed_in_many_shards(spark):
+    pieces = spark.range(2000).selectExpr("if(id < 1500, NULL, id) AS doc_id", "0 AS piece", "5L AS length")
+    placed = rows_of(packing.place_pieces(pieces, 10, shard_size=100), "sequence_id", "offset")
+    assert len(set(placed)) == 2000
+    assert max(Counter(sequence_id >> 32 for sequence_id, _ in placed).values()) < 150
+
+
 def test_the_report_is_gapless_checksummed_and_as_short_as_possible(spark, small_dir):
     tokenizer, pieces = Tokenizer.from_file(TOKENIZER), reports.packed_pieces(spark, small_dir).collect()
     texts = rows_of(reports.read_documents(spark, small_dir), "doc_id", "text")

@@ -46,6 +46,17 @@ def test_the_bounds_drop_most_pairs_and_none_that_counts(metric):
     assert len(survivors) < 0.05 * 400**2
 
 
+def test_an_id_that_a_third_of_the_vectors_share_counts_once_with_its_best_score(spark):
+    matrix, ids = smooth_vectors(300, 8), np.where(np.arange(300) % 3, np.arange(300), 0)
+    vectors = local_frame(spark, zip(ids.tolist(), matrix.tolist(), strict=True), LAYOUT)
+    expected = []
+    for query in (0, 1):
+        scores = (matrix[ids == query] @ matrix.T).max(axis=0)
+        best = sorted((-scores[ids == other].max(), other) for other in set(ids) - {query})
+        expected += [(query, rank, other, -loss) for rank, (loss, other) in enumerate(best[:20], 1)]
+    assert rows_of(top_k(vectors.where("vec_id < 2"), vectors, 20, components_per_block=400)) == expected
+
+
 def test_odd_vectors(spark):
     rows = [(0, [2, 1]), (0, [2, 1]), (1, [3]), (1, [1]), (2, []), (3, None), (4, [1, None]), (None, [9, 9])]
     rows += [(5, [2**60 + 1, 1, 7]), (6, [-(2**63), 0])]
