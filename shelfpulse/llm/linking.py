@@ -6,11 +6,15 @@ edge per member. A group that is too large for a cell is handled in two exact st
 1. It is dealt into blocks, each of which also gets the group's smallest member, the pivot. In a group of
    copies nearly all members reach the pivot within their block, at a cost linear in the group's size.
 2. Those that do not, the strays, form blocks of their own, each of which meets every other block.
+
+Pages from one template are all strays, and the second step would cost their square. A group with many
+strays is therefore screened first: members that can be linked with none leave it, and those on its
+fringe, which cannot be linked with each other, meet only the rest, its core.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +30,33 @@ from shelfpulse.shipping import ship_package
 from shelfpulse.storage.scratch import materialize
 
 PAYLOAD_BYTES_AT_ONCE = 2**21
+# Up to so many blocks of strays, comparing them costs less than screening their group.
+UNSCREENED_BLOCKS = 4
+
+# The parts of a group in the order in which their blocks are numbered, and the first and last that each meets.
+_REACHED_FRINGE, _REACHED_CORE, _STRAY_CORE, _STRAY_FRINGE = range(4)
+_PARTS_MET = [
+    [_STRAY_CORE, _STRAY_CORE],
+    [_STRAY_CORE, _STRAY_FRINGE],
+    [_REACHED_FRINGE, _STRAY_FRINGE],
+    [_REACHED_CORE, _STRAY_CORE],
+]
 
 TestMaker = Callable[[pa.Array, np.ndarray], PairTest]
+Screen = Callable[[DataFrame], DataFrame]
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, make_test: TestMaker) -> DataFrame:
-    """Edges ``source, target`` that connect exactly what testing all pairs of each group would.
+def link_within_groups(members: DataFrame, payloads: DataFrame, make_test: TestMaker, screen: Screen) -> DataFrame:
+    """Edges ``source, target`` that connect every pair of a group that passes both the screen and the test.
 
     ``members`` has ``group``, ``id`` and ``weight``, the share of a block that the member fills.
     ``payloads`` has each ``id`` with the ``payload`` from which ``make_test`` builds the test.
+    ``screen`` takes a table of ``id`` and returns those that may be linked with another of them, each
+    with ``is_fringe``.
     """
     ship_package(members.sparkSession)
     blocks, block = F.col("blocks"), F.col("block")
-    large = members.groupBy("group").agg(F.min("id").alias("pivot"), _block_count().alias("blocks"))
+    large = members.groupBy("group").agg(F.min("id").alias("pivot"), _blocks_for(F.lit(True)).alias("blocks"))
     large = Lookup(large.where(blocks > 1), ["group"])
     placed = (
         large.join(members, spread_by="id", how="left")
@@ -56,29 +74,53 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, make_test: TestM
         reached = edges.select("group", F.col("source").alias("id"), "target")
         crowded = placed.where(blocks.isNotNull()).join(reached, ["group", "id"], "left")
         crowded = materialize(crowded.withColumn("root", F.coalesce("target", "id")))
-        edges = edges.unionByName(_connect(_stray_cells(crowded, payloads), make_test))
+        edges = edges.unionByName(_connect(stray_cells(crowded, screen).join(payloads, "id"), make_test))
     return edges.drop("group")
 
 
-def _block_count() -> Column:
-    return F.ceil(F.sum("weight")).cast("int")
-
+def stray_cells(crowded: DataFrame, screen: Screen) -> DataFrame:
+    """``group, cell, id, root``, with a cell for each two blocks between which a link may still be missing.
 
-def _stray_cells(crowded: DataFrame, payloads: DataFrame) -> DataFrame:
-    """A cell for each pair of a block of strays and another block. Strays' blocks are numbered last."""
-    is_stray, blocks, stray_blocks = F.col("root") != F.col("pivot"), F.col("blocks"), F.col("stray_blocks")
-    strays = Lookup(crowded.where(is_stray).groupBy("group").agg(_block_count().alias("stray_blocks")), ["group"])
-    own = F.when(is_stray, blocks + F.pmod(F.xxhash64("id"), stray_blocks)).otherwise(F.col("block"))
-    partners = F.sequence(F.when(is_stray, 0).otherwise(blocks), blocks + stray_blocks - 1)
+    ``crowded`` has the members with their group's ``pivot`` and the ``root`` that each has reached.
+    """
+    members = _in_parts(crowded, screen)
+    part, starts, partner = F.col("part"), F.col("starts"), F.col("partner")
+    counts = (_blocks_for(part == number) for number in range(len(_PARTS_MET)))
+    layouts = members.groupBy("group").agg(F.array(*accumulate(counts, initial=F.lit(0))).alias("starts"))
+    own = starts[part] + F.pmod(F.xxhash64("id"), starts[part + 1] - starts[part])
+    met = F.lit(_PARTS_MET)[part]
+    first, last = starts[met[0]], starts[met[1] + 1] - 1
+    # A cell also compares within its two blocks, so only a group's sole block needs one to itself.
+    is_needed = (own != partner) | (F.array_max(starts) == 1)
+    cell = F.shiftleft(F.greatest(own, partner), 32) + F.least(own, partner)
     return (
-        strays.join(crowded, spread_by="id")
-        .join(payloads, "id")
-        .withColumn("partner", F.explode(partners))
-        .where(own != F.col("partner"))
-        .withColumn("cell", F.shiftleft(F.greatest(own, "partner"), 32) + F.least(own, "partner"))
+        Lookup(layouts, ["group"])
+        .join(members, spread_by="id")
+        .withColumn("partner", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .where(is_needed)
+        .select("group", cell.alias("cell"), "id", "root")
     )
 
 
+def _in_parts(crowded: DataFrame, screen: Screen) -> DataFrame:
+    """Of the groups that have strays, the members that may be linked, each with its ``part``."""
+    is_stray, is_diverse, is_fringe = F.col("root") != F.col("pivot"), F.col("is_diverse"), F.col("is_fringe")
+    has_many_strays = (_blocks_for(is_stray) > UNSCREENED_BLOCKS).alias("is_diverse")
+    groups = Lookup(crowded.where(is_stray).groupBy("group").agg(has_many_strays), ["group"])
+    members = groups.join(crowded, spread_by="id")
+    remaining = members.where(~is_diverse).withColumn("is_fringe", F.lit(False))
+    if not groups.table.where(is_diverse).isEmpty():
+        diverse = members.where(is_diverse)
+        remaining = remaining.unionByName(materialize(diverse.join(screen(diverse.select("id").distinct()), "id")))
+    of_stray = F.when(is_fringe, _STRAY_FRINGE).otherwise(_STRAY_CORE)
+    of_reached = F.when(is_fringe, _REACHED_FRINGE).otherwise(_REACHED_CORE)
+    return remaining.withColumn("part", F.when(is_stray, of_stray).otherwise(of_reached))
+
+
+def _blocks_for(is_counted: Column) -> Column:
+    return F.ceil(F.sum(F.when(is_counted, F.col("weight")).otherwise(0))).cast("int")
+
+
 def _connect(rows: DataFrame, make_test: TestMaker) -> DataFrame:
     """Within each cell, an edge from every ``root`` to the smallest one that it is connected with."""
     return (

@@ -6,15 +6,20 @@
 3. Only the texts of such originals are fetched, and are compared in full within their neighbourhood.
 4. The confirmed links give the components.
 
+Where many texts are alike without being copies, steps 2 and 3 first count the shingles that each has to
+itself, which rules most of their pairs out without comparing them.
+
 No link is ever made without the full sets. One right at the threshold is overlooked with a chance of
 at most twice ``MISS_CHANCE``, and a closer one far less often.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import sliced_udf, unused_name, whole_text
-from shelfpulse.llm.linking import link_within_groups
+from shelfpulse.llm.linking import Screen, link_within_groups
 from shelfpulse.llm.similarity_sketch import SKETCH_SIZE, Resemblance
 from shelfpulse.operators.graphs import connected_components
 from shelfpulse.operators.lookup import Lookup
@@ -50,10 +55,12 @@ def find_near_duplicates(
         )
     )
 
-    neighbourhoods = _neighbourhoods(originals, resemblance, block_rows)
     texts = docs.select(doc_id.alias("id"), text.alias("payload"))
-    texts = materialize(Lookup(neighbourhoods.select("id").distinct(), ["id"]).join(texts, spread_by="id"))
-    components = connected_components(link_within_groups(neighbourhoods, texts, resemblance.exact_test))
+    screen = partial(screen_by_own_shingles, resemblance, summaries)
+    neighbourhoods = _neighbourhoods(originals, resemblance, partial(screen, texts), block_rows)
+    texts = _fetch(texts, neighbourhoods.select("id").distinct())
+    links = link_within_groups(neighbourhoods, texts, resemblance.exact_test, partial(screen, texts))
+    components = connected_components(links)
 
     classes = (
         originals.join(components.withColumnRenamed("node", "id"), "id", "left")
@@ -87,14 +94,52 @@ def drop_near_duplicates(
     return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
-def _neighbourhoods(originals: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
+def screen_by_own_shingles(resemblance: Resemblance, sizes: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of ``ids`` that may be linked with another of them, as ``id`` and ``is_fringe``.
+
+    Let r be the number of shingles that a text alone has, divided by the number that it shares. Two texts
+    have a similarity of at most 1 / (1 + r + r'). A text is left out if that stays under the threshold
+    even for r' = 0. It is on the fringe if it does for r' = r, so two on the fringe are never linked.
+
+    ``sizes`` has ``n_shingles`` and ``texts`` the ``payload`` of each row. An id with several rows is
+    judged as if its smallest set held all their shared shingles, which can only keep it in.
+    """
+    chosen, shingles = Lookup(ids, ["id"]), sliced_udf(ids.sparkSession, resemblance.shingles, "array<long>")
+    own_counts = (
+        chosen.join(texts, spread_by="payload")
+        .select("id", F.explode(shingles("payload")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+        .where(F.col("holders") == 1)
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
+    )
+    totals = sizes.groupBy("id").agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("size"))
+    size, shared = F.col("size"), F.col("total") - F.coalesce("own", F.lit(0))
+    numerator, denominator = resemblance.fraction.as_integer_ratio()
+    return (
+        chosen.table.join(totals, "id")
+        .join(own_counts, "id", "left")
+        .where(shared * denominator >= size * numerator)
+        .select("id", (shared * denominator < (2 * size - shared) * numerator).alias("is_fringe"))
+    )
+
+
+def _fetch(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored texts of ``ids``. A repeated row is taken once, or all its copies would meet in one cell."""
+    wanted = Lookup(ids, ["id"])
+    fetched = materialize(wanted.join(texts, spread_by="payload"))
+    return fetched if fetched.count() == wanted.rows else materialize(fetched.distinct())
+
+
+def _neighbourhoods(originals: DataFrame, resemblance: Resemblance, screen: Screen, block_rows: int) -> DataFrame:
     """The originals that may be linked with another, as ``group``, ``id`` and the ``weight`` of their text."""
     length = resemblance.band_length
     bands = originals.select("id", "sketch", F.explode(F.lit(list(range(SKETCH_SIZE // length)))).alias("band"))
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * length + 1, length))
     buckets = bands.select(bucket.alias("group"), "id", F.lit(1 / block_rows).alias("weight"))
     sketches = originals.select("id", F.col("sketch").alias("payload"))
-    found = connected_components(link_within_groups(buckets, sketches, resemblance.sketch_test))
+    found = connected_components(link_within_groups(buckets, sketches, resemblance.sketch_test, screen))
     weight = F.ceil(F.col("bytes") / BYTES_PER_ROW) / block_rows
     return materialize(
         originals.join(found.withColumnRenamed("node", "id"), "id").select(

@@ -71,6 +71,11 @@ class Resemblance:
         if self.shingle_words < 1 or not 0.1 <= self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be from 0.1 to 1")
 
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def band_length(self) -> int:
         """The most coordinates per band at which a pair at the threshold almost surely shares one."""
@@ -84,6 +89,11 @@ class Resemblance:
         chances = (comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size + 1))
         return sum(at_most <= MISS_CHANCE for at_most in accumulate(chances))
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """Each set as a list of signed hashes."""
+        hashes, offsets = shingle_sets(texts, self.shingle_words)
+        return Ragged(hashes.view(np.int64), offsets).to_lists()
+
     def summarize(self, texts: pa.Array) -> pa.Array:
         """Each set's size, a 128-bit digest of it, and its sketch with one byte per coordinate."""
         sets = shingle_sets(texts, self.shingle_words)
@@ -100,7 +110,7 @@ class Resemblance:
 
     def exact_test(self, texts: pa.Array, cells: np.ndarray) -> PairTest:
         """Tells from the full sets whether pairs of rows are linked, with one lead per cell in each call."""
-        sets, threshold = shingle_sets(texts, self.shingle_words), Fraction(self.threshold).limit_denominator()
+        sets, threshold = shingle_sets(texts, self.shingle_words), self.fraction
         # Each cell numbers its shingles apart from the others, so all leads can be marked at once.
         numbered = pa.array(sets.values + np.repeat(cells.astype(np.uint64), sets.lengths)).dictionary_encode()
         lists, sizes = Ragged(numbered.indices.to_numpy(), sets.offsets).to_lists(), sets.lengths

@@ -1,6 +1,8 @@
 """Near duplicates against a comparison of all pairs of full sets."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,8 @@ import pytest
 
 from shelfpulse.llm import reports, reports_sql
 from shelfpulse.llm.batches import Ragged, offsets_of
-from shelfpulse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from shelfpulse.llm.linking import stray_cells
+from shelfpulse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, screen_by_own_shingles
 from shelfpulse.llm.similarity_sketch import SKETCH_SIZE, Resemblance, fast_similarity_sketch, shingle_sets
 from shelfpulse.session import settings
 from shelfpulse.storage.parquet import local_frame
@@ -86,6 +89,45 @@ def test_crowded_groups_with_strays_lose_no_link(spark):
     assert found == brute_force(texts, 2)
 
 
+def page(number, own_words):
+    """Eighty words of a template, and some that no other page has."""
+    return numbered_words(0, 80) + numbered_words(1000 * (number + 1), 1000 * (number + 1) + own_words)
+
+
+def test_the_screen_keeps_what_is_right_at_the_threshold(spark):
+    pages = [*enumerate(page(number, own) for number, own in enumerate([0, 10, 11, 20, 21, 60])), (5, page(6, 5))]
+    rows = [(number, " ".join(words), len(words)) for number, words in pages]
+    texts = local_frame(spark, rows, "id bigint, payload string, n_shingles bigint")
+    screened = screen_by_own_shingles(Resemblance(shingle_words=1), texts, texts, texts.select("id").distinct())
+    assert rows_of(screened) == [(0, False), (1, False), (2, True), (3, True), (5, False)]
+
+
+@pytest.mark.parametrize("first_kept", [0, 392], ids=["all parts", "one block"])
+def test_strays_meet_all_that_they_may_be_linked_with_and_few_others(spark, first_kept):
+    reached, core = range(40), {0, 1, *range(392, 400)}
+    rows = [(7, number, 1 / 8, 0, 0 if number in reached else number) for number in range(400)]
+    crowded = local_frame(spark, rows, "group bigint, id bigint, weight double, pivot bigint, root bigint")
+    placed = stray_cells(crowded, lambda ids: ids[ids.id >= first_kept].withColumn("is_fringe", ~ids.id.isin(core)))
+    cells = defaultdict(list)
+    for cell, number in rows_of(placed, "cell", "id"):
+        cells[cell].append(number)
+    met = {pair for members in cells.values() for pair in combinations(sorted(members), 2)}
+    open_pairs = (pair for pair in combinations(range(first_kept, 400), 2) if pair[1] not in reached)
+    assert met >= {pair for pair in open_pairs if core.intersection(pair)}
+    assert sum(map(len, cells.values())) < 4 * 400
+
+
+def test_pages_from_one_template_lose_no_link(spark):
+    chance = random.Random(6)
+    corpus = [page(number, chance.randint(11, 40)) for number in range(300)] + [page(300, 8), page(301, 9)]
+    corpus += [words + ["again"] for words in corpus[:10]]
+    texts = [" ".join(words) for words in corpus]
+    chance.shuffle(texts)
+    expected = brute_force(texts, 1)
+    assert 200 < sum(kept for *_, kept in expected) < 295
+    assert rows_of(find_near_duplicates(documents(spark, texts), Resemblance(1), block_rows=8)) == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     story = " ".join(numbered_words(0, 60))
     rows = [(7, story), (3, story.upper() + " more"), (3, story.upper() + " more"), (4, "own"), (5, None), (6, None)]
