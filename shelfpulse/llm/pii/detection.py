@@ -15,6 +15,14 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 # How the access keys of well-known services begin.
 KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|[sr]k_live_|xox[abp]-)"
+# Words for a street: English ones follow its name, French and Spanish ones precede it, German ones end it.
+_STREET_AFTER = "Street|Avenue|Road|Lane|Drive|Boulevard|Ave|Rd|Blvd|St"
+_STREET_FRENCH = "(?:[Rr]ue|[Aa]venue|[Bb]oulevard)(?: de la| des| du| de)?"
+_STREET_SPANISH = "(?:Calle|Avenida)(?: de la| del| de)?"
+_STREET_ENDING = "straße|strasse|gasse|allee|platz|weg"
+STREET_WORD = rf"(?:{_STREET_FRENCH}|{_STREET_SPANISH}|{_STREET_AFTER}|{_STREET_ENDING})(?!\p{{L}})"
+_STREET_NAME = r"\p{Lu}\p{Ll}{1,30}+"
+_HOUSE = r"[1-9]\d{0,4}+(?![.,-]\d| \d{3,4}\b)"
 
 # Entities that are known by their form. Where several fit, the first counts.
 FORMS = {
@@ -30,6 +38,11 @@ FORMS = {
     "iban": rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}})(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}",
     "ipv6": rf"[0-9A-Fa-f]{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}){_END}",
     "secret": rf"{KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+",
+    "street": (
+        rf"(?:{_HOUSE},? (?:(?:{_STREET_NAME} ){{1,3}}(?:{_STREET_AFTER})|{_STREET_FRENCH}(?: {_STREET_NAME}){{1,3}})"
+        rf"|(?:{_STREET_SPANISH}(?: {_STREET_NAME}){{1,3}},?|{_STREET_NAME}(?= \d)(?<={_STREET_ENDING})) {_HOUSE})"
+        r"(?![\p{L}\p{N}])"
+    ),
 }
 # A value with a digit that is assigned to a password or token. The first test is the cheap one.
 _ASSIGNED_SECRET = (

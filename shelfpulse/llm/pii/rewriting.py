@@ -16,8 +16,8 @@ _SPANS = "array<struct<start: long, end: long, kind: string>>"
 def replace_pii(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with personal data and credentials replaced, and the surrogates' places as ``pii_spans``.
 
-    Found are e-mail and IP addresses; phone, card, account and social security numbers; access keys and
-    assigned passwords; and names in Latin, Cyrillic or Greek script, also where a text later uses a part
+    Found are e-mail, IP and street addresses; phone, card, account and social security numbers; access keys
+    and assigned passwords; and names in Latin, Cyrillic or Greek script, also where a text later uses a part
     of one alone. Throughout the corpus, mentions of one entity get one surrogate, and different entities
     different ones. The same corpus and ``key`` always give the same result. A digest of the key appears
     in query plans, so guard event logs like the key. A span has ``start`` and ``end``, in code points

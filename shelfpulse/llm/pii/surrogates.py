@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.pii import names
-from shelfpulse.llm.pii.detection import KEY_PREFIX
+from shelfpulse.llm.pii.detection import KEY_PREFIX, STREET_WORD
 
 # After so many collisions a surrogate grows by a digit per attempt, and a name by a syllable.
 ATTEMPTS_IN_FORMAT = 12
@@ -67,6 +67,7 @@ def draw(kind: Column, identity: Column, seed: Column, attempt: Column) -> Colum
         F.when(kind == "ipv4", _address(identity, seed))
         .when(kind == "card", _let(redrawn, lambda digits: _card(identity, digits)))
         .when(kind == "iban", _let(redrawn, lambda symbols: _iban(identity, symbols)))
+        .when(kind == "street", _street(identity, redrawn))
         .otherwise(F.concat(prefix, redrawn))
     )
     overflow = _repeat(attempt + 1 - ATTEMPTS_IN_FORMAT, lambda n: _choose(F.lit(_DIGITS), seed, -1 - n))
@@ -133,6 +134,12 @@ def _address(identity: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(identity, r"\."), octet), ".")
 
 
+def _street(identity: Column, redrawn: Column) -> Column:
+    """``redrawn`` with the word for a street as it was, and a house number that does not start with 0."""
+    word, place = F.regexp_extract(identity, STREET_WORD, 0), F.regexp_instr(identity, F.lit(STREET_WORD))
+    return F.regexp_replace(F.overlay(redrawn, word, place), r"(?<!\d)0", "1")
+
+
 def _card(identity: Column, digits: Column) -> Column:
     """The first digit, which names the network, then ``digits``, and last the Luhn check digit."""
     body = F.concat(F.substring(identity, 1, 1), F.substr(digits, F.lit(3)))
