@@ -16,13 +16,14 @@ from shelfpulse.functions.times import TREND_WINDOWS
 from shelfpulse.jobs.learn_lexicon import learn_lexicon
 from shelfpulse.models import rating_models, similar_words
 from shelfpulse.models.custom_scorer import function_scorer
-from shelfpulse.models.neighbours import Search, nearest_words
+from shelfpulse.models.neighbours import DIMENSIONS, Search, nearest_words
 from shelfpulse.models.topics import topic_shares
 from shelfpulse.plans import scores, sentiment_streams, words
 from shelfpulse.plans.scores_sql import BOOK_SENTIMENT_WINDOWS
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.word_lists import load_lexicon
 from shelfpulse.storage.parquet import local_frame
+from shelfpulse.storage.scratch import materialize
 from tests.support import at, reviews_frame, rows_of, run_sql, write_tables
 
 THEMES = {"sea": "ship sail harbor anchor wave mast".split(), "food": "oven flour sauce broth dough salt".split()}
@@ -193,6 +194,18 @@ def test_recall_on_a_large_vocabulary_against_a_full_comparison(spark):
     assert np.mean(found["similarity"].to_numpy() >= tenth_best[found["word"].cast("int32")] - 1e-5) > 0.95
 
 
+def test_recall_on_the_reviews_against_a_full_comparison(spark, medium_dir):
+    tables = Tables(spark, medium_dir)
+    reviews = tables.read_texts("review_rows").selectExpr("review_text AS review")
+    vectors = materialize(similar_words.word_vectors(reviews, tables.stop_words().full))
+    by_word = dict(vectors.collect())
+    matrix = np.array([[vector.get(n, 0) for n in range(DIMENSIONS)] for vector in by_word.values()], np.float32)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    tenth_best = dict(zip(by_word, np.partition(units @ units.T, -11)[:, -11], strict=True))
+    hits = sum(row.similarity >= tenth_best[row.word] - 1e-5 for row in nearest_words(vectors).collect())
+    assert hits >= 0.9 * 10 * len(by_word)
+
+
 def test_a_python_function_scores_trimmed_reviews_and_its_failures_are_neutral(spark):
     def polarity(review):
         return {"good": 0.5, "\tgood": 0.25, "vague": None, "wild": float("nan")}[review]
